@@ -1,0 +1,34 @@
+"""A join for handing the same rows to very many recipients."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RECIPIENTS_PER_LANE = 256
+
+
+def lanes_needed() -> Column:
+    """Aggregates a key's recipients to ``lanes``, the number of parts to split them into."""
+    return F.expr(f"int(ceil(count(*) / {RECIPIENTS_PER_LANE})) AS lanes")
+
+
+def fan_out(
+    recipients: DataFrame, items: DataFrame, key: Sequence[str], recipient_id: str
+) -> DataFrame:
+    """Join every recipient with the items of its key, salting only the popular keys.
+
+    Both sides carry their key's ``lanes``. Recipients are dealt out to the lanes and items are
+    copied to each, so no task answers more than a lane's worth of one key's recipients. The
+    number of partitions is fixed, because the inputs are far smaller than the output and Spark
+    would otherwise merge them into a few tasks.
+    """
+    on = [*key, "lane"]
+    partitions = int(recipients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, lane: str) -> DataFrame:
+        return rows.withColumn("lane", F.expr(lane)).drop("lanes").repartition(partitions, *on)
+
+    dealt = spread(recipients, f"pmod(hash({recipient_id}), lanes)")
+    copied = spread(items, "explode(sequence(0, lanes - 1))")
+    return dealt.join(copied.hint("merge"), on).drop("lane")

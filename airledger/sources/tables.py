@@ -81,7 +81,7 @@ class FolderTable:
         layout = self.layout
         writes = self._live_writes(before)
         if not writes:
-            return conform_schema(self.spark.range(0), layout.schema).limit(0)
+            return conform_schema(self.spark.range(0).drop("id"), layout.schema).limit(0)
         rows = self.spark.read.load(
             [write.path for write in writes],
             format=layout.file_format,

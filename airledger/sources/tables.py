@@ -72,9 +72,13 @@ class FolderTable:
     path: str
     layout: Layout
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether anything has been written, or had been before the write with that label."""
-        return bool(self._live_writes(before))
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._live_writes())
+
+    def has_write(self, label: str) -> bool:
+        """Whether the write with that label has happened."""
+        return any(self._is_complete(write) for write in self._all_writes() if write.label == label)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write with that label."""
@@ -124,10 +128,10 @@ class FolderTable:
     def _write(self, rows: DataFrame, extent: str, label: str) -> None:
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label takes only letters, digits and underscores: {label!r}")
+        if label and self.has_write(label):
+            return
         layout = self.layout
         earlier = self._all_writes()
-        if label and any(write.label == label and self._is_complete(write) for write in earlier):
-            return
         number = earlier[-1].number + 1 if earlier else 0
         rows = rows.selectExpr(*layout.schema)
         if layout.key:

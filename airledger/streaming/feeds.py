@@ -75,21 +75,32 @@ class PolledStream:
             arrived = batch.rows.union(open_poll.read(before=label))
             heard = newest_heard.read(before=label)
             with cached(poll_candidates(arrived, poll_seconds)) as candidates:
-                is_open = F.lit(False)
-                if not self.whole_deliveries:
-                    is_open = F.col("poll_at") == candidates.agg(F.max("poll_at")).scalar()
-                finished = candidates.where(~is_open)
+                finished = self._set_open_poll_aside(candidates, open_poll, label)
                 advanced = not_behind(latest_per_device(finished), heard)
                 concurrently(
                     spark,
                     lambda: handle(Polls(finished, heard, label)),
                     lambda: newest_heard.upsert(advanced, label),
                 )
-                if open_poll.exists() or not self.whole_deliveries:
-                    open_poll.replace(candidates.where(is_open), label)
 
         return self.run.start(valid_readings(self.readings).select(*kept), poll)
 
+    def _set_open_poll_aside(
+        self, candidates: DataFrame, open_poll: FolderTable, label: str
+    ) -> DataFrame:
+        """Store the candidates that wait for the next batch, and return the others.
+
+        This is a batch's first write, and a replay goes by it. The batch is therefore split the
+        same way even if ``whole_deliveries`` was changed after a crash.
+        """
+        if not open_poll.has_write(label):
+            if self.whole_deliveries:
+                open_poll.replace(candidates.limit(0), label)
+                return candidates
+            newest = candidates.agg(F.max("poll_at")).scalar()
+            open_poll.replace(candidates.where(F.col("poll_at") == newest), label)
+        return candidates.join(open_poll.read(), "message_id", "left_anti")
+
 
 def start_change_feed(stream: PolledStream, feed: FolderTable) -> StreamingQuery:
     """Announce a device's reading whenever its newest valid reading moves forward in time."""

@@ -50,8 +50,8 @@ def _with_spells(cells: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("location_id").orderBy("hour_start")
     follows = F.lag("hour_start").over(in_order) + duration(HOUR) == F.col("hour_start")
     began = F.max(F.expr("IF(follows, NULL, hour_start)")).over(in_order).alias("began")
-    spelled = cells.withColumn("follows", follows).withColumn("spell", F.struct("location_id", began))
-    return spelled.drop("follows")
+    spell = F.struct("location_id", began)
+    return cells.withColumn("follows", follows).withColumn("spell", spell).drop("follows")
 
 
 def _links_between_spells(cells: DataFrame, radius_km: float) -> DataFrame:

@@ -137,11 +137,11 @@ def hourly_activity(readings: DataFrame) -> DataFrame:
     )
 
 
-def activity_by_period(hourly: DataFrame, grains: tuple[str, ...] = ("HOUR", "DAY", "WEEK")) -> DataFrame:
+def activity_by_period(hourly: DataFrame) -> DataFrame:
     """Readings and estimated distinct devices and stations per period, from hourly activity."""
     periods = ", ".join(
         f"struct('{grain}' AS grain, date_trunc('{grain}', hour_start) AS period_start)"
-        for grain in grains
+        for grain in ("HOUR", "DAY", "WEEK")
     )
     return (
         hourly.selectExpr("*", f"inline(array({periods}))")

@@ -22,11 +22,12 @@ def device_hours(readings: DataFrame, signals: Iterable[str]) -> DataFrame:
 
 
 def hourly_series(readings: DataFrame, longest_gap_hours: int) -> DataFrame:
-    """Each device's hourly fine dust, with gaps up to the given length filled in a straight line."""
+    """Each device's hourly fine dust, with gaps up to the given length interpolated."""
     hours = readings.groupBy("device_id", period_number("ts", HOUR).alias("hour")).agg(
         F.expr("avg(pm25) AS pm25")
     )
-    following = F.lead(F.struct("hour", "pm25")).over(Window.partitionBy("device_id").orderBy("hour"))
+    in_order = Window.partitionBy("device_id").orderBy("hour")
+    following = F.lead(F.struct("hour", "pm25")).over(in_order)
     steps = f"sequence(0, IF(missing <= {longest_gap_hours:d}, missing, 0))"
     return (
         hours.withColumn("next", following)
@@ -53,6 +54,20 @@ def stuck_runs(readings: DataFrame, min_readings: int) -> DataFrame:
     return runs.select("device_id", "started_at", "ended_at", "reading_count", "state.*")
 
 
+def stays(readings: DataFrame) -> DataFrame:
+    """Each longest run of a device's readings, one per instant, that name the same station."""
+    runs = device_runs(
+        readings.where("location_id IS NOT NULL"),
+        state=F.col("location_id"),
+        totals={"reading_count": (F.sum, F.lit(1))},
+        keep=F.lit(True),
+        slice_seconds=HOUR,
+    )
+    return runs.selectExpr(
+        "device_id", "state AS location_id", "started_at", "ended_at", "reading_count"
+    )
+
+
 def daily_bias(readings: DataFrame) -> DataFrame:
     """Per device and ``day``, each measure's mean hourly distance from the station's other devices.
 
@@ -63,11 +78,11 @@ def daily_bias(readings: DataFrame) -> DataFrame:
     stations = hours.groupBy(*STATION_HOUR).agg(
         F.expr("count(*) - 1 AS others"), *(F.sum(name).alias(f"all_{name}") for name in MEASURES)
     )
-    biases = (F.expr(f"avg({name} - (all_{name} - {name}) / others) AS {name}") for name in MEASURES)
+    biases = (f"avg({name} - (all_{name} - {name}) / others) AS {name}" for name in MEASURES)
     return (
         hours.join(stations.where("others > 0"), STATION_HOUR)
         .groupBy("device_id", F.floor(F.col("hour") / (DAY // HOUR)).alias("day"))
-        .agg(*biases)
+        .agg(*map(F.expr, biases))
     )
 
 

@@ -14,6 +14,9 @@ from airledger.rules import DEFAULT_RULES, Rules
 UNKNOWN = "Unknown"
 _PLACES = ("country", "city")
 
+# Neighbours closer than this all weigh the same, so that a shared site does not weigh infinitely.
+_SAME_SITE_KM = 0.05
+
 # An estimated quantile is off by no more than one in this many ranks.
 _QUANTILE_ACCURACY = 1000
 
@@ -50,6 +53,31 @@ def trailing_exposure(hourly: DataFrame, hours: int, rules: Rules = DEFAULT_RULE
     )
 
 
+def outage_estimates(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Fine dust for the hours that a station missed between its first and its last.
+
+    An estimate is the mean of those ``neighbours`` that did report, weighted by inverse distance.
+    The hourly means are read three times.
+    """
+    in_service = hourly.groupBy("location_id").agg(
+        F.expr("min(hour_start) AS first_hour"), F.expr("max(hour_start) AS last_hour")
+    )
+    reported = hourly.selectExpr("location_id AS neighbour_id", "hour_start", "avg_pm25")
+    return (
+        neighbours.join(in_service, "location_id")
+        .join(reported, "neighbour_id")
+        .where("hour_start BETWEEN first_hour AND last_hour")
+        .join(hourly, ["location_id", "hour_start"], "left_anti")
+        .withColumn("weight", F.expr(f"1 / greatest(distance_km, {_SAME_SITE_KM}D)"))
+        .groupBy("location_id", "hour_start")
+        .agg(
+            F.expr("sum(weight * avg_pm25) / sum(weight) AS estimated_pm25"),
+            F.expr("count(*) AS neighbour_count"),
+            F.expr("min(distance_km) AS nearest_km"),
+        )
+    )
+
+
 def regions(locations: DataFrame) -> DataFrame:
     """Each station's name, country and city, with a stand-in for a missing country or city."""
     places = (F.coalesce(null_if_empty(name), F.lit(UNKNOWN)).alias(name) for name in _PLACES)

@@ -49,8 +49,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "output_dir":
             command.add_argument(flag, help="folder for stored tables, models and saved progress")
         elif parameter.kind is parameter.KEYWORD_ONLY:
-            shape = _option_shape(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **shape)
+            shape = _option_shape(parameter.annotation) | {"default": parameter.default}
+            command.add_argument(flag, help="default: %(default)s", **shape)
 
 
 def _option_shape(annotation: type) -> dict:

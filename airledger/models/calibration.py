@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.analytics.sensors import STATION_HOUR, device_hours
+from airledger.functions.quality import derive_aqi
 from airledger.operators.ordering import cut_into_ranges, with_running
+from airledger.rules import PLAUSIBLE_RANGES
 
 # A sensor whose hourly means span no more than this, in µg/m³, gives a line nothing to go by.
 MIN_SPAN = 0.01
@@ -38,11 +40,18 @@ def fit_corrections(readings: DataFrame, min_pairs: int) -> DataFrame:
 
 
 def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Add ``corrected_pm25``, which is never negative. Without a correction it equals ``pm25``."""
-    lines = corrections.select("device_id", "gain", "intercept")
-    corrected = F.expr("IF(gain IS NULL OR pm25 IS NULL, pm25, greatest(gain * pm25 + intercept, 0))")
-    joined = readings.join(lines, "device_id", "left")
-    return joined.withColumn("corrected_pm25", corrected).drop("gain", "intercept")
+    """The valid readings of the corrected devices, with ``pm25`` and ``aqi`` put right.
+
+    Fine dust stays within its plausible range. The old values are kept as ``reported_`` columns.
+    """
+    low, high = PLAUSIBLE_RANGES["pm25"]
+    return (
+        readings.join(corrections.select("device_id", "gain", "intercept"), "device_id")
+        .withColumns({"reported_pm25": F.col("pm25"), "reported_aqi": F.col("aqi")})
+        .withColumn("pm25", F.expr(f"least(greatest(gain * pm25 + intercept, {low}), {high})"))
+        .withColumn("aqi", derive_aqi())
+        .drop("gain", "intercept")
+    )
 
 
 def _against_neighbours(hours: DataFrame) -> DataFrame:

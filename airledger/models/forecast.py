@@ -34,7 +34,8 @@ def consecutive_hours(hourly: DataFrame) -> DataFrame:
 
 def fit_steps(hours: DataFrame) -> DataFrame:
     """The ``step`` per station and ``hour_of_day``. The fleet's rows have a null station."""
-    step = f"least(greatest(log1p(actual_pm25) - log1p(previous_pm25), -{LARGEST_STEP}), {LARGEST_STEP})"
+    change = "log1p(actual_pm25) - log1p(previous_pm25)"
+    step = f"least(greatest({change}, -{LARGEST_STEP}), {LARGEST_STEP})"
     # Decimals add up to the same total in any order, so refitting gives the same model.
     stations = hours.groupBy("location_id", F.hour("hour_start").alias("hour_of_day")).agg(
         F.expr(f"sum(CAST({step} AS DECIMAL(7, 6))) AS total"), F.expr("count(*) AS days")

@@ -25,7 +25,7 @@ def daily_profiles(hourly: DataFrame) -> DataFrame:
         hourly.withColumn("hour", F.hour("hour_start"))
         .groupBy("location_id")
         .agg(F.expr(f"array({means}) AS curve"))
-        .withColumn("level", F.expr("aggregate(curve, 0D, (sum, mean) -> sum + mean) / size(curve)"))
+        .selectExpr("*", "aggregate(curve, 0D, (sum, mean) -> sum + mean) / size(curve) AS level")
         .where("level > 0")
         .selectExpr("location_id", "transform(curve, mean -> mean / level) AS profile")
     )

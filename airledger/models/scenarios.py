@@ -32,7 +32,8 @@ def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     whole-numbered weights, whose sums are exact, the same examples always give the same model.
     """
     label = F.array_position(F.lit(SCENARIOS), F.col("actual_scenario")) - 1
-    examples = materialize(_with_features(examples).select("message_id", "features", label.alias("label")))
+    labelled = _with_features(examples).withColumn("label", label)
+    examples = materialize(labelled.select("message_id", "features", "label"))
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         return None
@@ -70,7 +71,7 @@ def recall_by_scenario(predictions: DataFrame) -> DataFrame:
 
 
 def _with_features(readings: DataFrame) -> DataFrame:
-    """Signals that are missing or wild are set just outside their range, where a split finds them."""
+    """Missing and wild signals are set just outside their range, where one split finds them."""
     inputs = {
         f"_{name}": F.expr(f"least(greatest({name}, {low - 1}D), {high + 1}D)")
         for name, (low, high) in PLAUSIBLE_RANGES.items()

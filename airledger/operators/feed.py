@@ -1,6 +1,7 @@
 """The change feed: which readings are announced, to whom, and which of them page somebody."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,20 +55,21 @@ def subscribe_devices(announcements: DataFrame, subscriptions: DataFrame) -> Dat
     Subscriptions are cut to the time in which their device announced anything, and joined with
     the announcements period by period. The announcements are read twice.
     """
-    spans = _followed_spans(subscriptions)
-    popularity = subscriptions.groupBy("device_id").agg(lanes_needed())
-    items = announcements.join(popularity, "device_id").withColumn(
-        "period", period_number("processed_at", _ROUTING_PERIOD_SECONDS)
-    )
-    activity = items.groupBy("device_id", "lanes").agg(
+    key = ["device_id", "period"]
+    period = partial(period_number, seconds=_ROUTING_PERIOD_SECONDS)
+    items = announcements.withColumn("period", period("processed_at"))
+    activity = items.groupBy("device_id").agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period")
     )
-    first = F.greatest("first_period", period_number("since", _ROUTING_PERIOD_SECONDS))
-    last = F.least("last_period", period_number("until", _ROUTING_PERIOD_SECONDS))
-    recipients = spans.join(activity, "device_id").withColumn(
-        "period", F.explode(F.when(first <= last, F.sequence(first, last)))
+    first = F.greatest("first_period", period("since"))
+    last = F.least("last_period", period("until"))
+    recipients = (
+        _followed_spans(subscriptions)
+        .join(activity, "device_id")
+        .withColumn("period", F.explode(F.when(first <= last, F.sequence(first, last))))
     )
-    deliveries = fan_out(recipients, items, ["device_id", "period"], "client_id")
+    lanes = recipients.groupBy(*key).agg(lanes_needed())
+    deliveries = fan_out(recipients.join(lanes, key), items.join(lanes, key), key, "client_id")
     return deliveries.where("since <= processed_at AND processed_at < until").select(*DELIVERY)
 
 

@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        target = f"least(struct(hash(one, {step}), one AS id), struct(hash(other, {step}), other AS id))"
+        ends = ", ".join(f"struct(xxhash64({end}, {step}), {end} AS id)" for end in edges.columns)
         merge = (
-            edges.selectExpr("explode(array(one, other)) AS node", f"{target} AS target")
+            edges.selectExpr("explode(array(one, other)) AS node", f"least({ends}) AS target")
             .groupBy("node")
             .agg(F.expr("min(target).id AS component"))
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import cut_to_millis
+from airledger.operators.enrichment import assess, valid_readings, with_latency
 from airledger.operators.keyed import conform_schema, last_per_key, top_per_key
 from airledger.schemas import MESSAGE_ID, RAW_READING, READING
 
@@ -28,13 +29,18 @@ def location_history(readings: DataFrame, arrival: str = "message_id") -> DataFr
 
 
 def timed_submissions(submissions: DataFrame) -> DataFrame:
-    """Direct submissions with their ``ts`` and ``utc_day``. Arrival stands in for a missing time."""
+    """Direct submissions with ``ts`` and ``utc_day``. Arrival stands in for a missing time."""
     timed = submissions.withColumn("ts", cut_to_millis(F.coalesce("ts", "received_at")))
     return timed.withColumn("utc_day", F.to_date("ts"))
 
 
-def unscored_readings(submissions: DataFrame) -> DataFrame:
-    """Timed submissions as full rows, whose nulls replace the scores of an earlier version."""
+def submitted_readings(submissions: DataFrame, enrich: bool = False) -> DataFrame:
+    """Timed submissions as full rows, whose nulls replace the scores of an earlier version.
+
+    With ``enrich``, only the valid ones, with scores of their own.
+    """
+    if enrich:
+        submissions = valid_readings(with_latency(assess(submissions), F.col("received_at")))
     ranked = submissions.withColumn("message_id", F.lit(DIRECT_MESSAGE_ID))
     return conform_schema(ranked, {"submission_id": "bigint"} | READING | MESSAGE_ID)
 

@@ -28,7 +28,8 @@ def cut_into_ranges(
     place if the rows are so few that Spark made one slice. The bounds come from a sample, so the
     rows are materialized: a retried task must find them in the same slices.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(RANGE_NO, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn(RANGE_NO, F.spark_partition_id()))
     return ranged, F.col(RANGE_NO) if ranged.rdd.getNumPartitions() > 1 else None
 
 

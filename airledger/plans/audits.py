@@ -19,9 +19,9 @@ def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each device's daily invalid, repeated, delayed and future readings, and its silences."""
-    readings = Workspace(spark, data_dir).readings()
-    return ingest.daily_quality(materialize(readings.drop("anomaly_score", "alert_level", *SIGNALS)))
+    """Report each device's invalid, repeated, late and future readings and silences by day."""
+    readings = Workspace(spark, data_dir).readings().drop("anomaly_score", "alert_level", *SIGNALS)
+    return ingest.daily_quality(materialize(readings))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,15 @@ from airledger.sources import layouts
 from airledger.sources.workspace import Workspace
 
 
-def direct_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def direct_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, enrich: bool = False
+) -> DataFrame:
     """Load readings that were handed straight to the API, without validating or scoring them.
 
     The last submission wins each key of both histories and of the latest table. Submissions are
     announced on a feed once they are stored, and those already announced are not loaded again.
+    With ``enrich`` they are validated and scored after all, and invalid ones are not stored.
+
     Returns the device history, with each key's rows in the station history and whether it is the
     device's latest.
     """
@@ -41,7 +45,7 @@ def direct_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     unseen = workspace.read("direct_readings").join(feed.read(), "submission_id", "left_anti")
     submissions = history.timed_submissions(unseen)
-    readings = history.unscored_readings(submissions)
+    readings = history.submitted_readings(submissions, enrich)
     concurrently(
         spark,
         lambda: by_device.upsert(history.device_history(readings, "submission_id")),
@@ -121,7 +125,7 @@ def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     batches = spark.read.schema(readings.schema).parquet(landing)
 
     compacted = workspace.table(layouts.COMPACTED_HISTORY)
-    compacted.compact(history.device_history(batches))
+    compacted.replace(compacted.clustered(history.device_history(batches)))
 
     before = batches.groupBy("utc_day").agg(
         F.expr("count(DISTINCT batch) AS batches_before"), F.expr("count(*) AS rows_before")

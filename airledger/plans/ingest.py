@@ -61,7 +61,7 @@ def live_broker_ingest(
     source = KafkaTopic(spark, brokers, topic) if brokers else workspace.topic
     database = partial(ConnectorTable, spark, CASSANDRA_CONNECTOR, options={"keyspace": keyspace})
     tables = IngestTables.open(database if keyspace else workspace.table)
-    run = Run(workspace.progress_dir("live_ingest"), interval)
+    run = Run(workspace.progress_dir("broker_ingest" if brokers else "ingest"), interval)
     queries = start_ingest(source.read_stream(), tables, run, clock=F.current_timestamp())
     await_all(*queries, until_caught_up=not brokers)
     return tables.control_totals()

@@ -9,9 +9,10 @@ from airledger.operators import aggregates
 from airledger.operators.enrichment import enrich_messages
 from airledger.operators.history import device_history
 from airledger.operators.messages import decode_readings, encode_readings, rejected_messages
+from airledger.operators.salvage import salvage_readings
 from airledger.rules import DEFAULT_WINDOWING, Windowing
-from airledger.sources.topics import FolderTopic
-from airledger.sources.workspace import MESSAGE_LOG, Workspace
+from airledger.session import materialize
+from airledger.sources.workspace import Workspace
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,19 @@ def quarantine_messages(
     return workspace.save("quarantine", rejected_messages(workspace.topic.read())).read()
 
 
+def salvage_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover the valid readings in messages that ingest rejects only for their spelling.
+
+    They are published as proper messages to a log in the output folder, ready to be ingested.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    readings = materialize(salvage_readings(rejected_messages(workspace.topic.read())))
+    workspace.outgoing_topic.publish(encode_readings(readings))
+    return readings
+
+
 def publish_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -47,8 +61,8 @@ def publish_readings(
     They go to a message log in the output folder, which can then serve as a job's input folder.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    messages = encode_readings(workspace.read("archived_readings"))
-    FolderTopic(spark, f"{workspace.output_dir}/{MESSAGE_LOG}").publish(messages)
+    messages = materialize(encode_readings(workspace.read_spread("archived_readings", "ts")))
+    workspace.outgoing_topic.publish(messages)
     return messages
 
 

@@ -32,7 +32,7 @@ _CREATED_AT = f"IF(outcome = '{APPLIED}', changed_at, NULL) AS created_at"
 def create_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Add stations, rejecting reused ids and incomplete requests. Returns every request's outcome."""
+    """Add stations, rejecting reused ids and incomplete requests. Returns each one's outcome."""
     store = _open(spark, data_dir, output_dir, now)
     verdicts, _ = _change_locations(store, CREATE)
     return verdicts.selectExpr("change_id", "outcome", "location_id", *LOCATION_FIELDS, _CREATED_AT)
@@ -125,29 +125,25 @@ def provision_devices(
 def sync_sensor_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Upsert every device with its station's name into the sensor metadata, and list the orphans."""
+    """Upsert every device with its station's name into the metadata, and list the orphans."""
     store = _open(spark, data_dir, output_dir, now)
     stranded = orphans(store.devices(), store.locations())
     concurrently(spark, store.sync_metadata, partial(store.workspace.save, "orphans", stranded))
     return store.metadata()
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime) -> RegistryStore:
+def _open(
+    spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime
+) -> RegistryStore:
     return RegistryStore(Workspace(spark, data_dir, output_dir), instant(now))
 
 
-def _requests(workspace: Workspace, log: str, operation: str | None) -> DataFrame:
-    requests = workspace.read(log)
-    return requests.where(changes.is_operation(operation)) if operation else requests
-
-
 def _change_locations(
     store: RegistryStore, operation: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Judge, apply and store station requests. Returns the verdicts and the new registry."""
     workspace, before = store.workspace, store.locations()
-    requests = _requests(workspace, "location_changes", operation)
-    verdicts = materialize(judge_location_changes(requests, before))
+    verdicts = judge_location_changes(workspace.read("location_changes"), before, operation)
     after = changed_locations(before, verdicts)
     concurrently(
         workspace.spark,
@@ -162,8 +158,8 @@ def _change_devices(
 ) -> tuple[DataFrame, DataFrame]:
     """Judge, apply and store device requests. Returns the verdicts and the new registry."""
     workspace, before = store.workspace, store.devices()
-    requests = _requests(workspace, "device_changes", operation)
-    verdicts = materialize(judge_device_changes(requests, before, store.locations()))
+    requests = workspace.read("device_changes")
+    verdicts = judge_device_changes(requests, before, store.locations(), operation)
     after = materialize(changed_devices(before, verdicts))
     concurrently(
         workspace.spark,

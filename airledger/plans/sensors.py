@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import sensors
 from airledger.models.baselines import clipped_baselines
-from airledger.models.calibration import fit_corrections
+from airledger.models.calibration import apply_corrections, fit_corrections
+from airledger.operators.history import combined_history
 from airledger.sources.workspace import Workspace
 
 
@@ -38,3 +39,23 @@ def calibrate_sensors(
     workspace = Workspace(spark, data_dir, output_dir)
     corrections = fit_corrections(workspace.valid_archive(), min_pairs)
     return workspace.save("corrections", corrections).read()
+
+
+def calibrated_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_pairs: int = 24
+) -> DataFrame:
+    """Calibrate the dust sensors, and restate their archived fine dust and index accordingly."""
+    corrections = calibrate_sensors(spark, data_dir, output_dir, min_pairs=min_pairs)
+    corrected = apply_corrections(Workspace(spark, data_dir).valid_archive(), corrections)
+    return corrected.select(
+        "device_id", "ts", "location_id", "reported_pm25", "pm25", "reported_aqi", "aqi"
+    )
+
+
+def device_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct from old and new readings at which station each device stood, and when.
+
+    The registry knows only where a device is now.
+    """
+    workspace = Workspace(spark, data_dir)
+    return sensors.stays(combined_history(workspace.valid_archive(), workspace.valid_readings()))

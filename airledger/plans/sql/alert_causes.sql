@@ -1,6 +1,7 @@
 WITH explained AS (
     SELECT *, CASE alert_level
-        WHEN 'CRITICAL' THEN concat_ws('+', if(aqi >= 151, 'AQI', NULL), if(co2 >= 2000, 'CO2', NULL))
+        WHEN 'CRITICAL'
+            THEN concat_ws('+', if(aqi >= 151, 'AQI', NULL), if(co2 >= 2000, 'CO2', NULL))
         ELSE concat_ws('+', if(aqi >= 101, 'AQI', NULL), if(co2 >= 1200, 'CO2', NULL),
             if(anomaly_score >= 2.5, 'SCORE', NULL)) END AS cause
     FROM valid_readings

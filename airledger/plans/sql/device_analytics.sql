@@ -16,7 +16,8 @@ WITH entries AS (
     QUALIFY age <= 60
 )
 SELECT device_id, panel,
-    row_number() OVER (PARTITION BY device_id, panel ORDER BY if(panel = 'ALERT', age, -age))::INTEGER
-        AS row_no,
+    row_number() OVER (
+        PARTITION BY device_id, panel ORDER BY if(panel = 'ALERT', age, -age)
+    )::INTEGER AS row_no,
     ts, location_id, caption, aqi, max_aqi, pm25, co2_tens
 FROM kept

@@ -3,7 +3,9 @@ WITH offers AS (
     UNION ALL BY NAME SELECT *, 'CANDIDATE' AS origin FROM timed_submissions
 ), entries AS (
     SELECT * FROM offers
-    QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY submission_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id, ts ORDER BY submission_id DESC NULLS LAST
+    ) = 1
 ), kept AS (
     SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ts DESC) <= 60
 )

@@ -1,7 +1,9 @@
 WITH candidates AS (
     SELECT *, date_trunc('second', processed_at) AS poll_at
     FROM valid_readings
-    QUALIFY row_number() OVER (PARTITION BY device_id, poll_at ORDER BY ts DESC, message_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id, poll_at ORDER BY ts DESC, message_id DESC
+    ) = 1
 )
 SELECT device_id, ts, poll_at, * EXCLUDE (device_id, ts, poll_at, utc_day, message_id)
 FROM candidates

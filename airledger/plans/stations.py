@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.analytics import stations
 from airledger.analytics.events import group_into_events
 from airledger.operators.neighbours import nearest_neighbours
+from airledger.session import materialize
 from airledger.sources.workspace import Workspace
 
 
@@ -43,6 +44,15 @@ def nearest_stations(
     return nearest_neighbours(Workspace(spark, data_dir).read("locations"), radius_km, count)
 
 
+def estimate_station_outages(
+    spark: SparkSession, data_dir: str, *, radius_km: float = 10.0, count: int = 3
+) -> DataFrame:
+    """Estimate the fine dust of the hours that a station missed from its nearest neighbours."""
+    hourly = station_hourly(spark, data_dir).select("location_id", "hour_start", "avg_pm25")
+    neighbours = nearest_stations(spark, data_dir, radius_km=radius_km, count=count)
+    return stations.outage_estimates(materialize(hourly), neighbours)
+
+
 def pollution_events(spark: SparkSession, data_dir: str, *, radius_km: float = 2.0) -> DataFrame:
     """Group polluted station-hours that touch in space or time into area-wide events."""
     locations = Workspace(spark, data_dir).read("locations")

@@ -44,6 +44,11 @@ def trimmed(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: strip(name) for name in columns})
 
 
+def restricted_to(requests: DataFrame, operation: str | None) -> DataFrame:
+    """The requests for one operation, or all of them for None."""
+    return requests.where(is_operation(operation)) if operation else requests
+
+
 def applied(verdicts: DataFrame, *operations: str) -> DataFrame:
     """The judged requests of the given operations that took effect."""
     return verdicts.where(f"outcome = '{APPLIED}'").where(is_operation(*operations))

@@ -22,9 +22,13 @@ TEXT_FIELDS = ["device_name", "external_id"]
 
 
 def judge_device_changes(
-    requests: DataFrame, devices: DataFrame, locations: DataFrame
+    requests: DataFrame, devices: DataFrame, locations: DataFrame, only: str | None = None
 ) -> DataFrame:
-    """The requests, trimmed and with the defaults of a new device, and their ``outcome``."""
+    """The requests, trimmed and with the defaults of a new device, and their ``outcome``.
+
+    With ``only``, requests for other operations are ignored. Creates alone never free an external
+    id and deletes alone never take one, which makes those two much cheaper to judge.
+    """
     creates = changes.is_operation(CREATE)
     defaults = {
         "status": F.coalesce("status", F.when(creates, ACTIVE)),
@@ -32,14 +36,16 @@ def judge_device_changes(
         "last_seen_at": F.when(~creates, F.col("last_seen_at")),
     }
     checked = (
-        changes.trimmed(requests, TEXT_FIELDS)
+        changes.trimmed(changes.restricted_to(requests, only), TEXT_FIELDS)
         .withColumns(defaults)
         .join(locations.selectExpr("location_id", "true AS station_exists"), "location_id", "left")
         .withColumn("fault", _fault())
         .drop("station_exists")
     )
     verdicts = materialize(changes.judge_in_order(checked, devices, "device_id"))
-    return enforce_unique_external_ids(verdicts, devices)
+    if only == DELETE:
+        return verdicts
+    return materialize(enforce_unique_external_ids(verdicts, devices, ids_get_freed=only != CREATE))
 
 
 def changed_devices(devices: DataFrame, verdicts: DataFrame) -> DataFrame:

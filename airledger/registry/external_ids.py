@@ -19,12 +19,15 @@ from airledger.registry.changes import AFTER_ALL, APPLIED, BEFORE_ALL, CREATE, D
 from airledger.session import materialize
 
 
-def enforce_unique_external_ids(verdicts: DataFrame, devices: DataFrame) -> DataFrame:
+def enforce_unique_external_ids(
+    verdicts: DataFrame, devices: DataFrame, ids_get_freed: bool = True
+) -> DataFrame:
     """Overturn the applied requests that would give two existing devices one external id.
 
     If that request is a create, its device never exists, and later requests do not find it.
     """
-    refused = _refused_claims(_contested_claims(verdicts, devices))
+    claims = _claims(verdicts, devices)
+    refused = _refused_claims(_contested(claims)) if ids_get_freed else _all_but_first(claims)
     outcome = f"""CASE
         WHEN operation IN ('{UPDATE}', '{DELETE}') AND unborn THEN '{changes.NOT_FOUND}'
         WHEN outcome = '{APPLIED}' AND refused THEN '{changes.DUPLICATE_EXTERNAL_ID}'
@@ -37,8 +40,8 @@ def enforce_unique_external_ids(verdicts: DataFrame, devices: DataFrame) -> Data
     )
 
 
-def _contested_claims(verdicts: DataFrame, devices: DataFrame) -> DataFrame:
-    """All claims of the devices that ever want an id which another device wants or holds."""
+def _claims(verdicts: DataFrame, devices: DataFrame) -> DataFrame:
+    """The claims of the otherwise sound requests, after one for each registered device."""
     requested = (
         changes.applied(verdicts, CREATE, UPDATE, DELETE)
         .where(changes.supplies("external_id") | changes.is_operation(DELETE))
@@ -49,10 +52,20 @@ def _contested_claims(verdicts: DataFrame, devices: DataFrame) -> DataFrame:
             f"operation = '{CREATE}' AS creates",
         )
     )
-    claims = requested.union(devices.selectExpr("device_id", BEFORE_ALL, "external_id", "false"))
-    wanted = claims.select("external_id", "device_id").dropna().distinct()
-    contested = wanted.groupBy("external_id").count().where("`count` > 1")
-    rivals = wanted.join(contested, "external_id", "left_semi").select("device_id").distinct()
+    return requested.union(devices.selectExpr("device_id", BEFORE_ALL, "external_id", "false"))
+
+
+def _all_but_first(claims: DataFrame) -> DataFrame:
+    """The refused claims if no id is ever freed."""
+    firsts = claims.groupBy("external_id").agg(F.expr("min(change_id) AS change_id"))
+    later = claims.join(firsts, ["external_id", "change_id"], "left_anti")
+    return later.withColumn("refused", F.lit(True))
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """All claims of the devices that ever want an id which is claimed more than once."""
+    contested = claims.groupBy("external_id").count().where("`count` > 1")
+    rivals = claims.join(contested, "external_id", "left_semi").select("device_id").distinct()
     return claims.join(rivals, "device_id", "left_semi")
 
 

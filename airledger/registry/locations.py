@@ -8,19 +8,23 @@ from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.registry import changes
 from airledger.registry.changes import AFTER_ALL, BEFORE_ALL, CREATE, DELETE, UPDATE
 from airledger.schemas import LOCATION_FIELDS
+from airledger.session import materialize
 
 TEXT_FIELDS = [name for name, kind in LOCATION_FIELDS.items() if kind == "string"]
 
 
-def judge_location_changes(requests: DataFrame, locations: DataFrame) -> DataFrame:
-    """The requests with trimmed text and their ``outcome``.
+def judge_location_changes(
+    requests: DataFrame, locations: DataFrame, only: str | None = None
+) -> DataFrame:
+    """The requests, or those of ``only`` one operation, with trimmed text and their ``outcome``.
 
     A new station needs a name and both coordinates. Updates may set anything, even a null.
     """
     incomplete = is_blank("location_name") | F.expr("latitude IS NULL OR longitude IS NULL")
     fault = F.when(changes.is_operation(CREATE) & incomplete, changes.MISSING_FIELD)
-    checked = changes.trimmed(requests, TEXT_FIELDS).withColumn("fault", fault)
-    return changes.judge_in_order(checked, locations, "location_id")
+    requests = changes.trimmed(changes.restricted_to(requests, only), TEXT_FIELDS)
+    checked = requests.withColumn("fault", fault)
+    return materialize(changes.judge_in_order(checked, locations, "location_id"))
 
 
 def changed_locations(locations: DataFrame, verdicts: DataFrame) -> DataFrame:

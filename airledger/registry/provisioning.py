@@ -61,9 +61,11 @@ def provisioned_devices(
     )
     is_new = F.isnull("matched_id")
     new_id = _new_id("external_id", devices, "device_id", now)
-    return placed.join(registered, "external_id", "left").withColumns(
-        {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in if_new.items()}
-        | {"device_id": F.coalesce("matched_id", new_id), "status": F.lit(ACTIVE), "updated_at": now}
+    kept = {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in if_new.items()}
+    return (
+        placed.join(registered, "external_id", "left")
+        .withColumns(kept | {"status": F.lit(ACTIVE), "updated_at": now})
+        .withColumn("device_id", F.coalesce("matched_id", new_id))
     )
 
 

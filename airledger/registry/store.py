@@ -45,7 +45,8 @@ class RegistryStore:
         table = self.workspace.table(layouts.LOCATIONS)
         table.replace(locations)
         if self._metadata.exists():
-            self._metadata.upsert(metadata.renamed_stations(self.metadata(), table.read(), self.now))
+            renamed = metadata.renamed_stations(self._metadata.read(), table.read(), self.now)
+            self._metadata.upsert(renamed)
 
     def save_devices(self, devices: DataFrame, touched: DataFrame) -> None:
         """Store the whole device registry, and renew or remove the touched devices' metadata."""

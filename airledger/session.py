@@ -61,9 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows within a block. This leaves no files behind, which suits micro-batches."""
+    """Cache rows within a block. This leaves no files behind, which suits micro-batches.
+
+    The cache is filled at once. Readers that start side by side would otherwise each compute it.
+    """
     rows.persist()
     try:
+        rows.select().write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -1,6 +1,12 @@
 """Read-only questions to whichever file system a path names, such as HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Spark does not split files finer than this, although far less compressed input can fill a task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**19
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,17 +20,31 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # As one string, "{path,path}", a long listing crosses over from the JVM in a single call.
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = f"{paths[0].getParent().toString()}/" if len(paths) else "/"
+    return sorted(name[:-1] for name in listing.split(parent)[1:])
+
 
+def spread_if_small(rows: DataFrame, path: str, *by: Column | str) -> DataFrame:
+    """Deal rows out to idle cores if the files at the path are too small for Spark to split.
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder; 0 if there is neither."""
+    This pays before costly work on every row, such as JSON. A large input is left as it is.
+    """
+    spark = rows.sparkSession
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
+    size = file_system.getContentSummary(location).getLength()
+    splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *by) if tasks >= 2 * splits else rows
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -82,19 +82,7 @@ class FolderTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write with that label."""
-        layout = self.layout
-        writes = self._live_writes(before)
-        if not writes:
-            return conform_schema(self.spark.range(0).drop("id"), layout.schema).limit(0)
-        rows = self.spark.read.load(
-            [write.path for write in writes],
-            format=layout.file_format,
-            schema=ddl({**layout.schema, "write_id": "string"}),
-            basePath=self.path,
-        )
-        if layout.key and len(writes) > 1:
-            rows = last_per_key(rows, layout.key, [*layout.precedence, "write_id"])
-        return rows.selectExpr(*layout.schema)
+        return self._merge(self._live_writes(before))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add complete rows."""
@@ -114,25 +102,54 @@ class FolderTable:
         """Make the rows the table's whole content. Readers see the old one until they are in."""
         self._write(rows, "whole", label)
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite the table, or replace it by ``rows``, with one key range to each file."""
-        rows = self.read() if rows is None else rows
+    def compact(self) -> None:
+        """Rewrite the table as it stands, so that readers have nothing left to merge.
+
+        The copy takes the place of the newest write that it includes. It can therefore be made
+        while the table's writer goes on, whose later writes stay on top of it.
+        """
+        writes = self._live_writes()
+        if len(writes) > 1:
+            self._write(self.clustered(self._merge(writes)), "whole", number=writes[0].number)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for few, evenly sized files, each with its own range of keys."""
         key = self.layout.key
-        self.replace(rows.repartitionByRange(*key) if key else rows.hint("rebalance"))
+        return rows.repartitionByRange(*key) if key else rows.hint("rebalance")
+
+    def live_folders(self) -> list[str]:
+        """The subfolders that make up the table now."""
+        return [write.path for write in self._live_writes()]
 
     def obsolete_folders(self) -> list[str]:
         """Subfolders that a later whole write has superseded, for a retention policy to expire."""
-        oldest_live = min((write.number for write in self._live_writes()), default=0)
-        return [write.path for write in self._all_writes() if write.number < oldest_live]
+        oldest_live = min(self.live_folders(), default="")
+        return [write.path for write in self._all_writes() if write.path < oldest_live]
+
+    def _merge(self, writes: list[_Write]) -> DataFrame:
+        layout = self.layout
+        if not writes:
+            return conform_schema(self.spark.range(0).drop("id"), layout.schema).limit(0)
+        rows = self.spark.read.load(
+            [write.path for write in writes],
+            format=layout.file_format,
+            schema=ddl({**layout.schema, "write_id": "string"}),
+            basePath=self.path,
+        )
+        if layout.key and len(writes) > 1:
+            rows = last_per_key(rows, layout.key, [*layout.precedence, "write_id"])
+        return rows.selectExpr(*layout.schema)
 
-    def _write(self, rows: DataFrame, extent: str, label: str) -> None:
+    def _write(
+        self, rows: DataFrame, extent: str, label: str = "", number: int | None = None
+    ) -> None:
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label takes only letters, digits and underscores: {label!r}")
         if label and self.has_write(label):
             return
+        if number is None:
+            number = max((write.number + 1 for write in self._all_writes()), default=0)
         layout = self.layout
-        earlier = self._all_writes()
-        number = earlier[-1].number + 1 if earlier else 0
         rows = rows.selectExpr(*layout.schema)
         if layout.key:
             rows = rows.sortWithinPartitions(*layout.key)

@@ -3,20 +3,16 @@
 Both deliver ``message_id``, ``received_at``, ``message_key`` and ``payload``.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.times import HOUR, period_number
 from airledger.schemas import MESSAGE, ddl
 from airledger.sources import folders
 
-# Spark does not split files finer than this, although far less compressed JSON fills a task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
-
 # A message id is the Kafka offset followed by the partition number in this many bits.
 _PARTITION_BITS = 16
 
@@ -35,14 +31,14 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages."""
-        return self._use_idle_cores(self.spark.read.schema(ddl(MESSAGE)).parquet(self.path))
+        return self._spread(self.spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
     def read_stream(self) -> DataFrame:
         """The messages as a stream."""
         # File streams refuse the path of a single file, but not a pattern that matches it.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(ddl(MESSAGE)).options(**self.options)
-        return self._use_idle_cores(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        return self._spread(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
     def deliver(self, messages: DataFrame) -> None:
         """Append messages that already have their ids and arrival times."""
@@ -57,12 +53,10 @@ class FolderTopic:
         stamps = {"message_id": message_id, "received_at": F.current_timestamp()}
         self.deliver(messages.withColumns(stamps))
 
-    def _use_idle_cores(self, messages: DataFrame) -> DataFrame:
-        """Spread a log that is too small to split. A large one is parsed where it is read."""
-        size = folders.size_in_bytes(self.spark, self.path)
-        splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        return messages.repartition(tasks, "message_id") if tasks >= 2 * splits else messages
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        # A device's messages stay together, so that later steps can still reduce them locally.
+        hour = period_number("received_at", HOUR)
+        return folders.spread_if_small(messages, self.path, "message_key", hour)
 
 
 @dataclass(frozen=True)

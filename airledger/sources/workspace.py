@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.operators.enrichment import enrich_messages, valid_readings, within_ranges
 from airledger.schemas import INPUT_TABLES, ddl
 from airledger.session import configure, shared_folder
+from airledger.sources.folders import spread_if_small
 from airledger.sources.tables import FolderTable, Layout
 from airledger.sources.topics import FolderTopic
 
-MESSAGE_LOG = "sensor_messages.parquet"
+_MESSAGE_LOG = "sensor_messages.parquet"
 
 
 class Workspace:
@@ -34,12 +35,20 @@ class Workspace:
     @property
     def topic(self) -> FolderTopic:
         """The log of sensor messages."""
-        return FolderTopic(self.spark, f"{self.data_dir}/{MESSAGE_LOG}")
+        return FolderTopic(self.spark, f"{self.data_dir}/{_MESSAGE_LOG}")
+
+    @property
+    def outgoing_topic(self) -> FolderTopic:
+        """A message log in the output folder, which makes that folder an input for ingest."""
+        return FolderTopic(self.spark, f"{self.output_dir}/{_MESSAGE_LOG}")
 
     def read(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        reader = self.spark.read.schema(ddl(INPUT_TABLES[name]))
-        return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self._input_path(name))
+
+    def read_spread(self, name: str, *by: str) -> DataFrame:
+        """The same for costly work on every row: a small table is dealt out to all cores."""
+        return spread_if_small(self.read(name), self._input_path(name), *by)
 
     def readings(self) -> DataFrame:
         """The enriched readings in the message log, valid or not, repeats included."""
@@ -67,6 +76,13 @@ class Workspace:
         table.replace(rows)
         return table
 
+    def saved(self, name: str) -> DataFrame:
+        """The rows that were last saved as the named Parquet output."""
+        live = self.table(Layout(name, schema={})).live_folders()
+        if not live:
+            raise FileNotFoundError(f"nothing has been saved as {name} in {self.output_dir}")
+        return self.spark.read.parquet(*live)
+
     def new_folder(self, name: str) -> str:
         """A path under the named output that no run has used."""
         return f"{self.output_dir}/{name}/{uuid.uuid4().hex}"
@@ -74,3 +90,6 @@ class Workspace:
     def progress_dir(self, stream_name: str) -> str:
         """Where the named stream saves how far it has read and what it remembers."""
         return f"{self.output_dir}/progress/{stream_name}"
+
+    def _input_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

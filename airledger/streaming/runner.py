@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -17,7 +18,10 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # Nothing here waits for the watermark to emit, so the next data can do the evicting.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # An isolated query gets a class loader of its own, and compiles all generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-        with _settings(spark, _QUERY_SETTINGS):
+        with _SETTINGS_LOCK, _settings(spark, _QUERY_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.progress_dir}/query")
 
 

@@ -9,10 +9,10 @@ from random import Random
 from airledger.schemas import DEVICE_FIELDS, LOCATION_FIELDS
 from tests.builders import MIDNIGHT, archived, at, device, location, message, numbered, submission
 
-STATIONS = ["s1", "s2", "s3", "s4", "S1", "é", "𝄞", "￿"]
+STATIONS = ["s1", "s2", "s3", "s4", "S1", "é", "𝄞", "\uffff"]
 DEVICES = ["hot", "d1", "d2", "d3", "d4", "d5", "D1", "d1 "]
-NAMES = ["Roof", "roof", "Roof", "Église", "𝄞", "￿", "", None]
-PADDED = [" Roof\t", " Yard ", "Yard", "a  b", "\n", "", None]
+NAMES = ["Roof", "roof", "Roof", "Église", "𝄞", "\uffff", "", None]
+PADDED = [" Roof\t", "\u00a0Yard\u2003", "Yard", "a  b", "\n", "", None]
 BROKEN_PAYLOADS = [None, "", "null", "{}", "[]", "modem busy", '{"deviceId":"d1","loca']
 ODD_TIMES = [
     "1969-12-31T23:59:30.000Z",
@@ -90,7 +90,8 @@ def _archive(draw: Random) -> list[dict]:
             signals = signals if draw.random() < 0.45 else _signals(draw)
             station = draw.choice([STATIONS[len(sender) % 3]] * 20 + [*STATIONS, "gone", None])
             if draw.random() < (0.2 if sender == "d5" else 0.85):
-                rows.append(archived(ts + draw.choice([0, 0, 0.000250]), sender, station, **signals))
+                measured_at = ts + draw.choice([0, 0, 0.000250])
+                rows.append(archived(measured_at, sender, station, **signals))
     return rows
 
 
@@ -139,7 +140,7 @@ def _station_change(draw: Random) -> dict:
 
 def _external_id(draw: Random) -> str | None:
     known = [f"x-{name}" for name in DEVICES] + [f"free{no}" for no in range(10)]
-    return draw.choice([*known, " free1 ", "X-D2", " ", None])
+    return draw.choice([*known, " free1\u00a0", "X-D2", " ", None])
 
 
 def _device_change(draw: Random) -> dict:
@@ -165,9 +166,10 @@ def _sheet_line(draw: Random) -> dict:
 
 def _request(draw: Random) -> dict:
     listings = ["device_readings", "location_readings", "device_alerts", "device_aggregates"]
+    lookups = ["latest_reading", "device", "external_id", "location"]
     odd_days = ["2025-11-31", "2025-11-10 ", "1969-12-31", "2025-11-9", None]
     return {
-        "endpoint": draw.choice([*listings * 3, "latest_reading", "device", "external_id", "location"]),
+        "endpoint": draw.choice(listings * 3 + lookups),
         "target_id": draw.choice([*DEVICES, *STATIONS[:4] * 2, "x-d1", "stranger", "", None]),
         "day_text": draw.choice(["2025-11-10", "2025-11-11"] * 6 + odd_days),
         "row_limit": draw.choice([None, None, -1, 0, 1, 7, 128, 129, 2**31 - 1]),

@@ -20,6 +20,7 @@ MIDNIGHT = 12 * 3600
 CALM = {"pm25": 12, "pm10": 25, "co2": 420, "temperature": 20, "humidity": 50, "aqi": 34}
 WARN, CRIT, BROKEN = {"aqi": 120}, {"aqi": 200}, {"humidity": 145}
 
+_AUDIT_TIMES = {"created_at": NOON - timedelta(days=9), "updated_at": NOON - timedelta(days=1)}
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
@@ -64,7 +65,7 @@ def submission(ts: float | None, device="d1", station="s1", arrives: float = 0,
 def location(location_id: str, **fields) -> dict:
     """A registered station."""
     usual = {"location_name": f"Station {location_id}", "latitude": 42.0, "longitude": 21.0}
-    return {"location_id": location_id, "created_at": at(-99), "updated_at": at(-9)} | usual | fields
+    return {"location_id": location_id} | _AUDIT_TIMES | usual | fields
 
 
 def device(device_id: str, station: str | None = "s1", **fields) -> dict:
@@ -76,8 +77,7 @@ def device(device_id: str, station: str | None = "s1", **fields) -> dict:
         "location_id": station,
         "status": "ACTIVE",
         "metrics": ["PM25", "AQI"],
-        "created_at": at(-99),
-        "updated_at": at(-9),
+        **_AUDIT_TIMES,
     } | fields
 
 

@@ -7,9 +7,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from airledger.operators.messages import decode_readings, encode_readings, rejected_messages
-from airledger.plans.readings import decode_messages, publish_readings
+from airledger.plans.readings import decode_messages, publish_readings, salvage_messages
 from airledger.schemas import MEASURES, MESSAGE, RAW_READING
-from tests.builders import CALM, NOON, archived, frame, message, numbered, read_table
+from tests.builders import CALM, NOON, archived, frame, message, numbered, read_table, write_tables
 from tests.compare import assert_same_rows, records, values
 
 KEYS = '"deviceId":"d1","locationId":"s1","timestamp":"2025-11-10T12:00:00Z"'
@@ -120,3 +120,23 @@ def test_published_history_decodes_to_itself_each_time_it_is_sent(spark, sample_
     replayed = decode_messages(spark, str(tmp_path))
     assert_same_rows(replayed.drop("message_id"), expected * 2, tolerance=0)
     assert replayed.select("message_id").distinct().count() == 2 * len(expected)
+
+
+def test_salvage_forgives_spelling_but_never_guesses_a_measurement(spark, tmp_path):
+    good = message(0)["payload"]
+    fixable = [
+        f"[{good}]",
+        good.replace("deviceId", "Device_ID"),
+        message("1762776000000", arrives=0)["payload"],
+        message(0, pm25="12", aqi="34")["payload"],
+        message(0, aqi=33.5)["payload"],
+        message(0, aqi=None)["payload"],
+    ]
+    hopeless = [good[:-1], message(0, co2="n/a")["payload"], message(0, aqi=501)["payload"], None]
+    rows = ({"received_at": NOON, "payload": payload} for payload in [*fixable, *hopeless, good])
+    data_dir = write_tables(tmp_path / "in", sensor_messages=numbered(rows))
+    salvaged = salvage_messages(spark, data_dir, str(tmp_path))
+    assert values(salvaged, "message_id", "aqi_derived") == [(no, no == 6) for no in range(1, 7)]
+    reading = {"device_id": "d1", "location_id": "s1", "ts": NOON} | CALM
+    republished = decode_messages(spark, str(tmp_path)).select(*reading)
+    assert_same_rows(republished, [reading] * len(fixable))

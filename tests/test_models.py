@@ -111,7 +111,8 @@ def test_a_label_needs_unanimous_known_verdicts(spark):
     verdicts = [(1, "NORMAL"), (1, "NORMAL"), (1, None), (2, "NORMAL"), (2, "CO2_SPIKE")]
     verdicts += [(3, "normal"), (4, None), (5, "NORMAL"), (5, "unsure")]
     labels = spark.createDataFrame(verdicts, "message_id bigint, scenario string")
-    assert values(scenarios.agreed_labels(labels), "message_id", "actual_scenario") == [(1, "NORMAL")]
+    agreed = scenarios.agreed_labels(labels)
+    assert values(agreed, "message_id", "actual_scenario") == [(1, "NORMAL")]
 
 
 @pytest.mark.parametrize("fleet", ["sample_dir", "large_sample_dir"])
@@ -124,7 +125,8 @@ def test_forecasts_beat_repeating_the_previous_hour(spark, request, tmp_path, fl
         FROM result AS own JOIN result AS earlier USING (location_id)
         WHERE own.hour_start = earlier.hour_start + INTERVAL 1 HOUR
             AND own.hour_start >= '{FORECAST_START}'"""
-    assert_same_rows(forecasts.drop("forecast_pm25"), run_sql(data_dir, "station_hourly", consecutive))
+    expected = run_sql(data_dir, "station_hourly", consecutive)
+    assert_same_rows(forecasts.drop("forecast_pm25"), expected)
 
     columns = ("actual_pm25", "previous_pm25", "forecast_pm25")
     actual, previous, forecast = np.array(values(forecasts, *columns)).T
@@ -136,10 +138,10 @@ def test_forecasts_beat_repeating_the_previous_hour(spark, request, tmp_path, fl
 
 def test_forecasts_ignore_their_own_hour_and_cover_new_stations(spark, sample_dir, tmp_path):
     last_hour = FORECAST_START + timedelta(hours=5)
-    halved = [
-        row | {"pm25": row["pm25"] / 2} if row["ts"] >= last_hour and 0 < (row["pm25"] or 0) < 500 else row
-        for row in read_table(sample_dir, "archived_readings")
-    ]
+    halved = read_table(sample_dir, "archived_readings")
+    for row in halved:
+        if row["ts"] >= last_hour and 0 < (row["pm25"] or 0) < 500:
+            row["pm25"] /= 2
     newcomer = [archived(3600 * hour, "new", "new", pm25=500) for hour in range(24)]
     data_dir = write_tables(tmp_path, archived_readings=halved + newcomer)
 
@@ -186,6 +188,7 @@ def test_there_are_no_more_groups_than_distinct_curves(spark, tmp_path):
     rows = day("flat", lambda _: 7.1) + day("higher", lambda _: 30) + day("rising", float)
     rows += day("clean", lambda _: 0) + day("patchy", float, hours=23)
     data_dir = write_tables(tmp_path, archived_readings=rows)
-    groups = dict(values(learning.cluster_station_profiles(spark, data_dir), "location_id", "cluster_no"))
+    clustered = learning.cluster_station_profiles(spark, data_dir)
+    groups = dict(values(clustered, "location_id", "cluster_no"))
     assert groups.keys() == {"flat", "higher", "rising"}
     assert groups["flat"] == groups["higher"] != groups["rising"]

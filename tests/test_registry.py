@@ -1,5 +1,6 @@
 """Bulk registry changes equal a one-by-one run, and store what they should."""
 
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -31,7 +32,8 @@ def stripped(row, *names):
 def replay_one_by_one(data_dir, operations):
     """The devices after the requests of the given operations, and the ids of those rejected."""
     stations = set(values(read_table(data_dir, "locations"), "location_id"))
-    alive = {row["device_id"]: row | {"updates_applied": 0} for row in read_table(data_dir, "devices")}
+    registered = read_table(data_dir, "devices")
+    alive = {row["device_id"]: row | {"updates_applied": 0} for row in registered}
     used_ids, rejected = set(alive), []
 
     def acceptable(device_id, supplied):
@@ -45,9 +47,9 @@ def replay_one_by_one(data_dir, operations):
         }
         return all(check(supplied[name]) for name, check in checks.items() if name in supplied)
 
-    for request in sorted(read_table(data_dir, "device_changes"), key=lambda row: row["change_id"]):
+    for request in sorted(read_table(data_dir, "device_changes"), key=itemgetter("change_id")):
         request = stripped(request, "device_name", "external_id")
-        device_id, operation, now = request["device_id"], request["operation"], request["changed_at"]
+        device_id, operation, now = itemgetter("device_id", "operation", "changed_at")(request)
         if operations and operation not in operations:
             continue
         if operation == "CREATE" and device_id not in used_ids:
@@ -77,14 +79,16 @@ def check_replay(spark, data_dir, output_dir):
     expected = [{name: row[name] for name in DEVICE} for row in expected]
     names = dict(values(read_table(data_dir, "locations"), "location_id", "location_name"))
     result = registry.replay_device_changes(spark, data_dir, str(output_dir))
-    assert_same_rows(result, [row | {"location_name": names.get(row["location_id"])} for row in expected])
+    named = [row | {"location_name": names.get(row["location_id"])} for row in expected]
+    assert_same_rows(result, named)
 
-    table = Workspace(spark, data_dir, str(output_dir)).table
+    workspace = Workspace(spark, data_dir, str(output_dir))
+    table = workspace.table
     assert_same_rows(table(layouts.DEVICES).read(), expected)
     described = ("device_id", "external_id", "device_name", "status", "location_id")
     placed = [row for row in expected if row["location_id"] in names]
     assert values(table(layouts.SENSOR_METADATA).read(), *described) == values(placed, *described)
-    assert values(spark.read.parquet(f"{output_dir}/rejected_device_changes"), "change_id") == rejected
+    assert values(workspace.saved("rejected_device_changes"), "change_id") == rejected
 
 
 def claim(device_id, external_id, operation="UPDATE"):
@@ -140,9 +144,10 @@ def test_a_chain_of_takeovers_stands_or_falls_with_its_first(spark, tmp_path, fi
 @pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
 def test_provisioning_takes_the_last_line_and_can_be_repeated(spark, request, tmp_path, fleet):
     data_dir = request.getfixturevalue(fleet)
+    sheet = sorted(read_table(data_dir, "provision_rows"), key=itemgetter("line_no"))
     lines = [
         line
-        for line in sorted(map(stripped, read_table(data_dir, "provision_rows")), key=lambda row: row["line_no"])
+        for line in map(stripped, sheet)
         if line["location_name"] and line["external_id"] and line["device_name"]
         if None not in (line["latitude"], line["longitude"])
     ]
@@ -154,7 +159,8 @@ def test_provisioning_takes_the_last_line_and_can_be_repeated(spark, request, tm
     station_ids = dict(values(merged, "location_name", "location_id"))
     expected_stations = [
         {field: line[field] for field in LOCATION_FIELDS}
-        | {"matched_id": smallest_id.get(name), "location_id": smallest_id.get(name, station_ids[name])}
+        | {"matched_id": smallest_id.get(name)}
+        | {"location_id": smallest_id.get(name, station_ids[name])}
         for name, line in {line["location_name"]: line for line in lines}.items()
     ]
     assert_same_rows(merged, expected_stations)
@@ -190,7 +196,8 @@ def test_a_new_station_never_gets_the_id_of_one_renamed_since(spark, tmp_path):
     first = registry.provision_locations(spark, write_tables(tmp_path / "a", provision_rows=sheet))
     renamed = location(first.first().location_id, location_name="Old yard")
     data_dir = write_tables(tmp_path / "b", provision_rows=sheet, locations=[renamed])
-    assert registry.provision_locations(spark, data_dir).first().location_id != renamed["location_id"]
+    second = registry.provision_locations(spark, data_dir)
+    assert second.first().location_id != renamed["location_id"]
 
 
 def test_jobs_on_one_output_folder_keep_the_metadata_in_step(spark, tmp_path):

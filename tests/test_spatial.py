@@ -28,10 +28,8 @@ def scattered_sites(draw):
     """Crowds of very different density, shared coordinates, a pole and the date line."""
 
     def crowd(latitude, longitude, degrees, size):
-        return [
-            (latitude - draw.random() * degrees, (longitude + draw.gauss(0, degrees) + 180) % 360 - 180)
-            for _ in range(size)
-        ]
+        spread = (longitude + draw.gauss(0, degrees) for _ in range(size))
+        return [(latitude - draw.random() * degrees, (east + 180) % 360 - 180) for east in spread]
 
     points = crowd(42, 21, 1e-7, 40) + crowd(42, 21, 1e-3, 80) + crowd(42, 21, 0.1, 80)
     points += crowd(-10, 180, 0.03, 30) + [(42.01, 21.01)] * 12 + [(0.0, 0.0), (-0.0, -0.0)]
@@ -66,7 +64,7 @@ def test_nearest_neighbours_equal_brute_force(spark, radius_km, count):
             for place, (distance, other) in enumerate(others[:count], 1)
             if distance <= radius_km
         ]
-    impossible = {"north": (90.001, 0), "nan": (math.nan, 21), "none": (42, None), "far": (-10, 181)}
+    impossible = {"n": (90.001, 0), "e": (-10, 181), "nan": (math.nan, 21), "none": (42, None)}
     found = nearest_neighbours(stations_at(spark, sites | impossible), radius_km, count)
     assert_same_rows(found, expected)
 
@@ -97,7 +95,8 @@ def test_events_equal_brute_force(spark, monkeypatch, points_compared):
         for (hour, name), event in events.items()
     ]
     hourly = [row | {"avg_aqi": 101} for row in expected]
-    hourly += [{"location_id": name, "hour_start": at(3600 * 3), "avg_aqi": 100.9} for name in sites]
+    nearly_polluted = {"hour_start": at(3600 * 3), "avg_aqi": 100.9}
+    hourly += [{"location_id": name} | nearly_polluted for name in sites]
     found = group_into_events(frame(spark, HOURLY, hourly), stations_at(spark, sites), 2)
     assert_same_rows(found, expected)
 
@@ -119,4 +118,6 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     labels = dict(values(connected_components(edges), "node", "component"))
     expected = components({node for link in links for node in link}, links)
     assert labels.keys() == expected.keys()
-    assert all(labels[node] in group and labels[node] == labels[min(group)] for node, group in expected.items())
+    for node, group in expected.items():
+        assert labels[node] in group
+        assert labels[node] == labels[min(group)]

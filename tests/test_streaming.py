@@ -14,6 +14,7 @@ from airledger.sources.tables import FolderTable
 from airledger.sources.workspace import Workspace
 from airledger.streaming.ingest import IngestTables, start_ingest
 from airledger.streaming.runner import Run, await_all
+from airledger.streaming.sinks import store_device_history
 from tests.awkward_fleet import awkward_tables
 from tests.builders import BROKEN, CRIT, WARN, add_rows, at, message, numbered, write_tables
 from tests.compare import assert_same_rows, run_sql, values
@@ -175,11 +176,13 @@ def test_a_failing_branch_fails_the_job_and_stops_the_other(spark, tmp_path):
 
 
 def test_fresh_progress_does_not_mistake_its_batches_for_replays(spark, tmp_path):
-    output_dir = str(tmp_path / "out")
-    for ts, job in enumerate([stream_ingest, JOBS["live_broker_ingest"]]):
-        job(spark, write_tables(tmp_path / f"in{ts}", sensor_messages=numbered([message(ts)])), output_dir)
-    history = Workspace(spark, "", output_dir).table(layouts.DEVICE_HISTORY).read()
-    assert values(history, "ts") == [at(0), at(1)]
+    history = FolderTable(spark, str(tmp_path / "history"), layouts.DEVICE_HISTORY)
+    for ts in (0, 1):
+        data_dir = write_tables(tmp_path / f"in{ts}", sensor_messages=numbered([message(ts)]))
+        readings = Workspace(spark, data_dir).reading_stream()
+        run = Run(str(tmp_path / f"progress{ts}"))
+        await_all(run.start(readings, partial(store_device_history, history)))
+    assert values(history.read(), "ts") == [at(0), at(1)]
 
 
 def test_the_same_time_is_announced_once_and_a_later_one_again(spark, tmp_path):

@@ -87,6 +87,20 @@ def test_small_tables_compact_themselves_and_remove_nothing(spark, table, monkey
     assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
 
 
+def test_a_write_made_during_compaction_stays_on_top(spark, table, monkeypatch):
+    table.upsert(things(spark, ("a", 1), ("b", 1)))
+    table.upsert(things(spark, ("a", 2)))
+
+    def write_meanwhile(_, rows):
+        table.upsert(things(spark, ("a", 3)))
+        return rows
+
+    monkeypatch.setattr(FolderTable, "clustered", write_meanwhile)
+    table.compact()
+    assert len(table.live_folders()) == 2
+    assert values(table.read(), "id", "size") == [("a", 3), ("b", 1)]
+
+
 def test_rows_are_filed_by_day(spark, tmp_path):
     schema = {"utc_day": "date", "id": "string"}
     table = FolderTable(spark, str(tmp_path), Layout("days", schema, tuple(schema), by_day=True))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import point_on_earth
 from airledger.functions.times import HOUR, duration
 from airledger.operators.graph import connected_components, relabel
+from airledger.operators.joins import look_up
 from airledger.operators.proximity import patch_of, touching_patches
 from airledger.rules import DEFAULT_RULES, Rules
 from airledger.session import materialize
@@ -35,7 +36,7 @@ def group_into_events(
         F.expr("count(*) AS event_cells"),
         F.expr("count(DISTINCT location_id) AS event_stations"),
     )
-    return labelled.join(summaries, "event").selectExpr(
+    return look_up(labelled, summaries, ["event"]).selectExpr(
         "location_id",
         "hour_start",
         "origin.hour_start AS event_start",
@@ -60,7 +61,7 @@ def _links_between_spells(cells: DataFrame, radius_km: float) -> DataFrame:
     located = cells.where("patch IS NOT NULL")
     delegates = located.groupBy(*place).agg(F.expr("min(spell) AS one"))
     other_delegates = delegates.selectExpr("hour_start", "patch AS other_patch", "one AS other")
-    within = located.selectExpr(*place, "spell AS other").join(delegates, place)
+    within = look_up(located.selectExpr(*place, "spell AS other"), delegates, place)
     between = (
         touching_patches(located, "hour_start", radius_km)
         .join(delegates, place)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import DAY, HOUR, period_number
+from airledger.operators.joins import look_up
 from airledger.operators.runs import device_runs
 from airledger.schemas import MEASURES
 
@@ -80,7 +81,7 @@ def daily_bias(readings: DataFrame) -> DataFrame:
     )
     biases = (f"avg({name} - (all_{name} - {name}) / others) AS {name}" for name in MEASURES)
     return (
-        hours.join(stations.where("others > 0"), STATION_HOUR)
+        look_up(hours, stations.where("others > 0"), STATION_HOUR)
         .groupBy("device_id", F.floor(F.col("hour") / (DAY // HOUR)).alias("day"))
         .agg(*map(F.expr, biases))
     )

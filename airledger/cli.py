@@ -6,9 +6,8 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-
 from airledger.plans.catalogue import JOBS
+from airledger.session import session_builder
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -17,7 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or store its result."""
     options = vars(build_parser().parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
-    spark = SparkSession.builder.appName(f"airledger {name}").getOrCreate()
+    spark = session_builder(f"airledger {name}").getOrCreate()
     result = JOBS[name](spark, **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.sensors import STATION_HOUR, device_hours
 from airledger.functions.quality import derive_aqi
+from airledger.operators.joins import look_up
 from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.rules import PLAUSIBLE_RANGES
 
@@ -14,28 +15,26 @@ MIN_SPAN = 0.01
 
 def fit_corrections(readings: DataFrame, min_pairs: int) -> DataFrame:
     """Per device, the least-squares line from its hourly fine dust to its neighbours' median."""
+
+    def unexplained(target: str) -> str:
+        return f"var_pop({target}) - try_divide(pow(covar_pop(x, {target}), 2), var_pop(x))"
+
+    # A line through y and one through y - x leave the same residuals. Starting from whichever
+    # varies less keeps the subtraction precise for a perfect sensor and for a stuck neighbour.
+    residual = f"IF(var_pop(y) < var_pop(y - x), {unexplained('y')}, {unexplained('y - x')})"
     return (
         _against_neighbours(device_hours(readings, ["pm25"]).withColumnRenamed("pm25", "x"))
         .groupBy("device_id")
         .agg(
             F.expr("count(*) AS pair_count"),
+            F.expr("regr_slope(y, x) AS gain"),
+            F.expr("regr_intercept(y, x) AS intercept"),
+            F.expr("sqrt(var_pop(y - x) + pow(avg(y - x), 2)) AS rmse_before"),
+            F.expr(f"sqrt(greatest({residual}, 0)) AS rmse_after"),
             F.expr("max(x) - min(x) AS span"),
-            F.expr("avg(x) AS mean_x"),
-            F.expr("avg(y) AS mean_y"),
-            F.expr("var_pop(x) AS variance"),
-            F.expr("covar_pop(x, y - x) AS covariance"),
-            F.expr("var_pop(y - x) AS error_variance"),
         )
         .where(f"pair_count >= {min_pairs:d} AND span > {MIN_SPAN}D")
-        # The line is fitted to the error, y - x, which keeps the residual of a good sensor precise.
-        .selectExpr(
-            "device_id",
-            "pair_count",
-            "1 + covariance / variance AS gain",
-            "mean_y - gain * mean_x AS intercept",
-            "sqrt(error_variance + pow(mean_y - mean_x, 2)) AS rmse_before",
-            "sqrt(greatest(error_variance - covariance * covariance / variance, 0)) AS rmse_after",
-        )
+        .drop("span")
     )
 
 
@@ -62,9 +61,9 @@ def _against_neighbours(hours: DataFrame) -> DataFrame:
     """
     ranged, slice_no = cut_into_ranges(hours, [*STATION_HOUR, "x", "device_id"])
     sizes = ranged.groupBy(*STATION_HOUR).agg(F.expr("count(*) AS devices")).where("devices > 1")
+    ranked = with_running(ranged, STATION_HOUR, ["x"], slice_no, {"place": (F.sum, F.lit(1))})
     middles = (
-        with_running(ranged, STATION_HOUR, ["x"], slice_no, {"place": (F.sum, F.lit(1))})
-        .join(sizes, STATION_HOUR)
+        look_up(ranked, sizes, STATION_HOUR)
         .groupBy(*STATION_HOUR, "devices")
         .agg(
             F.expr("max(x) FILTER (WHERE place = devices DIV 2) AS below"),
@@ -77,4 +76,4 @@ def _against_neighbours(hours: DataFrame) -> DataFrame:
         WHEN x < middle THEN (middle + above) / 2
         WHEN x > middle THEN (below + middle) / 2
         ELSE (below + above) / 2 END"""
-    return ranged.join(middles, STATION_HOUR).withColumn("y", F.expr(median_of_others))
+    return look_up(ranged, middles, STATION_HOUR).withColumn("y", F.expr(median_of_others))

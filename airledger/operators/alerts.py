@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.quality import is_alerting
 from airledger.functions.times import duration, period_number
 from airledger.operators.history import device_history
+from airledger.operators.joins import look_up
 from airledger.operators.keyed import top_per_key
 from airledger.rules import CRITICAL, DEFAULT_RULES, Rules
 from airledger.schemas import ALERT, NOTICE
@@ -71,11 +72,11 @@ def confirmed_alerts(alerts: DataFrame, within_seconds: int) -> DataFrame:
         .agg(F.count("*").alias("devices"), F.min("device_id").alias("lone_device"))
         .where("devices = 1")
     )
-    neighbours = spans.withColumn("step", F.expr("explode(array(-1, 1))")).withColumn(
+    neighbours = spans.withColumn("step", F.expr("explode(array(-1, 0, 1))")).withColumn(
         "period", F.expr("period + step")
     )
     witnesses = (
-        lone.join(neighbours, place, "left")
+        look_up(neighbours, lone, place)
         .groupBy(*place, "lone_device")
         .agg(
             F.expr("max(last_ts) FILTER (WHERE step = 1 AND device_id != lone_device) AS earlier"),
@@ -83,5 +84,5 @@ def confirmed_alerts(alerts: DataFrame, within_seconds: int) -> DataFrame:
         )
     )
     witnessed = F.expr("least(ts - earlier, later - ts)") <= duration(within_seconds)
-    confirmed = timed.join(witnesses, place, "left").where(F.isnull("lone_device") | witnessed)
+    confirmed = look_up(timed, witnesses, place, "left").where(F.isnull("lone_device") | witnessed)
     return confirmed.select(*alerts.columns)

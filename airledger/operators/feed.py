@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR, MINUTE, SECOND, period_number, period_start
-from airledger.operators.fanout import fan_out, lanes_needed
+from airledger.operators.joins import fan_out, lanes_needed, look_up
 from airledger.operators.keyed import last_per_key
 from airledger.operators.latest import NEWEST
 from airledger.operators.ordering import with_running
@@ -63,13 +63,11 @@ def subscribe_devices(announcements: DataFrame, subscriptions: DataFrame) -> Dat
     )
     first = F.greatest("first_period", period("since"))
     last = F.least("last_period", period("until"))
-    recipients = (
-        _followed_spans(subscriptions)
-        .join(activity, "device_id")
-        .withColumn("period", F.explode(F.when(first <= last, F.sequence(first, last))))
-    )
+    spans = look_up(_followed_spans(subscriptions), activity, ["device_id"])
+    periods = F.when(first <= last, F.sequence(first, last))
+    recipients = spans.withColumn("period", F.explode(periods))
     lanes = recipients.groupBy(*key).agg(lanes_needed())
-    deliveries = fan_out(recipients.join(lanes, key), items.join(lanes, key), key, "client_id")
+    deliveries = fan_out(look_up(recipients, lanes, key), items.join(lanes, key), key, "client_id")
     return deliveries.where("since <= processed_at AND processed_at < until").select(*DELIVERY)
 
 

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import look_up
 from airledger.session import materialize
 
 
@@ -41,6 +42,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in a column by its ``component``. A node without a label stays."""
-    lookup = labels.selectExpr("node AS _node", "component AS _label")
-    joined = rows.join(lookup, F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_node", "_label")
+    entries = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = look_up(rows, entries, [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -18,6 +18,11 @@ HELD, CANDIDATE = "HELD", "CANDIDATE"
 DIRECT_MESSAGE_ID = 2**63 - 1
 
 
+def with_day(readings: DataFrame) -> DataFrame:
+    """Set ``utc_day`` from ``ts``, whatever day the rows state."""
+    return readings.withColumn("utc_day", F.to_date("ts"))
+
+
 def device_history(readings: DataFrame, arrival: str = "message_id") -> DataFrame:
     """The last version to arrive of each device's reading at each instant."""
     return last_per_key(readings, DEVICE_KEY, [arrival])
@@ -30,8 +35,7 @@ def location_history(readings: DataFrame, arrival: str = "message_id") -> DataFr
 
 def timed_submissions(submissions: DataFrame) -> DataFrame:
     """Direct submissions with ``ts`` and ``utc_day``. Arrival stands in for a missing time."""
-    timed = submissions.withColumn("ts", cut_to_millis(F.coalesce("ts", "received_at")))
-    return timed.withColumn("utc_day", F.to_date("ts"))
+    return with_day(submissions.withColumn("ts", cut_to_millis(F.coalesce("ts", "received_at"))))
 
 
 def submitted_readings(submissions: DataFrame, enrich: bool = False) -> DataFrame:
@@ -48,12 +52,13 @@ def submitted_readings(submissions: DataFrame, enrich: bool = False) -> DataFram
 def combined_history(archive: DataFrame, readings: DataFrame) -> DataFrame:
     """Old and streamed readings under the current schema. A streamed one wins a shared key."""
     schema = READING | MESSAGE_ID
-    return device_history(conform_schema(archive, schema).union(conform_schema(readings, schema)))
+    both = conform_schema(archive, schema).union(conform_schema(readings, schema))
+    return last_per_key(both, ["device_id", "ts"], ["message_id"])
 
 
 def restored_and_submitted(archive: DataFrame, submissions: DataFrame) -> DataFrame:
     """The net effect of writing a restored archive and then timed submissions, in their order."""
-    writes = archive.unionByName(submissions, allowMissingColumns=True)
+    writes = with_day(archive).unionByName(submissions, allowMissingColumns=True)
     return device_history(writes, "submission_id").select(*RAW_READING)
 
 

@@ -1,4 +1,4 @@
-"""A join for handing the same rows to very many recipients."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 RECIPIENTS_PER_LANE = 256
 
 
+def look_up(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with the few entries of their key, in such a way that hot keys get split.
+
+    Spark broadcasts the entries if they turn out small. Otherwise it splits a hot key among tasks
+    only if both sides come straight from a shuffle, and entries that were just aggregated by the
+    key are not shuffled again. Joining on the key's hash as well changes no result, but does make
+    Spark shuffle them.
+    """
+    key_hash = F.hash(*key)
+    rows, entries = (side.withColumn("_key_hash", key_hash) for side in (rows, entries))
+    return rows.join(entries, [*key, "_key_hash"], how).drop("_key_hash")
+
+
 def lanes_needed() -> Column:
     """Aggregates a key's recipients to ``lanes``, the number of parts to split them into."""
     return F.expr(f"int(ceil(count(*) / {RECIPIENTS_PER_LANE})) AS lanes")

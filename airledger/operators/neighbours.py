@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions import geo
+from airledger.operators.joins import look_up
 from airledger.operators.keyed import top_per_key
 from airledger.operators.ordering import RANGE_NO, cut_into_ranges
 from airledger.session import materialize
@@ -45,7 +46,7 @@ def nearest_neighbours(locations: DataFrame, radius_km: float, count: int) -> Da
 
     closest_first = ["distance_km", "neighbour_id"]
     per_site = top_per_key(found, ["site"], closest_first, wanted)
-    others = stations.join(per_site, "site").where("neighbour_id != location_id")
+    others = look_up(stations, per_site, ["site"]).where("neighbour_id != location_id")
     nearest = top_per_key(others, ["location_id"], closest_first, count)
     return nearest.select("location_id", "row_no", "neighbour_id", "distance_km")
 

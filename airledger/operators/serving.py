@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import MINUTE, parse_day, period_number
-from airledger.operators.fanout import fan_out, lanes_needed
+from airledger.operators.joins import fan_out, lanes_needed, look_up
 from airledger.session import materialize
 
 # Requests are joined with their rows a page at a time, so that a short request never meets the
@@ -78,7 +78,7 @@ def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> D
     )
     demand = asked.groupBy(*key).agg(F.expr("max(row_limit) AS depth"), lanes_needed())
     wanted = materialize(
-        rows.join(demand, key).withColumn("minute", period_number(listing.time_column, MINUTE))
+        look_up(rows, demand, key).withColumn("minute", period_number(listing.time_column, MINUTE))
     )
 
     whole_day = Window.partitionBy(*key)
@@ -99,7 +99,7 @@ def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> D
 
     supply = minutes.groupBy(*key, "lanes").agg(F.expr("max(through) AS available"))
     pages = F.expr(f"explode(sequence(0, (least(row_limit, available) - 1) DIV {PAGE_ROWS}))")
-    recipients = asked.join(supply, key).withColumn("page", pages)
+    recipients = look_up(asked, supply, key).withColumn("page", pages)
     return (
         fan_out(recipients, ranked, [*key, "page"], "request_id")
         .where("row_no <= row_limit")
@@ -109,5 +109,5 @@ def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> D
 
 def answer_latest(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Every request with whether its target has a latest reading, and that reading if so."""
-    answered = requests.join(latest, F.expr("target_id = device_id"), "left")
-    return answered.withColumn("found", F.expr("device_id IS NOT NULL"))
+    entries = latest.withColumnRenamed("device_id", "target_id").withColumn("found", F.lit(True))
+    return look_up(requests, entries, ["target_id"], "left").fillna({"found": False})

@@ -1,7 +1,7 @@
 """Streaming jobs that append to outgoing feeds.
 
-Each job processes the messages that it has not seen yet as one delivery, stops, and returns its
-whole feed. Run again with the same output folder, it appends only what is new.
+Each job processes the messages that it has not seen yet, stops, and returns its whole feed. Run
+again with the same output folder, it appends only what is new.
 
 Polled feeds take ``log_is_growing``. Set it when more messages may still arrive within the log's
 last poll: that poll then waits for the next run instead of being closed now.
@@ -130,4 +130,6 @@ def stream_unique_readings(
 
 def _polled(workspace: Workspace, feed: FolderTable, log_is_growing: bool) -> feeds.PolledStream:
     run = Run(workspace.progress_dir(feed.layout.name))
-    return feeds.PolledStream(workspace.reading_stream(), run, whole_deliveries=not log_is_growing)
+    # Polls must come in the order of arrival, which the files of a backlog need not have.
+    readings = workspace.reading_stream(at_once=True)
+    return feeds.PolledStream(readings, run, whole_deliveries=not log_is_growing)

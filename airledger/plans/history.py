@@ -101,7 +101,7 @@ def backfill_archive(
     Valid rows go to the history and raise their alerts. Invalid rows are set aside.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    assessed = assess(workspace.read("archived_readings").withColumn("utc_day", F.to_date("ts")))
+    assessed = assess(history.with_day(workspace.read("archived_readings")))
     valid = conform_schema(valid_readings(assessed), layouts.DEVICE_HISTORY.schema)
     invalid = assessed.where(F.col("quality_status") == INVALID)
     concurrently(

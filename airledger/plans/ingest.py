@@ -1,7 +1,7 @@
 """Streaming jobs that keep stored tables up to date with the message log.
 
-Each job processes the messages that it has not seen yet as one delivery, stops, and returns what
-is stored. Run again with the same output folder, it carries on from there.
+Each job processes the messages that it has not seen yet, stops, and returns what is stored. Run
+again with the same output folder, it carries on from there.
 """
 
 from collections.abc import Callable
@@ -29,15 +29,23 @@ from airledger.streaming.stateful import start_aggregates, start_minute_metrics
 CASSANDRA_CONNECTOR = "org.apache.spark.sql.cassandra"
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    progress_dir: str | None = None,
+) -> DataFrame:
     """Validate and score the messages, and keep all seven ingest tables up to date.
 
-    Returns the control totals of the stored tables.
+    These are the histories by device and by station, the latest reading and heartbeat of each
+    device, alerts, rolling aggregates and the metrics of each batch. Progress is saved in the
+    output folder unless another is given. Returns the control totals of the stored tables.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     tables = IngestTables.open(workspace.table)
-    run = Run(workspace.progress_dir("ingest"))
-    await_all(*start_ingest(workspace.topic.read_stream(), tables, run))
+    run = Run(progress_dir or workspace.progress_dir("ingest"))
+    await_all(*start_ingest(workspace.topic, tables, run))
     return tables.control_totals()
 
 
@@ -62,7 +70,7 @@ def live_broker_ingest(
     database = partial(ConnectorTable, spark, CASSANDRA_CONNECTOR, options={"keyspace": keyspace})
     tables = IngestTables.open(database if keyspace else workspace.table)
     run = Run(workspace.progress_dir("broker_ingest" if brokers else "ingest"), interval)
-    queries = start_ingest(source.read_stream(), tables, run, clock=F.current_timestamp())
+    queries = start_ingest(source, tables, run, clock=F.current_timestamp())
     await_all(*queries, until_caught_up=not brokers)
     return tables.control_totals()
 
@@ -127,7 +135,7 @@ def stream_rolling_aggregates(
     workspace = Workspace(spark, data_dir, output_dir)
     table = workspace.table(layouts.AGGREGATES)
     run = Run(workspace.progress_dir(table.layout.name))
-    await_all(start_aggregates(workspace.reading_stream(), table, run))
+    await_all(start_aggregates(workspace.reading_stream(at_once=True), table, run))
     return table.read()
 
 

@@ -78,7 +78,7 @@ def _two_deliveries(workspace: Workspace, split_at: datetime) -> Iterator[DataFr
     is_early = F.col("received_at") < instant(split_at)
     for part in (is_early, ~is_early):
         topic.deliver(workspace.topic.read().where(part))
-        yield enrich_messages(topic.read_stream())
+        yield enrich_messages(topic.read_stream(at_once=True))
 
 
 def _stored_per_device(tables: IngestTables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import strip
+from airledger.operators.joins import look_up
 
 CREATE, UPDATE, DELETE = "CREATE", "UPDATE", "DELETE"
 
@@ -73,8 +74,7 @@ def judge_in_order(requests: DataFrame, registry: DataFrame, id_column: str) ->
         .agg(F.expr("min(change_id) AS born"), F.expr("min_by(sound, change_id) AS sound"))
     )
     deaths = (
-        requests.where(is_operation(DELETE))
-        .join(first_creates, id_column)
+        look_up(requests.where(is_operation(DELETE)), first_creates, [id_column])
         .where("sound AND change_id > born")
         .groupBy(id_column)
         .agg(F.expr("min(change_id) AS died"))
@@ -85,8 +85,7 @@ def judge_in_order(requests: DataFrame, registry: DataFrame, id_column: str) ->
         WHEN sound AND change_id > born AND change_id <= nvl(died, change_id) THEN fault
         ELSE '{NOT_FOUND}' END"""
     return (
-        requests.join(first_creates, id_column, "left")
-        .join(deaths, id_column, "left")
+        look_up(requests, first_creates.join(deaths, id_column, "left"), [id_column], "left")
         .withColumn("outcome", F.coalesce(F.expr(outcome), F.lit(APPLIED)))
         .drop("fault", "born", "sound", "died")
     )

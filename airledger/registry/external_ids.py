@@ -13,6 +13,7 @@ The number of passes is the length of the longest chain of refusals that cause o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import look_up
 from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.registry import changes
 from airledger.registry.changes import AFTER_ALL, APPLIED, BEFORE_ALL, CREATE, DELETE, UPDATE
@@ -65,8 +66,8 @@ def _all_but_first(claims: DataFrame) -> DataFrame:
 def _contested(claims: DataFrame) -> DataFrame:
     """All claims of the devices that ever want an id which is claimed more than once."""
     contested = claims.groupBy("external_id").count().where("`count` > 1")
-    rivals = claims.join(contested, "external_id", "left_semi").select("device_id").distinct()
-    return claims.join(rivals, "device_id", "left_semi")
+    rivals = look_up(claims, contested, ["external_id"], "left_semi").select("device_id")
+    return look_up(claims, rivals.distinct(), ["device_id"], "left_semi")
 
 
 def _refused_claims(claims: DataFrame) -> DataFrame:

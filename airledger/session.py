@@ -26,6 +26,22 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    # Checkpoints are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once for the application, not once per session or micro-batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for an application that runs nothing but this library. Any session will work."""
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Jobs do this themselves."""

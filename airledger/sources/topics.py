@@ -5,6 +5,7 @@ Both deliver ``message_id``, ``received_at``, ``message_key`` and ``payload``.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +18,37 @@ from airledger.sources import folders
 _PARTITION_BITS = 16
 
 
+class Topic(Protocol):
+    """What a streaming job needs from a topic."""
+
+    def read_stream(self, at_once: bool = False) -> DataFrame:
+        """The messages as a stream. With ``at_once``, all that wait come as one delivery."""
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A message log in one Parquet file or a folder of them.
 
-    A stream takes all unread files as one delivery, unless ``options`` sets a limit such as
-    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+    Attributes:
+        delivery_bytes: How much of a backlog a micro-batch takes. This bounds what a batch caches
+            and shuffles, and how much work a crash undoes.
     """
 
     spark: SparkSession
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    delivery_bytes: int = 512 * 2**30
 
     def read(self) -> DataFrame:
         """All messages."""
         return self._spread(self.spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
-    def read_stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def read_stream(self, at_once: bool = False) -> DataFrame:
+        """The messages as a stream. With ``at_once``, all unread files come as one delivery."""
+        reader = self.spark.readStream.schema(ddl(MESSAGE))
+        if not at_once:
+            reader = reader.option("maxBytesPerTrigger", self.delivery_bytes)
         # File streams refuse the path of a single file, but not a pattern that matches it.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(ddl(MESSAGE)).options(**self.options)
         return self._spread(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
     def deliver(self, messages: DataFrame) -> None:
@@ -68,12 +79,14 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, at_once: bool = False) -> DataFrame:
         """The messages as a stream, from the newest offsets unless there is saved progress.
 
         Message ids are unique in the topic and rise within a partition, hence for each device.
         """
         options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
+        if at_once:
+            options.pop("maxOffsetsPerTrigger", None)
         return self.spark.readStream.load(format="kafka", **options).selectExpr(
             f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS message_id",
             "`timestamp` AS received_at",

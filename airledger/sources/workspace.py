@@ -58,9 +58,9 @@ class Workspace:
         """The valid enriched readings in the message log, repeats included."""
         return valid_readings(self.readings())
 
-    def reading_stream(self) -> DataFrame:
-        """The same rows as ``readings``, as a stream."""
-        return enrich_messages(self.topic.read_stream())
+    def reading_stream(self, at_once: bool = False) -> DataFrame:
+        """The same rows as ``readings``, as a stream: in bounded deliveries, or all at once."""
+        return enrich_messages(self.topic.read_stream(at_once))
 
     def valid_archive(self) -> DataFrame:
         """The archived readings whose signals are all plausible."""

@@ -25,6 +25,7 @@ from airledger.operators.feed import (
     subscribe_devices,
 )
 from airledger.operators.fleet import severity_changes
+from airledger.operators.joins import look_up
 from airledger.operators.keyed import last_per_key
 from airledger.operators.latest import latest_per_device, not_behind
 from airledger.schemas import CONFIRMED_ALERT, MESSAGE_ID, NOTICE_HEADER, READING, SIGNALS, pick
@@ -127,7 +128,8 @@ def start_subscribed_feed(
 
     def deliver(polls: Polls) -> None:
         followers = subscriptions()
-        followed = polls.candidates.join(followers, "device_id", "left_semi")
+        devices = followers.select("device_id").distinct()
+        followed = look_up(polls.candidates, devices, ["device_id"], "left_semi")
         with cached(change_feed(followed, polls.heard)) as announcements:
             feed.append(subscribe_devices(announcements, followers), polls.label)
 
@@ -186,7 +188,7 @@ def start_confirmed_alerts(
         period = period_number("ts", within_seconds).alias("period")
         periods = around.select("location_id", period).distinct()
         on_days = stored.join(days, "utc_day", "left_semi").select("*", period)
-        return on_days.join(periods, periods.columns, "left_semi").select(*alerts.columns)
+        return look_up(on_days, periods, periods.columns, "left_semi").select(*alerts.columns)
 
     def confirm(batch: MicroBatch) -> None:
         with cached(batch.rows) as alerts:

@@ -12,6 +12,7 @@ from airledger.rules import DEFAULT_RULES, DEFAULT_WINDOWING, Rules, Windowing
 from airledger.session import cached, concurrently
 from airledger.sources import layouts
 from airledger.sources.tables import Layout, Table
+from airledger.sources.topics import Topic
 from airledger.streaming import sinks
 from airledger.streaming.runner import MicroBatch, Run
 from airledger.streaming.stateful import start_aggregates
@@ -72,7 +73,7 @@ class IngestTables:
 
 
 def start_ingest(
-    messages: DataFrame,
+    topic: Topic,
     tables: IngestTables,
     run: Run,
     rules: Rules = DEFAULT_RULES,
@@ -82,12 +83,14 @@ def start_ingest(
     """Start the job's two queries. Pass them to ``await_all`` so that they fail together.
 
     Aggregates have a query and saved progress of their own, because their lateness limit must
-    not keep late readings out of the other tables.
+    not keep late readings out of the other tables. They also take a backlog as one delivery, so
+    that none of it counts as late.
     """
-    readings = enrich_messages(messages, rules, clock)
+    readings = enrich_messages(topic.read_stream(), rules, clock)
+    backlog = enrich_messages(topic.read_stream(at_once=True), rules, clock)
     fanout = start_fanout(readings, tables, run.branch("readings"), rules)
     try:
-        windows = start_aggregates(readings, tables.aggregates, run.branch("aggregates"), windowing)
+        windows = start_aggregates(backlog, tables.aggregates, run.branch("aggregates"), windowing)
     except BaseException:
         fanout.stop()
         raise

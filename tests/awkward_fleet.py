@@ -4,6 +4,7 @@ Everything is made up for the tests, including the deliberately broken payloads.
 """
 
 import math
+from datetime import date
 from random import Random
 
 from airledger.schemas import DEVICE_FIELDS, LOCATION_FIELDS
@@ -78,7 +79,8 @@ def _messages(draw: Random) -> list[dict]:
         else:
             row["payload"] = row["payload"].replace(": NaN", ': "NaN"')
         rows.append(row)
-    return numbered(rows)
+    also_archived = [message(MIDNIGHT - 3600, sender, arrives=now) for sender in DEVICES]
+    return numbered(rows + also_archived)
 
 
 def _archive(draw: Random) -> list[dict]:
@@ -92,6 +94,8 @@ def _archive(draw: Random) -> list[dict]:
             if draw.random() < (0.2 if sender == "d5" else 0.85):
                 measured_at = ts + draw.choice([0, 0, 0.000250])
                 rows.append(archived(measured_at, sender, station, **signals))
+    for misfiled in rows[::5] + [row for row in rows if row["ts"] >= at(MIDNIGHT - 3600)]:
+        misfiled["utc_day"] = date(2025, 1, 1)
     return rows
 
 

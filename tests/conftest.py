@@ -2,26 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from airledger.session import configure
+from airledger.session import configure, session_builder
 from tests.awkward_fleet import awkward_tables
 from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests run thousands of tiny queries, for which the JVM's quick compiler is the faster one.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("airledger tests")
+        session_builder("airledger tests")
+        .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     if session.sparkContext.getCheckpointDir() is None:

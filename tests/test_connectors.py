@@ -80,7 +80,7 @@ def test_ingest_from_a_broker_into_a_keyed_database(spark, tmp_path, monkeypatch
     late_and_corrected = [archived(5), archived(10, "d2", aqi=7)]
     for rows in (first, late_and_corrected):
         topic.publish(encode_readings(frame(spark, RAW_READING, rows)))
-        await_all(*start_ingest(topic.read_stream(), tables, Run(str(tmp_path / "progress"))))
+        await_all(*start_ingest(topic, tables, Run(str(tmp_path / "progress"))))
 
     assert values(tables.latest.read(), "device_id", "ts", "aqi") == [
         ("d1", at(10), 200),

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airledger.operators import fanout
+from airledger.operators import joins
 from airledger.operators.ordering import cut_into_ranges, with_positions, with_running
 from airledger.plans.catalogue import JOBS
+from airledger.session import configure
 from tests.builders import frame
 from tests.compare import assert_same_rows, run_sql
 
@@ -57,5 +58,23 @@ def test_positions_equal_plain_row_numbers(rows):
 
 @pytest.mark.parametrize("name", ["serve_location_readings", "stream_subscribed_feed"])
 def test_splitting_popular_keys_into_lanes_changes_no_answer(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(fanout, "RECIPIENTS_PER_LANE", 2)
+    monkeypatch.setattr(joins, "RECIPIENTS_PER_LANE", 2)
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, name))
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_totals(spark, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    numbers = session.range(0, 50_000, numPartitions=4)
+    rows = numbers.selectExpr("id", "IF(id % 9 = 0, id, 0) AS key")
+    totals = rows.groupBy("key").count()
+
+    def is_split(joined):
+        assert len(joined.collect()) == 50_000
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    assert not is_split(rows.join(totals, "key"))
+    assert is_split(joins.look_up(rows, totals, ["key"]))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -110,9 +111,18 @@ def test_a_crash_between_feed_and_state_repeats_and_loses_nothing(
     assert_same_rows(result, run_sql(awkward_dir, name))
 
 
-def test_ingest_fills_each_table_like_its_own_job(spark, awkward_dir, tmp_path):
-    stream_ingest(spark, awkward_dir, str(tmp_path))
-    tables = IngestTables.open(Workspace(spark, awkward_dir, str(tmp_path)).table)
+def test_ingest_of_a_backlog_in_parts_fills_each_table_like_its_own_job(
+    spark, awkward_dir, tmp_path
+):
+    workspace = Workspace(spark, str(tmp_path / "in"), str(tmp_path))
+    for delivery in thirds(awkward_tables()["sensor_messages"]):
+        add_rows(workspace.data_dir, "sensor_messages", delivery)
+    tables = IngestTables.open(workspace.table)
+    file_by_file = replace(workspace.topic, delivery_bytes=1)
+    await_all(*start_ingest(file_by_file, tables, Run(workspace.progress_dir("ingest"))))
+
+    assert values(tables.metrics.read(), "batch_id") == [0, 1, 2]
+    assert_same_rows(tables.control_totals(), run_sql(awkward_dir, "stream_ingest"))
     for table, name in [
         (tables.device_history, "stream_device_history"),
         (tables.location_history, "stream_location_history"),
@@ -145,8 +155,9 @@ def test_lateness_applies_per_window_and_only_to_aggregates(spark, tmp_path, res
     else:
         for delivery in deliveries:
             add_rows(workspace.data_dir, "sensor_messages", delivery)
-        file_by_file = replace(workspace.topic, options={"maxFilesPerTrigger": "1"})
-        await_all(*start_ingest(file_by_file.read_stream(), tables, Run(str(tmp_path / "run"))))
+        file_by_file = replace(workspace.topic, delivery_bytes=1)
+        live = SimpleNamespace(read_stream=lambda at_once=False: file_by_file.read_stream())
+        await_all(*start_ingest(live, tables, Run(str(tmp_path / "run"))))
 
     windows = values(tables.aggregates.read().where("device_id != 'd1'"), "device_id", "window_end")
     still_open = [("at845", 890), ("at845", 900), *(("at900", end) for end in range(910, 961, 10))]
@@ -169,7 +180,7 @@ def test_a_failing_branch_fails_the_job_and_stops_the_other(spark, tmp_path):
     workspace = Workspace(spark, data_dir, str(tmp_path / "out"))
     tables = replace(IngestTables.open(workspace.table), aggregates=Unreachable())
     endless = Run(workspace.progress_dir("ingest"), interval="1 second")
-    queries = start_ingest(workspace.topic.read_stream(), tables, endless)
+    queries = start_ingest(workspace.topic, tables, endless)
     with pytest.raises(StreamingQueryException, match="outage"):
         await_all(*queries)
     assert not any(query.isActive for query in queries)

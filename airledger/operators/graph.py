@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import look_up
-from airledger.session import materialize
+from airledger.session import materialize_as_files
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     labels = edges.selectExpr("one AS node", "one AS component").limit(0)
     for step in count():
-        edges = materialize(
+        edges = materialize_as_files(
             edges.where("one != other")
             .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
             .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import geo
 from airledger.operators.keyed import top_per_key
-from airledger.session import materialize
+from airledger.session import materialize_as_files
 
 # Two cells are compared through this many points of each. If that settles nothing because they
 # hold more, both are split and their parts compared.
@@ -37,7 +37,7 @@ def touching_patches(points: DataFrame, group: str, radius_km: float) -> DataFra
     pairs = _neighbouring_patches(_cells(points, group, radius_km, 0), group)
     found = []
     for halvings in range(1, _MOST_HALVINGS + 1):
-        compared = materialize(_compare(pairs, radius_km, halvings - 1))
+        compared = materialize_as_files(_compare(pairs, radius_km, halvings - 1))
         touching = compared.where("touches").select(group, "patch", "other_patch")
         found.append(touching)
         unsettled = compared.where("NOT touches").drop("touches")

@@ -17,7 +17,7 @@ from airledger.operators.joins import look_up
 from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.registry import changes
 from airledger.registry.changes import AFTER_ALL, APPLIED, BEFORE_ALL, CREATE, DELETE, UPDATE
-from airledger.session import materialize
+from airledger.session import materialize_as_files
 
 
 def enforce_unique_external_ids(
@@ -74,7 +74,7 @@ def _refused_claims(claims: DataFrame) -> DataFrame:
     guess = claims.withColumn("refused", F.lit(False))
     guess, slice_no = cut_into_ranges(guess, ["change_id", "device_id"])
     while True:
-        judged = materialize(_judge_against_guess(guess, slice_no))
+        judged = materialize_as_files(_judge_against_guess(guess, slice_no))
         guess = judged.drop("guessed")
         if judged.where("refused != guessed").isEmpty():
             return guess.where("refused")

@@ -1,6 +1,7 @@
 """Session settings, the shared scratch folder, and ways to reuse an intermediate result."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -75,6 +76,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """The same through Parquet files, for rows that a loop joins with themselves again and again.
+
+    A checkpoint keeps Spark's estimate of the rows' size, which every join multiplies, until
+    planning stalls on numbers with millions of digits. Files have a true size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows within a block. This leaves no files behind, which suits micro-batches.

@@ -130,11 +130,11 @@ def test_a_scramble_for_few_external_ids_equals_a_one_by_one_run(spark, tmp_path
 
 @pytest.mark.parametrize("first_wants", ["free", "x-keeper"])
 def test_a_chain_of_takeovers_stands_or_falls_with_its_first(spark, tmp_path, first_wants):
-    chain = [claim("d0", first_wants), *(claim(f"d{no + 1}", f"x-d{no}") for no in range(6))]
+    chain = [claim("d0", first_wants), *(claim(f"d{no + 1}", f"x-d{no}") for no in range(29))]
     data_dir = write_tables(
         tmp_path,
         locations=[location("s1")],
-        devices=[device("keeper"), *(device(f"d{no}") for no in range(7))],
+        devices=[device("keeper"), *(device(f"d{no}") for no in range(30))],
         device_changes=change_log(chain),
     )
     applied = sum(values(registry.update_devices(spark, data_dir), "updates_applied"))

@@ -8,6 +8,7 @@ from airledger.functions.quality import derive_aqi
 from airledger.operators.joins import look_up
 from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.rules import PLAUSIBLE_RANGES
+from airledger.session import materialize
 
 # A sensor whose hourly means span no more than this, in µg/m³, gives a line nothing to go by.
 MIN_SPAN = 0.01
@@ -59,7 +60,8 @@ def _against_neighbours(hours: DataFrame) -> DataFrame:
     Leaving one value out moves the middle by at most one place. So each station-hour is ranked
     once, in slices, and its three middle values answer for all of its devices.
     """
-    ranged, slice_no = cut_into_ranges(hours, [*STATION_HOUR, "x", "device_id"])
+    # A mean that was computed again could differ in its last digit, and so change its slice.
+    ranged, slice_no = cut_into_ranges(materialize(hours), [*STATION_HOUR, "x", "device_id"])
     sizes = ranged.groupBy(*STATION_HOUR).agg(F.expr("count(*) AS devices")).where("devices > 1")
     ranked = with_running(ranged, STATION_HOUR, ["x"], slice_no, {"place": (F.sum, F.lit(1))})
     middles = (

@@ -12,13 +12,19 @@ from airledger.sources.workspace import Workspace
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, *, max_gap_seconds: int = 120) -> DataFrame:
-    """Collapse each device's consecutive alerting readings into episodes with their peaks."""
+    """Turn floods of alerts into incidents: one row per unbroken run of a device's alerts.
+
+    A normal reading or a longer gap ends an episode. Each has its span, worst level and peaks.
+    """
     history = device_history(Workspace(spark, data_dir).valid_readings())
     return alerting.episodes(history, max_gap_seconds)
 
 
 def alert_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rules raised each station's alerts, since stored alerts always name the index."""
+    """Count alerts by the rules that raised them, per station, day and level.
+
+    An alert record names the index even if CO2 or the anomaly score was to blame.
+    """
     return alerting.causes_by_station(alerting_readings(Workspace(spark, data_dir).readings()))
 
 
@@ -30,13 +36,19 @@ def alert_threshold_sweep(
     co2_limits: Sequence[int] = (1000, 1200, 1500),
     score_limits: Sequence[float] = (2.0, 2.5, 3.0),
 ) -> DataFrame:
-    """Replay the history under other warning thresholds to see how the alert load would change."""
+    """Try every combination of the given warning limits on the history, before changing any.
+
+    One row per combination, with its alerts and devices, and the alerts gained and lost.
+    """
     history = device_history(Workspace(spark, data_dir).valid_readings())
     return alerting.threshold_sweep(history, aqi_limits, co2_limits, score_limits)
 
 
 def alerts_with_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each alert with its device's status at that moment, to tell maintenance noise apart."""
+    """Add to each alert whether its device was active, inactive or in maintenance just then.
+
+    That is the last status requested by the alert's time, or else the registry's.
+    """
     workspace = Workspace(spark, data_dir)
     alerts = alerting_readings(workspace.readings()).select("device_id", "ts", "alert_level")
     return alerting.with_status_at_the_time(

@@ -14,18 +14,29 @@ from airledger.sources.workspace import Workspace
 
 
 def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message, hour by hour, as dropped, invalid, superseded or stored."""
+    """Prove that ingest loses nothing silently, by splitting each hour's messages by their fate.
+
+    A message is dropped as unreadable, invalid, superseded by a later version, or stored. The four
+    counts add up to those received.
+    """
     return ingest.reconciliation(Workspace(spark, data_dir).topic.read())
 
 
 def device_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each device's invalid, repeated, late and future readings and silences by day."""
+    """Show which devices send bad data, with one row per device and day.
+
+    It counts invalid, repeated, delayed and future-dated readings and the stations named, and
+    gives the longest silence.
+    """
     readings = Workspace(spark, data_dir).readings().drop("anomaly_score", "alert_level", *SIGNALS)
     return ingest.daily_quality(materialize(readings))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each hour's median and tail latency, which wrong clocks do not distort."""
+    """Estimate the 50th, 95th and 99th percentile of latency for each hour of arrival.
+
+    One clock that is years behind ruins an hour's mean latency, but not these.
+    """
     return ingest.hourly_latency(Workspace(spark, data_dir).readings())
 
 
@@ -44,7 +55,10 @@ def active_device_counts(
 
 
 def audit_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the readings that a live run, with one batch a minute, leaves out of rolling windows."""
+    """List the readings that would come too late for rolling windows with one batch a minute.
+
+    Each has the cutoff that it met and the number of its windows that had closed.
+    """
     readings = Workspace(spark, data_dir).valid_readings()
     timed = readings.select("message_id", "device_id", "location_id", "ts", "processed_at")
     return lateness.late_readings(lateness.with_cutoffs(materialize(timed)))
@@ -69,19 +83,23 @@ def repair_aggregates(
 
 
 def fleet_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unknown senders, silent and misplaced devices, and switched-off ones that report."""
+    """Hold the registry against what devices actually send, with one row per device and finding.
+
+    A device can be unregistered, silent though active, reporting from another station, or
+    reporting though not active.
+    """
     workspace = Workspace(spark, data_dir)
     latest = latest_per_device(workspace.valid_readings())
     return registry_findings(workspace.read("devices"), latest)
 
 
 def orphan_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the registered devices whose station does not exist."""
+    """List the devices that point to no existing station, and so get no sensor metadata."""
     read = Workspace(spark, data_dir).read
     return orphans(read("devices"), read("locations"))
 
 
 def registry_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the registries are complete enough to go live."""
+    """Tell in one row whether there are enough stations and fully equipped devices to start."""
     read = Workspace(spark, data_dir).read
     return readiness(read("devices"), read("locations"))

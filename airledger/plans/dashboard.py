@@ -22,7 +22,11 @@ from airledger.sources.workspace import Workspace
 
 
 def device_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every registered device with its station, latest reading and severity."""
+    """Fill the dashboard's device cards: one per registered device, with its latest reading.
+
+    A device that has never reported shows as normal, and an old alert stays until a newer reading
+    replaces it.
+    """
     devices, locations, latest = _fleet_state(spark, data_dir)
     device = ["device_id", "device_name", "status", "location_id", "location_name"]
     reading = ["reading_location_id", "ts", *SIGNALS, "severity", "latency_ms"]
@@ -30,7 +34,10 @@ def device_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every station on the map, with its device count and worst current severity."""
+    """Compute the map's pins: each station's position, number of devices and worst level.
+
+    Positions are percentages of a frame around all stations, whose bounds every row carries.
+    """
     devices, locations, latest = _fleet_state(spark, data_dir)
     bounds = fleet.station_bounds(locations)
     pins = fleet.normalize_coordinates(fleet.station_health(locations, devices, latest), bounds)
@@ -40,7 +47,7 @@ def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each station's sensors by name, with their latest readings."""
+    """Fill the map's station pop-ups: each station's devices by name, with their latest reading."""
     devices, locations, latest = _fleet_state(spark, data_dir)
     sensor = ["location_id", "location_name", "place", "row_no", "device_id", "device_name"]
     listed = fleet.sensors_by_station(devices, locations, latest)
@@ -48,7 +55,7 @@ def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures: stations, sensors, active alerts and the last minute's metrics."""
+    """Sum the fleet up in one row: its size, its alerting devices and ingest's last minute."""
     workspace = Workspace(spark, data_dir)
     readings = materialize(workspace.readings().drop("location_id", "anomaly_score", *SIGNALS))
     return fleet.headline_figures(
@@ -62,7 +69,10 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_analytics(
     spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY, depth: int = 60
 ) -> DataFrame:
-    """Prepare every device's panels for one day: its newest readings, windows and alerts."""
+    """Prepare the charts of every device for one day: its newest readings, windows and alerts.
+
+    Up to ``depth`` rows per device and panel, numbered in the order in which they are shown.
+    """
     readings = Workspace(spark, data_dir).valid_readings()
     on_day = F.col("utc_day") == day
     # The day's last windows also hold the first readings of the next day.
@@ -79,7 +89,10 @@ def device_analytics(
 def recent_alerts(
     spark: SparkSession, data_dir: str, *, refreshed_at: datetime = SPLIT_TIME, count: int = 5
 ) -> DataFrame:
-    """List each device's most recent alerts: notices since the last refresh, then stored ones."""
+    """Fill each device's short alert list, as a client has it that last loaded at ``refreshed_at``.
+
+    Notices pushed since then come first, followed by the alerts that were stored by then.
+    """
     readings = materialize(Workspace(spark, data_dir).valid_readings())
     since_refresh = F.col("processed_at") >= instant(refreshed_at)
     notices = live_alerts(change_feed(poll_candidates(readings)).where(since_refresh))

@@ -27,7 +27,11 @@ def stream_change_feed(
     *,
     log_is_growing: bool = False,
 ) -> DataFrame:
-    """Announce, once a second, the devices whose newest valid reading has moved forward in time."""
+    """Tell live displays about each device's progress, with at most one reading a second.
+
+    A device's newest valid reading in a second of arrival is announced if it is later than all
+    before it. Resends, corrections and stragglers therefore never are.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.CHANGE_FEED)
     await_all(feeds.start_change_feed(_polled(workspace, feed, log_is_growing), feed))
@@ -41,7 +45,10 @@ def stream_live_alerts(
     *,
     log_is_growing: bool = False,
 ) -> DataFrame:
-    """Push a short notice for each announced reading at warning or critical level."""
+    """Turn the change feed's warning and critical readings into one-line notices.
+
+    An alert that a newer reading overtook is stored by ``stream_alerts`` but gives no notice.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.LIVE_ALERTS)
     await_all(feeds.start_live_alerts(_polled(workspace, feed, log_is_growing), feed))
@@ -55,7 +62,10 @@ def stream_subscribed_feed(
     *,
     log_is_growing: bool = False,
 ) -> DataFrame:
-    """Route each announced reading, once, to every client that follows its device."""
+    """Hand each announced reading to the clients that were following its device when it arrived.
+
+    One row per client and announcement, however many of the client's subscriptions overlap.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.SUBSCRIBED_FEED)
     stream = _polled(workspace, feed, log_is_growing)
@@ -72,7 +82,11 @@ def stream_alert_cooldown(
     wait_seconds: int = 60,
     log_is_growing: bool = False,
 ) -> DataFrame:
-    """Thin the live notices, so that a device pages at most once per wait unless it gets worse."""
+    """Page about a device only once per wait, unless a warning turns critical.
+
+    One row per notice sent, with the number held back since the one before. Those do not prolong
+    the wait.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.PAGES)
     await_all(feeds.start_pages(_polled(workspace, feed, log_is_growing), feed, wait_seconds))
@@ -86,7 +100,11 @@ def stream_station_health(
     *,
     log_is_growing: bool = False,
 ) -> DataFrame:
-    """Log, minute by minute, every change in the worst level among a station's devices."""
+    """Log when a station's colour on the map changes, looking once a minute.
+
+    A station is as bad as the newest reading of its worst registered device, and starts out
+    normal. One row per station and minute, with the old and the new severity.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.SEVERITY_CHANGES)
     stream = _polled(workspace, feed, log_is_growing)
@@ -102,7 +120,11 @@ def stream_station_health(
 def stream_confirmed_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, within_seconds: int = 60
 ) -> DataFrame:
-    """Pass on only the alerts that a second device at the same station confirms."""
+    """Filter out single faulty sensors: keep the alerts that another device of the station shares.
+
+    One row per alerting message with a witness at most ``within_seconds`` earlier or later,
+    whichever of the two arrived first.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.CONFIRMED_ALERTS)
     run = Run(workspace.progress_dir(feed.layout.name))
@@ -117,9 +139,10 @@ def stream_unique_readings(
     *,
     resend_horizon: str | None = None,
 ) -> DataFrame:
-    """Remove producers' resends, so that consumers see each valid reading once.
+    """Give consumers each valid reading once, however often its producer sent it.
 
-    A ``resend_horizon`` such as ``"1 day"`` limits how long a reading is remembered.
+    Readings are compared by their decoded values, so a correction is a reading of its own. A
+    ``resend_horizon`` such as ``"1 day"`` limits how long one is remembered.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.UNIQUE_READINGS)

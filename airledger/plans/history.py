@@ -165,7 +165,11 @@ def export_api_readings(
 
 
 def latest_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which devices would move backwards if each minute's batch overwrote the latest table."""
+    """Show what a latest table would hold if each minute's batch simply overwrote it.
+
+    One row per device, with the newest reading of its last batch, its true newest time, and
+    whether the former is a step back.
+    """
     readings = with_minute_batches(Workspace(spark, data_dir).valid_readings())
     reading = ["ts", "location_id", *SIGNALS, "alert_level"]
     return latest_of_last_batch(readings).select(
@@ -174,7 +178,11 @@ def latest_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge direct submissions into the streamed latest state, never stepping back in time."""
+    """Combine the stream and the direct submissions into one current reading per device.
+
+    The latest measurement wins, and a submission wins a tie. ``origin`` tells which it was, or
+    that a registered device has neither.
+    """
     workspace = Workspace(spark, data_dir)
     candidates = history.timed_submissions(workspace.read("direct_readings"))
     merged = merge_latest(workspace.valid_readings(), candidates, workspace.read("devices"))
@@ -182,7 +190,11 @@ def merge_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_recent_history(spark: SparkSession, data_dir: str, *, depth: int = 60) -> DataFrame:
-    """Combine streamed and submitted readings into each device's last few, without repeats."""
+    """Give each device's last ``depth`` readings from both the stream and direct submissions.
+
+    A submission replaces a streamed reading of the same instant. Rows are numbered from the oldest
+    kept.
+    """
     workspace = Workspace(spark, data_dir)
     candidates = history.timed_submissions(workspace.read("direct_readings"))
     merged = history.merge_history(workspace.valid_readings(), candidates, depth)

@@ -78,7 +78,11 @@ def live_broker_ingest(
 def stream_device_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each device's valid readings, one row per instant, however late they come."""
+    """Store every valid reading under its device and instant, however late it comes.
+
+    Of several versions, the last to arrive supplies the whole row. An invalid one replaces
+    nothing.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     return _maintain(workspace, layouts.DEVICE_HISTORY, sinks.store_device_history).select(*READING)
 
@@ -86,7 +90,10 @@ def stream_device_history(
 def stream_location_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each station's valid readings, one row per instant and device."""
+    """Store every valid reading under the station that it names, for station-wide lookups.
+
+    A correction that names another station adds a row there and leaves the first in place.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     stored = _maintain(workspace, layouts.LOCATION_HISTORY, sinks.store_location_history)
     return stored.select(*READING)
@@ -95,13 +102,20 @@ def stream_location_history(
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each device's newest valid reading."""
+    """Hold one row per device with its most recently measured valid reading.
+
+    Measuring time decides and arrival breaks ties, so a straggler never sets a device back.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     return _maintain(workspace, layouts.LATEST, sinks.store_latest).select(*LATEST_READING)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store an alert for every reading at warning or critical level."""
+    """Keep the complete record of alerts: one for each device and instant with an alerting reading.
+
+    Unlike live notices, alerts are never thinned out, and a later harmless correction leaves them
+    standing.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     return _maintain(workspace, layouts.ALERTS, sinks.store_alerts).select(*ALERT)
 
@@ -109,9 +123,10 @@ def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def stream_device_heartbeat(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Record in the sensor metadata when each device was last heard.
+    """Move each device's ``last_seen_at`` in the sensor metadata up to its newest valid reading.
 
-    If there is no metadata yet, it is first built from the registries.
+    Only that and ``updated_at`` change. A sender that the metadata lacks gets a row with just
+    those two. If there is no metadata yet, it is first built from the registries.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     if not workspace.table(layouts.SENSOR_METADATA).exists():
@@ -122,7 +137,11 @@ def stream_device_heartbeat(
 def stream_device_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, gap_seconds: int = 120
 ) -> DataFrame:
-    """Keep each device's sessions: runs of valid readings no further apart than the gap."""
+    """Record when each device was online, as runs of valid readings at most the gap apart.
+
+    One row per session, open ones included, with its first and last time and its counts of
+    readings and alerts. A late reading can join two sessions.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     sink = partial(sinks.store_sessions, gap_seconds=gap_seconds)
     return current_sessions(_maintain(workspace, layouts.SESSIONS, sink))
@@ -131,7 +150,11 @@ def stream_device_sessions(
 def stream_rolling_aggregates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each device's one-minute means and peak index, in windows ten seconds apart."""
+    """Maintain each device's one-minute means and peak index, in windows ten seconds apart.
+
+    One row per device, station and window, unfinished ones included. Resends count. A window
+    closes two minutes behind the newest reading of earlier runs.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     table = workspace.table(layouts.AGGREGATES)
     run = Run(workspace.progress_dir(table.layout.name))
@@ -142,9 +165,10 @@ def stream_rolling_aggregates(
 def stream_batch_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Record volume, rejects, alerts and latency for every minute of arrival.
+    """Measure ingest by minute of arrival: readings, invalid ones, alerts, and latency.
 
-    The newest minute is also stored on its own, as ``current_metrics``.
+    Messages that give no reading count nowhere. The newest minute is also stored on its own, as
+    ``current_metrics``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     table = workspace.table(layouts.MINUTE_METRICS)

@@ -35,7 +35,11 @@ def enrich_readings(spark: SparkSession, data_dir: str, *, wall_clock: bool = Fa
 def quarantine_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every message that ingest drops or rejects, untouched and with the reason."""
+    """Set aside the messages that give no valid reading, so that none vanishes unexplained.
+
+    One row per message, with its untouched payload, the first check that it failed and, if that
+    was the range check, the signals at fault.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     return workspace.save("quarantine", rejected_messages(workspace.topic.read())).read()
 
@@ -56,9 +60,10 @@ def salvage_messages(
 def publish_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the archive into keyed messages, to replay it through the ingest job.
+    """Send the archive out as messages again, so that ingest can process it like live traffic.
 
-    They go to a message log in the output folder, which can then serve as a job's input folder.
+    Returns one keyed JSON payload per archived reading. They also go to a message log in the
+    output folder, which can then serve as a job's input folder.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     messages = materialize(encode_readings(workspace.read_spread("archived_readings", "ts")))
@@ -67,7 +72,11 @@ def publish_readings(
 
 
 def recompute_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the index of each archived reading from its dust, and flag a differing report."""
+    """Check the index that each archived reading reports against the one its dust implies.
+
+    Ingest only range-checks the index, so this is how a device with a wrong formula is found. The
+    verdict is null if either index is unknown.
+    """
     archive = Workspace(spark, data_dir).read("archived_readings")
     return archive.withColumn("derived_aqi", derive_aqi()).selectExpr(
         "device_id", "ts", "aqi AS reported_aqi", "derived_aqi", "aqi != derived_aqi AS differs"
@@ -81,7 +90,11 @@ def rolling_aggregates(
     length_seconds: int = DEFAULT_WINDOWING.length_seconds,
     step_seconds: int = DEFAULT_WINDOWING.step_seconds,
 ) -> DataFrame:
-    """Compute each device's sliding-window means and peak index from its history."""
+    """Compute each device's sliding-window means and peak index from its history.
+
+    One row per device, station and window with readings. Unlike in the stream, a resent or
+    corrected reading counts once, and none is too late.
+    """
     history = device_history(Workspace(spark, data_dir).valid_readings())
     # Removing repeats scatters a device's readings. Bringing them together again lets their
     # windows be summed before the next shuffle, which would otherwise carry a row for each.

@@ -32,7 +32,11 @@ _CREATED_AT = f"IF(outcome = '{APPLIED}', changed_at, NULL) AS created_at"
 def create_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Add stations, rejecting reused ids and incomplete requests. Returns each one's outcome."""
+    """Carry out the requests to add stations.
+
+    Returns each request, trimmed, with its outcome. An id can be asked for only once, and a
+    station needs a name and both coordinates.
+    """
     store = _open(spark, data_dir, output_dir, now)
     verdicts, _ = _change_locations(store, CREATE)
     return verdicts.selectExpr("change_id", "outcome", "location_id", *LOCATION_FIELDS, _CREATED_AT)
@@ -41,7 +45,11 @@ def create_locations(
 def update_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Patch stations, changing only the fields that each request names. Returns all stations."""
+    """Carry out the requests to edit stations, each setting only the fields that it names.
+
+    Returns every station in its final state, with the number of its updates. A null clears a
+    field.
+    """
     _, locations = _change_locations(_open(spark, data_dir, output_dir, now), UPDATE)
     return locations
 
@@ -49,7 +57,11 @@ def update_locations(
 def delete_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Remove stations, and report how many devices each removal leaves without one."""
+    """Carry out the requests to remove stations. Their devices and readings stay.
+
+    Returns each request with its outcome and the number of devices that it leaves without a
+    station.
+    """
     store = _open(spark, data_dir, output_dir, now)
     before = store.locations()
     verdicts, _ = _change_locations(store, DELETE)
@@ -59,7 +71,11 @@ def delete_locations(
 def replay_location_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Apply the whole log of station changes in order. Stores and returns every version."""
+    """Run through all station requests in order, and keep the history that results.
+
+    Stores and returns one row per state that a station has been in, with the times from and until
+    which it held.
+    """
     store = _open(spark, data_dir, output_dir, now)
     before = store.locations()
     verdicts, _ = _change_locations(store)
@@ -69,7 +85,11 @@ def replay_location_changes(
 def create_devices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Register devices, with defaults and unique external ids. Returns every request's outcome."""
+    """Carry out the requests to register devices, which are active and fully equipped by default.
+
+    Returns each request with its outcome. Reasons to refuse are, in this order, a used id, a
+    missing field, a bad value, an unknown station and a taken external id.
+    """
     verdicts, _ = _change_devices(_open(spark, data_dir, output_dir, now), CREATE)
     return verdicts.selectExpr("change_id", "outcome", "device_id", *DEVICE_DETAILS, _CREATED_AT)
 
@@ -77,7 +97,11 @@ def create_devices(
 def update_devices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Patch devices, rejecting bad values and taken external ids. Returns all devices."""
+    """Carry out the requests to edit or move devices, each either in full or not at all.
+
+    Returns every device in its final state, with the number of its accepted updates. An external
+    id can be taken once its holder has given it up.
+    """
     _, devices = _change_devices(_open(spark, data_dir, output_dir, now), UPDATE)
     return devices
 
@@ -85,7 +109,10 @@ def update_devices(
 def delete_devices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Retire devices: remove them and their metadata, but keep their readings."""
+    """Carry out the requests to retire devices. Their metadata goes, and their readings stay.
+
+    Returns each request with its outcome, the external id set free and the archived readings kept.
+    """
     store = _open(spark, data_dir, output_dir, now)
     devices, metadata = store.devices(), store.metadata()
     verdicts, _ = _change_devices(store, DELETE)
@@ -95,7 +122,11 @@ def delete_devices(
 def replay_device_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Apply the whole log of device changes in order. Returns the devices that exist at the end."""
+    """Run through all device requests in order: creates, updates and deletes together.
+
+    Returns the devices that exist at the end, with their station's name. A delete frees the
+    external id but never the device id.
+    """
     store = _open(spark, data_dir, output_dir, now)
     _, devices = _change_devices(store)
     names = store.locations().select("location_id", "location_name")
@@ -105,7 +136,11 @@ def replay_device_changes(
 def provision_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the roll-out sheet into the station registry by name. Returns the sheet's stations."""
+    """Bring the station registry in line with a roll-out sheet, matching stations by name.
+
+    Returns the sheet's stations as their last line describes them, with the id that each matched
+    or was given. Loading the sheet again adds nothing.
+    """
     _, stations = _provision_stations(_open(spark, data_dir, output_dir, now))
     return stations.select(*LOCATION_FIELDS, "matched_id", "location_id")
 
@@ -113,7 +148,11 @@ def provision_locations(
 def provision_devices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the roll-out sheet's stations, then place and activate its sensors by external id."""
+    """Load a roll-out sheet in full: its stations, and then its sensors by external id.
+
+    Returns the sheet's sensors, active and at their station. A known one keeps its id, equipment
+    and installation time.
+    """
     store = _open(spark, data_dir, output_dir, now)
     lines, stations = _provision_stations(store)
     devices = store.devices()
@@ -125,7 +164,11 @@ def provision_devices(
 def sync_sensor_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Upsert every device with its station's name into the metadata, and list the orphans."""
+    """Copy every device, with its station's name, into the sensor metadata, and return that.
+
+    A later heartbeat that is stored already survives. Devices without a station are saved as
+    ``orphans`` instead.
+    """
     store = _open(spark, data_dir, output_dir, now)
     stranded = orphans(store.devices(), store.locations())
     concurrently(spark, store.sync_metadata, partial(store.workspace.save, "orphans", stranded))

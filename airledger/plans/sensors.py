@@ -12,30 +12,43 @@ from airledger.sources.workspace import Workspace
 def fill_hourly_gaps(
     spark: SparkSession, data_dir: str, *, longest_gap_hours: int = 3
 ) -> DataFrame:
-    """Give each device a regular hourly fine-dust series, bridging short outages."""
+    """Make each device's fine dust an hourly series, interpolating across short outages.
+
+    Longer outages stay empty, and filled hours are marked as ``interpolated``.
+    """
     return sensors.hourly_series(Workspace(spark, data_dir).valid_archive(), longest_gap_hours)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, min_readings: int = 4) -> DataFrame:
-    """Find sensors that keep repeating the same plausible values, which range checks let pass."""
+    """Find frozen sensors: runs of readings in which all five measures stay exactly the same."""
     return sensors.stuck_runs(Workspace(spark, data_dir).valid_archive(), min_readings)
 
 
 def detect_sensor_drift(spark: SparkSession, data_dir: str, *, min_days: int = 3) -> DataFrame:
-    """Measure how fast each sensor moves away from the others at its station."""
+    """Estimate, per device and measure, the daily growth of its bias against its station's others.
+
+    Drift stays within plausible values for a long time, so neither ranges nor scores show it.
+    """
     biases = sensors.daily_bias(Workspace(spark, data_dir).valid_archive())
     return sensors.drift_rates(biases, min_days)
 
 
 def robust_device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each device's own centre and spread per signal, free of spikes."""
+    """Give each device's usual value and spread per measure, with outliers clipped away.
+
+    Values beyond three standard deviations are removed again and again until none is left.
+    """
     return clipped_baselines(Workspace(spark, data_dir).valid_archive())
 
 
 def calibrate_sensors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_pairs: int = 24
 ) -> DataFrame:
-    """Fit and store a correction for each dust sensor against the others at its station."""
+    """Fit and store the gain and intercept that align each dust sensor with its station's others.
+
+    Only devices with ``min_pairs`` comparable hours get a line. Each has its error before and
+    after.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     corrections = fit_corrections(workspace.valid_archive(), min_pairs)
     return workspace.save("corrections", corrections).read()

@@ -13,34 +13,40 @@ from airledger.sources.workspace import Workspace
 
 
 def serve_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for the newest readings of one device and day."""
+    """Give each request for a device's day its readings, newest first; 100 by default.
+
+    One row per request and reading. A request that matches nothing gives no rows.
+    """
     workspace = Workspace(spark, data_dir)
     history = device_history(workspace.valid_readings())
     return _answer(workspace, history, serving.READINGS_BY_DEVICE)
 
 
 def serve_location_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for the newest readings of one station and day."""
+    """Give each request for a station's day its readings, newest first; 100 by default.
+
+    One row per request and reading. Readings of the same instant are ordered by device.
+    """
     workspace = Workspace(spark, data_dir)
     history = location_history(workspace.valid_readings())
     return _answer(workspace, history, serving.READINGS_BY_LOCATION)
 
 
 def serve_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for the newest alerts of one device and day."""
+    """Give each request for a device's day its alerts, newest first; 20 by default."""
     workspace = Workspace(spark, data_dir)
     return _answer(workspace, alert_records(workspace.readings()), serving.ALERTS_BY_DEVICE)
 
 
 def serve_device_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for the newest rolling windows of one device and day."""
+    """Give each request for a device's day its rolling windows, newest first; 30 by default."""
     workspace = Workspace(spark, data_dir)
     windows = rolling_aggregates(workspace.valid_readings())
     return _answer(workspace, windows, serving.AGGREGATES_BY_DEVICE)
 
 
 def serve_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for a device's latest reading, reporting the misses."""
+    """Give each request for a device's latest reading one row, empty if there is none."""
     workspace = Workspace(spark, data_dir)
     requests = serving.requests_for(workspace.read("api_requests"), "latest_reading")
     answers = serving.answer_latest(requests, latest_per_device(workspace.valid_readings()))
@@ -50,18 +56,24 @@ def serve_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the lookups of devices and stations, reporting the misses."""
+    """Resolve each request for a device, an external id or a station to an id and a name.
+
+    One row per request. Ids must match exactly, and ``found`` marks the hits.
+    """
     read = Workspace(spark, data_dir).read
     return lookups.registry_lookup(read("api_requests"), read("devices"), read("locations"))
 
 
 def list_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all devices by name, in the whole fleet and within each station."""
+    """Give every device its position by name, in the whole fleet and at its station.
+
+    Names sort by code point with nulls first, and ids break ties, so pages of a list are stable.
+    """
     return lookups.devices_by_name(Workspace(spark, data_dir).read("devices"))
 
 
 def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all stations by name."""
+    """Give every station its position by name, by code point with nulls first and then by id."""
     return lookups.locations_by_name(Workspace(spark, data_dir).read("locations"))
 
 

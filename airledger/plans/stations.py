@@ -10,29 +10,33 @@ from airledger.sources.workspace import Workspace
 
 
 def station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the archive up to hourly means and peaks per station."""
+    """Give each station's mean signals, peak index and counts for every hour with readings."""
     return stations.hourly_means(Workspace(spark, data_dir).valid_archive())
 
 
 def station_exposure_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each station's trailing 24-hour dust exposure and its hours at warning level."""
+    """Give, for each station-hour, the mean dust and the warning hours of the day up to it.
+
+    Health limits for dust apply to 24-hour means. Missing hours are left out, and
+    ``hours_covered`` counts the others.
+    """
     return stations.trailing_exposure(station_hourly(spark, data_dir), hours=24)
 
 
 def region_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each day by station, city, country and the whole fleet."""
+    """Total each day's readings, devices, alerts and dust at four scopes, from station to fleet."""
     workspace = Workspace(spark, data_dir)
     return stations.daily_rollup(workspace.valid_archive(), workspace.read("locations"))
 
 
 def worst_stations(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank the most polluted stations of each country and day."""
+    """List the stations with the highest mean index, for each country and day."""
     workspace = Workspace(spark, data_dir)
     return stations.most_polluted(workspace.valid_archive(), workspace.read("locations"), count)
 
 
 def city_pm25_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each city's daily median and high-end fine dust."""
+    """Estimate the 50th, 90th and 98th percentile of fine dust for each city and day."""
     workspace = Workspace(spark, data_dir)
     return stations.city_quantiles(workspace.valid_archive(), workspace.read("locations"))
 
@@ -40,7 +44,10 @@ def city_pm25_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_stations(
     spark: SparkSession, data_dir: str, *, radius_km: float = 10.0, count: int = 3
 ) -> DataFrame:
-    """Find each station's nearest neighbours, to compare readings or stand in during an outage."""
+    """List each station's closest others within the radius, by great-circle distance.
+
+    Stations without usable coordinates are left out, and equal distances go by id.
+    """
     return nearest_neighbours(Workspace(spark, data_dir).read("locations"), radius_km, count)
 
 
@@ -54,6 +61,10 @@ def estimate_station_outages(
 
 
 def pollution_events(spark: SparkSession, data_dir: str, *, radius_km: float = 2.0) -> DataFrame:
-    """Group polluted station-hours that touch in space or time into area-wide events."""
+    """Tell area-wide pollution from local peaks by linking polluted station-hours into events.
+
+    One row per station-hour at warning level, with when and where its event began and how many
+    hours and stations it covers.
+    """
     locations = Workspace(spark, data_dir).read("locations")
     return group_into_events(station_hourly(spark, data_dir), locations, radius_km)

@@ -122,9 +122,17 @@ class FolderTable:
         return [write.path for write in self._live_writes()]
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders that a later whole write has superseded, for a retention policy to expire."""
-        oldest_live = min(self.live_folders(), default="")
-        return [write.path for write in self._all_writes() if write.path < oldest_live]
+        """Subfolders that neither a reader nor a replay of the last labelled write would need.
+
+        They are left for a retention policy to expire, once readers that began earlier are done.
+        """
+        writes = self._all_writes()
+        needed = self._live_writes()
+        labelled = (write for write in reversed(writes) if write.label)
+        if replayable := next(filter(self._is_complete, labelled), None):
+            needed += [replayable, *self._live_writes(before=replayable.label)]
+        oldest_needed = min((write.path for write in needed), default="")
+        return [write.path for write in writes if write.path < oldest_needed]
 
     def _merge(self, writes: list[_Write]) -> DataFrame:
         layout = self.layout

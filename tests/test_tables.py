@@ -87,6 +87,13 @@ def test_small_tables_compact_themselves_and_remove_nothing(spark, table, monkey
     assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
 
 
+def test_what_a_replay_needs_is_not_obsolete(spark, table):
+    for label in ("first", "second", "third"):
+        table.replace(things(spark, ("a", 1)), label)
+    (obsolete,) = table.obsolete_folders()
+    assert "-first-" in obsolete
+
+
 def test_a_write_made_during_compaction_stays_on_top(spark, table, monkeypatch):
     table.upsert(things(spark, ("a", 1), ("b", 1)))
     table.upsert(things(spark, ("a", 2)))

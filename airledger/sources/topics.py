@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import HOUR, period_number
+from airledger.functions.times import MINUTE, period_number
 from airledger.schemas import MESSAGE, ddl
 from airledger.sources import folders
 
@@ -65,9 +65,9 @@ class FolderTopic:
         self.deliver(messages.withColumns(stamps))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        # A device's messages stay together, so that later steps can still reduce them locally.
-        hour = period_number("received_at", HOUR)
-        return folders.spread_if_small(messages, self.path, "message_key", hour)
+        # A device's bursts stay together, so that later steps can still reduce them locally.
+        burst = period_number("received_at", 10 * MINUTE)
+        return folders.spread_if_small(messages, self.path, "message_key", burst)
 
 
 @dataclass(frozen=True)

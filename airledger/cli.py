@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from airledger.plans.catalogue import JOBS
 from airledger.session import session_builder
+from airledger.sources.upkeep import compact_tables
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -15,8 +16,11 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or store its result."""
     options = vars(build_parser().parse_args(arguments))
-    name, result_dir = options.pop("job"), options.pop("result_dir")
+    name, result_dir = options.pop("job"), options.pop("result_dir", None)
     spark = session_builder(f"airledger {name}").getOrCreate()
+    if name == "compact_tables":
+        print(*compact_tables(spark, **options), sep="\n")
+        return
     result = JOBS[name](spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -28,15 +32,19 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help texts all come from the jobs themselves."""
     parser = argparse.ArgumentParser(prog="airledger")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name,
+
+    def add_command(function: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function)
+        return commands.add_parser(
+            function.__name__,
             help=description.splitlines()[0],
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        _add_options(command, job)
+
+    for job in JOBS.values():
+        _add_options(add_command(job), job)
+    add_command(compact_tables).add_argument("output_dir", help="folder of stored tables")
     return parser
 
 

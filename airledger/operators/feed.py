@@ -1,9 +1,7 @@
-"""The change feed: which readings are announced, to whom, and which of them page somebody."""
+"""The change feed: which readings are announced, and to whom."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from airledger.operators.joins import fan_out, lanes_needed, look_up
 from airledger.operators.keyed import last_per_key
 from airledger.operators.latest import NEWEST
 from airledger.operators.ordering import with_running
-from airledger.rules import CRITICAL
-from airledger.schemas import DELIVERY, NOTICE_HEADER, ddl
+from airledger.schemas import DELIVERY
 
 POLL_SECONDS = SECOND
 
@@ -90,48 +87,3 @@ def _followed_spans(subscriptions: DataFrame) -> DataFrame:
     )
     trimmed = covered.selectExpr(*pair, "greatest(subscribed_at, covered_until) AS since", "until")
     return trimmed.where("since < until")
-
-
-def apply_cooldown(notices: DataFrame, cooldowns: DataFrame, wait_seconds: int) -> DataFrame:
-    """Decide which notices page: a device's first, any after the wait, and any that escalate.
-
-    ``cooldowns`` has each device's state after earlier notices. Every notice comes back with the
-    state after it, and with ``suppressed_before``, which is null unless the notice pages.
-
-    Each decision depends on the one before, so notices are scanned in order. The scan holds one
-    device's state at a time, and the change feed gives a device at most one notice a second.
-    """
-    wait_ms = wait_seconds * 1000
-    header = list(NOTICE_HEADER)
-    verdict = {
-        "suppressed_before": "bigint",
-        "paged_at_ms": "bigint",
-        "paged_critical": "boolean",
-        "suppressed": "bigint",
-    }
-    scanned = ("device_id", "ts_ms", "critical", "paged_at_ms", "paged_critical", "suppressed")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = paged_at = paged_critical = suppressed = None
-        for batch in batches:
-            verdicts = []
-            for device, at, critical, *stored in zip(*batch.select(scanned).to_pydict().values()):
-                if device != current:
-                    current, (paged_at, paged_critical, suppressed) = device, stored
-                if paged_at is None or at - paged_at >= wait_ms or critical > paged_critical:
-                    skipped, paged_at, paged_critical, suppressed = suppressed or 0, at, critical, 0
-                else:
-                    skipped, suppressed = None, suppressed + 1
-                verdicts.append((skipped, paged_at, paged_critical, suppressed))
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64())
-            columns = pa.array(verdicts, pa.struct(zip(verdict, types))).flatten()
-            yield pa.record_batch([*batch.select(header).columns, *columns], [*header, *verdict])
-
-    return (
-        notices.join(cooldowns, "device_id", "left")
-        .withColumns({"ts_ms": F.unix_millis("ts"), "critical": F.col("alert_level") == CRITICAL})
-        .drop("message")
-        .repartition("device_id")
-        .sortWithinPartitions("device_id", "ts")
-        .mapInArrow(scan, ddl(NOTICE_HEADER | verdict))
-    )

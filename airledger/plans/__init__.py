@@ -1,5 +1,7 @@
 """Runnable jobs, which wire input tables, operators and outputs together.
 
 Every job takes a session and the folder of input tables, and returns a DataFrame. A job that
-stores something also takes ``output_dir``; see ``airledger.sources.workspace.Workspace``.
+stores something also takes ``output_dir``; see ``airledger.sources.workspace.Workspace``. One
+that takes ``warehouse_dir`` reads the tables that ingest has stored there, instead of deriving
+them from the message log.
 """

@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import alerting
 from airledger.operators.alerts import alerting_readings
-from airledger.operators.history import device_history
 from airledger.session import materialize
+from airledger.sources import layouts
+from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
 
-def alert_episodes(spark: SparkSession, data_dir: str, *, max_gap_seconds: int = 120) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    max_gap_seconds: int = 120,
+) -> DataFrame:
     """Turn floods of alerts into incidents: one row per unbroken run of a device's alerts.
 
     A normal reading or a longer gap ends an episode. Each has its span, worst level and peaks.
     """
-    history = device_history(Workspace(spark, data_dir).valid_readings())
+    history = ingested(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY)
     return alerting.episodes(history, max_gap_seconds)
 
 
@@ -32,6 +39,7 @@ def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse_dir: str | None = None,
     aqi_limits: Sequence[int] = (76, 101, 126),
     co2_limits: Sequence[int] = (1000, 1200, 1500),
     score_limits: Sequence[float] = (2.0, 2.5, 3.0),
@@ -40,17 +48,18 @@ def alert_threshold_sweep(
 
     One row per combination, with its alerts and devices, and the alerts gained and lost.
     """
-    history = device_history(Workspace(spark, data_dir).valid_readings())
+    history = ingested(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY)
     return alerting.threshold_sweep(history, aqi_limits, co2_limits, score_limits)
 
 
-def alerts_with_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_with_status_asof(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add to each alert whether its device was active, inactive or in maintenance just then.
 
     That is the last status requested by the alert's time, or else the registry's.
     """
-    workspace = Workspace(spark, data_dir)
-    alerts = alerting_readings(workspace.readings()).select("device_id", "ts", "alert_level")
-    return alerting.with_status_at_the_time(
-        materialize(alerts), workspace.read("devices"), workspace.read("device_changes")
-    )
+    read = Workspace(spark, data_dir).read
+    alerts = ingested(spark, data_dir, warehouse_dir, layouts.ALERTS)
+    moments = materialize(alerts.select("device_id", "ts", "alert_level"))
+    return alerting.with_status_at_the_time(moments, read("devices"), read("device_changes"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import ingest, lateness
 from airledger.operators.fleet import registry_findings
-from airledger.operators.latest import latest_per_device
 from airledger.registry.lookups import readiness
 from airledger.registry.metadata import orphans
 from airledger.schemas import SIGNALS, UNIQUE_READING
 from airledger.session import materialize
 from airledger.sources import layouts
+from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
 
@@ -82,15 +82,16 @@ def repair_aggregates(
     return repaired
 
 
-def fleet_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_registry_audit(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Hold the registry against what devices actually send, with one row per device and finding.
 
     A device can be unregistered, silent though active, reporting from another station, or
     reporting though not active.
     """
-    workspace = Workspace(spark, data_dir)
-    latest = latest_per_device(workspace.valid_readings())
-    return registry_findings(workspace.read("devices"), latest)
+    latest = ingested(spark, data_dir, warehouse_dir, layouts.LATEST)
+    return registry_findings(Workspace(spark, data_dir).read("devices"), latest)
 
 
 def orphan_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,27 +18,33 @@ from airledger.plans.defaults import REPORT_DAY, SPLIT_TIME
 from airledger.rules import DEFAULT_WINDOWING
 from airledger.schemas import ALERT_DETAILS, SIGNALS
 from airledger.session import materialize
+from airledger.sources import layouts
+from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
 
-def device_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_status_board(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill the dashboard's device cards: one per registered device, with its latest reading.
 
     A device that has never reported shows as normal, and an old alert stays until a newer reading
     replaces it.
     """
-    devices, locations, latest = _fleet_state(spark, data_dir)
+    devices, locations, latest = _fleet_state(spark, data_dir, warehouse_dir)
     device = ["device_id", "device_name", "status", "location_id", "location_name"]
     reading = ["reading_location_id", "ts", *SIGNALS, "severity", "latency_ms"]
     return fleet.device_status(devices, locations, latest).select(*device, *reading)
 
 
-def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_map(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compute the map's pins: each station's position, number of devices and worst level.
 
     Positions are percentages of a frame around all stations, whose bounds every row carries.
     """
-    devices, locations, latest = _fleet_state(spark, data_dir)
+    devices, locations, latest = _fleet_state(spark, data_dir, warehouse_dir)
     bounds = fleet.station_bounds(locations)
     pins = fleet.normalize_coordinates(fleet.station_health(locations, devices, latest), bounds)
     return pins.select(
@@ -46,9 +52,11 @@ def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_sensors(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill the map's station pop-ups: each station's devices by name, with their latest reading."""
-    devices, locations, latest = _fleet_state(spark, data_dir)
+    devices, locations, latest = _fleet_state(spark, data_dir, warehouse_dir)
     sensor = ["location_id", "location_name", "place", "row_no", "device_id", "device_name"]
     listed = fleet.sensors_by_station(devices, locations, latest)
     return listed.select(*sensor, "ts", *SIGNALS, "alert_level")
@@ -100,8 +108,10 @@ def recent_alerts(
     return listed.select("device_id", "row_no", "origin", "ts", "location_id", *ALERT_DETAILS)
 
 
-def _fleet_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _fleet_state(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The devices, the stations and each device's latest reading."""
     workspace = Workspace(spark, data_dir)
-    latest = latest_per_device(workspace.valid_readings())
+    latest = ingested(spark, data_dir, warehouse_dir, layouts.LATEST)
     return workspace.read("devices"), workspace.read("locations"), latest

@@ -16,6 +16,7 @@ from airledger.operators.aggregates import current_metrics
 from airledger.operators.sessions import current_sessions
 from airledger.plans.defaults import RUN_TIME
 from airledger.registry.store import RegistryStore
+from airledger.rules import Windowing
 from airledger.schemas import ALERT, LATEST_READING, READING
 from airledger.sources import layouts
 from airledger.sources.tables import ConnectorTable, Layout
@@ -58,19 +59,24 @@ def live_broker_ingest(
     topic: str = "sensor-readings",
     keyspace: str | None = None,
     interval: str = "500 milliseconds",
+    max_clock_lead_seconds: int | None = None,
 ) -> DataFrame:
     """Run the ingest job continuously, with latencies measured by the wall clock.
 
     With ``brokers`` it follows that Kafka topic from the newest offsets until it is stopped.
     Without, it follows the message log in the input folder and stops when it has caught up.
     With ``keyspace`` the tables are in Cassandra, and otherwise in the output folder.
+
+    Set ``max_clock_lead_seconds`` unless all device clocks can be trusted. Readings dated further
+    ahead then stay out of the rolling windows, instead of making all later readings late.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     source = KafkaTopic(spark, brokers, topic) if brokers else workspace.topic
     database = partial(ConnectorTable, spark, CASSANDRA_CONNECTOR, options={"keyspace": keyspace})
     tables = IngestTables.open(database if keyspace else workspace.table)
     run = Run(workspace.progress_dir("broker_ingest" if brokers else "ingest"), interval)
-    queries = start_ingest(source, tables, run, clock=F.current_timestamp())
+    windowing = Windowing(max_clock_lead_seconds=max_clock_lead_seconds)
+    queries = start_ingest(source, tables, run, windowing=windowing, clock=F.current_timestamp())
     await_all(*queries, until_caught_up=not brokers)
     return tables.control_totals()
 

@@ -3,53 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import serving
-from airledger.operators.aggregates import rolling_aggregates
-from airledger.operators.alerts import alert_records
-from airledger.operators.history import device_history, location_history
-from airledger.operators.latest import latest_per_device
 from airledger.registry import lookups
 from airledger.schemas import ENRICHMENT, SIGNALS
+from airledger.sources import layouts
+from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
 
-def serve_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_device_readings(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each request for a device's day its readings, newest first; 100 by default.
 
     One row per request and reading. A request that matches nothing gives no rows.
     """
-    workspace = Workspace(spark, data_dir)
-    history = device_history(workspace.valid_readings())
-    return _answer(workspace, history, serving.READINGS_BY_DEVICE)
+    history = ingested(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY)
+    return _answer(Workspace(spark, data_dir), history, serving.READINGS_BY_DEVICE)
 
 
-def serve_location_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_location_readings(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each request for a station's day its readings, newest first; 100 by default.
 
     One row per request and reading. Readings of the same instant are ordered by device.
     """
-    workspace = Workspace(spark, data_dir)
-    history = location_history(workspace.valid_readings())
-    return _answer(workspace, history, serving.READINGS_BY_LOCATION)
+    history = ingested(spark, data_dir, warehouse_dir, layouts.LOCATION_HISTORY)
+    return _answer(Workspace(spark, data_dir), history, serving.READINGS_BY_LOCATION)
 
 
-def serve_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_device_alerts(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each request for a device's day its alerts, newest first; 20 by default."""
-    workspace = Workspace(spark, data_dir)
-    return _answer(workspace, alert_records(workspace.readings()), serving.ALERTS_BY_DEVICE)
+    alerts = ingested(spark, data_dir, warehouse_dir, layouts.ALERTS)
+    return _answer(Workspace(spark, data_dir), alerts, serving.ALERTS_BY_DEVICE)
 
 
-def serve_device_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_device_aggregates(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each request for a device's day its rolling windows, newest first; 30 by default."""
-    workspace = Workspace(spark, data_dir)
-    windows = rolling_aggregates(workspace.valid_readings())
-    return _answer(workspace, windows, serving.AGGREGATES_BY_DEVICE)
+    windows = ingested(spark, data_dir, warehouse_dir, layouts.AGGREGATES)
+    return _answer(Workspace(spark, data_dir), windows, serving.AGGREGATES_BY_DEVICE)
 
 
-def serve_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_latest_readings(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each request for a device's latest reading one row, empty if there is none."""
-    workspace = Workspace(spark, data_dir)
-    requests = serving.requests_for(workspace.read("api_requests"), "latest_reading")
-    answers = serving.answer_latest(requests, latest_per_device(workspace.valid_readings()))
+    latest = ingested(spark, data_dir, warehouse_dir, layouts.LATEST)
+    requests = Workspace(spark, data_dir).read("api_requests")
+    answers = serving.answer_latest(serving.requests_for(requests, "latest_reading"), latest)
     return answers.select(
         "request_id", "target_id", "found", "location_id", "ts", *SIGNALS, *ENRICHMENT
     )

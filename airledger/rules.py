@@ -44,11 +44,18 @@ class Rules:
 
 @dataclass(frozen=True)
 class Windowing:
-    """Epoch-aligned sliding windows, and how long a stream keeps them open for late readings."""
+    """Epoch-aligned sliding windows, and how long a stream keeps them open for late readings.
+
+    Attributes:
+        max_clock_lead_seconds: If set, a stream leaves out of its windows the readings that are
+            dated further ahead of their processing. Otherwise a single clock that runs years
+            ahead closes every device's windows for as long.
+    """
 
     length_seconds: int = 60
     step_seconds: int = 10
     lateness_seconds: int = 120
+    max_clock_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.step_seconds <= self.length_seconds:

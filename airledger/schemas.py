@@ -91,6 +91,8 @@ ANNOUNCEMENT = pick(READING, "device_id", "ts") | {"poll_at": "timestamp"} | LAT
 NOTICE_HEADER = pick(ALERT, "device_id", "ts", "location_id", "alert_level")
 NOTICE = NOTICE_HEADER | {"message": "string"}
 PAGE = NOTICE_HEADER | {"suppressed_before": "bigint"}
+# A device's last page, and the number of its notices that have been held back since.
+COOLDOWN = {"paged_at_ms": "bigint", "paged_critical": "boolean", "suppressed": "bigint"}
 DELIVERY = {"client_id": "string"} | pick(
     READING, "device_id", "ts", "location_id", *SIGNALS, "alert_level", "processed_at"
 )

@@ -64,14 +64,5 @@ SUBMISSION_FEED = Layout("submission_feed", schemas.DIRECT_READING)
 NEWEST_HEARD = Layout(
     "newest_heard", pick(READING, "device_id", "ts", "alert_level") | MESSAGE_ID, key=_BY_DEVICE
 )
-COOLDOWNS = Layout(
-    "cooldowns",
-    {
-        "device_id": "string",
-        "paged_at_ms": "bigint",
-        "paged_critical": "boolean",
-        "suppressed": "bigint",
-    },
-    key=_BY_DEVICE,
-)
+COOLDOWNS = Layout("cooldowns", pick(READING, "device_id") | schemas.COOLDOWN, key=_BY_DEVICE)
 ALERTS_HEARD = Layout("alerts_heard", schemas.CONFIRMED_ALERT | _DAY, by_day=True)

@@ -16,14 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.functions.quality import is_alerting
 from airledger.functions.times import MINUTE, duration, period_number
 from airledger.operators.alerts import confirmed_alerts, live_alerts
+from airledger.operators.cooldown import apply_cooldown
 from airledger.operators.enrichment import valid_readings
-from airledger.operators.feed import (
-    POLL_SECONDS,
-    apply_cooldown,
-    change_feed,
-    poll_candidates,
-    subscribe_devices,
-)
+from airledger.operators.feed import POLL_SECONDS, change_feed, poll_candidates, subscribe_devices
 from airledger.operators.fleet import severity_changes
 from airledger.operators.joins import look_up
 from airledger.operators.keyed import last_per_key

@@ -23,11 +23,15 @@ def start_aggregates(
     A window closes once earlier batches have brought a reading that lies the lateness limit or
     more after its end. A late reading still counts in those of its windows that are open.
     """
+    counted = valid_readings(readings)
+    if windowing.max_clock_lead_seconds is not None:
+        lead = F.expr("ts - processed_at")
+        counted = counted.where(lead <= duration(windowing.max_clock_lead_seconds))
     # A watermark starts at the Unix epoch, which would make a clock that was reset to just before
     # it late from the outset. Windows are therefore formed a whole number of steps later.
     steps = _SECONDS_FROM_YEAR_ZERO_TO_EPOCH // windowing.step_seconds
     shift = duration(steps * windowing.step_seconds)
-    shifted = valid_readings(readings).withColumn("ts", F.col("ts") + shift)
+    shifted = counted.withColumn("ts", F.col("ts") + shift)
     watermarked = shifted.withWatermark("ts", f"{windowing.lateness_seconds} seconds")
     windows = (
         rolling_aggregates(watermarked, windowing)

@@ -9,9 +9,6 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
-# The tests run thousands of tiny queries, for which the JVM's quick compiler is the faster one.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     if session.sparkContext.getCheckpointDir() is None:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from inspect import signature
 
 import pytest
 
@@ -137,6 +138,27 @@ def test_single_requests_are_answered_from_the_stored_tables(spark, tmp_path):
     assert values(serving.latest_for_device(latest, "D1"), "ts") == []
 
 
+@pytest.fixture(scope="module")
+def warehouse_dir(spark, awkward_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    stream_ingest(spark, awkward_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if "warehouse_dir" in signature(job).parameters]
+)
+def test_stored_tables_give_the_same_answers_as_the_log(spark, awkward_dir, warehouse_dir, name):
+    result = JOBS[name](spark, awkward_dir, warehouse_dir=warehouse_dir)
+    assert not any("sensor_messages" in file for file in result.inputFiles())
+    assert_same_rows(result, run_sql(awkward_dir, name))
+
+
+def test_a_warehouse_without_the_table_is_an_error(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="latest"):
+        JOBS["station_map"](spark, awkward_dir, warehouse_dir=str(tmp_path))
+
+
 def test_one_stations_devices_come_sorted_by_name(spark):
     rows = [device("d1", device_name="b"), device("d2", device_name="B"), device("d3", "s2")]
     listed = records(devices_by_location(frame(spark, DEVICE, rows), "s1"))

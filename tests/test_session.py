@@ -10,6 +10,8 @@ from airledger import cli
 from airledger.functions.times import instant
 from airledger.plans.catalogue import JOBS
 from airledger.session import concurrently, configure, shared_folder
+from airledger.sources import layouts
+from airledger.sources.workspace import Workspace
 from tests.builders import NOON
 from tests.compare import assert_same_rows, run_sql, values
 
@@ -77,3 +79,15 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, awkward_dir, t
     cli.main(["worst_stations", awkward_dir, "--count", "1", "--result-dir", result_dir])
     expected = run_sql(awkward_dir, "worst_stations", "SELECT * FROM result WHERE row_no = 1")
     assert_same_rows(spark.read.parquet(result_dir), expected)
+
+
+def test_the_command_line_compacts_an_output_folder(spark, awkward_dir, tmp_path, capsys):
+    for _ in range(2):
+        JOBS["migrate_history_schema"](spark, awkward_dir, str(tmp_path))
+    table = Workspace(spark, awkward_dir, str(tmp_path)).table(layouts.DEVICE_HISTORY)
+    written = table.live_folders()
+    cli.main(["compact_tables", str(tmp_path)])
+    assert capsys.readouterr().out.split() == sorted(written)
+    assert len(table.live_folders()) == 1
+    expected = run_sql(awkward_dir, "migrate_history_schema")
+    assert_same_rows(table.read().drop("message_id"), expected)

@@ -165,6 +165,15 @@ def test_lateness_applies_per_window_and_only_to_aggregates(spark, tmp_path, res
     assert tables.device_history.read().count() == 4
 
 
+@pytest.mark.parametrize(("lead", "senders"), [(None, {"d1", "ahead"}), (3600, {"d1", "d2"})])
+def test_a_clock_far_ahead_closes_all_windows_unless_guarded(spark, tmp_path, lead, senders):
+    ahead = message("2999-01-01", device="ahead", arrives=0)
+    job = partial(JOBS["live_broker_ingest"], max_clock_lead_seconds=lead)
+    run_per_delivery(spark, tmp_path, job, in_turn([message(0), ahead], [message(5, "d2")]))
+    windows = Workspace(spark, "", str(tmp_path / "out")).table(layouts.AGGREGATES).read()
+    assert set(values(windows, "device_id")) == senders
+
+
 def test_a_window_that_gains_readings_replaces_its_row(spark, tmp_path):
     deliveries = in_turn([message(0, aqi=10)], [message(1, aqi=30)])
     windows = run_per_delivery(spark, tmp_path, stream_rolling_aggregates, deliveries)

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import duration, instant
+from airledger.functions.times import MINUTE, duration, instant, period_number
 from airledger.operators import fleet
 from airledger.operators.aggregates import batch_metrics, rolling_aggregates, with_minute_batches
 from airledger.operators.alerts import alert_records, live_alerts, newest_alerts
-from airledger.operators.enrichment import valid_readings
+from airledger.operators.enrichment import enrich_messages
 from airledger.operators.feed import change_feed, poll_candidates
 from airledger.operators.history import device_history
 from airledger.operators.latest import latest_per_device
@@ -65,13 +65,16 @@ def station_sensors(
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the fleet up in one row: its size, its alerting devices and ingest's last minute."""
     workspace = Workspace(spark, data_dir)
-    readings = materialize(workspace.readings().drop("location_id", "anomaly_score", *SIGNALS))
-    return fleet.headline_figures(
-        workspace.read("locations"),
-        workspace.read("devices"),
-        latest_per_device(valid_readings(readings)),
-        batch_metrics(with_minute_batches(readings)),
-    )
+    latest = materialize(latest_per_device(workspace.valid_readings().drop(*SIGNALS)))
+    # The last minute with any reading cannot precede the arrival of a latest reading, so only the
+    # tail of the log is parsed a second time.
+    tail = workspace.topic.read()
+    since = latest.agg(F.max(period_number("processed_at", MINUTE)) * MINUTE).first()[0]
+    if since is not None:
+        tail = tail.where(F.col("received_at") >= F.timestamp_seconds(F.lit(since)))
+    metrics = batch_metrics(with_minute_batches(enrich_messages(tail)))
+    locations, devices = workspace.read("locations"), workspace.read("devices")
+    return fleet.headline_figures(locations, devices, latest, metrics)
 
 
 def device_analytics(
@@ -101,7 +104,8 @@ def recent_alerts(
 
     Notices pushed since then come first, followed by the alerts that were stored by then.
     """
-    readings = materialize(Workspace(spark, data_dir).valid_readings())
+    unused = ("pm25", "pm10", "temperature", "humidity", "quality_status", "processing_latency_ms")
+    readings = materialize(Workspace(spark, data_dir).valid_readings().drop(*unused))
     since_refresh = F.col("processed_at") >= instant(refreshed_at)
     notices = live_alerts(change_feed(poll_candidates(readings)).where(since_refresh))
     listed = newest_alerts(alert_records(readings.where(~since_refresh)), notices, count)

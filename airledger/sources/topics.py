@@ -44,7 +44,8 @@ class FolderTopic:
 
     def read_stream(self, at_once: bool = False) -> DataFrame:
         """The messages as a stream. With ``at_once``, all unread files come as one delivery."""
-        reader = self.spark.readStream.schema(ddl(MESSAGE))
+        # By default, a file that is moved in with a modification time over a week old is skipped.
+        reader = self.spark.readStream.schema(ddl(MESSAGE)).option("maxFileAge", "36500d")
         if not at_once:
             reader = reader.option("maxBytesPerTrigger", self.delivery_bytes)
         # File streams refuse the path of a single file, but not a pattern that matches it.

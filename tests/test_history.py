@@ -119,6 +119,14 @@ def test_the_newest_minute_is_offered_as_the_current_metrics(spark, tmp_path):
     assert values(current, "updated_at", "records_processed", "invalid_records") == [(at(61), 2, 1)]
 
 
+@pytest.mark.parametrize("first", [message(0), message(0, **BROKEN)])
+def test_the_summary_shows_the_last_minute_with_any_reading(spark, tmp_path, first):
+    junk = {"received_at": at(600), "payload": "made-up line noise"}
+    messages = numbered([first, message(120, **BROKEN), message(179, **BROKEN), junk])
+    summary = JOBS["fleet_summary"](spark, write_tables(tmp_path, sensor_messages=messages))
+    assert values(summary, "batch_id", "invalid_records") == [(at(120).timestamp() // 60, 2)]
+
+
 def test_single_requests_are_answered_from_the_stored_tables(spark, tmp_path):
     messages = [message(1, "d2"), message(1, "d1"), message(2, "d1"), message(86400, "d1")]
     data_dir = write_tables(tmp_path / "in", sensor_messages=numbered(messages))

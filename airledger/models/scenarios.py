@@ -13,8 +13,6 @@ from airledger.session import materialize
 
 SCENARIOS = ["NORMAL", "POLLUTION_SPIKE", "CO2_SPIKE", "SENSOR_DRIFT", "BROKEN_SENSOR"]
 
-_EXAMPLES_PER_TASK = 20_000
-
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """The ``actual_scenario`` of each message whose verdicts all name the same known scenario."""
@@ -38,9 +36,11 @@ def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     if not sizes:
         return None
     weights = [round(max(sizes.values()) / sizes.get(no, 1)) for no in range(len(SCENARIOS))]
+    # Tasks grow in both number and size: 20 for a million examples, 2,000 for ten billion.
+    tasks = math.ceil(math.sqrt(sum(sizes.values())) / 50)
     arranged = (
         examples.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
-        .repartition(math.ceil(sum(sizes.values()) / _EXAMPLES_PER_TASK), "message_id")
+        .repartition(tasks, "message_id")
         .sortWithinPartitions("message_id")
     )
     forest = RandomForestClassifier(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.analytics import sensors
 from airledger.models.baselines import clipped_baselines
 from airledger.models.calibration import apply_corrections, fit_corrections
+from airledger.models.drift import daily_bias, drift_rates
 from airledger.operators.history import combined_history
 from airledger.sources.workspace import Workspace
 
@@ -29,8 +30,8 @@ def detect_sensor_drift(spark: SparkSession, data_dir: str, *, min_days: int = 3
 
     Drift stays within plausible values for a long time, so neither ranges nor scores show it.
     """
-    biases = sensors.daily_bias(Workspace(spark, data_dir).valid_archive())
-    return sensors.drift_rates(biases, min_days)
+    biases = daily_bias(Workspace(spark, data_dir).valid_archive())
+    return drift_rates(biases, min_days)
 
 
 def robust_device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

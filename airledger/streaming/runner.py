@@ -85,7 +85,8 @@ def await_all(*queries: StreamingQuery, until_caught_up: bool = False) -> None:
             ended, _ = wait(endings, return_when=FIRST_EXCEPTION)
         finally:
             for query in queries:
-                query.stop()
+                if query.isActive:
+                    query.stop()
     for ending in ended:
         ending.result()
 

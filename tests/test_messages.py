@@ -106,17 +106,22 @@ def test_encoding_leaves_out_what_json_cannot_express(spark):
     }
 
 
-def test_published_history_decodes_to_itself_each_time_it_is_sent(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
+def test_published_history_decodes_to_itself_each_time_it_is_sent(spark, request, tmp_path, fleet):
     def finite(value):
         return value if value is not None and math.isfinite(value) else None
 
+    def on_the_wire(ts):
+        return {"ts": ts.replace(microsecond=ts.microsecond // 1000 * 1000), "utc_day": ts.date()}
+
+    data_dir = request.getfixturevalue(fleet)
     expected = [
-        row | {name: finite(row[name]) for name in MEASURES}
-        for row in read_table(sample_dir, "archived_readings")
+        row | {name: finite(row[name]) for name in MEASURES} | on_the_wire(row["ts"])
+        for row in read_table(data_dir, "archived_readings")
         if row["location_id"] is not None
     ]
-    publish_readings(spark, sample_dir, str(tmp_path))
-    publish_readings(spark, sample_dir, str(tmp_path))
+    publish_readings(spark, data_dir, str(tmp_path))
+    publish_readings(spark, data_dir, str(tmp_path))
     replayed = decode_messages(spark, str(tmp_path))
     assert_same_rows(replayed.drop("message_id"), expected * 2, tolerance=0)
     assert replayed.select("message_id").distinct().count() == 2 * len(expected)

@@ -9,11 +9,13 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from airledger.models import scenarios
 from airledger.models.baselines import READINGS_PER_TASK, clipped_baselines
+from airledger.models.drift import daily_bias, drift_rates
 from airledger.plans import learning
 from airledger.plans.defaults import FORECAST_START, SPLIT_TIME
-from airledger.schemas import MEASURES
+from airledger.plans.sensors import calibrate_sensors, detect_sensor_drift, robust_device_baselines
+from airledger.schemas import MEASURES, SIGNALS
 from airledger.sources.workspace import Workspace
-from tests.builders import archived, read_table, write_tables
+from tests.builders import MIDNIGHT, archived, message, numbered, read_table, write_tables
 from tests.compare import assert_same_rows, records, run_sql, values
 
 
@@ -47,6 +49,42 @@ def test_baselines_equal_direct_clipping(spark, request, fleet, readings_per_tas
     assert_same_rows(clipped_baselines(archive, readings_per_task), expected, tolerance=1e-6)
 
 
+def test_clipping_goes_on_until_nothing_is_left_to_remove(spark, tmp_path):
+    levels = [500.1] * 30 + [501, 520, 900, 9000, 99999]
+    rows = [archived(ts, co2=level) for ts, level in enumerate(levels)] + [archived(0, "once")]
+    baselines = robust_device_baselines(spark, write_tables(tmp_path, archived_readings=rows))
+    shown = ("centre", "spread", "kept_count", "removed_count", "rounds")
+    assert values(baselines.where("signal_name = 'co2'"), *shown) == [
+        (420, 0, 1, 0, 0),
+        pytest.approx((500.1, 0, 30, 4, 4), abs=1e-9),
+    ]
+
+
+def test_bisection_finds_the_same_drift_as_listing_all_slopes(spark, sample_dir):
+    biases = daily_bias(Workspace(spark, sample_dir).valid_archive())
+    rates = drift_rates(biases, min_days=3, short_series_days=0)
+    assert_same_rows(rates, run_sql(sample_dir, "detect_sensor_drift"))
+
+
+def test_drift_over_years_of_tied_values_equals_the_median_of_all_slopes(spark, tmp_path):
+    days = [day for day in range(700) if day % 7]
+    rows = [archived(86400 * day, "ageing", pm25=day // 9 + day * day % 5) for day in days]
+    rows += [archived(86400 * day, "steady") for day in days]
+    rows += [archived(86400 * day, "visitor", co2=420 + day) for day in days[:4]]
+    data_dir = write_tables(tmp_path, archived_readings=rows)
+    assert_same_rows(detect_sensor_drift(spark, data_dir), run_sql(data_dir, "detect_sensor_drift"))
+
+
+@pytest.mark.parametrize(("gain", "intercept"), [(1, 0), (1, 7.3), (0, 55.5), (0.5, 2)])
+def test_an_exact_relation_is_calibrated_without_residual(spark, tmp_path, gain, intercept):
+    dust = {3600 * hour: 3.3 + 1.7 * hour for hour in range(24)}
+    rows = [archived(ts, "d1", pm25=x) for ts, x in dust.items()]
+    rows += [archived(ts, "d2", pm25=gain * x + intercept) for ts, x in dust.items()]
+    lines = calibrate_sensors(spark, write_tables(tmp_path, archived_readings=rows))
+    fitted = values(lines.where("device_id = 'd1'"), "gain", "intercept", "rmse_after")
+    assert fitted == [pytest.approx((gain, intercept, 0), abs=1e-6)]
+
+
 @pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
 def test_learned_scores_are_mahalanobis_distances(spark, request, fleet):
     def fit(matrix):
@@ -107,6 +145,27 @@ def test_predictions_repeat_without_the_held_out_labels(spark, sample_dir, tmp_p
     assert dict(values(rescored, "message_id", "predicted_scenario")).items() >= first.items()
 
 
+def test_clear_cases_are_learned_and_odd_signals_still_get_a_scenario(spark, tmp_path):
+    taught = {
+        "NORMAL": {},
+        "POLLUTION_SPIKE": {"pm25": 120, "pm10": 200, "aqi": 339},
+        "CO2_SPIKE": {"co2": 3000},
+        "SENSOR_DRIFT": {"temperature": 45, "humidity": 90},
+        "BROKEN_SENSOR": dict.fromkeys(SIGNALS),
+    }
+    cases = list(taught.items()) * 20
+    odd = [{"pm25": "NaN"}, {"co2": "Infinity"}, {"aqi": -(2**31)}]
+    messages = [message(0, **signals) for _, signals in cases]
+    messages += [message(MIDNIGHT, **signals) for signals in [*taught.values(), *odd]]
+    labels = numbered({"scenario": scenario} for scenario, _ in cases)
+    data_dir = write_tables(tmp_path, sensor_messages=numbered(messages), message_labels=labels * 2)
+    rows = values(learning.classify_scenarios(spark, data_dir), "message_id", "predicted_scenario")
+    predicted = [scenario for _, scenario in rows]
+    assert predicted[: len(taught)] == list(taught)
+    assert len(predicted) == len(taught) + len(odd)
+    assert set(predicted) == set(taught)
+
+
 def test_a_label_needs_unanimous_known_verdicts(spark):
     verdicts = [(1, "NORMAL"), (1, "NORMAL"), (1, None), (2, "NORMAL"), (2, "CO2_SPIKE")]
     verdicts += [(3, "normal"), (4, None), (5, "NORMAL"), (5, "unsure")]
@@ -136,6 +195,19 @@ def test_forecasts_beat_repeating_the_previous_hour(spark, request, tmp_path, fl
     assert values(report, "forecast_error", "persistence_error") == [pytest.approx(errors)]
 
 
+def test_a_daily_rhythm_is_forecast_across_gaps_and_broken_rows(spark, tmp_path):
+    def level(hour):
+        return 30 + 15 * np.sin(hour * np.pi / 12)
+
+    rows = [archived(3600 * hour, pm25=level(hour)) for hour in range(-120, 0) if hour != -10]
+    rows += [archived(-7200, f"broken {dust}", pm25=dust) for dust in (None, np.nan, 501)]
+    data_dir = write_tables(tmp_path, archived_readings=rows)
+    forecasts = learning.forecast_station_pm25(spark, data_dir)
+    actual, forecast = zip(*values(forecasts, "actual_pm25", "forecast_pm25"))
+    assert len(actual) == 36 - 2
+    assert forecast == pytest.approx(actual, rel=1e-4)
+
+
 def test_forecasts_ignore_their_own_hour_and_cover_new_stations(spark, sample_dir, tmp_path):
     last_hour = FORECAST_START + timedelta(hours=5)
     halved = read_table(sample_dir, "archived_readings")

@@ -64,7 +64,9 @@ def subscribe_devices(announcements: DataFrame, subscriptions: DataFrame) -> Dat
     periods = F.when(first <= last, F.sequence(first, last))
     recipients = spans.withColumn("period", F.explode(periods))
     lanes = recipients.groupBy(*key).agg(lanes_needed())
-    deliveries = fan_out(look_up(recipients, lanes, key), items.join(lanes, key), key, "client_id")
+    deliveries = fan_out(
+        look_up(recipients, lanes, key), items.join(lanes, key), key, deal_by=["client_id", "since"]
+    )
     return deliveries.where("since <= processed_at AND processed_at < until").select(*DELIVERY)
 
 

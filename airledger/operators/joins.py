@@ -29,7 +29,7 @@ def lanes_needed() -> Column:
 
 
 def fan_out(
-    recipients: DataFrame, items: DataFrame, key: Sequence[str], recipient_id: str
+    recipients: DataFrame, items: DataFrame, key: Sequence[str], deal_by: Sequence[str]
 ) -> DataFrame:
     """Join every recipient with the items of its key, salting only the popular keys.
 
@@ -44,6 +44,6 @@ def fan_out(
     def spread(rows: DataFrame, lane: str) -> DataFrame:
         return rows.withColumn("lane", F.expr(lane)).drop("lanes").repartition(partitions, *on)
 
-    dealt = spread(recipients, f"pmod(hash({recipient_id}), lanes)")
+    dealt = spread(recipients, f"pmod(hash({', '.join(deal_by)}), lanes)")
     copied = spread(items, "explode(sequence(0, lanes - 1))")
     return dealt.join(copied.hint("merge"), on).drop("lane")

@@ -101,7 +101,7 @@ def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> D
     pages = F.expr(f"explode(sequence(0, (least(row_limit, available) - 1) DIV {PAGE_ROWS}))")
     recipients = look_up(asked, supply, key).withColumn("page", pages)
     return (
-        fan_out(recipients, ranked, [*key, "page"], "request_id")
+        fan_out(recipients, ranked, [*key, "page"], deal_by=["request_id"])
         .where("row_no <= row_limit")
         .selectExpr("request_id", "int(row_no) AS row_no", *rows.columns)
     )

@@ -100,9 +100,9 @@ def device_analytics(
 def recent_alerts(
     spark: SparkSession, data_dir: str, *, refreshed_at: datetime = SPLIT_TIME, count: int = 5
 ) -> DataFrame:
-    """Fill each device's short alert list, as a client has it that last loaded at ``refreshed_at``.
+    """Fill the short list of recent alerts that a client shows for each device.
 
-    Notices pushed since then come first, followed by the alerts that were stored by then.
+    Notices pushed since ``refreshed_at`` come first, followed by the alerts stored until then.
     """
     unused = ("pm25", "pm10", "temperature", "humidity", "quality_status", "processing_latency_ms")
     readings = materialize(Workspace(spark, data_dir).valid_readings().drop(*unused))

@@ -22,7 +22,7 @@ class Topic(Protocol):
     """What a streaming job needs from a topic."""
 
     def read_stream(self, at_once: bool = False) -> DataFrame:
-        """The messages as a stream. With ``at_once``, all that wait come as one delivery."""
+        """The messages as a stream. With ``at_once``, a backlog comes as one delivery."""
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ Each job processes the messages that it has not seen yet, stops, and returns its
 again with the same output folder, it appends only what is new.
 
 Polled feeds take ``log_is_growing``. Set it when more messages may still arrive within the log's
-last poll: that poll then waits for the next run instead of being closed now.
+last poll: that poll then waits for the next run that has new messages, instead of being closed now.
 """
 
 from functools import partial

@@ -39,7 +39,7 @@ def classify_scenarios(
     """Learn from labelled messages to tell normal air, spikes, drift and broken sensors apart.
 
     Returns a prediction for every reading received from ``train_until`` on, and stores the recall
-    on those that are labelled.
+    on those that are labelled. The model is then the newest folder under ``scenario_model``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     readings = materialize(

@@ -1,5 +1,6 @@
 """A job's view of its input folder and its output folder."""
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.operators.enrichment import enrich_messages, valid_readings, within_ranges
 from airledger.schemas import INPUT_TABLES, ddl
 from airledger.session import configure, shared_folder
-from airledger.sources.folders import spread_if_small
+from airledger.sources.folders import children, spread_if_small
 from airledger.sources.tables import FolderTable, Layout
 from airledger.sources.topics import FolderTopic
 
@@ -84,8 +85,15 @@ class Workspace:
         return self.spark.read.parquet(*live)
 
     def new_folder(self, name: str) -> str:
-        """A path under the named output that no run has used."""
-        return f"{self.output_dir}/{name}/{uuid.uuid4().hex}"
+        """An unused path under the named output. Such paths sort by when they were given out."""
+        return f"{self.output_dir}/{name}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def newest_folder(self, name: str) -> str:
+        """The last such path that has been written to, for example with a trained model."""
+        names = children(self.spark, f"{self.output_dir}/{name}")
+        if not names:
+            raise FileNotFoundError(f"nothing has been saved as {name} in {self.output_dir}")
+        return f"{self.output_dir}/{name}/{names[-1]}"
 
     def progress_dir(self, stream_name: str) -> str:
         """Where the named stream saves how far it has read and what it remembers."""

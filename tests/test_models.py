@@ -139,9 +139,9 @@ def test_predictions_repeat_without_the_held_out_labels(spark, sample_dir, tmp_p
     retrained = learning.classify_scenarios(spark, reordered_dir)
     assert dict(values(retrained, "message_id", "predicted_scenario")) == first
 
-    (model_dir,) = (output_dir / "scenario_model").iterdir()
-    stored = RandomForestClassificationModel.load(str(model_dir))
-    rescored = scenarios.predict(Workspace(spark, sample_dir).readings(), stored)
+    workspace = Workspace(spark, sample_dir, str(output_dir))
+    stored = RandomForestClassificationModel.load(workspace.newest_folder("scenario_model"))
+    rescored = scenarios.predict(workspace.readings(), stored)
     assert dict(values(rescored, "message_id", "predicted_scenario")).items() >= first.items()
 
 

@@ -2,6 +2,7 @@
 
 import time
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,6 +54,16 @@ def test_outputs_default_to_the_shared_folder(spark, awkward_dir):
     assert all(folder in file for file in files)
 
 
+def test_the_newest_folder_of_an_output_is_the_last_one_written(spark, tmp_path):
+    workspace = Workspace(spark, "", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        workspace.newest_folder("model")
+    for _ in range(5):
+        folder = workspace.new_folder("model")
+        Path(folder).mkdir(parents=True)
+        assert workspace.newest_folder("model") == folder
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
 

@@ -9,6 +9,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.sources.folders import resolve
+
+Store = Callable[[DataFrame], DataFrame]
+
 # Results depend on these, so they replace whatever the session has.
 REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -17,6 +21,8 @@ PREFERRED_SETTINGS = {
     # Split the hot key of a join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches for Python are bounded by size too, since rows may hold long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Unlike the legacy encoding, this one has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the fleet, so it is kept off the heap.
@@ -38,6 +44,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Frees a query's shuffle files when it ends, and not at some later garbage collection.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder for an application that runs nothing but this library. Any session will work."""
@@ -88,6 +97,29 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A function that stores the steps of a long job as Parquet, until the block ends.
+
+    Unlike checkpoints, such files are read by column and have a true size. A checkpoint keeps
+    Spark's estimate instead, which every join multiplies until planning stalls. The files lie in a
+    new folder, which is removed at the end, so whatever leaves the block must be materialized.
+    """
+    folder = f"{shared_folder(spark)}/steps-{uuid.uuid4().hex}"
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with _setting(spark, _RELEASE_SHUFFLES, "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows within a block. This leaves no files behind, which suits micro-batches.
@@ -111,5 +143,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
         outcome.result()
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value within a block, unless the session has made its own choice."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def _runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,13 +11,13 @@ _BYTES_WORTH_A_TASK = 2**19
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     # As one string, "{path,path}", a long listing crosses over from the JVM in a single call.
@@ -34,14 +34,15 @@ def spread_if_small(rows: DataFrame, path: str, *by: Column | str) -> DataFrame:
     This pays before costly work on every row, such as JSON. A large input is left as it is.
     """
     spark = rows.sparkSession
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     size = file_system.getContentSummary(location).getLength()
     splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, *by) if tasks >= 2 * splits else rows
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as an object that it accepts."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

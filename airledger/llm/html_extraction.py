@@ -18,12 +18,11 @@ from airledger.session import materialize
 _SURROUNDING_TAGS = frozenset(
     "aside button dialog footer form header label menu nav select svg".split()
 )
-_COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
-_SURROUNDING_NAMES = _COMMENT_NAMES | frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+_SURROUNDING_NAMES = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _LANDMARKS = frozenset(["article", "main"])
@@ -114,13 +113,14 @@ def _without_surroundings(blocks: list[Node]) -> list[Node]:
     own_text: Counter[Node | None] = Counter()
     titled, wrapping = set(), set()
     for block, chain in zip(blocks, chains):
-        nearest = next((node for node in chain if node in marked), None)
-        if nearest is None or _COMMENT_NAMES.isdisjoint(nearest.label):
-            own_text[nearest] += len(block.text) - block.link_chars
         wrapping.update(dropwhile(lambda node: node.label[0] != "main", chain))
         if _is_title(block):
             titled.update(chain[1:])
-    if (fullest := max(own_text, key=own_text.get, default=None)) in titled:
+        else:
+            nearest = next((node for node in chain if node in marked), None)
+            own_text[nearest] += len(block.text) - block.link_chars
+    rivals = (node for node in +own_text if node is None or node in titled)
+    if fullest := max(rivals, key=own_text.get, default=None):
         wrapping.update([fullest, *_ancestors(fullest)])
     marked -= {node for node in wrapping if node.label[0] in _CONTAINERS}
     # An article's title may stand in a header of its own.

@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 
 SECOND, MINUTE, HOUR, DAY = 1, 60, 3600, 86400
 
-# An ISO-8601 date, optionally with a time and an offset. Spark's cast alone would also take a
-# bare year, or a bare time of day and date it today.
+# An ISO-8601 date, optionally with a time and an offset, or a date and time without separators.
+# Spark's cast alone would also take a bare year, or a bare time of day and date it today.
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _ISO_8601 = (
-    r"^(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?\z"
+    r"^(?!0000)\d{4}"
+    rf"(?:-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?{_OFFSET})?"
+    rf"|\d\d\d\dT\d\d(?:\d\d(?:\d\d(?:[.,]\d+)?)?)?{_OFFSET})\z"
 )
-_MINUTES_BEFORE_OFFSET = r"([T ]\d\d:\d\d)(?=[Z+-])"
+
+# Patterns and their replacements, which turn the rarer of those forms into one that the cast takes.
+_RESPELLINGS = [
+    (r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
+    (r"(T\d\d)(\d\d)", "$1:$2"),
+    (r"(T\d\d:\d\d)(\d\d)", "$1:$2"),
+    (r"([T ]\d\d)(?=[Z+-])", "$1:00"),
+    (r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00"),
+    (",", "."),
+]
 
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text as an instant cut to milliseconds, or null. No offset means UTC."""
-    spelled_out = F.translate(F.regexp_replace(text, _MINUTES_BEFORE_OFFSET, "$1:00"), ",", ".")
+    spelled_out = text
+    for pattern, replacement in _RESPELLINGS:
+        spelled_out = F.regexp_replace(spelled_out, pattern, replacement)
     parsed = F.coalesce(text.try_cast("timestamp"), spelled_out.try_cast("timestamp"))
     return F.when(text.rlike(_ISO_8601), cut_to_millis(parsed))
 

@@ -1,5 +1,7 @@
 """The wire format: JSON messages to typed readings and back."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +13,46 @@ from airledger.schemas import MEASURES, PAYLOAD, SIGNALS, ddl
 # What a parsed message needs in order to count as a reading.
 IS_READING = "device_id IS NOT NULL AND location_id IS NOT NULL AND ts IS NOT NULL"
 
+# Spark's parser ignores whatever follows the first JSON value, and makes broken text look like an
+# empty object. So a payload is parsed as the first element of an array whose second one holds this
+# value, which no sender can know. The parser gets there only if the payload is exactly one value.
+_SEAL = secrets.token_hex(8)
+
+# Signals are parsed as variants. Under a fixed type, a repeated field would keep its earlier value
+# if the last one does not fit.
+_PARSED_FIELDS = PAYLOAD | dict.fromkeys(SIGNALS, "variant") | {"_seal": "string"}
+
+# A variant as a measure or as an index, in SQL. Numbers in quotes do not count.
+_AS_MEASURE = """coalesce(
+    try_cast(to_json({0}) AS DOUBLE),
+    try_cast(regexp_extract(to_json({0}), '^"(NaN|-?Infinity)"$') AS DOUBLE))"""
+_AS_INDEX = "IF(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS INT), NULL)"
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add to every message the fields of its ``payload``, and whether that is ``well_formed``.
 
-    A field that is missing or of the wrong type is null and affects no other. Ids are verbatim.
+    A field that is missing or of the wrong type is null and affects no other. Of repeated fields
+    the last counts. Ids are verbatim.
     """
-    # As the value of an outer object, a payload is null unless it is exactly one JSON object.
-    # On its own, trailing text would pass, and broken text would look like an empty object.
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), "payload", F.lit("}")),
-        f"body struct<{ddl(PAYLOAD)}>",
-        {"allowSingleQuotes": "false"},
+    elements = F.from_json(
+        F.concat(F.lit("["), "payload", F.lit(f',{{"_seal":"{_SEAL}"}}]')),
+        f"array<struct<{ddl(_PARSED_FIELDS)}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    body = F.expr(f"IF(get(_elements, 1)._seal = '{_SEAL}', get(_elements, 0), NULL)")
     fields = F.struct(
         F.expr("_body IS NOT NULL AS well_formed"),
         F.expr("_body.deviceId AS device_id"),
         F.expr("_body.locationId AS location_id"),
         parse_instant(F.col("_body.timestamp")).alias("ts"),
-        *(f"_body.{signal}" for signal in SIGNALS),
+        *(F.expr(_AS_MEASURE.format(f"_body.{name}")).alias(name) for name in MEASURES),
+        F.expr(_AS_INDEX.format("_body.aqi")).alias("aqi"),
     )
     # Filters are not pushed below a generator, so each payload is parsed once and not once more
     # for every later condition on its fields.
-    parsed = messages.withColumn("_body", envelope["body"])
-    return parsed.select("*", F.inline(F.array(fields))).drop("_body")
+    parsed = messages.withColumn("_elements", elements).withColumn("_body", body)
+    return parsed.select("*", F.inline(F.array(fields))).drop("_elements", "_body")
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:

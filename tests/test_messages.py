@@ -30,6 +30,8 @@ def test_only_exactly_one_json_object_is_a_message(spark):
     whole = f"{{{KEYS}}}"
     broken = [None, "", "null", "7", "modem busy", whole[:-1], whole[:30], f"[{whole}]"]
     broken += [whole + " tail", whole + whole, f"{whole},{whole}", whole.replace('"', "'")]
+    broken += [whole + tail for tail in ("}", "} line noise", ',"x":1', "]", ',{"_seal":"guess"}]')]
+    broken += [f'null,"body":{whole}', f'{{{KEYS},"pm25":NaN}}']
     assert decoded(spark, broken, "device_id") == ["dropped"] * len(broken)
     assert set(values(rejected_messages(messages_of(spark, broken)), "reason")) == {"MALFORMED"}
     assert decoded(spark, [whole, f"\n {whole}\r\n"], "device_id") == ["d1", "d1"]
@@ -40,6 +42,9 @@ def test_times_must_be_iso_8601_and_are_cut_to_milliseconds(spark):
         "2025-11-10": datetime(2025, 11, 10, tzinfo=UTC),
         "2025-11-10T12:00:00": NOON,
         "2025-11-10T12:00Z": NOON,
+        "2025-11-10T12Z": NOON,
+        "20251110T120000Z": NOON,
+        "20251110T1400+02": NOON,
         "2025-11-10T14:00+02:00": NOON,
         "2025-11-10T06:30:00-0530": NOON,
         "2025-11-10T12:00:00,5Z": NOON.replace(microsecond=500000),
@@ -67,6 +72,8 @@ def test_ids_are_verbatim_and_field_names_case_sensitive(spark):
         ("pm25", {"2.5": 2.5, "3": 3.0, '"Infinity"': math.inf, '"2.5"': None, "true": None}),
         ("pm25", {'""': None, "null": None, "[1]": None, '{"co2":1}': None}),
         ("aqi", {"34": 34, "-1": -1, "34.0": None, '"34"': None, "2147483648": None}),
+        ("pm25", {'12,"pm25":"n/a"': None, '"n/a","pm25":1e1': 10.0, '"+INF"': None}),
+        ("aqi", {'30,"aqi":34.0': None, '34.0,"aqi":30': 30, "1e1": None, "true": None}),
     ],
 )
 def test_a_bad_signal_is_null_and_spares_the_others(spark, signal, spellings):

@@ -9,7 +9,7 @@ from airledger.operators.graph import connected_components, relabel
 from airledger.operators.joins import look_up
 from airledger.operators.proximity import patch_of, touching_patches
 from airledger.rules import DEFAULT_RULES, Rules
-from airledger.session import materialize
+from airledger.session import Store, materialize, scratch
 
 
 def group_into_events(
@@ -27,10 +27,10 @@ def group_into_events(
         .join(points, "location_id", "left")
         .withColumn("patch", patch_of("point", radius_km))
     )
-    events = connected_components(_links_between_spells(cells, radius_km))
-    labelled = materialize(
-        relabel(cells.selectExpr("location_id", "hour_start", "spell AS event"), "event", events)
-    )
+    with scratch(hourly.sparkSession) as store:
+        events = connected_components(_links_between_spells(cells, radius_km, store), store)
+        spells = cells.selectExpr("location_id", "hour_start", "spell AS event")
+        labelled = materialize(relabel(spells, "event", events))
     summaries = labelled.groupBy("event").agg(
         F.expr("min(struct(hour_start, location_id)) AS origin"),
         F.expr("count(*) AS event_cells"),
@@ -55,7 +55,7 @@ def _with_spells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("follows", follows).withColumn("spell", spell).drop("follows")
 
 
-def _links_between_spells(cells: DataFrame, radius_km: float) -> DataFrame:
+def _links_between_spells(cells: DataFrame, radius_km: float, store: Store) -> DataFrame:
     """Link each spell to one delegate of its patch and hour, and delegates of touching patches."""
     place = ["hour_start", "patch"]
     located = cells.where("patch IS NOT NULL")
@@ -63,7 +63,7 @@ def _links_between_spells(cells: DataFrame, radius_km: float) -> DataFrame:
     other_delegates = delegates.selectExpr("hour_start", "patch AS other_patch", "one AS other")
     within = look_up(located.selectExpr(*place, "spell AS other"), delegates, place)
     between = (
-        touching_patches(located, "hour_start", radius_km)
+        touching_patches(located, "hour_start", radius_km, store)
         .join(delegates, place)
         .join(other_delegates, ["hour_start", "other_patch"])
     )

@@ -2,102 +2,49 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.schemas import MEASURES, ddl
-from airledger.session import materialize
+from airledger.schemas import MEASURES
+from airledger.session import materialize, scratch
 
 # A value is an outlier if it is more than this many standard deviations, plus the slack, from
 # the mean. The slack keeps rounding from splitting a series of equal values.
 CLIP_DEVIATIONS = 3
 CLIP_SLACK = 1e-9
 
-# The most readings of a device that are clipped within one task: 0.8 MB for each signal.
-READINGS_PER_TASK = 100_000
-
 _SERIES = ["device_id", "signal_name"]
-_BASELINE = {
-    "centre": "double",
-    "spread": "double",
-    "kept_count": "bigint",
-    "removed_count": "bigint",
-    "rounds": "int",
-}
+_BASELINE = ["centre", "spread", "kept_count", "removed_count", "rounds"]
 
 
-def clipped_baselines(readings: DataFrame, readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
+def clipped_baselines(readings: DataFrame) -> DataFrame:
     """The mean and population standard deviation of each device's measures without outliers.
 
-    Devices are counted first. Ordinary ones take a single shuffle and are clipped in memory.
-    A device with more readings than a task should hold is clipped by repeated aggregation, which
-    gives the same result.
+    Clipping leaves an interval of values. So values are counted once, and each round aggregates
+    those within the bounds of the series that are not yet settled. No task holds a whole series.
     """
-    readings = readings.select("device_id", *MEASURES)
-    counts = readings.groupBy("device_id").count()
-    busy = materialize(counts.where(F.col("count") > readings_per_task))
-    if busy.isEmpty():
-        return _clip_in_memory(readings)
-    return _clip_in_memory(readings.join(busy, "device_id", "left_anti")).unionByName(
-        _clip_by_aggregation(readings.join(busy, "device_id", "left_semi"))
-    )
-
-
-def _clip_in_memory(readings: DataFrame) -> DataFrame:
-    @F.arrow_udf(ddl(_BASELINE))
-    def clip(series: pa.Array) -> pa.Array:
-        """Clips all series of a batch together, dropping each from the work once it is stable."""
-        values = series.flatten().to_numpy()
-        sizes = series.value_lengths().to_numpy().astype("int64")
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        centre, spread = np.zeros((2, len(sizes)))
-        kept, passes = sizes.copy(), np.zeros(len(sizes), "int32")
-        active = sizes > 0
-        while active.any():
-            centre[active] = (np.bincount(owner, values, len(sizes)) / kept)[active]
-            distance = np.abs(values - centre[owner])
-            spread[active] = np.sqrt(np.bincount(owner, distance**2, len(sizes)) / kept)[active]
-            outlier = distance > CLIP_DEVIATIONS * spread[owner] + CLIP_SLACK
-            removed = np.bincount(owner[outlier], minlength=len(sizes))
-            active = removed > 0
-            kept, passes = kept - removed, passes + active
-            remains = active[owner] & ~outlier
-            values, owner = values[remains], owner[remains]
-        return pa.StructArray.from_arrays([centre, spread, kept, sizes - kept, passes], _BASELINE)
-
-    return (
-        readings.groupBy("device_id")
-        .agg(*(F.collect_list(name).alias(name) for name in MEASURES))
-        .unpivot("device_id", list(MEASURES), "signal_name", "series")
-        .withColumn("baseline", clip("series"))
-        .select(*_SERIES, "baseline.*")
-    )
-
-
-def _clip_by_aggregation(readings: DataFrame) -> DataFrame:
-    """Clipping leaves an interval of values, so a pass needs only each series' bounds."""
-    histogram = materialize(
-        readings.unpivot("device_id", list(MEASURES), "signal_name", "value")
-        .groupBy(*_SERIES, "value")
-        .agg(F.expr("count(*) AS times"))
-    )
-    unsettled = histogram.groupBy(*_SERIES).agg(
-        F.expr("sum(times) AS total"),
-        F.expr("0 AS rounds"),
-        F.expr("sum(times * value) / sum(times) AS pivot"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-    )
-    passes = []
-    while not passes or not unsettled.isEmpty():
-        passes.append(materialize(_measure_within_bounds(histogram, unsettled)))
-        unsettled = passes[-1].where("NOT settled")
-        unsettled = unsettled.selectExpr(
-            *_SERIES, "total", "rounds + 1 AS rounds", "centre AS pivot", "low", "high"
+    with scratch(readings.sparkSession) as store:
+        histogram = store(
+            readings.unpivot("device_id", list(MEASURES), "signal_name", "value")
+            .groupBy(*_SERIES, "value")
+            .agg(F.expr("count(*) AS times"))
+        )
+        unsettled = histogram.groupBy(*_SERIES).agg(
+            F.expr("sum(times) AS total"),
+            F.expr("0 AS rounds"),
+            F.expr("sum(times * value) / sum(times) AS pivot"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
         )
-    return reduce(DataFrame.union, passes).where("settled").select(*_SERIES, *_BASELINE)
+        passes = []
+        while not passes or not unsettled.isEmpty():
+            passes.append(store(_measure_within_bounds(histogram, unsettled)))
+            unsettled = passes[-1].where("NOT settled")
+            unsettled = unsettled.selectExpr(
+                *_SERIES, "total", "rounds + 1 AS rounds", "centre AS pivot", "low", "high"
+            )
+        settled = reduce(DataFrame.union, passes).where("settled")
+        return materialize(settled.select(*_SERIES, *_BASELINE))
 
 
 def _measure_within_bounds(histogram: DataFrame, bounds: DataFrame) -> DataFrame:

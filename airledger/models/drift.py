@@ -4,9 +4,6 @@ The rate is the Theil-Sen slope of its daily bias: the median of the slopes betw
 which a few wild days do not move.
 """
 
-from bisect import bisect_left
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +11,11 @@ from airledger.analytics.sensors import STATION_HOUR, device_hours
 from airledger.functions.times import DAY, HOUR
 from airledger.operators.joins import look_up
 from airledger.schemas import MEASURES
-from airledger.session import materialize
-
-# Up to this many days, a series' few thousand slopes are simply listed within its row.
-SHORT_SERIES_DAYS = 100
 
-# Halving an interval this often leaves less than the precision of its ends.
-_BISECTIONS = 60
+# The slopes between any two of the ``days`` of a series of ``biases``, in ascending order. None is
+# null, and saying so lets Spark sort them as primitive numbers.
+_SLOPES = """sort_array(flatten(transform(days, (late, j) -> transform(
+    slice(days, 1, j), (early, i) -> coalesce((biases[j] - biases[i]) / (late - early), 0)))))"""
 
 
 def daily_bias(readings: DataFrame) -> DataFrame:
@@ -41,72 +36,24 @@ def daily_bias(readings: DataFrame) -> DataFrame:
     )
 
 
-def drift_rates(
-    biases: DataFrame, min_days: int, short_series_days: int = SHORT_SERIES_DAYS
-) -> DataFrame:
+def drift_rates(biases: DataFrame, min_days: int) -> DataFrame:
     """The drift per day and the last bias of each device and measure with enough days.
 
     A device has one bias a day, however much it reports, so its series is no longer than the
-    calendar span of the input.
+    calendar span of the input. The slopes of one series at a time are held: 0.5 MB for a year.
     """
-    series = materialize(
+    return (
         biases.groupBy("device_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", *MEASURES))).alias("entries"))
         .where(F.size("entries") >= max(min_days, 2))
         .selectExpr("device_id", "entries.day AS days", *(f"entries.{name}" for name in MEASURES))
-    ).unpivot(["device_id", "days"], list(MEASURES), "signal_name", "biases")
-    is_short = F.size("days") <= short_series_days
-    rates = _median_by_listing(series.where(is_short))
-    if not series.where(~is_short).isEmpty():
-        rates = rates.unionByName(_median_by_bisection(series.where(~is_short)))
-    return rates.selectExpr(
-        "device_id",
-        "signal_name",
-        "size(days) AS day_count",
-        "drift_per_day",
-        "element_at(biases, -1) AS last_bias",
+        .unpivot(["device_id", "days"], list(MEASURES), "signal_name", "biases")
+        .withColumn("slopes", F.expr(_SLOPES))
+        .selectExpr(
+            "device_id",
+            "signal_name",
+            "size(days) AS day_count",
+            "(slopes[(size(slopes) - 1) DIV 2] + slopes[size(slopes) DIV 2]) / 2 AS drift_per_day",
+            "element_at(biases, -1) AS last_bias",
+        )
     )
-
-
-def _median_by_listing(series: DataFrame) -> DataFrame:
-    slopes = """sort_array(flatten(transform(days, (late, j) -> transform(
-        slice(days, 1, j), (early, i) -> (biases[j] - biases[i]) / (late - early)))))"""
-    median = F.expr("(slopes[(size(slopes) - 1) DIV 2] + slopes[size(slopes) DIV 2]) / 2")
-    listed = series.withColumn("slopes", F.expr(slopes))
-    return listed.withColumn("drift_per_day", median).drop("slopes")
-
-
-def _median_by_bisection(series: DataFrame) -> DataFrame:
-    """Find the median without forming the slopes, whose number is the square of the days'.
-
-    Two days have a slope of at most ``m`` if, with that trend taken out, the later is not above
-    the earlier. Such pairs can be counted while sorting the series once.
-    """
-
-    def slopes_up_to(limit: float, days: list[int], biases: list[float]) -> int:
-        earlier, count = [], 0
-        for day, bias in zip(days, biases):
-            level = bias - limit * (day - days[0])
-            place = bisect_left(earlier, level)
-            count += len(earlier) - place
-            earlier.insert(place, level)
-        return count
-
-    def median_slope(days: list[int], biases: list[float]) -> float:
-        pairs = len(days) * (len(days) - 1) // 2
-        middles = []
-        for rank in {(pairs + 1) // 2, pairs // 2 + 1}:
-            high = max(biases) - min(biases)
-            low = -high
-            for _ in range(_BISECTIONS):
-                guess = (low + high) / 2
-                reached = slopes_up_to(guess, days, biases) >= rank
-                low, high = (low, guess) if reached else (guess, high)
-            middles.append(high)
-        return sum(middles) / len(middles)
-
-    @F.arrow_udf("double")
-    def median_slopes(days: pa.Array, biases: pa.Array) -> pa.Array:
-        return pa.array(map(median_slope, days.to_pylist(), biases.to_pylist()), pa.float64())
-
-    return series.withColumn("drift_per_day", median_slopes("days", "biases"))

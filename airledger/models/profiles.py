@@ -1,14 +1,16 @@
 """Stations grouped by the shape of their daily dust curve, with k-means."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _HOURS = range(24)
 
-# Starting centres are chosen from this many profiles, as the best of this many attempts.
-_SEED_PROFILES = 200
-_SEED_ATTEMPTS = 20
+# Starting centres are the best of this many attempts, which share their passes over the profiles.
+_SEED_ATTEMPTS = 8
+
+# Profiles that lie no further apart than this differ only by rounding.
+_SAME_SHAPE = 1e-9
 
 # Groups are final once no centre moves further than this. Another centre is then never nearer
 # to a station than its own by more than twice as much.
@@ -64,24 +66,38 @@ def assign_to_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _starting_centres(profiles: DataFrame, groups: int) -> np.ndarray:
-    """Well-spread profiles, picked by k-means++ from a repeatable sample of the distinct ones."""
-    shapes = profiles.groupBy(F.expr("transform(profile, share -> round(share, 9)) AS shape"))
-    sample = shapes.agg(F.min(F.xxhash64("location_id")).alias("lot")).orderBy("lot")
-    points = np.array([row.shape for row in sample.take(max(_SEED_PROFILES, groups))])
-    if len(points) <= groups:
-        return points if len(points) else np.ones((1, len(_HOURS)))
-    squared = ((points[:, None] - points[None]) ** 2).sum(axis=2)
-    random = np.random.default_rng(0)
-
-    def attempt() -> list[int]:
-        chosen = [random.integers(len(points))]
-        while len(chosen) < groups:
-            remoteness = squared[chosen].min(axis=0)
-            chosen.append(random.choice(len(points), p=remoteness / remoteness.sum()))
-        return chosen
-
-    attempts = [attempt() for _ in range(_SEED_ATTEMPTS)]
-    return points[min(attempts, key=lambda chosen: squared[chosen].min(axis=0).sum())]
+    """Well-spread profiles, each chosen in a pass over all of them.
+
+    Attempts draw as in k-means++, with odds in proportion to the squared distance from the centres
+    so far and with hashes for chance. One attempt always takes the remotest profile instead, so
+    that a rare shape gets a centre however many ordinary stations there are.
+    """
+
+    def lot(*salt: int) -> Column:
+        uniform = F.pmod(F.xxhash64("location_id", F.lit(list(salt))), F.lit(2**40)) + 0.5
+        return -F.log(uniform / 2**40)
+
+    def winners(bids: list[Column]) -> Row:
+        entries = (F.struct(bid.alias("bid"), "location_id", "profile") for bid in bids)
+        return profiles.agg(*map(F.max, entries)).first()
+
+    def remoteness(centres: list) -> Column:
+        distance = F.array_min(F.transform(_literal(np.array(centres)), _distance_to))
+        return F.pow(F.greatest(distance - _SAME_SHAPE, F.lit(0)), 2)
+
+    firsts = winners([lot(no, 0) for no in range(_SEED_ATTEMPTS)])
+    if firsts[0] is None:
+        return np.ones((1, len(_HOURS)))
+    attempts = [[first.profile] for first in firsts]
+    for turn in range(1, groups):
+        bids = [remoteness(own) / (lot(no, turn) if no else 1) for no, own in enumerate(attempts)]
+        for own, winner in zip(attempts, winners(bids)):
+            if winner.bid > 0:
+                own.append(winner.profile)
+    costs = profiles.agg(*(F.sum(remoteness(own)) for own in attempts)).first()
+    # Sums differ in their last digits from run to run, which must not decide between equals.
+    best = next(own for own, cost in zip(attempts, costs) if cost <= min(costs) * (1 + 1e-9))
+    return np.array(best)
 
 
 def _literal(centres: np.ndarray) -> Column:

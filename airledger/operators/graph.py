@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import look_up
-from airledger.session import materialize_as_files
+from airledger.session import Store
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """A ``component`` label for each ``node`` that an edge (``one``, ``other``) links to another.
 
     In each step, every node merges into whichever of itself and its neighbours has the smallest
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     labels = edges.selectExpr("one AS node", "one AS component").limit(0)
     for step in count():
-        edges = materialize_as_files(
+        edges = store(
             edges.where("one != other")
             .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
             .distinct()

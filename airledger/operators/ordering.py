@@ -19,25 +19,21 @@ Total = tuple[Callable[[str], Column], Column]
 RANGE_NO = "range_no"
 
 
-def cut_into_ranges(
-    rows: DataFrame, order: Sequence[Column | str]
-) -> tuple[DataFrame, Column | None]:
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, Column]:
     """Cut rows into evenly sized slices along an order that has no natural buckets.
 
-    Returns the rows with their slice number in ``range_no``, and that column, or None in its
-    place if the rows are so few that Spark made one slice. The bounds come from a sample, so the
-    rows are materialized: a retried task must find them in the same slices.
+    Returns the rows with their slice number in ``range_no``, and that column. The bounds come from
+    a sample, so the rows are materialized: a retried task must find them in the same slices.
     """
     in_ranges = rows.repartitionByRange(*order)
-    ranged = materialize(in_ranges.withColumn(RANGE_NO, F.spark_partition_id()))
-    return ranged, F.col(RANGE_NO) if ranged.rdd.getNumPartitions() > 1 else None
+    return materialize(in_ranges.withColumn(RANGE_NO, F.spark_partition_id())), F.col(RANGE_NO)
 
 
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[Column | str],
-    slice_no: Column | None,
+    slice_no: Column,
     totals: Mapping[str, Total],
     include_current: bool = True,
 ) -> DataFrame:
@@ -52,10 +48,6 @@ def with_running(
 
     start, end = Window.unboundedPreceding, 0 if include_current else -1
     rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    if slice_no is None:
-        whole_group = Window.partitionBy(*key).orderBy(*order).rowsBetween(start, end)
-        return rows.withColumns(aggregated(whole_group))
-
     rows = rows.withColumns({"_slice": slice_no, "_own": F.lit(True)})
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(start, -1)
     inherited = (
@@ -88,7 +80,7 @@ def with_positions(
             numbered = with_running(numbered, key, order, slice_no, {name: (F.sum, F.lit(1))})
         else:
             within_range = F.row_number().over(Window.partitionBy(RANGE_NO).orderBy(*order))
-            offset = 0 if slice_no is None else _rows_in_earlier_ranges(ranged)
+            offset = _rows_in_earlier_ranges(ranged)
             numbered = numbered.withColumn(name, within_range.cast("bigint") + offset)
     return numbered.drop(RANGE_NO)
 

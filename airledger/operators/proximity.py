@@ -6,19 +6,21 @@ tell, for neighbouring patches, whether at least one pair of their points is.
 
 import math
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import geo
 from airledger.operators.keyed import top_per_key
-from airledger.session import materialize_as_files
+from airledger.session import Store
 
 # Two cells are compared through this many points of each. If that settles nothing because they
 # hold more, both are split and their parts compared.
 POINTS_COMPARED = 32
 
-# Cells this much smaller than a patch are below the precision of the coordinates.
+# Cells this much smaller than a patch are below the precision of the coordinates. From there on,
+# each step compares twice as many of their points instead of splitting them.
 _MOST_HALVINGS = 40
 
 
@@ -28,24 +30,26 @@ def patch_of(point: str, radius_km: float) -> Column:
     return F.when(F.isnotnull(point), patch)
 
 
-def touching_patches(points: DataFrame, group: str, radius_km: float) -> DataFrame:
+def touching_patches(points: DataFrame, group: str, radius_km: float, store: Store) -> DataFrame:
     """The pairs (``patch``, ``other_patch``) of a group that have points within the radius.
 
     ``points`` has the group column, ``point`` and its ``patch``, and is read more than once.
     """
     points = points.select(group, "patch", "point").dropna().distinct()
-    pairs = _neighbouring_patches(_cells(points, group, radius_km, 0), group)
+    halvings = 0
+    pairs = _neighbouring_patches(_cells(points, group, radius_km, 0, POINTS_COMPARED), group)
     found = []
-    for halvings in range(1, _MOST_HALVINGS + 1):
-        compared = materialize_as_files(_compare(pairs, radius_km, halvings - 1))
+    for step in count(1):
+        compared = store(_compare(pairs, radius_km, halvings))
         touching = compared.where("touches").select(group, "patch", "other_patch")
         found.append(touching)
         unsettled = compared.where("NOT touches").drop("touches")
         if unsettled.isEmpty():
-            break
+            return reduce(DataFrame.union, found)
         unsettled = unsettled.join(touching, touching.columns, "left_anti")
-        pairs = _split(unsettled, _cells(points, group, radius_km, halvings), group)
-    return reduce(DataFrame.union, found)
+        coarser, halvings = halvings, min(step, _MOST_HALVINGS)
+        finer = _cells(points, group, radius_km, halvings, POINTS_COMPARED << step - halvings)
+        pairs = _split(unsettled, finer, group, halvings - coarser)
 
 
 def _patch_side(radius_km: float) -> float:
@@ -53,14 +57,14 @@ def _patch_side(radius_km: float) -> float:
     return geo.chord_km(radius_km) / math.sqrt(3) * (1 - 1e-9)
 
 
-def _cells(points: DataFrame, group: str, radius_km: float, halvings: int) -> DataFrame:
+def _cells(points: DataFrame, group: str, radius_km: float, halvings: int, size: int) -> DataFrame:
     """The occupied parts of the patches, each with some of its points and whether that is all."""
     side = _patch_side(radius_km) / 2**halvings
     key = [group, "patch", "cell"]
     placed = points.withColumn("cell", geo.grid_cell(geo.cartesian("point"), side))
-    some = top_per_key(placed, key, [F.hash("point"), "point"], POINTS_COMPARED)
+    some = top_per_key(placed, key, [F.hash("point"), "point"], size)
     return some.groupBy(*key).agg(
-        F.expr("collect_list(point) AS points"), F.expr(f"count(*) < {POINTS_COMPARED} AS whole")
+        F.expr("collect_list(point) AS points"), F.expr(f"count(*) < {size} AS whole")
     )
 
 
@@ -76,9 +80,10 @@ def _neighbouring_patches(cells: DataFrame, group: str) -> DataFrame:
     return reaching.join(resident, [group, "block"]).where("patch < other_patch").drop("block")
 
 
-def _split(pairs: DataFrame, finer: DataFrame, group: str) -> DataFrame:
+def _split(pairs: DataFrame, finer: DataFrame, group: str, halvings: int) -> DataFrame:
     """Replace each pair of cells by the pairs of their occupied parts, at most eight by eight."""
-    parts = finer.withColumn("parent", F.expr("transform(cell, index -> shiftright(index, 1))"))
+    parent = F.transform("cell", lambda index: F.shiftright(index, halvings))
+    parts = finer.withColumn("parent", parent)
     return (
         pairs.withColumnsRenamed({"cell": "parent", "other_cell": "other_parent"})
         .join(parts, [group, "patch", "parent"])

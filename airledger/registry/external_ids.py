@@ -4,20 +4,23 @@ A request that sets an external id is a *claim*. It is refused if another device
 that moment, which in turn depends on which earlier claims were refused. A delete counts as a
 claim on nothing: it always succeeds, and frees whatever the device held.
 
-All claims are judged at once against a guess of the refusals, starting with none, and the result
-becomes the next guess. A claim depends only on earlier ones, so each pass puts at least the
-earliest wrong guess right, and the guess that no longer changes is what a one-by-one run gives.
-The number of passes is the length of the longest chain of refusals that cause one another.
+Only devices that want the same id can affect each other. They form groups of rivals, and each
+group is settled in one ordered scan, side by side with the others. Finding the groups takes a
+logarithmic number of passes, however long the chain of refusals that cause one another.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from airledger.operators.graph import connected_components
 from airledger.operators.joins import look_up
-from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.registry import changes
 from airledger.registry.changes import AFTER_ALL, APPLIED, BEFORE_ALL, CREATE, DELETE, UPDATE
-from airledger.session import materialize_as_files
+from airledger.session import Store, materialize, scratch
 
 
 def enforce_unique_external_ids(
@@ -28,7 +31,7 @@ def enforce_unique_external_ids(
     If that request is a create, its device never exists, and later requests do not find it.
     """
     claims = _claims(verdicts, devices)
-    refused = _refused_claims(_contested(claims)) if ids_get_freed else _all_but_first(claims)
+    refused = _refused_claims(claims) if ids_get_freed else _all_but_first(claims)
     outcome = f"""CASE
         WHEN operation IN ('{UPDATE}', '{DELETE}') AND unborn THEN '{changes.NOT_FOUND}'
         WHEN outcome = '{APPLIED}' AND refused THEN '{changes.DUPLICATE_EXTERNAL_ID}'
@@ -63,48 +66,60 @@ def _all_but_first(claims: DataFrame) -> DataFrame:
     return later.withColumn("refused", F.lit(True))
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """All claims of the devices that ever want an id which is claimed more than once."""
-    contested = claims.groupBy("external_id").count().where("`count` > 1")
-    rivals = look_up(claims, contested, ["external_id"], "left_semi").select("device_id")
-    return look_up(claims, rivals.distinct(), ["device_id"], "left_semi")
+def _refused_claims(claims: DataFrame) -> DataFrame:
+    with scratch(claims.sparkSession) as store:
+        claims = store(_with_foregone_refusals(claims))
+        undecided = claims.where("NOT refused").join(_unborn_devices(claims), "device_id", "anti")
+        rivals = look_up(undecided, _rival_groups(undecided, store), ["device_id"])
+        return materialize(claims.union(_settle_in_order(rivals, claims.schema)).where("refused"))
 
 
-def _refused_claims(claims: DataFrame) -> DataFrame:
-    guess = claims.withColumn("refused", F.lit(False))
-    guess, slice_no = cut_into_ranges(guess, ["change_id", "device_id"])
-    while True:
-        judged = materialize_as_files(_judge_against_guess(guess, slice_no))
-        guess = judged.drop("guessed")
-        if judged.where("refused != guessed").isEmpty():
-            return guess.where("refused")
-
-
-def _judge_against_guess(guess: DataFrame, slice_no: Column | None) -> DataFrame:
-    """One pass: the claims with a new ``refused``, and the old one as ``guessed``."""
-    claims = guess.join(_unborn_devices(guess), "device_id", "left")
-    granted = "NOT refused AND unborn IS NULL"
-    # A device holds an id until its next granted claim, which is found by scanning backwards.
-    tenures = with_running(
-        claims,
-        key=["device_id"],
-        order=[F.desc("change_id")],
-        slice_no=None if slice_no is None else -slice_no,
-        totals={"until": (F.min, F.expr(f"IF({granted}, change_id, NULL)"))},
-        include_current=False,
-    )
-    tenure = f"struct(nvl(until, {AFTER_ALL}) AS until, device_id)"
-    holders = with_running(
-        tenures,
-        key=["external_id"],
-        order=["change_id"],
-        slice_no=slice_no,
-        totals={"holder": (F.max, F.expr(f"IF({granted}, {tenure}, NULL)"))},
-        include_current=False,
+def _with_foregone_refusals(claims: DataFrame) -> DataFrame:
+    """Mark as ``refused`` the claims on an id before its registered holder tries to free it.
+
+    So an id that very many requests want in vain does not tie their devices into one group.
+    """
+    first_requests = claims.where(f"change_id > {BEFORE_ALL}").groupBy("device_id").min("change_id")
+    holders = (
+        claims.where(f"change_id = {BEFORE_ALL}")
+        .join(first_requests.toDF("device_id", "until"), "device_id", "left")
+        .selectExpr("external_id", f"nvl(until, {AFTER_ALL}) AS until")
     )
-    taken = "external_id IS NOT NULL AND holder.until > change_id AND holder.device_id != device_id"
-    verdict = {"guessed": F.col("refused"), "refused": F.expr(f"({taken}) IS TRUE")}
-    return holders.withColumns(verdict).select(*guess.columns, "guessed")
+    refused = F.expr(f"(change_id > {BEFORE_ALL} AND change_id < until) IS TRUE AS refused")
+    return look_up(claims, holders, ["external_id"], "left").select(*claims.columns, refused)
+
+
+def _rival_groups(claims: DataFrame, store: Store) -> DataFrame:
+    """The ``component`` of each device that wants an id which another device wants too."""
+    wishes = claims.selectExpr("external_id", "device_id AS one")
+    delegates = wishes.groupBy("external_id").agg(F.min("one").alias("other"))
+    groups = connected_components(look_up(wishes, delegates, ["external_id"]), store)
+    return groups.withColumnRenamed("node", "device_id")
+
+
+def _settle_in_order(claims: DataFrame, schema: StructType) -> DataFrame:
+    """Decide the claims of each group one by one. A scan holds only who has which id in a group."""
+    inputs = ["component", "device_id", "external_id", "creates"]
+    carried = schema.names[:-1]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, holders, held, unborn = None, {}, {}, set()
+        for batch in batches:
+            verdicts = []
+            for group, device, wanted, creates in zip(*batch.select(inputs).to_pydict().values()):
+                if group != current:
+                    current, holders, held, unborn = group, {}, {}, set()
+                refused = wanted is not None and holders.get(wanted, device) != device
+                if refused and creates:
+                    unborn.add(device)
+                elif not refused and device not in unborn:
+                    holders.pop(held.get(device), None)
+                    holders[wanted], held[device] = device, wanted
+                verdicts.append(refused)
+            yield batch.select(carried).append_column("refused", pa.array(verdicts, pa.bool_()))
+
+    in_order = claims.repartition("component").sortWithinPartitions("component", "change_id")
+    return in_order.mapInArrow(scan, schema)
 
 
 def _unborn_devices(claims: DataFrame) -> DataFrame:

@@ -85,18 +85,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_files(rows: DataFrame) -> DataFrame:
-    """The same through Parquet files, for rows that a loop joins with themselves again and again.
-
-    A checkpoint keeps Spark's estimate of the rows' size, which every join multiplies, until
-    planning stalls on numbers with millions of digits. Files have a true size.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A function that stores the steps of a long job as Parquet, until the block ends.

@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from airledger.models import scenarios
-from airledger.models.baselines import READINGS_PER_TASK, clipped_baselines
-from airledger.models.drift import daily_bias, drift_rates
+from airledger.models.baselines import clipped_baselines
+from airledger.models.profiles import cluster_profiles
 from airledger.plans import learning
 from airledger.plans.defaults import FORECAST_START, SPLIT_TIME
 from airledger.plans.sensors import calibrate_sensors, detect_sensor_drift, robust_device_baselines
@@ -35,8 +35,7 @@ def clip(series):
 
 
 @pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("readings_per_task", [READINGS_PER_TASK, 200])
-def test_baselines_equal_direct_clipping(spark, request, fleet, readings_per_task):
+def test_baselines_equal_direct_clipping(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)
     devices = measures_by_device(data_dir)
     assert min(map(len, devices.values())) < 200 < max(map(len, devices.values()))
@@ -46,7 +45,7 @@ def test_baselines_equal_direct_clipping(spark, request, fleet, readings_per_tas
         for name, series in zip(MEASURES, matrix.T)
     ]
     archive = Workspace(spark, data_dir).valid_archive()
-    assert_same_rows(clipped_baselines(archive, readings_per_task), expected, tolerance=1e-6)
+    assert_same_rows(clipped_baselines(archive), expected, tolerance=1e-6)
 
 
 def test_clipping_goes_on_until_nothing_is_left_to_remove(spark, tmp_path):
@@ -60,10 +59,14 @@ def test_clipping_goes_on_until_nothing_is_left_to_remove(spark, tmp_path):
     ]
 
 
-def test_bisection_finds_the_same_drift_as_listing_all_slopes(spark, sample_dir):
-    biases = daily_bias(Workspace(spark, sample_dir).valid_archive())
-    rates = drift_rates(biases, min_days=3, short_series_days=0)
-    assert_same_rows(rates, run_sql(sample_dir, "detect_sensor_drift"))
+@pytest.mark.parametrize("n_days", [100, 101, 365])
+def test_drift_is_found_in_the_jvm_for_series_of_any_length(spark, tmp_path, capsys, n_days):
+    rows = [archived(86400 * day, "ageing", pm25=day / 4) for day in range(n_days)]
+    rows += [archived(86400 * day, "steady") for day in range(n_days)]
+    rates = detect_sensor_drift(spark, write_tables(tmp_path, archived_readings=rows))
+    assert values(rates.where("signal_name = 'pm25'"), "drift_per_day") == [-0.25, 0.25]
+    rates.explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_drift_over_years_of_tied_values_equals_the_median_of_all_slopes(spark, tmp_path):
@@ -253,6 +256,22 @@ def test_station_groups_are_tight_stable_and_repeatable(spark, request, tmp_path
     assert_same_rows(learning.cluster_station_profiles(spark, data_dir), clustered)
 
 
+def test_rare_shapes_get_groups_of_their_own_among_thousands_of_flat_curves(spark):
+    curves = 1 + np.random.default_rng(1).normal(scale=0.02, size=(5015, 24))
+    for place in range(15):
+        curves[place, 7 * (place // 5)] += 2.5
+    rows = [(f"s{no:04d}", curve) for no, curve in enumerate(curves.tolist())]
+    profiles = spark.createDataFrame(rows, "location_id string, profile array<double>").checkpoint()
+    first, second = (
+        values(cluster_profiles(each, 4), "location_id", "cluster_no", "centre_distance")
+        for each in (profiles, profiles.repartition(3))
+    )
+    _, groups, distances = map(np.array, zip(*first))
+    assert sorted(np.bincount(groups)) == [5, 5, 5, 5000]
+    assert (distances**2).sum() <= ((curves - curves.mean(axis=0)) ** 2).sum() / 2
+    assert [row[1] for row in second] == groups.tolist()
+
+
 def test_there_are_no_more_groups_than_distinct_curves(spark, tmp_path):
     def day(station, level, hours=24):
         return [archived(3600 * hour, station, station, pm25=level(hour)) for hour in range(hours)]

@@ -1,10 +1,12 @@
 """Bulk registry changes equal a one-by-one run, and store what they should."""
 
+from itertools import count
 from operator import itemgetter
 from random import Random
 
 import pytest
 
+from airledger.operators import graph
 from airledger.plans import registry
 from airledger.plans.defaults import RUN_TIME
 from airledger.plans.ingest import stream_device_heartbeat
@@ -129,16 +131,22 @@ def test_a_scramble_for_few_external_ids_equals_a_one_by_one_run(spark, tmp_path
 
 
 @pytest.mark.parametrize("first_wants", ["free", "x-keeper"])
-def test_a_chain_of_takeovers_stands_or_falls_with_its_first(spark, tmp_path, first_wants):
-    chain = [claim("d0", first_wants), *(claim(f"d{no + 1}", f"x-d{no}") for no in range(29))]
+def test_a_chain_of_takeovers_stands_or_falls_with_its_first(
+    spark, tmp_path, monkeypatch, first_wants
+):
+    chain = [claim("d0", first_wants), *(claim(f"d{no + 1}", f"x-d{no}") for no in range(999))]
     data_dir = write_tables(
         tmp_path,
         locations=[location("s1")],
-        devices=[device("keeper"), *(device(f"d{no}") for no in range(30))],
+        devices=[device("keeper"), *(device(f"d{no}") for no in range(1000))],
         device_changes=change_log(chain),
     )
-    applied = sum(values(registry.update_devices(spark, data_dir), "updates_applied"))
-    assert applied == (len(chain) if first_wants == "free" else 0)
+    passes = count()
+    monkeypatch.setattr(graph, "count", lambda: passes)
+    devices = records(registry.update_devices(spark, data_dir))
+    assert sum(values(devices, "updates_applied")) == (len(chain) if first_wants == "free" else 0)
+    assert_same_rows(devices, replay_one_by_one(data_dir, ["UPDATE"])[0])
+    assert next(passes) < 25
 
 
 @pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])

@@ -11,6 +11,7 @@ from airledger.operators import proximity
 from airledger.operators.graph import connected_components
 from airledger.operators.neighbours import nearest_neighbours
 from airledger.schemas import LOCATION
+from airledger.session import scratch
 from tests.builders import at, frame, location
 from tests.compare import assert_same_rows, values
 
@@ -102,7 +103,11 @@ def test_events_equal_brute_force(spark, monkeypatch, points_compared):
 
 
 @pytest.mark.parametrize(("gap_km", "sizes"), [(1.9999, {600}), (2.0001, {300})])
-def test_two_crowds_are_one_event_only_if_their_closest_stations_are_in_reach(spark, gap_km, sizes):
+@pytest.mark.parametrize("most_halvings", [40, 0])
+def test_two_crowds_are_one_event_only_if_their_closest_stations_are_in_reach(
+    spark, monkeypatch, most_halvings, gap_km, sizes
+):
+    monkeypatch.setattr(proximity, "_MOST_HALVINGS", most_halvings)
     south = {f"south{no}": (-no * 1e-5, 9.0) for no in range(300)}
     north = {f"north{no}": (gap_km / KM_PER_DEGREE + no * 1e-5, 9.0) for no in range(300)}
     hourly = [{"location_id": name, "hour_start": at(0), "avg_aqi": 150} for name in south | north]
@@ -115,7 +120,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     links = [(no, no + 1) for no in range(1000)] + [(2000, 2001 + no) for no in range(300)]
     links += [draw.sample(range(3000, 3400), 2) for _ in range(220)]
     edges = frame(spark, {"one": "int", "other": "int"}, ({"one": a, "other": b} for a, b in links))
-    labels = dict(values(connected_components(edges), "node", "component"))
+    with scratch(spark) as store:
+        labels = dict(values(connected_components(edges, store), "node", "component"))
     expected = components({node for link in links for node in link}, links)
     assert labels.keys() == expected.keys()
     for node, group in expected.items():

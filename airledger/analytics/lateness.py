@@ -1,5 +1,6 @@
 """What a live run's lateness limit leaves out of the rolling windows, and how to put it back."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import DAY, MINUTE, period_number
 from airledger.operators.aggregates import (
-    rolling_aggregates,
+    WINDOW_KEY,
     summarise_windows,
     with_minute_batches,
     with_windows,
@@ -15,13 +16,15 @@ from airledger.operators.aggregates import (
 from airledger.rules import DEFAULT_WINDOWING, Windowing
 from airledger.schemas import AGGREGATE
 from airledger.session import materialize
+from airledger.sources.tables import Table, days_of
 
 
 def with_cutoffs(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """Add the ``cutoff`` that a live run with one batch a minute applies to each valid reading.
 
     It trails the greatest ``ts`` of all earlier batches by the lateness limit, and is null in
-    the first batch. The readings are read twice.
+    the first batch. ``strictest_cutoff`` also counts the reading's own minute, and so is as late
+    as the cutoff of any other batching. The readings are read twice.
     """
     batched = with_minute_batches(readings)
     batches = materialize(
@@ -35,10 +38,14 @@ def with_cutoffs(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING)
     entries = ", ".join(f"{day}L, {ms}L" for (day, _), ms in zip(days[1:], newest_before))
     inherited = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)[day]")
     same_day = Window.partitionBy("day").orderBy("batch_id")
-    earlier = same_day.rowsBetween(Window.unboundedPreceding, -1)
-    newest_ms = F.greatest(F.max("newest_ms").over(earlier), inherited)
-    cutoff = F.timestamp_millis(newest_ms - windowing.lateness_seconds * 1000)
-    return batched.join(batches.select("batch_id", cutoff.alias("cutoff")), "batch_id")
+
+    def cutoff(last_batch: int) -> Column:
+        counted = same_day.rowsBetween(Window.unboundedPreceding, last_batch)
+        newest_ms = F.greatest(F.max("newest_ms").over(counted), inherited)
+        return F.timestamp_millis(newest_ms - windowing.lateness_seconds * 1000)
+
+    cutoffs = cutoff(-1).alias("cutoff"), cutoff(0).alias("strictest_cutoff")
+    return batched.join(batches.select("batch_id", *cutoffs), "batch_id")
 
 
 def late_readings(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
@@ -64,16 +71,30 @@ def live_aggregates(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWIN
 
 
 def repaired_windows(
-    stored: DataFrame, readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING
+    table: Table, readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING
 ) -> DataFrame:
     """The true rows of the windows that are stored with too few readings, or not at all.
 
-    ``live_count`` is the stored count. Nothing needs to be known of how the live run was batched.
+    ``live_count`` is the stored count. Only the windows that a reading can have come too late for,
+    given its ``strictest_cutoff``, are computed again, and only their days are read from the table.
     """
-    key = ["device_id", "location_id", "window_start"]
+    place = ["device_id", "location_id"]
+    suspects = materialize(
+        with_windows(readings.where("ts < strictest_cutoff"), windowing)
+        .where("window.end <= strictest_cutoff")
+        .select(*place, "window", F.to_date("window.start").alias("utc_day"))
+        .distinct()
+    )
+    period = partial(period_number, seconds=windowing.length_seconds)
+    edges = F.explode(F.array(period("window.start"), period("window.end"))).alias("period")
+    nearby = readings.withColumn("period", period("ts")).join(
+        suspects.select(*place, edges), [*place, "period"], "left_semi"
+    )
+    affected = with_windows(nearby, windowing).join(suspects, [*place, "window"], "left_semi")
+    stored = table.read(days=days_of(suspects))
     return (
-        rolling_aggregates(readings, windowing)
-        .join(stored.selectExpr(*key, "sample_count AS live_count"), key, "left")
+        summarise_windows(affected)
+        .join(stored.selectExpr(*WINDOW_KEY, "sample_count AS live_count"), WINDOW_KEY, "left")
         .fillna({"live_count": 0})
         .where("live_count < sample_count")
         .select(*AGGREGATE, "live_count")

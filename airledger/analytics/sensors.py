@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import HOUR, period_number
+from airledger.functions.times import HOUR, duration, period_number
 from airledger.operators.runs import device_runs
 from airledger.schemas import MEASURES
 
@@ -54,15 +54,24 @@ def stuck_runs(readings: DataFrame, min_readings: int) -> DataFrame:
     return runs.select("device_id", "started_at", "ended_at", "reading_count", "state.*")
 
 
-def stays(readings: DataFrame) -> DataFrame:
-    """Each longest run of a device's readings, one per instant, that name the same station."""
+def stays(readings: DataFrame, max_delay_seconds: int, max_lead_seconds: int) -> DataFrame:
+    """Each longest run of a device's readings that name the same station.
+
+    A reading that is dated further behind or ahead of its arrival than the limits has a wrong
+    clock. It is placed by its arrival, and counted in ``redated_count``.
+    """
+    delay = F.expr("processed_at - ts")
+    wrong_clock = ~delay.between(-duration(max_lead_seconds), duration(max_delay_seconds))
+    placing = {
+        "ts": F.when(wrong_clock, F.col("processed_at")).otherwise(F.col("ts")),
+        "redated": F.when(wrong_clock, 1).otherwise(0),
+    }
+    totals = {"reading_count": (F.sum, F.lit(1)), "redated_count": (F.sum, F.col("redated"))}
     runs = device_runs(
-        readings.where("location_id IS NOT NULL"),
+        readings.where("location_id IS NOT NULL").withColumns(placing),
         state=F.col("location_id"),
-        totals={"reading_count": (F.sum, F.lit(1))},
+        totals=totals,
         keep=F.lit(True),
         slice_seconds=HOUR,
     )
-    return runs.selectExpr(
-        "device_id", "state AS location_id", "started_at", "ended_at", "reading_count"
-    )
+    return runs.selectExpr("device_id", "state AS location_id", "started_at", "ended_at", *totals)

@@ -57,23 +57,26 @@ def outage_estimates(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Fine dust for the hours that a station missed between its first and its last.
 
     An estimate is the mean of those ``neighbours`` that did report, weighted by inverse distance.
-    The hourly means are read three times.
+    It is null if none did. The hourly means are read three times.
     """
-    in_service = hourly.groupBy("location_id").agg(
-        F.expr("min(hour_start) AS first_hour"), F.expr("max(hour_start) AS last_hour")
+    hours = F.expr("sequence(min(hour_start), max(hour_start), INTERVAL 1 HOUR) AS hours")
+    missed = (
+        hourly.groupBy("location_id")
+        .agg(hours)
+        .selectExpr("location_id", "explode(hours) AS hour_start")
+        .join(hourly, ["location_id", "hour_start"], "left_anti")
     )
     reported = hourly.selectExpr("location_id AS neighbour_id", "hour_start", "avg_pm25")
     return (
-        neighbours.join(in_service, "location_id")
-        .join(reported, "neighbour_id")
-        .where("hour_start BETWEEN first_hour AND last_hour")
-        .join(hourly, ["location_id", "hour_start"], "left_anti")
-        .withColumn("weight", F.expr(f"1 / greatest(distance_km, {_SAME_SITE_KM}D)"))
+        missed.join(neighbours, "location_id", "left")
+        .join(reported, ["neighbour_id", "hour_start"], "left")
+        .selectExpr("*", "nvl2(avg_pm25, distance_km, NULL) AS km")
+        .withColumn("weight", F.expr(f"1 / IF(km < {_SAME_SITE_KM}D, {_SAME_SITE_KM}D, km)"))
         .groupBy("location_id", "hour_start")
         .agg(
             F.expr("sum(weight * avg_pm25) / sum(weight) AS estimated_pm25"),
-            F.expr("count(*) AS neighbour_count"),
-            F.expr("min(distance_km) AS nearest_km"),
+            F.expr("count(km) AS neighbour_count"),
+            F.expr("min(km) AS nearest_km"),
         )
     )
 

@@ -40,16 +40,18 @@ def fit_corrections(readings: DataFrame, min_pairs: int) -> DataFrame:
 
 
 def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The valid readings of the corrected devices, with ``pm25`` and ``aqi`` put right.
+    """Valid readings with ``pm25`` and ``aqi`` put right where their device is ``calibrated``.
 
     Fine dust stays within its plausible range. The old values are kept as ``reported_`` columns.
     """
     low, high = PLAUSIBLE_RANGES["pm25"]
+    corrected = f"least(greatest(gain * pm25 + intercept, {low}), {high})"
     return (
-        readings.join(corrections.select("device_id", "gain", "intercept"), "device_id")
-        .withColumns({"reported_pm25": F.col("pm25"), "reported_aqi": F.col("aqi")})
-        .withColumn("pm25", F.expr(f"least(greatest(gain * pm25 + intercept, {low}), {high})"))
-        .withColumn("aqi", derive_aqi())
+        readings.join(corrections.select("device_id", "gain", "intercept"), "device_id", "left")
+        .selectExpr("*", "pm25 AS reported_pm25", "aqi AS reported_aqi")
+        .withColumn("calibrated", F.isnotnull("gain"))
+        .withColumn("pm25", F.expr(f"IF(calibrated, {corrected}, pm25)"))
+        .withColumn("aqi", F.when(F.col("calibrated"), derive_aqi()).otherwise(F.col("aqi")))
         .drop("gain", "intercept")
     )
 

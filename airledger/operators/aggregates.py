@@ -1,12 +1,16 @@
 """Rolling windows per device, and the figures of each ingest batch."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import is_alerting
-from airledger.functions.times import MINUTE, period_number
+from airledger.functions.times import MINUTE, duration, period_number, period_start
 from airledger.rules import DEFAULT_WINDOWING, INVALID, Windowing
-from airledger.schemas import SIGNAL_MEANS, SIGNALS
+from airledger.schemas import SIGNAL_MEANS, SIGNALS, WINDOW_FIGURES
+
+WINDOW_KEY = ["device_id", "location_id", "window_start"]
 
 
 def signal_summary() -> list[Column]:
@@ -21,27 +25,48 @@ def with_windows(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING)
     return readings.select("*", F.window("ts", length, step))
 
 
+def is_premature(max_lead_seconds: int) -> Column:
+    """Whether a reading is dated further ahead of its processing than a working clock would."""
+    return F.expr("ts - processed_at") > duration(max_lead_seconds)
+
+
 def summarise_windows(windowed: DataFrame) -> DataFrame:
     """One row per device, station and window. A window belongs to the day on which it starts."""
-    return (
-        windowed.groupBy("device_id", "location_id", "window")
-        .agg(F.expr("count(*) AS sample_count"), *signal_summary())
-        .selectExpr(
-            "device_id",
-            "location_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "to_date(window.start) AS utc_day",
-            "sample_count",
-            *SIGNAL_MEANS,
-            "max_aqi",
-        )
-    )
+    return _per_window(windowed, [F.expr("count(*) AS sample_count"), *signal_summary()])
 
 
 def rolling_aggregates(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """Count, means and peak index of every non-empty sliding window, for a table or a stream."""
-    return summarise_windows(with_windows(readings, windowing))
+    """Count, means and peak index of every non-empty sliding window of a table.
+
+    Readings are first summed in panes that no window's edge cuts, and only those are repeated.
+    """
+    pane = period_start("ts", math.gcd(windowing.length_seconds, windowing.step_seconds))
+    panes = readings.groupBy("device_id", "location_id", pane.alias("ts")).agg(
+        F.expr("count(*) AS samples"),
+        F.expr("max(aqi) AS peak"),
+        *(F.sum(signal).alias(signal) for signal in SIGNALS),
+    )
+    means = [f"sum({signal}) / sum(samples) AS avg_{signal}" for signal in SIGNALS]
+    figures = ["sum(samples) AS sample_count", *means, "max(peak) AS max_aqi"]
+    return _per_window(with_windows(panes, windowing), [F.expr(sql) for sql in figures])
+
+
+def with_shares_of_others(windows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to the windows of one ``writer`` what other writers have stored for the same windows."""
+    share = F.array(F.struct("writer", *WINDOW_FIGURES))
+    earlier = stored.select(*WINDOW_KEY, F.coalesce("shares", share).alias("earlier"))
+    others = F.expr("filter(coalesce(earlier, array()), share -> NOT share.writer <=> writer)")
+
+    def total(term: str) -> Column:
+        return F.expr(f"aggregate(shares, 0D, (sum, share) -> sum + share.sample_count * {term})")
+
+    figures = {mean: total(f"share.{mean}") / total("1") for mean in SIGNAL_MEANS} | {
+        "sample_count": total("1").cast("bigint"),
+        "max_aqi": F.array_max("shares.max_aqi"),
+        "shares": F.expr("IF(size(shares) > 1, shares, NULL)"),
+    }
+    shared = windows.join(earlier, WINDOW_KEY, "left").withColumn("shares", F.concat(others, share))
+    return shared.withColumns(figures).drop("earlier")
 
 
 def with_minute_batches(readings: DataFrame) -> DataFrame:
@@ -61,6 +86,38 @@ def batch_metrics(readings: DataFrame) -> DataFrame:
     )
 
 
+def combined_metrics(metrics: DataFrame, stored: DataFrame) -> DataFrame:
+    """The figures of each batch together with those that are stored under the same number."""
+    earlier = stored.join(metrics, "batch_id", "left_semi").select(*metrics.columns)
+    counts = ("records_processed", "invalid_records", "alerts_generated")
+    mean_latency = "sum(avg_latency_ms * records_processed) / sum(records_processed)"
+    return (
+        metrics.union(earlier)
+        .groupBy("batch_id")
+        .agg(
+            F.expr("max(updated_at) AS updated_at"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr(f"{mean_latency} AS avg_latency_ms"),
+            F.expr("max(max_latency_ms) AS max_latency_ms"),
+        )
+    )
+
+
 def current_metrics(metrics: DataFrame) -> DataFrame:
     """The newest batch's row, or no row before the first batch."""
     return metrics.orderBy(F.desc("batch_id")).limit(1)
+
+
+def _per_window(windowed: DataFrame, figures: list[Column]) -> DataFrame:
+    return (
+        windowed.groupBy("device_id", "location_id", "window")
+        .agg(*figures)
+        .selectExpr(
+            "device_id",
+            "location_id",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "to_date(window.start) AS utc_day",
+            *WINDOW_FIGURES,
+        )
+    )

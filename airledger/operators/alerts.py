@@ -31,7 +31,7 @@ def alert_records(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return (
         alerting_readings(readings)
         .withColumns({name: F.expr(sql) for name, sql in (_LABELS | derived).items()})
-        .selectExpr(*ALERT, "message_id")
+        .selectExpr(*ALERT, "message_id", "processed_at")
     )
 
 

@@ -2,60 +2,79 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.times import period_number
+from airledger.operators.runs import merge_intervals
 from airledger.rules import CRITICAL
-from airledger.schemas import COOLDOWN, NOTICE_HEADER, PAGE, ddl
-
-# What the scan adds to a notice: the count that a page reports, and the device's new state.
-_VERDICT = pa.struct(
-    {
-        "suppressed_before": pa.int64(),
-        "paged_at_ms": pa.int64(),
-        "paged_critical": pa.bool_(),
-        "suppressed": pa.int64(),
-    }
-)
+from airledger.schemas import COOLDOWN, NOTICE_HEADER, ddl
 
 
 def apply_cooldown(notices: DataFrame, cooldowns: DataFrame, wait_seconds: int) -> DataFrame:
-    """Decide which notices page: a device's first, any after the wait, and any that escalate.
+    """The notices that page: a device's first, any after the wait, and any that escalate.
 
-    ``cooldowns`` has each device's state after earlier notices. Every notice comes back with the
-    state after it, and with ``suppressed_before``, which is null unless the notice pages.
+    Each has the number ``suppressed_before`` it, and the device's state just before the next one.
+    ``cooldowns`` has such a state from earlier notices, which comes back updated, without a ``ts``.
 
-    Each decision depends on the one before, so notices are scanned in order. The scan holds one
-    device's state at a time, and the change feed gives a device at most one notice a second.
+    Each decision depends on the one before, but after a gap as long as the wait a notice always
+    pages. So the stretches between such gaps are scanned side by side. Notices are read thrice.
     """
-    wait_ms = wait_seconds * 1000
+    entries = notices.selectExpr(
+        *NOTICE_HEADER,
+        "unix_millis(ts) AS paged_at_ms",
+        f"alert_level = '{CRITICAL}' AS paged_critical",
+        "0L AS suppressed",
+    )
+    waiting = cooldowns.join(notices.select("device_id").distinct(), "device_id", "left_semi")
+    moment = F.timestamp_millis("paged_at_ms")
+    entries = entries.unionByName(waiting, allowMissingColumns=True)
+    entries = entries.withColumn("period", period_number(moment, max(wait_seconds, 1)))
+    place = ["device_id", "period"]
+    spans = entries.groupBy(*place).agg(
+        F.min(moment).alias("started_at"), F.max(moment).alias("ended_at")
+    )
+    in_order = (
+        entries.join(merge_intervals(spans, ["device_id"], wait_seconds), place)
+        .repartition("device_id", "stretch")
+        .select(*NOTICE_HEADER, *COOLDOWN)
+        .sortWithinPartitions("device_id", "paged_at_ms")
+    )
+    by_device = Window.partitionBy("device_id").orderBy("paged_at_ms")
+    held_back = F.lag("suppressed", default=0).over(by_device)
+    return _pages(in_order, wait_seconds * 1000).withColumn("suppressed_before", held_back)
+
+
+def _pages(in_order: DataFrame, wait_ms: int) -> DataFrame:
+    def thin(notices: pa.Table) -> pa.Table:
+        """Find which notice would page after each, and jump from page to page in all stretches."""
+        times, critical, suppressed = (notices[name].to_numpy() for name in COOLDOWN)
+        devices, places = notices["device_id"], np.arange(len(notices))
+        gaps = np.where(pc.equal(devices[1:], devices[:-1]).to_numpy(), np.diff(times), wait_ms)
+        clock = np.cumsum(np.append(0, gaps))
+        timed_out = np.maximum(np.searchsorted(clock, clock + wait_ms), places + 1)
+        next_critical = np.append(places[critical], len(notices))[np.cumsum(critical)]
+        following = np.where(critical, timed_out, np.minimum(timed_out, next_critical))
+
+        is_page = np.concatenate([[True], gaps >= wait_ms, [True]])
+        reached = following[is_page[:-1]]
+        while len(reached := reached[~is_page[reached]]):
+            is_page[reached] = True
+            reached = following[reached]
+        pages = places[is_page[:-1]]
+        held_back = np.add.reduceat(suppressed + 1, pages) - 1
+        paging = notices.drop_columns("suppressed").take(pages)
+        return paging.append_column("suppressed", [held_back])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = paged_at = paged_critical = suppressed = None
+        last_page = []
         for batch in batches:
-            inputs = batch.select(["device_id", "ts_ms", "critical", *COOLDOWN]).to_pydict()
-            verdicts = []
-            for device, ts_ms, critical, *stored in zip(*inputs.values()):
-                if device != current:
-                    current = device
-                    paged_at, paged_critical, suppressed = stored
-                escalates = critical and not paged_critical
-                if paged_at is None or ts_ms - paged_at >= wait_ms or escalates:
-                    reported = suppressed or 0
-                    paged_at, paged_critical, suppressed = ts_ms, critical, 0
-                else:
-                    reported = None
-                    suppressed += 1
-                verdicts.append((reported, paged_at, paged_critical, suppressed))
-            columns = batch.select(list(NOTICE_HEADER)).columns
-            columns += pa.array(verdicts, _VERDICT).flatten()
-            yield pa.record_batch(columns, names=[*PAGE, *COOLDOWN])
-
-    return (
-        notices.join(cooldowns, "device_id", "left")
-        .withColumns({"ts_ms": F.unix_millis("ts"), "critical": F.col("alert_level") == CRITICAL})
-        .repartition("device_id")
-        .sortWithinPartitions("device_id", "ts")
-        .mapInArrow(scan, ddl(PAGE | COOLDOWN))
-    )
+            pages = thin(pa.Table.from_batches([*last_page, batch])).cast(batch.schema)
+            yield from pages[:-1].to_batches()
+            last_page = pages[-1:].to_batches()
+        yield from last_page
+
+    return in_order.mapInArrow(scan, ddl(NOTICE_HEADER | COOLDOWN))

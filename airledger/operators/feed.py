@@ -1,5 +1,6 @@
 """The change feed: which readings are announced, and to whom."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,6 @@ from airledger.operators.joins import fan_out, lanes_needed, look_up
 from airledger.operators.keyed import last_per_key
 from airledger.operators.latest import NEWEST
 from airledger.operators.ordering import with_running
-from airledger.schemas import DELIVERY
 
 POLL_SECONDS = SECOND
 
@@ -18,10 +18,12 @@ POLL_SECONDS = SECOND
 _ROUTING_PERIOD_SECONDS = 5 * MINUTE
 
 
-def poll_candidates(readings: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
+def poll_candidates(
+    readings: DataFrame, poll_seconds: int = POLL_SECONDS, newest: Sequence[str] = NEWEST
+) -> DataFrame:
     """Each device's newest reading in each period of arrival, whose start is ``poll_at``."""
     polled = readings.withColumn("poll_at", period_start("processed_at", poll_seconds))
-    return last_per_key(polled, ["device_id", "poll_at"], NEWEST)
+    return last_per_key(polled, ["device_id", "poll_at"], newest)
 
 
 def change_feed(candidates: DataFrame, heard: DataFrame | None = None) -> DataFrame:
@@ -67,7 +69,19 @@ def subscribe_devices(announcements: DataFrame, subscriptions: DataFrame) -> Dat
     deliveries = fan_out(
         look_up(recipients, lanes, key), items.join(lanes, key), key, deal_by=["client_id", "since"]
     )
-    return deliveries.where("since <= processed_at AND processed_at < until").select(*DELIVERY)
+    covered = deliveries.where("since <= processed_at AND processed_at < until")
+    return covered.select("client_id", *announcements.columns)
+
+
+def with_origin(announcements: DataFrame, polled: bool) -> DataFrame:
+    """Say of each message or submission which it is, and whether a poll has announced it."""
+    return announcements.drop("received_at").selectExpr(
+        "*",
+        "IF(submission_id IS NULL, 'MESSAGE', 'DIRECT') AS origin",
+        "coalesce(submission_id, message_id) AS source_id",
+        f"{polled} AS polled",
+        "processed_at AS received_at",
+    )
 
 
 def _followed_spans(subscriptions: DataFrame) -> DataFrame:

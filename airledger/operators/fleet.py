@@ -12,6 +12,7 @@ from airledger.functions.text import join_present
 from airledger.operators.aggregates import current_metrics
 from airledger.operators.latest import NEWEST
 from airledger.operators.ordering import with_positions
+from airledger.operators.panels import PANEL_LISTS, panel_lists
 from airledger.rules import CRITICAL, NORMAL, WARNING
 
 # The map's frame: degrees added around the outermost stations, the narrowest span in degrees,
@@ -117,6 +118,22 @@ def headline_figures(
     )
 
 
+def dashboard_cards(
+    status: DataFrame, metadata: DataFrame, panels: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """Each device's status with its heartbeat, its panels as lists, and the newest metrics."""
+    counts = ["batch_id", "records_processed", "invalid_records", "alerts_generated"]
+    return (
+        status.select("device_id", "location_name", "ts", "aqi", "severity")
+        .join(metadata.select("device_id", "last_seen_at"), "device_id", "left")
+        .join(panel_lists(panels), "device_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in PANEL_LISTS})
+        .withColumn("batch", _only_row(current_metrics(metrics)))
+        .select("*", *(f"batch.{name}" for name in [*counts, "avg_latency_ms", "max_latency_ms"]))
+        .drop("batch")
+    )
+
+
 def registry_findings(devices: DataFrame, latest: DataFrame) -> DataFrame:
     """One row for each way in which a device's registration and latest reading disagree."""
     findings = {

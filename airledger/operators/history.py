@@ -1,12 +1,14 @@
 """Histories: one version of each reading, whichever way it came in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import cut_to_millis
 from airledger.operators.enrichment import assess, valid_readings, with_latency
 from airledger.operators.keyed import conform_schema, last_per_key, top_per_key
-from airledger.schemas import MESSAGE_ID, RAW_READING, READING
+from airledger.schemas import ENRICHMENT, MESSAGE_ID, RAW_READING, READING
 
 # The day follows from the time. It is part of the keys so that filters on it are pushed down.
 DEVICE_KEY = ("utc_day", "device_id", "ts")
@@ -17,6 +19,9 @@ HELD, CANDIDATE = "HELD", "CANDIDATE"
 # A direct submission is a deliberate correction, so it is stored as outranking every message.
 DIRECT_MESSAGE_ID = 2**63 - 1
 
+# The order in which messages and submissions reach a store. At equal times, messages go first.
+ARRIVAL = ("received_at", "submission_id", "message_id")
+
 
 def with_day(readings: DataFrame) -> DataFrame:
     """Set ``utc_day`` from ``ts``, whatever day the rows state."""
@@ -52,8 +57,39 @@ def submitted_readings(submissions: DataFrame, enrich: bool = False) -> DataFram
 def combined_history(archive: DataFrame, readings: DataFrame) -> DataFrame:
     """Old and streamed readings under the current schema. A streamed one wins a shared key."""
     schema = READING | MESSAGE_ID
-    both = conform_schema(archive, schema).union(conform_schema(readings, schema))
-    return last_per_key(both, ["device_id", "ts"], ["message_id"])
+    old, new = (conform_schema(rows, schema) for rows in (archive, readings))
+    both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    return last_per_key(both, ["device_id", "ts"], ["is_new", "message_id"]).drop("is_new")
+
+
+def newer_than_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings whose device and instant are not stored, or only from an earlier message."""
+    known = stored.selectExpr("device_id AS known_id", "ts AS known_ts", "message_id AS known_from")
+    covered = "device_id = known_id AND ts = known_ts AND message_id <= known_from"
+    return readings.join(known, F.expr(covered), "left_anti")
+
+
+def side_by_side(readings: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Enriched readings and timed submissions as one table or stream of writes."""
+    arrived = readings.withColumn("received_at", F.col("processed_at"))
+    return arrived.unionByName(submissions, allowMissingColumns=True)
+
+
+def net_history_writes(writes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that writing one by one would leave. Submissions leave stored scores alone."""
+    arrival, scores = F.struct(*ARRIVAL), F.struct(*ENRICHMENT)
+    measured = F.struct(*(name for name in RAW_READING if name not in key))
+    last = writes.groupBy(*key).agg(
+        F.max_by(measured, arrival).alias("measured"),
+        F.max_by(scores, F.when(F.isnull("submission_id"), arrival)).alias("scores"),
+        F.max("message_id").alias("message_id"),
+    )
+    kept = stored.select(*key, scores.alias("kept"), F.col("message_id").alias("kept_from"))
+    return (
+        last.join(kept, list(key), "left")
+        .withColumn("scores", F.coalesce("scores", "kept"))
+        .selectExpr(*key, "measured.*", "scores.*", "greatest(message_id, kept_from) AS message_id")
+    )
 
 
 def restored_and_submitted(archive: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.history import held_and_candidates
+from airledger.operators.history import ARRIVAL, held_and_candidates
+from airledger.operators.joins import look_up
 from airledger.operators.keyed import last_per_key
 
 EMPTY = "EMPTY"
 NEWEST = ("ts", "message_id")
+# Among messages and submissions of the same instant, a submission counts as newer.
+NEWEST_OF_BOTH = ("ts", "submission_id", "message_id")
 
 
 def latest_per_device(readings: DataFrame) -> DataFrame:
@@ -38,7 +41,23 @@ def merge_latest(held: DataFrame, candidates: DataFrame, devices: DataFrame) ->
     """
     slots = devices.select("device_id", F.lit(EMPTY).alias("origin"))
     offers = held_and_candidates(held, candidates).unionByName(slots, allowMissingColumns=True)
-    return last_per_key(offers, ["device_id"], ["ts", "submission_id", "message_id"])
+    return last_per_key(offers, ["device_id"], NEWEST_OF_BOTH)
+
+
+def net_latest_writes(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that writing one by one would change in a latest table.
+
+    A submission always replaces its device's row, and a message does unless it is older. So only
+    the last submission and the messages after it compete, or else all and the stored row.
+    """
+    arrival = F.struct(*ARRIVAL)
+    submissions = writes.where("submission_id IS NOT NULL")
+    resets = submissions.groupBy("device_id").agg(F.max(arrival).alias("reset"))
+    offers = writes.unionByName(stored, allowMissingColumns=True)
+    competing = look_up(offers, resets, ["device_id"], "left").where(
+        F.isnull("reset") | (arrival >= F.col("reset"))
+    )
+    return last_per_key(competing, ["device_id"], ["ts", *ARRIVAL]).where("received_at IS NOT NULL")
 
 
 def latest_of_last_batch(readings: DataFrame) -> DataFrame:

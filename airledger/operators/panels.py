@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import round_half_up
@@ -22,6 +22,13 @@ PANEL_ROW = {
     "co2_tens": "int",
 }
 
+# The lists on a device's card, each with the panel and the column that fill it.
+PANEL_LISTS = {
+    "reading_trend": ("READING", "aqi"),
+    "window_trend": ("WINDOW", "aqi"),
+    "alert_messages": ("ALERT", "caption"),
+}
+
 
 def reading_series(history: DataFrame, depth: int) -> DataFrame:
     """The newest readings, oldest first. CO2 is in tens, to share an axis with the index."""
@@ -54,3 +61,14 @@ def device_panels(
     }
     named = (rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
     return reduce(DataFrame.union, (conform_schema(rows, PANEL_ROW) for rows in named))
+
+
+def panel_lists(panels: DataFrame) -> DataFrame:
+    """One row per device, with the index values of both trends and the alerts' texts as shown."""
+
+    def listed(panel: str, column: str) -> Column:
+        entry = F.when(F.col("panel") == panel, F.struct("row_no", column))
+        return F.sort_array(F.collect_list(entry))[column]
+
+    lists = (listed(*source).alias(name) for name, source in PANEL_LISTS.items())
+    return panels.groupBy("device_id").agg(*lists)

@@ -19,7 +19,7 @@ def device_runs(
 ) -> DataFrame:
     """One row for each longest run of a device's readings that share the same ``state``.
 
-    Readings need a distinct ``ts`` per device. A run also ends at a gap of more than
+    Readings of the same ``ts`` are ordered by state. A run also ends at a gap of more than
     ``max_gap_seconds``. The result has ``device_id``, ``state``, ``started_at``, ``ended_at``
     and the totals, for the runs that satisfy ``keep``.
 
@@ -29,7 +29,7 @@ def device_runs(
     totals = {"started_at": (F.min, F.col("ts")), "ended_at": (F.max, F.col("ts")), **totals}
 
     def join_neighbours(pieces: DataFrame, may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy("device_id", "_slice").orderBy("started_at")
+        in_order = Window.partitionBy("device_id", "_slice").orderBy("started_at", "state")
         continues = may_continue & (F.lag("state").over(in_order) == F.col("state"))
         if max_gap_seconds is not None:
             deadline = F.lag("ended_at").over(in_order) + duration(max_gap_seconds)

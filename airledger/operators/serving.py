@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import MINUTE, parse_day, period_number
 from airledger.operators.joins import fan_out, lanes_needed, look_up
+from airledger.schemas import AGGREGATE, ALERT, READING, Schema
 from airledger.session import materialize
 
 # Requests are joined with their rows a page at a time, so that a short request never meets the
@@ -20,6 +21,7 @@ class Listing:
     """An endpoint that lists the newest rows of one id and day."""
 
     endpoint: str
+    columns: Schema
     id_column: str
     default_limit: int
     time_column: str = "ts"
@@ -31,11 +33,13 @@ class Listing:
         return [F.desc(self.time_column), *self.tie_breakers]
 
 
-READINGS_BY_DEVICE = Listing("device_readings", "device_id", 100)
-READINGS_BY_LOCATION = Listing("location_readings", "location_id", 100, "ts", ("device_id",))
-ALERTS_BY_DEVICE = Listing("device_alerts", "device_id", 20)
+READINGS_BY_DEVICE = Listing("device_readings", READING, "device_id", 100)
+READINGS_BY_LOCATION = Listing(
+    "location_readings", READING, "location_id", 100, "ts", ("device_id",)
+)
+ALERTS_BY_DEVICE = Listing("device_alerts", ALERT, "device_id", 20)
 AGGREGATES_BY_DEVICE = Listing(
-    "device_aggregates", "device_id", 30, "window_start", ("location_id",)
+    "device_aggregates", AGGREGATE, "device_id", 30, "window_start", ("location_id",)
 )
 
 
@@ -58,15 +62,9 @@ def requests_for(requests: DataFrame, *endpoints: str) -> DataFrame:
     return requests.where(F.col("endpoint").isin(*endpoints))
 
 
-def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> DataFrame:
-    """For every request to the listing's endpoint, its rows with ``request_id`` and ``row_no``.
-
-    An unknown target, an unreadable day or a limit below 1 gives no rows. Limits may be of any
-    size. Each id and day is ranked once, however often it is asked for, and minute by minute:
-    counts per minute tell each minute its first rank and rule out those beyond the deepest limit.
-    """
-    key = [listing.id_column, "utc_day"]
-    asked = (
+def questions(requests: DataFrame, listing: Listing) -> DataFrame:
+    """The id, ``utc_day`` and ``row_limit`` of each request that asks the listing for any rows."""
+    return (
         requests_for(requests, listing.endpoint)
         .select(
             "request_id",
@@ -76,25 +74,36 @@ def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> D
         )
         .where("row_limit >= 1")
     )
+
+
+def answer_listings(requests: DataFrame, rows: DataFrame, listing: Listing) -> DataFrame:
+    """For every request to the listing's endpoint, its rows with ``request_id`` and ``row_no``.
+
+    An unknown target, an unreadable day or a limit below 1 gives no rows. Limits may be of any
+    size. Each id and day is ranked once, however often it is asked for, and minute by minute: a
+    first pass over keys and times alone tells each minute its first rank, and rules out those
+    beyond the deepest limit. Both passes are over when this returns.
+    """
+    key = [listing.id_column, "utc_day"]
+    asked = questions(requests, listing)
     demand = asked.groupBy(*key).agg(F.expr("max(row_limit) AS depth"), lanes_needed())
-    wanted = materialize(
-        look_up(rows, demand, key).withColumn("minute", period_number(listing.time_column, MINUTE))
-    )
+    timed = rows.withColumn("minute", period_number(listing.time_column, MINUTE))
 
-    whole_day = Window.partitionBy(*key)
-    minutes = (
-        wanted.groupBy(*key, "minute", "depth", "lanes")
+    newest_minutes = Window.partitionBy(*key).orderBy(F.desc("minute"))
+    minutes = materialize(
+        timed.groupBy(*key, "minute")
         .count()
-        .withColumn("through", F.sum("count").over(whole_day.orderBy(F.desc("minute"))))
+        .join(demand, key)
+        .withColumn("through", F.sum("count").over(newest_minutes))
         .withColumn("newer", F.expr("through - `count`"))
         .where("newer < depth")
     )
     within_minute = Window.partitionBy(*key, "minute").orderBy(*listing.newest_first)
-    ranked = (
-        wanted.join(minutes.select(*key, "minute", "newer"), [*key, "minute"])
+    ranked = materialize(
+        timed.join(minutes, [*key, "minute"])
         .withColumn("row_no", F.col("newer") + F.row_number().over(within_minute))
         .where("row_no <= depth")
-        .withColumn("page", F.expr(f"(row_no - 1) DIV {PAGE_ROWS}"))
+        .selectExpr(*rows.columns, "lanes", "row_no", f"(row_no - 1) DIV {PAGE_ROWS} AS page")
     )
 
     supply = minutes.groupBy(*key, "lanes").agg(F.expr("max(through) AS available"))

@@ -1,13 +1,21 @@
-"""Sessions: the stretches of time in which a device reported steadily."""
+"""Sessions: the stretches of time in which a device reported steadily.
 
-from pyspark.sql import DataFrame, Window
+A session can last many days, and is filed under the one whose number ends in the most zero bits.
+All sessions that touch a day are then found under that day or the few rounder ones around it, as in
+a relational interval tree (Kriegel, Pötke and Seidl, 2000).
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import is_alerting
-from airledger.functions.times import period_number
+from airledger.functions.times import duration, period_number
 from airledger.operators.runs import merge_intervals
 from airledger.schemas import SESSION
 
+# Days are numbered from before the year 1, and need at most this many bits.
+_EPOCH_DAY_NO, _DAY_BITS = 2**20, 22
+
 
 def session_pieces(readings: DataFrame, gap_seconds: int) -> DataFrame:
     """Reduce readings to one piece of a session per device and period of the gap's length.
@@ -27,29 +35,64 @@ def session_pieces(readings: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def filing_days_near(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each ``utc_day`` under which a session may be filed that one of the pieces would join."""
+    gap = duration(gap_seconds)
+    touched = F.sequence(_day_no(F.col("started_at") - gap), _day_no(F.col("ended_at") + gap))
+    return (
+        pieces.select(F.explode(touched).alias("day"))
+        .distinct()
+        .selectExpr("day", f"explode(sequence(1, {_DAY_BITS})) AS bits")
+        .selectExpr("*", "shiftleft(shiftright(day, bits), bits) AS block")
+        .where("day > block")
+        .select(_day_of(F.expr("block + shiftleft(1, bits - 1)")))
+    )
+
+
 def session_updates(pieces: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
     """The rows to upsert so that the stored sessions take in new pieces.
 
     These are the sessions that are new or have grown, and, marked as ``absorbed``, the stored
-    sessions that are now part of one with an earlier start.
+    sessions that are now part of one with another start or filing day.
     """
     known = stored.join(pieces, "device_id", "left_semi").selectExpr(*SESSION, "false AS is_new")
     parts = pieces.selectExpr(*SESSION, "true AS is_new").union(known)
     session = Window.partitionBy("device_id", "stretch")
-    place = F.row_number().over(session.orderBy("started_at", "is_new"))
+    key = F.struct(_filing_day(), "started_at")
     merged = merge_intervals(parts, ["device_id"], gap_seconds).select(
         "device_id",
-        "started_at",
+        F.min("started_at").over(session).alias("started_at"),
         F.max("ended_at").over(session).alias("ended_at"),
         F.sum("reading_count").over(session).alias("reading_count"),
         F.sum("alert_count").over(session).alias("alert_count"),
-        (place > 1).alias("absorbed"),
+        F.row_number().over(session.orderBy("started_at")).alias("place"),
         F.max("is_new").over(session).alias("changed"),
-        "is_new",
+        F.when(~F.col("is_new"), key).alias("old_key"),
+    )
+    written_keys = "array_compact(array(IF(place = 1, new_key, NULL), nullif(old_key, new_key)))"
+    return (
+        merged.where("changed")
+        .withColumn("new_key", key)
+        .selectExpr("* EXCEPT (started_at)", f"explode({written_keys}) AS key")
+        .selectExpr("*", "key.*", "key != new_key AS absorbed")
+        .select(*SESSION, "utc_day", "absorbed")
     )
-    return merged.where("changed AND NOT (absorbed AND is_new)").drop("changed", "is_new")
 
 
 def current_sessions(stored: DataFrame) -> DataFrame:
     """The stored sessions that no other has absorbed."""
     return stored.where("NOT absorbed").select(*SESSION)
+
+
+def _filing_day() -> Column:
+    first, last = _day_no(F.col("started_at")), _day_no(F.col("ended_at"))
+    free_bits = F.length(F.bin((first - 1).bitwiseXOR(last))) - 1
+    return _day_of(last - last % F.pow(2, free_bits).cast("int"))
+
+
+def _day_no(ts: Column) -> Column:
+    return F.unix_date(F.to_date(ts)) + _EPOCH_DAY_NO
+
+
+def _day_of(day_no: Column) -> Column:
+    return F.date_from_unix_date(day_no - _EPOCH_DAY_NO).alias("utc_day")

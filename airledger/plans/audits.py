@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import ingest, lateness
 from airledger.operators.fleet import registry_findings
+from airledger.operators.keyed import conform_schema
 from airledger.registry.lookups import readiness
 from airledger.registry.metadata import orphans
 from airledger.schemas import SIGNALS, UNIQUE_READING
@@ -74,11 +75,12 @@ def repair_aggregates(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     table = workspace.table(layouts.AGGREGATES)
-    readings = materialize(workspace.valid_readings().select(*UNIQUE_READING, "processed_at"))
+    valid = materialize(workspace.valid_readings().select(*UNIQUE_READING, "processed_at"))
+    readings = lateness.with_cutoffs(valid)
     if not table.exists():
-        table.upsert(lateness.live_aggregates(lateness.with_cutoffs(readings)))
-    repaired = materialize(lateness.repaired_windows(table.read(), readings))
-    table.upsert(repaired)
+        table.upsert(conform_schema(lateness.live_aggregates(readings), table.layout.schema))
+    repaired = materialize(lateness.repaired_windows(table, readings))
+    table.upsert(conform_schema(repaired, table.layout.schema))
     return repaired
 
 

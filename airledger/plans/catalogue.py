@@ -13,6 +13,7 @@ from airledger.plans import (
     history,
     ingest,
     learning,
+    lifecycle,
     readings,
     recovery,
     registry,
@@ -27,6 +28,7 @@ _AREAS = (
     feeds,
     recovery,
     history,
+    lifecycle,
     registry,
     serving,
     dashboard,

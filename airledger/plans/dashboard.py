@@ -1,6 +1,8 @@
 """Jobs that prepare the fleet dashboard and the station map."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,16 @@ from airledger.operators.feed import change_feed, poll_candidates
 from airledger.operators.history import device_history
 from airledger.operators.latest import latest_per_device
 from airledger.operators.panels import device_panels
-from airledger.plans.defaults import REPORT_DAY, SPLIT_TIME
+from airledger.plans.defaults import REPORT_DAY, RUN_TIME, SPLIT_TIME
+from airledger.registry.store import RegistryStore
 from airledger.rules import DEFAULT_WINDOWING
 from airledger.schemas import ALERT_DETAILS, SIGNALS
 from airledger.session import materialize
 from airledger.sources import layouts
 from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
+from airledger.streaming.ingest import IngestTables, start_ingest
+from airledger.streaming.runner import Run, await_all
 
 
 def device_status_board(
@@ -62,8 +67,17 @@ def station_sensors(
     return listed.select(*sensor, "ts", *SIGNALS, "alert_level")
 
 
-def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the fleet up in one row: its size, its alerting devices and ingest's last minute."""
+def fleet_summary(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Sum the fleet up in one row: its size, its alerting devices and ingest's last batch.
+
+    That is the newest row of the stored metrics or, without a warehouse, the log's last minute.
+    """
+    if warehouse_dir:
+        devices, locations, latest = _fleet_state(spark, data_dir, warehouse_dir)
+        metrics = ingested(spark, data_dir, warehouse_dir, layouts.METRICS)
+        return fleet.headline_figures(locations, devices, latest, metrics)
     workspace = Workspace(spark, data_dir)
     latest = materialize(latest_per_device(workspace.valid_readings().drop(*SIGNALS)))
     # The last minute with any reading cannot precede the arrival of a latest reading, so only the
@@ -78,14 +92,23 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_analytics(
-    spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY, depth: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = REPORT_DAY,
+    depth: int = 60,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Prepare the charts of every device for one day: its newest readings, windows and alerts.
 
     Up to ``depth`` rows per device and panel, numbered in the order in which they are shown.
     """
-    readings = Workspace(spark, data_dir).valid_readings()
     on_day = F.col("utc_day") == day
+    if warehouse_dir:
+        shown = (layouts.DEVICE_HISTORY, layouts.AGGREGATES, layouts.ALERTS)
+        tables = (ingested(spark, data_dir, warehouse_dir, layout) for layout in shown)
+        return device_panels(*(rows.where(on_day) for rows in tables), depth)
+    readings = Workspace(spark, data_dir).valid_readings()
     # The day's last windows also hold the first readings of the next day.
     just_after = F.to_date(F.col("ts") - duration(DEFAULT_WINDOWING.length_seconds)) == day
     readings = materialize(readings.where(on_day | just_after))
@@ -98,24 +121,68 @@ def device_analytics(
 
 
 def recent_alerts(
-    spark: SparkSession, data_dir: str, *, refreshed_at: datetime = SPLIT_TIME, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    refreshed_at: datetime = SPLIT_TIME,
+    count: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Fill the short list of recent alerts that a client shows for each device.
 
     Notices pushed since ``refreshed_at`` come first, followed by the alerts stored until then.
+    A warehouse must also hold the change feed. It has only the last version of each alert, so one
+    that has been sent again since then is left out.
     """
-    unused = ("pm25", "pm10", "temperature", "humidity", "quality_status", "processing_latency_ms")
-    readings = materialize(Workspace(spark, data_dir).valid_readings().drop(*unused))
     since_refresh = F.col("processed_at") >= instant(refreshed_at)
-    notices = live_alerts(change_feed(poll_candidates(readings)).where(since_refresh))
-    listed = newest_alerts(alert_records(readings.where(~since_refresh)), notices, count)
+    if warehouse_dir:
+        stored = ingested(spark, data_dir, warehouse_dir, layouts.ALERTS).where(~since_refresh)
+        announced = ingested(spark, data_dir, warehouse_dir, layouts.CHANGE_FEED)
+    else:
+        unused = ("pm25", "pm10", "temperature", "humidity", "processing_latency_ms")
+        readings = materialize(Workspace(spark, data_dir).valid_readings().drop(*unused))
+        stored = alert_records(readings.where(~since_refresh))
+        announced = change_feed(poll_candidates(readings))
+    listed = newest_alerts(stored, live_alerts(announced.where(since_refresh)), count)
     return listed.select("device_id", "row_no", "origin", "ts", "location_id", *ALERT_DETAILS)
 
 
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cuts: Sequence[datetime] = (SPLIT_TIME,),
+    days: Sequence[date] = (REPORT_DAY - timedelta(days=1), REPORT_DAY),
+    now: datetime = RUN_TIME,
+) -> DataFrame:
+    """Replay the log through ingest in deliveries, and show the whole dashboard after each.
+
+    New deliveries start at the ``cuts``, and each refresh shows one of the ``days``. It has a row
+    per registered device, with its state, its three panels as lists and the newest minute's
+    metrics, all from the tables as they are stored at that moment.
+    """
+    if len(days) != len(cuts) + 1:
+        raise ValueError("name one day for each delivery, which is one more than there are cuts")
+    workspace = Workspace(spark, data_dir)
+    RegistryStore(workspace, instant(now)).sync_metadata()
+    tables, run = IngestTables.of(workspace), Run(workspace.progress_dir("ingest"))
+    refreshes = []
+    for topic, day in zip(workspace.replay(workspace.topic.read(), cuts), days):
+        await_all(*start_ingest(topic, tables, run, metrics_by_minute=True))
+        cards = fleet.dashboard_cards(
+            device_status_board(spark, data_dir, warehouse_dir=workspace.output_dir),
+            tables.sensor_metadata.read(),
+            device_analytics(spark, data_dir, day=day, warehouse_dir=workspace.output_dir),
+            tables.metrics.read(),
+        )
+        refreshes.append(cards.select(F.lit(len(refreshes) + 1).alias("refresh_no"), "*"))
+    return reduce(DataFrame.union, refreshes)
+
+
 def _fleet_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The devices, the stations and each device's latest reading."""
-    workspace = Workspace(spark, data_dir)
+    """The devices and stations, as changed in the warehouse, and each device's latest reading."""
+    workspace = Workspace(spark, data_dir, warehouse_dir)
     latest = ingested(spark, data_dir, warehouse_dir, layouts.LATEST)
-    return workspace.read("devices"), workspace.read("locations"), latest
+    return workspace.current(layouts.DEVICES), workspace.current(layouts.LOCATIONS), latest

@@ -1,6 +1,6 @@
 """The times that jobs use unless they are given others. They are fixed, so runs are repeatable."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 # The time with which registry jobs stamp the rows that they make.
 RUN_TIME = datetime(2025, 11, 10, 12, tzinfo=UTC)
@@ -9,5 +9,8 @@ RUN_TIME = datetime(2025, 11, 10, 12, tzinfo=UTC)
 REPORT_DAY = date(2025, 11, 11)
 SPLIT_TIME = datetime(2025, 11, 11, tzinfo=UTC)
 
+# The times at which a new delivery starts when the log is replayed in four.
+DELIVERY_CUTS = tuple(SPLIT_TIME + timedelta(hours=hours) for hours in (-6, 0, 6))
+
 # Forecasts are trained on the archive before this time and judged on the rest.
 FORECAST_START = datetime(2025, 11, 9, tzinfo=UTC)

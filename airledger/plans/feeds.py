@@ -3,29 +3,29 @@
 Each job processes the messages that it has not seen yet, stops, and returns its whole feed. Run
 again with the same output folder, it appends only what is new.
 
-Polled feeds take ``log_is_growing``. Set it when more messages may still arrive within the log's
-last poll: that poll then waits for the next run that has new messages, instead of being closed now.
+More messages may still arrive within the log's last poll, so a polled feed leaves that poll for
+the next run. ``flush`` closes it, with or without new messages: use it when the log has gone quiet.
+A job without an output folder has no next run, and always flushes.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.schemas import CONFIRMED_ALERT
+from airledger.operators.enrichment import valid_readings
+from airledger.operators.history import timed_submissions
+from airledger.schemas import CONFIRMED_ALERT, UNIQUE_READING
 from airledger.sources import layouts
 from airledger.sources.tables import FolderTable
 from airledger.sources.workspace import Workspace
 from airledger.streaming import feeds
+from airledger.streaming.polls import PolledStream
 from airledger.streaming.runner import Run, await_all
-from airledger.streaming.stateful import start_unique_readings
+from airledger.streaming.stateful import start_recently_unique_readings
 
 
 def stream_change_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    log_is_growing: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, flush: bool = False
 ) -> DataFrame:
     """Tell live displays about each device's progress, with at most one reading a second.
 
@@ -34,16 +34,12 @@ def stream_change_feed(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.CHANGE_FEED)
-    await_all(feeds.start_change_feed(_polled(workspace, feed, log_is_growing), feed))
+    feeds.run_change_feed(_polled(workspace, feed, flush), feed)
     return feed.read()
 
 
 def stream_live_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    log_is_growing: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, flush: bool = False
 ) -> DataFrame:
     """Turn the change feed's warning and critical readings into one-line notices.
 
@@ -51,16 +47,12 @@ def stream_live_alerts(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.LIVE_ALERTS)
-    await_all(feeds.start_live_alerts(_polled(workspace, feed, log_is_growing), feed))
+    feeds.run_live_alerts(_polled(workspace, feed, flush), feed)
     return feed.read()
 
 
 def stream_subscribed_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    log_is_growing: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, flush: bool = False
 ) -> DataFrame:
     """Hand each announced reading to the clients that were following its device when it arrived.
 
@@ -68,9 +60,30 @@ def stream_subscribed_feed(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.SUBSCRIBED_FEED)
-    stream = _polled(workspace, feed, log_is_growing)
+    stream = _polled(workspace, feed, flush)
     subscriptions = partial(workspace.read, "feed_subscriptions")
-    await_all(feeds.start_subscribed_feed(stream, subscriptions, feed))
+    feeds.run_subscribed_feed(stream, subscriptions, feed)
+    return feed.read()
+
+
+def route_live_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, flush: bool = False
+) -> DataFrame:
+    """Hand both streamed and directly submitted readings to the clients that follow their device.
+
+    A submission is announced as soon as it arrives, however old it is. It also competes with the
+    valid messages in each second's poll, so it may be announced again, then marked as ``polled``.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    feed = workspace.table(layouts.ROUTED_READINGS)
+    feeds.run_routing(
+        workspace.reading_stream(),
+        timed_submissions(workspace.read_stream("direct_readings")),
+        partial(workspace.read, "feed_subscriptions"),
+        feed,
+        Run(workspace.progress_dir(feed.layout.name)),
+        flush or not workspace.is_resumable,
+    )
     return feed.read()
 
 
@@ -80,7 +93,7 @@ def stream_alert_cooldown(
     output_dir: str | None = None,
     *,
     wait_seconds: int = 60,
-    log_is_growing: bool = False,
+    flush: bool = False,
 ) -> DataFrame:
     """Page about a device only once per wait, unless a warning turns critical.
 
@@ -89,16 +102,12 @@ def stream_alert_cooldown(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.PAGES)
-    await_all(feeds.start_pages(_polled(workspace, feed, log_is_growing), feed, wait_seconds))
+    feeds.run_pages(_polled(workspace, feed, flush), feed, wait_seconds)
     return feed.read()
 
 
 def stream_station_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    log_is_growing: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, flush: bool = False
 ) -> DataFrame:
     """Log when a station's colour on the map changes, looking once a minute.
 
@@ -107,13 +116,13 @@ def stream_station_health(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.SEVERITY_CHANGES)
-    stream = _polled(workspace, feed, log_is_growing)
+    stream = _polled(workspace, feed, flush)
 
     def placements() -> DataFrame:
         devices = workspace.read("devices").select("device_id", "location_id")
         return devices.join(workspace.read("locations"), "location_id", "left_semi")
 
-    await_all(feeds.start_severity_changes(stream, placements, feed))
+    feeds.run_severity_changes(stream, placements, feed)
     return feed.read()
 
 
@@ -147,12 +156,15 @@ def stream_unique_readings(
     workspace = Workspace(spark, data_dir, output_dir)
     feed = workspace.table(layouts.UNIQUE_READINGS)
     run = Run(workspace.progress_dir(feed.layout.name))
-    await_all(start_unique_readings(workspace.reading_stream(), feed, run, resend_horizon))
-    return feed.read()
+    readings = workspace.reading_stream()
+    if resend_horizon is None:
+        await_all(feeds.start_unique_readings(readings, feed, run))
+    else:
+        await_all(start_recently_unique_readings(readings, feed, run, resend_horizon))
+    return feed.read().select(*UNIQUE_READING)
 
 
-def _polled(workspace: Workspace, feed: FolderTable, log_is_growing: bool) -> feeds.PolledStream:
+def _polled(workspace: Workspace, feed: FolderTable, flush: bool) -> PolledStream:
     run = Run(workspace.progress_dir(feed.layout.name))
-    # Polls must come in the order of arrival, which the files of a backlog need not have.
-    readings = workspace.reading_stream(at_once=True)
-    return feeds.PolledStream(readings, run, whole_deliveries=not log_is_growing)
+    readings = valid_readings(workspace.reading_stream())
+    return PolledStream(readings, run, flush or not workspace.is_resumable)

@@ -1,4 +1,4 @@
-"""Jobs that load, merge, migrate, compact and export stored readings."""
+"""Jobs that load, merge, compact and export stored readings."""
 
 from functools import partial
 
@@ -22,6 +22,7 @@ from airledger.rules import INVALID
 from airledger.schemas import AGGREGATE, ALERT, BATCH_METRICS, RAW_READING, READING, SIGNALS
 from airledger.session import concurrently, materialize
 from airledger.sources import layouts
+from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
 
@@ -65,20 +66,6 @@ def direct_ingest(
     )
 
 
-def migrate_history_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Widen the ten-column archive and store it with the streamed readings as one history.
-
-    Archived rows are null in the five added columns. A streamed reading replaces an archived one.
-    """
-    workspace = Workspace(spark, data_dir, output_dir)
-    table = workspace.table(layouts.DEVICE_HISTORY)
-    archive = workspace.read("archived_readings")
-    table.upsert(history.combined_history(archive, workspace.valid_readings()))
-    return table.read().select(*READING)
-
-
 def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a restored archive and then the direct submissions over the streamed history.
 
@@ -143,22 +130,31 @@ def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_api_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export readings, alerts, aggregates and current metrics as the API's JSON documents.
 
     Returns the exported readings, which cover both the archive and the stream.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    readings = materialize(workspace.readings())
-    valid = valid_readings(readings)
+    if warehouse_dir:
+        stored = (layouts.DEVICE_HISTORY, layouts.ALERTS, layouts.AGGREGATES, layouts.METRICS)
+        read = partial(ingested, spark, data_dir, warehouse_dir)
+        valid, alerts, windows, metrics = map(read, stored)
+    else:
+        readings = materialize(workspace.readings())
+        valid, metrics = valid_readings(readings), batch_metrics(with_minute_batches(readings))
+        alerts, windows = alert_records(valid), rolling_aggregates(valid)
     whole_history = history.combined_history(workspace.read("archived_readings"), valid)
-    metrics = current_metrics(batch_metrics(with_minute_batches(readings)))
     exports = {
         "api_readings": materialize(api_projection(whole_history, READING)),
-        "api_alerts": api_projection(alert_records(valid), ALERT),
-        "api_aggregates": api_projection(rolling_aggregates(valid), AGGREGATE),
-        "api_metrics": api_projection(metrics, BATCH_METRICS),
+        "api_alerts": api_projection(alerts, ALERT),
+        "api_aggregates": api_projection(windows, AGGREGATE),
+        "api_metrics": api_projection(current_metrics(metrics), BATCH_METRICS),
     }
     concurrently(spark, *(partial(workspace.save, *export, "json") for export in exports.items()))
     return exports["api_readings"]

@@ -4,7 +4,8 @@ Each job processes the messages that it has not seen yet, stops, and returns wha
 again with the same output folder, it carries on from there.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,10 +18,11 @@ from airledger.operators.sessions import current_sessions
 from airledger.plans.defaults import RUN_TIME
 from airledger.registry.store import RegistryStore
 from airledger.rules import Windowing
-from airledger.schemas import ALERT, LATEST_READING, READING
+from airledger.schemas import AGGREGATE, ALERT, LATEST_READING, READING
 from airledger.sources import layouts
+from airledger.sources.retention import RetainedHistory
 from airledger.sources.tables import ConnectorTable, Layout
-from airledger.sources.topics import KafkaTopic
+from airledger.sources.topics import DEFAULT_TOPIC, KafkaTopic, parse_options
 from airledger.sources.workspace import Workspace
 from airledger.streaming import sinks
 from airledger.streaming.ingest import IngestTables, start_ingest
@@ -36,17 +38,19 @@ def stream_ingest(
     output_dir: str | None = None,
     *,
     progress_dir: str | None = None,
+    metrics_by_minute: bool = False,
 ) -> DataFrame:
     """Validate and score the messages, and keep all seven ingest tables up to date.
 
     These are the histories by device and by station, the latest reading and heartbeat of each
-    device, alerts, rolling aggregates and the metrics of each batch. Progress is saved in the
-    output folder unless another is given. Returns the control totals of the stored tables.
+    device, alerts, rolling aggregates and the metrics of each batch or minute of arrival. If the
+    output folder has sensor metadata, the heartbeats go there too. Progress is saved in the output
+    folder unless another is given. Returns the control totals of the stored tables.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    tables = IngestTables.open(workspace.table)
+    tables = IngestTables.of(workspace)
     run = Run(progress_dir or workspace.progress_dir("ingest"))
-    await_all(*start_ingest(workspace.topic, tables, run))
+    await_all(*start_ingest(workspace.topic, tables, run, metrics_by_minute=metrics_by_minute))
     return tables.control_totals()
 
 
@@ -56,24 +60,28 @@ def live_broker_ingest(
     output_dir: str | None = None,
     *,
     brokers: str | None = None,
-    topic: str = "sensor-readings",
+    topic: str = DEFAULT_TOPIC,
+    kafka_options: Sequence[str] = (),
     keyspace: str | None = None,
     interval: str = "500 milliseconds",
-    max_clock_lead_seconds: int | None = None,
+    max_clock_lead_seconds: int | None = 60,
 ) -> DataFrame:
     """Run the ingest job continuously, with latencies measured by the wall clock.
 
     With ``brokers`` it follows that Kafka topic from the newest offsets until it is stopped.
     Without, it follows the message log in the input folder and stops when it has caught up.
     With ``keyspace`` the tables are in Cassandra, and otherwise in the output folder.
+    ``kafka_options`` are the connector's, each like ``maxOffsetsPerTrigger=100000``.
 
-    Set ``max_clock_lead_seconds`` unless all device clocks can be trusted. Readings dated further
-    ahead then stay out of the rolling windows, instead of making all later readings late.
+    Readings dated more than ``max_clock_lead_seconds`` ahead would make all later ones late. They
+    stay out of the rolling windows, and are listed in the output folder as ``premature_readings``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    source = KafkaTopic(spark, brokers, topic) if brokers else workspace.topic
+    options = parse_options(kafka_options)
+    source = KafkaTopic(spark, brokers, topic, options) if brokers else workspace.topic
     database = partial(ConnectorTable, spark, CASSANDRA_CONNECTOR, options={"keyspace": keyspace})
-    tables = IngestTables.open(database if keyspace else workspace.table)
+    tables = IngestTables.open(database) if keyspace else IngestTables.of(workspace)
+    tables = replace(tables, premature=workspace.table(layouts.PREMATURE_READINGS))
     run = Run(workspace.progress_dir("broker_ingest" if brokers else "ingest"), interval)
     windowing = Windowing(max_clock_lead_seconds=max_clock_lead_seconds)
     queries = start_ingest(source, tables, run, windowing=windowing, clock=F.current_timestamp())
@@ -90,7 +98,10 @@ def stream_device_history(
     nothing.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    return _maintain(workspace, layouts.DEVICE_HISTORY, sinks.store_device_history).select(*READING)
+    table = RetainedHistory(workspace)
+    run = Run(workspace.progress_dir(layouts.DEVICE_HISTORY.name))
+    await_all(run.start(workspace.reading_stream(), partial(sinks.store_device_history, table)))
+    return table.read().select(*READING)
 
 
 def stream_location_history(
@@ -165,7 +176,7 @@ def stream_rolling_aggregates(
     table = workspace.table(layouts.AGGREGATES)
     run = Run(workspace.progress_dir(table.layout.name))
     await_all(start_aggregates(workspace.reading_stream(at_once=True), table, run))
-    return table.read()
+    return table.read().select(*AGGREGATE)
 
 
 def stream_batch_metrics(

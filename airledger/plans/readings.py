@@ -1,17 +1,20 @@
 """Jobs that turn messages into readings, and readings into messages and windows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import derive_aqi
-from airledger.functions.times import HOUR, period_number
 from airledger.operators import aggregates
 from airledger.operators.enrichment import enrich_messages
-from airledger.operators.history import device_history
 from airledger.operators.messages import decode_readings, encode_readings, rejected_messages
 from airledger.operators.salvage import salvage_readings
 from airledger.rules import DEFAULT_WINDOWING, Windowing
 from airledger.session import materialize
+from airledger.sources import layouts
+from airledger.sources.ingested import ingested
+from airledger.sources.topics import DEFAULT_TOPIC, KafkaTopic, parse_options
 from airledger.sources.workspace import Workspace
 
 
@@ -50,24 +53,37 @@ def salvage_messages(
     """Recover the valid readings in messages that ingest rejects only for their spelling.
 
     They are published as proper messages to a log in the output folder, ready to be ingested.
+    A message that an earlier run on that folder has salvaged is reported, but not published again.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     readings = materialize(salvage_readings(rejected_messages(workspace.topic.read())))
-    workspace.outgoing_topic.publish(encode_readings(readings))
+    salvaged = workspace.table(layouts.SALVAGED_MESSAGES)
+    fresh = readings.join(salvaged.read(), "message_id", "left_anti")
+    workspace.outgoing_topic.publish(encode_readings(fresh))
+    salvaged.append(fresh)
     return readings
 
 
 def publish_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    brokers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    kafka_options: Sequence[str] = (),
 ) -> DataFrame:
     """Send the archive out as messages again, so that ingest can process it like live traffic.
 
-    Returns one keyed JSON payload per archived reading. They also go to a message log in the
-    output folder, which can then serve as a job's input folder.
+    Returns one keyed JSON payload per archived reading. With ``brokers`` they go to that Kafka
+    topic. Otherwise they go to a message log in the output folder, which can then serve as a job's
+    input folder.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    messages = materialize(encode_readings(workspace.read_spread("archived_readings", "ts")))
-    workspace.outgoing_topic.publish(messages)
+    messages = materialize(encode_readings(workspace.read("archived_readings")))
+    options = parse_options(kafka_options)
+    target = KafkaTopic(spark, brokers, topic, options) if brokers else workspace.outgoing_topic
+    target.publish(messages)
     return messages
 
 
@@ -89,14 +105,12 @@ def rolling_aggregates(
     *,
     length_seconds: int = DEFAULT_WINDOWING.length_seconds,
     step_seconds: int = DEFAULT_WINDOWING.step_seconds,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Compute each device's sliding-window means and peak index from its history.
 
     One row per device, station and window with readings. Unlike in the stream, a resent or
     corrected reading counts once, and none is too late.
     """
-    history = device_history(Workspace(spark, data_dir).valid_readings())
-    # Removing repeats scatters a device's readings. Bringing them together again lets their
-    # windows be summed before the next shuffle, which would otherwise carry a row for each.
-    neighbours = history.repartition("device_id", period_number("ts", HOUR))
-    return aggregates.rolling_aggregates(neighbours, Windowing(length_seconds, step_seconds))
+    history = ingested(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY)
+    return aggregates.rolling_aggregates(history, Windowing(length_seconds, step_seconds))

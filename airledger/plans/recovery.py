@@ -1,21 +1,25 @@
-"""Recovery drills: replay the message log in two deliveries and show what a restart keeps."""
+"""Recovery drills: replay the message log in several deliveries and show what a restart keeps."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import instant
 from airledger.operators.enrichment import enrich_messages
-from airledger.plans.defaults import SPLIT_TIME
+from airledger.plans.defaults import DELIVERY_CUTS, SPLIT_TIME
+from airledger.rules import Windowing
+from airledger.schemas import AGGREGATE
 from airledger.sources import layouts
+from airledger.sources.tables import Days
 from airledger.sources.topics import FolderTopic
 from airledger.sources.workspace import Workspace
 from airledger.streaming.ingest import IngestTables, start_fanout
 from airledger.streaming.runner import Run, await_all
+from airledger.streaming.sinks import store_premature
 from airledger.streaming.stateful import start_aggregates
 
 _OUTAGE = "this table is unavailable for the recovery drill"
@@ -24,7 +28,7 @@ _OUTAGE = "this table is unavailable for the recovery drill"
 class _UnavailableTable:
     """Stands in for a table whose store is down."""
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, days: Days = None) -> DataFrame:
         raise ConnectionError(_OUTAGE)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -42,9 +46,39 @@ def stream_aggregates_restart(
     workspace = Workspace(spark, data_dir)
     table = workspace.table(layouts.AGGREGATES)
     run = Run(workspace.progress_dir("aggregates"))
-    for readings in _two_deliveries(workspace, stop_at):
-        await_all(start_aggregates(readings, table, run))
-    return table.read()
+    for topic in workspace.replay(workspace.topic.read(), [stop_at]):
+        await_all(start_aggregates(_readings(topic), table, run))
+    return table.read().select(*AGGREGATE)
+
+
+def stream_guarded_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
+    max_clock_lead_seconds: int = 60,
+) -> DataFrame:
+    """Mix the messages of devices with wrong clocks into the log, and keep the windows open anyway.
+
+    A reading that is dated too far ahead of its arrival is stored under ``premature_readings``. It
+    enters no window and moves no cutoff. The streams are stopped and restarted at each of the
+    ``cuts``. Returns the stored windows, of which the output folder must not have any before.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    table, premature = map(workspace.table, (layouts.AGGREGATES, layouts.PREMATURE_READINGS))
+    if table.exists():
+        raise FileExistsError(f"{output_dir} has windows already, which a replay would add to")
+    set_aside = partial(store_premature, premature, max_lead_seconds=max_clock_lead_seconds)
+    windowing = Windowing(max_clock_lead_seconds=max_clock_lead_seconds)
+    run = Run(workspace.progress_dir("guarded_aggregates"))
+    messages = workspace.topic.read().union(workspace.read("clock_fault_messages"))
+    for readings in map(_readings, workspace.replay(messages, cuts)):
+        await_all(
+            start_aggregates(readings, table, run.branch("aggregates"), windowing),
+            run.branch("premature").start(readings, set_aside),
+        )
+    return table.read().select(*AGGREGATE)
 
 
 def stream_ingest_restart(
@@ -58,7 +92,7 @@ def stream_ingest_restart(
     workspace = Workspace(spark, data_dir)
     tables = IngestTables.open(workspace.table)
     run = Run(workspace.progress_dir("ingest"))
-    deliveries = _two_deliveries(workspace, stop_at)
+    deliveries = map(_readings, workspace.replay(workspace.topic.read(), [stop_at]))
     await_all(start_fanout(next(deliveries), tables, run))
 
     readings = next(deliveries)
@@ -68,17 +102,14 @@ def stream_ingest_restart(
     except StreamingQueryException as failure:
         if _OUTAGE not in str(failure):
             raise
+    else:
+        raise RuntimeError("ingest went on although two of its tables were unavailable")
     await_all(start_fanout(readings, tables, run))
     return _stored_per_device(tables)
 
 
-def _two_deliveries(workspace: Workspace, split_at: datetime) -> Iterator[DataFrame]:
-    """Copy the log to a new topic in two parts, yielding that topic's readings after each."""
-    topic = FolderTopic(workspace.spark, workspace.new_folder("deliveries"))
-    is_early = F.col("received_at") < instant(split_at)
-    for part in (is_early, ~is_early):
-        topic.deliver(workspace.topic.read().where(part))
-        yield enrich_messages(topic.read_stream(at_once=True))
+def _readings(topic: FolderTopic) -> DataFrame:
+    return enrich_messages(topic.read_stream(at_once=True))
 
 
 def _stored_per_device(tables: IngestTables) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that change the station and device registries in bulk.
 
 Each stores the whole changed registry in its output folder, along with the requests that it
-rejected and why. ``now`` stamps the metadata rows and provisioned entries that a job writes.
+rejected and why. Run again on that folder, a job carries out only the requests that are new, and
+reports on all. ``now`` stamps the metadata rows and provisioned entries that a job writes.
 """
 
 from datetime import datetime
@@ -13,18 +14,16 @@ from airledger.functions.times import instant
 from airledger.plans.defaults import RUN_TIME
 from airledger.registry import changes, provisioning
 from airledger.registry.changes import APPLIED, CREATE, DELETE, UPDATE
-from airledger.registry.devices import changed_devices, judge_device_changes, retirement_report
-from airledger.registry.locations import (
-    changed_locations,
-    judge_location_changes,
-    location_versions,
-    removal_report,
-)
+from airledger.registry.devices import retirement_report
+from airledger.registry.locations import removal_report
 from airledger.registry.metadata import orphans
 from airledger.registry.store import RegistryStore
 from airledger.schemas import DEVICE, DEVICE_DETAILS, LOCATION_FIELDS
 from airledger.session import concurrently, materialize
+from airledger.sources import layouts
 from airledger.sources.workspace import Workspace
+from airledger.streaming.runner import Run, await_all
+from airledger.streaming.sinks import store_heartbeats_since
 
 _CREATED_AT = f"IF(outcome = '{APPLIED}', changed_at, NULL) AS created_at"
 
@@ -38,7 +37,8 @@ def create_locations(
     station needs a name and both coordinates.
     """
     store = _open(spark, data_dir, output_dir, now)
-    verdicts, _ = _change_locations(store, CREATE)
+    store.change_locations(CREATE)
+    verdicts = store.location_log.verdicts(CREATE)
     return verdicts.selectExpr("change_id", "outcome", "location_id", *LOCATION_FIELDS, _CREATED_AT)
 
 
@@ -50,8 +50,10 @@ def update_locations(
     Returns every station in its final state, with the number of its updates. A null clears a
     field.
     """
-    _, locations = _change_locations(_open(spark, data_dir, output_dir, now), UPDATE)
-    return locations
+    store = _open(spark, data_dir, output_dir, now)
+    store.change_locations(UPDATE)
+    verdicts = store.location_log.verdicts()
+    return changes.with_update_counts(store.locations(), verdicts, "location_id")
 
 
 def delete_locations(
@@ -63,9 +65,9 @@ def delete_locations(
     station.
     """
     store = _open(spark, data_dir, output_dir, now)
-    before = store.locations()
-    verdicts, _ = _change_locations(store, DELETE)
-    return removal_report(verdicts, before, store.devices())
+    store.change_locations(DELETE)
+    verdicts = store.location_log.verdicts(DELETE)
+    return removal_report(verdicts, store.retired_locations.read(), store.devices())
 
 
 def replay_location_changes(
@@ -77,9 +79,8 @@ def replay_location_changes(
     which it held.
     """
     store = _open(spark, data_dir, output_dir, now)
-    before = store.locations()
-    verdicts, _ = _change_locations(store)
-    return store.workspace.save("location_versions", location_versions(before, verdicts)).read()
+    store.change_locations()
+    return store.workspace.table(layouts.LOCATION_VERSIONS).read()
 
 
 def create_devices(
@@ -90,7 +91,9 @@ def create_devices(
     Returns each request with its outcome. Reasons to refuse are, in this order, a used id, a
     missing field, a bad value, an unknown station and a taken external id.
     """
-    verdicts, _ = _change_devices(_open(spark, data_dir, output_dir, now), CREATE)
+    store = _open(spark, data_dir, output_dir, now)
+    store.change_devices(CREATE)
+    verdicts = store.device_log.verdicts(CREATE)
     return verdicts.selectExpr("change_id", "outcome", "device_id", *DEVICE_DETAILS, _CREATED_AT)
 
 
@@ -102,8 +105,9 @@ def update_devices(
     Returns every device in its final state, with the number of its accepted updates. An external
     id can be taken once its holder has given it up.
     """
-    _, devices = _change_devices(_open(spark, data_dir, output_dir, now), UPDATE)
-    return devices
+    store = _open(spark, data_dir, output_dir, now)
+    store.change_devices(UPDATE)
+    return changes.with_update_counts(store.devices(), store.device_log.verdicts(), "device_id")
 
 
 def delete_devices(
@@ -114,9 +118,9 @@ def delete_devices(
     Returns each request with its outcome, the external id set free and the archived readings kept.
     """
     store = _open(spark, data_dir, output_dir, now)
-    devices, metadata = store.devices(), store.metadata()
-    verdicts, _ = _change_devices(store, DELETE)
-    return retirement_report(verdicts, devices, metadata, store.workspace.read("archived_readings"))
+    store.change_devices(DELETE)
+    verdicts, retired = store.device_log.verdicts(DELETE), store.retired_devices.read()
+    return retirement_report(verdicts, retired, store.workspace.read("archived_readings"))
 
 
 def replay_device_changes(
@@ -128,9 +132,9 @@ def replay_device_changes(
     external id but never the device id.
     """
     store = _open(spark, data_dir, output_dir, now)
-    _, devices = _change_devices(store)
+    store.change_devices()
     names = store.locations().select("location_id", "location_name")
-    return devices.join(names, "location_id", "left").select(*DEVICE, "location_name")
+    return store.devices().join(names, "location_id", "left").select(*DEVICE, "location_name")
 
 
 def provision_locations(
@@ -175,43 +179,31 @@ def sync_sensor_metadata(
     return store.metadata()
 
 
+def maintain_sensor_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Bring the sensor metadata up to date with station changes, device changes and readings.
+
+    A device can move only to a station that exists at the time of the request, and keeps that
+    station's last name if it is deleted later. Deleting a device also forgets when it was heard.
+    If it goes on sending, it gets a bare row like any unregistered sender.
+    """
+    store = _open(spark, data_dir, output_dir, now)
+    store.change_locations()
+    store.change_devices(stations=store.stations_ever())
+    workspace, retired = store.workspace, store.retired_devices.read()
+    sink = partial(store_heartbeats_since, retired, workspace.table(layouts.HEARTBEAT))
+    await_all(Run(workspace.progress_dir("heartbeat")).start(workspace.reading_stream(), sink))
+    store.reconcile_metadata()
+    return store.metadata().drop("updated_at")
+
+
 def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime
 ) -> RegistryStore:
     return RegistryStore(Workspace(spark, data_dir, output_dir), instant(now))
 
 
-def _change_locations(
-    store: RegistryStore, operation: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Judge, apply and store station requests. Returns the verdicts and the new registry."""
-    workspace, before = store.workspace, store.locations()
-    verdicts = judge_location_changes(workspace.read("location_changes"), before, operation)
-    after = changed_locations(before, verdicts)
-    concurrently(
-        workspace.spark,
-        partial(store.save_locations, after),
-        partial(workspace.save, "rejected_location_changes", changes.rejected(verdicts)),
-    )
-    return verdicts, after
-
-
-def _change_devices(
-    store: RegistryStore, operation: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Judge, apply and store device requests. Returns the verdicts and the new registry."""
-    workspace, before = store.workspace, store.devices()
-    requests = workspace.read("device_changes")
-    verdicts = judge_device_changes(requests, before, store.locations(), operation)
-    after = materialize(changed_devices(before, verdicts))
-    concurrently(
-        workspace.spark,
-        partial(store.save_devices, after, changes.applied(verdicts, CREATE, UPDATE, DELETE)),
-        partial(workspace.save, "rejected_device_changes", changes.rejected(verdicts)),
-    )
-    return verdicts, after
-
-
 def _provision_stations(store: RegistryStore) -> tuple[DataFrame, DataFrame]:
     """Merge and store the sheet's stations. Returns the accepted lines and those stations."""
     workspace, before = store.workspace, store.locations()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import sensors
+from airledger.functions.times import DAY
 from airledger.models.baselines import clipped_baselines
 from airledger.models.calibration import apply_corrections, fit_corrections
 from airledger.models.drift import daily_bias, drift_rates
@@ -58,18 +59,25 @@ def calibrate_sensors(
 def calibrated_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_pairs: int = 24
 ) -> DataFrame:
-    """Calibrate the dust sensors, and restate their archived fine dust and index accordingly."""
+    """Calibrate the dust sensors, and restate their archived fine dust and index accordingly.
+
+    Every valid reading comes back. That of a device without a fit is unchanged, and not marked as
+    ``calibrated``.
+    """
     corrections = calibrate_sensors(spark, data_dir, output_dir, min_pairs=min_pairs)
     corrected = apply_corrections(Workspace(spark, data_dir).valid_archive(), corrections)
-    return corrected.select(
-        "device_id", "ts", "location_id", "reported_pm25", "pm25", "reported_aqi", "aqi"
-    )
+    restated = ["reported_pm25", "pm25", "reported_aqi", "aqi", "calibrated"]
+    return corrected.select("device_id", "ts", "location_id", *restated)
 
 
-def device_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_stays(
+    spark: SparkSession, data_dir: str, *, max_delay_days: int = 30, max_lead_seconds: int = 60
+) -> DataFrame:
     """Reconstruct from old and new readings at which station each device stood, and when.
 
-    The registry knows only where a device is now.
+    The registry knows only where a device is now. Messages that are dated further behind or ahead
+    of their arrival than the limits are placed by that arrival, and counted as redated.
     """
     workspace = Workspace(spark, data_dir)
-    return sensors.stays(combined_history(workspace.valid_archive(), workspace.valid_readings()))
+    readings = combined_history(workspace.valid_archive(), workspace.valid_readings())
+    return sensors.stays(readings, max_delay_days * DAY, max_lead_seconds)

@@ -1,12 +1,16 @@
 """Jobs that answer the API's requests and listings in bulk."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import serving
 from airledger.registry import lookups
 from airledger.schemas import ENRICHMENT, SIGNALS
+from airledger.session import cached
 from airledger.sources import layouts
 from airledger.sources.ingested import ingested
+from airledger.sources.tables import Layout
 from airledger.sources.workspace import Workspace
 
 
@@ -17,8 +21,8 @@ def serve_device_readings(
 
     One row per request and reading. A request that matches nothing gives no rows.
     """
-    history = ingested(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY)
-    return _answer(Workspace(spark, data_dir), history, serving.READINGS_BY_DEVICE)
+    listing = serving.READINGS_BY_DEVICE
+    return _answer(spark, data_dir, warehouse_dir, layouts.DEVICE_HISTORY, listing)
 
 
 def serve_location_readings(
@@ -28,24 +32,24 @@ def serve_location_readings(
 
     One row per request and reading. Readings of the same instant are ordered by device.
     """
-    history = ingested(spark, data_dir, warehouse_dir, layouts.LOCATION_HISTORY)
-    return _answer(Workspace(spark, data_dir), history, serving.READINGS_BY_LOCATION)
+    listing = serving.READINGS_BY_LOCATION
+    return _answer(spark, data_dir, warehouse_dir, layouts.LOCATION_HISTORY, listing)
 
 
 def serve_device_alerts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give each request for a device's day its alerts, newest first; 20 by default."""
-    alerts = ingested(spark, data_dir, warehouse_dir, layouts.ALERTS)
-    return _answer(Workspace(spark, data_dir), alerts, serving.ALERTS_BY_DEVICE)
+    listing = serving.ALERTS_BY_DEVICE
+    return _answer(spark, data_dir, warehouse_dir, layouts.ALERTS, listing)
 
 
 def serve_device_aggregates(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give each request for a device's day its rolling windows, newest first; 30 by default."""
-    windows = ingested(spark, data_dir, warehouse_dir, layouts.AGGREGATES)
-    return _answer(Workspace(spark, data_dir), windows, serving.AGGREGATES_BY_DEVICE)
+    listing = serving.AGGREGATES_BY_DEVICE
+    return _answer(spark, data_dir, warehouse_dir, layouts.AGGREGATES, listing)
 
 
 def serve_latest_readings(
@@ -82,8 +86,18 @@ def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.locations_by_name(Workspace(spark, data_dir).read("locations"))
 
 
-def _answer(workspace: Workspace, rows: DataFrame, listing: serving.Listing) -> DataFrame:
-    served = rows.drop("message_id")
-    answers = serving.answer_listings(workspace.read("api_requests"), served, listing)
+def _answer(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    layout: Layout,
+    listing: serving.Listing,
+) -> DataFrame:
+    requests = Workspace(spark, data_dir).read("api_requests")
+    wanted = serving.questions(requests, listing).select(listing.id_column, "utc_day")
+    rows = ingested(spark, data_dir, warehouse_dir, layout, wanted).select(*listing.columns)
+    # Stored rows are cheap to read twice, unlike those that are parsed from the log.
+    with nullcontext(rows) if warehouse_dir else cached(rows):
+        answers = serving.answer_listings(requests, rows, listing)
     leading = ["request_id", "row_no", "device_id", "location_id"]
     return answers.select(*leading, *answers.drop(*leading, "utc_day").columns)

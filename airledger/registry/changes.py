@@ -60,16 +60,23 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(f"outcome != '{APPLIED}'")
 
 
-def judge_in_order(requests: DataFrame, registry: DataFrame, id_column: str) -> DataFrame:
+def judge_in_order(
+    requests: DataFrame, registry: DataFrame, id_column: str, used_ids: DataFrame | None = None
+) -> DataFrame:
     """Add each request's ``outcome``, given its ``fault``: what is wrong with its own values.
 
-    Only the first create for an id that the registry lacks can succeed, so an entry is born at
-    most once and dies with the first delete after that. Other requests must fall in between.
+    Only the first create for an id that is neither registered nor among the ``used_ids`` of earlier
+    logs can succeed. So an entry is born at most once and dies with the first delete after that.
+    Other requests must fall in between.
     """
+    known = registry.selectExpr(id_column, BEFORE_ALL, "true")
+    if used_ids is not None:
+        spent = used_ids.join(registry, id_column, "left_anti")
+        known = known.union(spent.selectExpr(id_column, BEFORE_ALL, "false"))
     first_creates = (
         requests.where(is_operation(CREATE))
         .selectExpr(id_column, "change_id", "fault IS NULL AS sound")
-        .union(registry.selectExpr(id_column, BEFORE_ALL, "true"))
+        .union(known)
         .groupBy(id_column)
         .agg(F.expr("min(change_id) AS born"), F.expr("min_by(sound, change_id) AS sound"))
     )
@@ -94,7 +101,7 @@ def judge_in_order(requests: DataFrame, registry: DataFrame, id_column: str) ->
 def apply_verdicts(
     registry: DataFrame, verdicts: DataFrame, id_column: str, fields: Iterable[str]
 ) -> DataFrame:
-    """The registry after the applied requests, with each entry's count of ``updates_applied``.
+    """The registry after the applied requests.
 
     An entry's updates are reduced to the last value of each field before the shuffle.
     """
@@ -110,11 +117,7 @@ def apply_verdicts(
     patches = (
         applied(verdicts, UPDATE)
         .groupBy(id_column)
-        .agg(
-            *last_values,
-            F.expr("max_by(changed_at, change_id) AS patched_at"),
-            F.expr("count(*) AS updates"),
-        )
+        .agg(*last_values, F.expr("max_by(changed_at, change_id) AS patched_at"))
     )
     return (
         registry.unionByName(created)
@@ -125,6 +128,20 @@ def apply_verdicts(
             *(f"IF(new_{name} IS NULL, {name}, new_{name}.{name}) AS {name}" for name in fields),
             "created_at",
             "coalesce(patched_at, updated_at) AS updated_at",
-            "coalesce(updates, 0) AS updates_applied",
         )
     )
+
+
+def retired_entries(
+    registry: DataFrame, verdicts: DataFrame, id_column: str, fields: Iterable[str]
+) -> DataFrame:
+    """The last state of each entry that the requests delete, and when they do as ``retired_at``."""
+    deletions = applied(verdicts, DELETE).selectExpr(id_column, "changed_at AS retired_at")
+    others = verdicts.where(~is_operation(DELETE))
+    return apply_verdicts(registry, others, id_column, fields).join(deletions, id_column)
+
+
+def with_update_counts(registry: DataFrame, verdicts: DataFrame, id_column: str) -> DataFrame:
+    """Add each entry's number of ``updates_applied``."""
+    counts = applied(verdicts, UPDATE).groupBy(id_column).agg(F.expr("count(*) AS updates_applied"))
+    return registry.join(counts, id_column, "left").fillna({"updates_applied": 0})

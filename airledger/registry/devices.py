@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import is_blank
+from airledger.operators.keyed import conform_schema
 from airledger.registry import changes
 from airledger.registry.changes import CREATE, DELETE, supplies
 from airledger.registry.external_ids import enforce_unique_external_ids
-from airledger.schemas import DEVICE_FIELDS
 from airledger.session import materialize
 
 # The states that a device can be in, and the signals that it can be equipped for.
@@ -20,15 +20,24 @@ METRICS = ["PM25", "PM10", "CO2", "TEMPERATURE", "HUMIDITY", "AQI"]
 
 TEXT_FIELDS = ["device_name", "external_id"]
 
+_LIFETIME = {"location_id": "string", "opened_at": "timestamp", "retired_at": "timestamp"}
+
 
 def judge_device_changes(
-    requests: DataFrame, devices: DataFrame, locations: DataFrame, only: str | None = None
+    requests: DataFrame,
+    devices: DataFrame,
+    stations: DataFrame,
+    only: str | None = None,
+    used_ids: DataFrame | None = None,
 ) -> DataFrame:
     """The requests, trimmed and with the defaults of a new device, and their ``outcome``.
 
+    A station that has an ``opened_at`` or ``retired_at`` exists only for requests between the two.
     With ``only``, requests for other operations are ignored. Creates alone never free an external
     id and deletes alone never take one, which makes those two much cheaper to judge.
     """
+    lifetimes = conform_schema(stations, _LIFETIME).withColumn("known", F.lit(True))
+    closed = "(changed_at < opened_at OR changed_at >= retired_at) IS TRUE"
     creates = changes.is_operation(CREATE)
     defaults = {
         "status": F.coalesce("status", F.when(creates, ACTIVE)),
@@ -38,31 +47,23 @@ def judge_device_changes(
     checked = (
         changes.trimmed(changes.restricted_to(requests, only), TEXT_FIELDS)
         .withColumns(defaults)
-        .join(locations.selectExpr("location_id", "true AS station_exists"), "location_id", "left")
-        .withColumn("fault", _fault())
-        .drop("station_exists")
+        .join(lifetimes, "location_id", "left")
+        .withColumn("fault", _fault(station_is_unknown=F.expr(f"known IS NULL OR {closed}")))
+        .drop("known", "opened_at", "retired_at")
     )
-    verdicts = materialize(changes.judge_in_order(checked, devices, "device_id"))
+    verdicts = changes.judge_in_order(checked, devices, "device_id", used_ids)
     if only == DELETE:
         return verdicts
-    return materialize(enforce_unique_external_ids(verdicts, devices, ids_get_freed=only != CREATE))
-
+    return enforce_unique_external_ids(materialize(verdicts), devices, ids_get_freed=only != CREATE)
 
-def changed_devices(devices: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The devices after the applied requests, with their count of ``updates_applied``."""
-    return changes.apply_verdicts(devices, verdicts, "device_id", DEVICE_FIELDS)
 
-
-def retirement_report(
-    verdicts: DataFrame, devices: DataFrame, metadata: DataFrame, readings: DataFrame
-) -> DataFrame:
+def retirement_report(verdicts: DataFrame, retired: DataFrame, readings: DataFrame) -> DataFrame:
     """Each judged delete, with the freed external id, whether metadata went, and readings kept."""
     kept = readings.groupBy("device_id").agg(F.expr("count(*) AS readings_kept"))
     removed = (
         changes.applied(verdicts, DELETE)
         .select("change_id", "device_id")
-        .join(devices, "device_id")
-        .join(metadata.selectExpr("device_id", "true AS metadata_removed"), "device_id", "left")
+        .join(retired, "device_id")
         .join(kept, "device_id", "left")
         .select("change_id", "external_id", "metadata_removed", "readings_kept")
     )
@@ -71,7 +72,7 @@ def retirement_report(
     return report.fillna({"metadata_removed": False, "readings_kept": 0})
 
 
-def _fault() -> Column:
+def _fault(station_is_unknown: Column) -> Column:
     """The first thing that is wrong with the values a request supplies, or null."""
     no_station = f"location_id IS NULL OR operation = '{CREATE}' AND location_id = ''"
     flaws = {
@@ -86,7 +87,7 @@ def _fault() -> Column:
             "status": ~F.col("status").isin(STATUSES),
             "metrics": F.size(F.array_except("metrics", F.lit(METRICS))) > 0,
         },
-        changes.UNKNOWN_LOCATION: {"location_id": F.isnull("station_exists")},
+        changes.UNKNOWN_LOCATION: {"location_id": station_is_unknown},
     }
     return F.coalesce(
         *(

@@ -4,41 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import is_blank
+from airledger.operators.joins import look_up
 from airledger.operators.ordering import cut_into_ranges, with_running
 from airledger.registry import changes
 from airledger.registry.changes import AFTER_ALL, BEFORE_ALL, CREATE, DELETE, UPDATE
 from airledger.schemas import LOCATION_FIELDS
-from airledger.session import materialize
 
 TEXT_FIELDS = [name for name, kind in LOCATION_FIELDS.items() if kind == "string"]
 
 
 def judge_location_changes(
-    requests: DataFrame, locations: DataFrame, only: str | None = None
+    requests: DataFrame, locations: DataFrame, used_ids: DataFrame | None = None
 ) -> DataFrame:
-    """The requests, or those of ``only`` one operation, with trimmed text and their ``outcome``.
+    """The requests with trimmed text and their ``outcome``.
 
     A new station needs a name and both coordinates. Updates may set anything, even a null.
     """
     incomplete = is_blank("location_name") | F.expr("latitude IS NULL OR longitude IS NULL")
     fault = F.when(changes.is_operation(CREATE) & incomplete, changes.MISSING_FIELD)
-    requests = changes.trimmed(changes.restricted_to(requests, only), TEXT_FIELDS)
-    checked = requests.withColumn("fault", fault)
-    return materialize(changes.judge_in_order(checked, locations, "location_id"))
+    checked = changes.trimmed(requests, TEXT_FIELDS).withColumn("fault", fault)
+    return changes.judge_in_order(checked, locations, "location_id", used_ids)
 
 
-def changed_locations(locations: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The stations after the applied requests, with their count of ``updates_applied``."""
-    return changes.apply_verdicts(locations, verdicts, "location_id", LOCATION_FIELDS)
-
-
-def removal_report(verdicts: DataFrame, locations: DataFrame, devices: DataFrame) -> DataFrame:
+def removal_report(verdicts: DataFrame, retired: DataFrame, devices: DataFrame) -> DataFrame:
     """Each judged delete, with the removed station's name and the devices left without it."""
     stranded = devices.groupBy("location_id").agg(F.expr("count(*) AS orphaned_devices"))
     removed = (
         changes.applied(verdicts, DELETE)
         .select("change_id", "location_id")
-        .join(locations, "location_id")
+        .join(retired, "location_id")
         .join(stranded, "location_id", "left")
         .select("change_id", "location_name", "orphaned_devices")
     )
@@ -83,3 +77,23 @@ def location_versions(locations: DataFrame, verdicts: DataFrame) -> DataFrame:
         "opener.changed_at AS valid_from",
         "changed_at AS valid_to",
     )
+
+
+def continued_versions(recent: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to upsert so that recent versions, numbered from 1, carry on a stored history.
+
+    A station's first recent version restates its last stored one, unless a roll-out has changed
+    the station in between. That version is then closed instead.
+    """
+    resumed = recent.where("version_no = 1").selectExpr("location_id", "valid_from AS resumed_at")
+    offsets = (
+        stored.groupBy("location_id")
+        .agg(F.expr("max(struct(version_no, valid_from)) AS last"))
+        .join(resumed, "location_id")
+        .selectExpr("*", "last.version_no - int(last.valid_from = resumed_at) AS earlier")
+    )
+    closed = look_up(stored, offsets, ["location_id"]).where("version_no = earlier")
+    renumbered = look_up(recent, offsets, ["location_id"], "left").withColumn(
+        "version_no", F.expr("version_no + zeroifnull(earlier)")
+    )
+    return renumbered.unionByName(closed.withColumn("valid_to", F.col("resumed_at")))

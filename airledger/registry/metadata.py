@@ -29,6 +29,23 @@ def keep_heartbeats(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def with_heartbeats(metadata: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """Metadata with the heartbeats that are not behind it. Other senders get a bare row."""
+    heard = heartbeats.toDF("device_id", "heard_at", "noted_at")
+    is_news = F.expr("heard_at >= nvl(last_seen_at, heard_at)")
+    times = {
+        "last_seen_at": F.greatest("last_seen_at", "heard_at"),
+        "updated_at": F.when(is_news, F.col("noted_at")).otherwise(F.col("updated_at")),
+    }
+    return metadata.join(heard, "device_id", "full").withColumns(times).select(*SENSOR_METADATA)
+
+
+def since_retirement(rows: DataFrame, retired: DataFrame, arrival: str) -> DataFrame:
+    """The rows of devices that were never deleted, and of others those that arrived afterwards."""
+    ends = retired.selectExpr("device_id AS retired_id", "retired_at")
+    return rows.join(ends, F.expr(f"device_id = retired_id AND {arrival} <= retired_at"), "anti")
+
+
 def refreshed_metadata(stored: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
     """The stored table with the touched devices' rows replaced by fresh ones, or else removed."""
     renewed = keep_heartbeats(fresh.join(touched, "device_id", "left_semi"), stored)

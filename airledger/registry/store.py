@@ -1,9 +1,20 @@
 """The registries as a job finds them, and how it stores its changes to them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 
-from airledger.registry import metadata
-from airledger.session import concurrently
+from airledger.registry import changes, metadata
+from airledger.registry.changes import CREATE, DELETE, UPDATE
+from airledger.registry.devices import judge_device_changes
+from airledger.registry.journal import Journal
+from airledger.registry.locations import (
+    continued_versions,
+    judge_location_changes,
+    location_versions,
+)
+from airledger.schemas import DEVICE_FIELDS, LOCATION_FIELDS
+from airledger.session import concurrently, materialize
 from airledger.sources import layouts
 from airledger.sources.tables import Layout
 from airledger.sources.workspace import Workspace
@@ -13,52 +24,133 @@ class RegistryStore:
     """The stations, devices and sensor metadata of a workspace.
 
     A registry is the input table until a job has stored a changed one in the output folder, so
-    jobs that share an output folder build on each other. Input tables are never written to.
+    jobs that share an output folder build on each other. Each request is carried out only once,
+    and an id stays used after its entry is gone. Input tables are never written to.
     """
 
     def __init__(self, workspace: Workspace, now: Column):
-        self.workspace = workspace
-        self._metadata = workspace.table(layouts.SENSOR_METADATA)
-        self.now = now
+        self.workspace, self.now = workspace, now
+        table = workspace.table
+        self._metadata = table(layouts.SENSOR_METADATA)
+        self.retired_locations = table(layouts.RETIRED_LOCATIONS)
+        self.retired_devices = table(layouts.RETIRED_DEVICES)
+        self.location_log = Journal(
+            table(layouts.LOCATION_VERDICTS), "location_id", self._apply_location_verdicts
+        )
+        self.device_log = Journal(
+            table(layouts.DEVICE_VERDICTS), "device_id", self._apply_device_verdicts
+        )
+        self.location_log.catch_up()
+        self.device_log.catch_up()
 
-    def locations(self) -> DataFrame:
-        """The current stations."""
-        return self._current(layouts.LOCATIONS)
+    def locations(self, before: str | None = None) -> DataFrame:
+        """The current stations, or those before the write with that label."""
+        return self.workspace.current(layouts.LOCATIONS, before)
 
-    def devices(self) -> DataFrame:
-        """The current devices."""
-        return self._current(layouts.DEVICES)
+    def devices(self, before: str | None = None) -> DataFrame:
+        """The current devices, or those before the write with that label."""
+        return self.workspace.current(layouts.DEVICES, before)
 
-    def metadata(self) -> DataFrame:
-        """The stored metadata or, if there is none yet, what the registries imply."""
-        if self._metadata.exists():
-            return self._metadata.read()
-        return metadata.sensor_metadata(self.devices(), self.locations(), self.now)
+    def stations_ever(self) -> DataFrame:
+        """Each present or deleted station's last name, and its ``opened_at`` and ``retired_at``."""
+        creates = changes.applied(self.location_log.verdicts(), CREATE)
+        openings = creates.selectExpr("location_id", "changed_at AS opened_at")
+        present = self.locations().select("location_id", "location_name")
+        stations = present.unionByName(self.retired_locations.read(), allowMissingColumns=True)
+        return stations.join(openings, "location_id", "left")
+
+    def metadata(self, before: str | None = None) -> DataFrame:
+        """The stored metadata or, if there is none yet, what the registries and ingest imply."""
+        if self._metadata.manifest(before).version:
+            return self._metadata.read(before)
+        return self._implied_metadata(self.devices(before), self.locations())
+
+    def change_locations(self, only: str | None = None) -> None:
+        """Carry out the new station requests, or those of one operation."""
+        judge = partial(judge_location_changes, locations=self.locations())
+        self.location_log.process(self.workspace.read("location_changes"), only, judge)
+
+    def change_devices(self, only: str | None = None, stations: DataFrame | None = None) -> None:
+        """Carry out the new device requests against the given stations, or the current ones."""
+        stations = self.locations() if stations is None else stations
+        judge = partial(judge_device_changes, devices=self.devices(), stations=stations, only=only)
+        self.device_log.process(self.workspace.read("device_changes"), only, judge)
 
     def sync_metadata(self) -> None:
-        """Upsert every device's metadata, without setting a heartbeat back."""
-        fresh = metadata.sensor_metadata(self.devices(), self.locations(), self.now)
+        """Upsert every device's metadata and ingest's heartbeats, without setting one back."""
+        fresh = self._implied_metadata(self.devices(), self.locations())
         self._metadata.upsert(metadata.keep_heartbeats(fresh, self._metadata.read()))
 
-    def save_locations(self, locations: DataFrame) -> None:
+    def reconcile_metadata(self) -> None:
+        """Make the metadata exactly what its sources imply, if any of them has changed.
+
+        A device whose station has been deleted keeps its row, with that station's last name.
+        """
+        sources = (layouts.LOCATIONS, layouts.DEVICES, layouts.HEARTBEAT)
+        versions = (self.workspace.table(layout).manifest().version for layout in sources)
+        label = "_".join(["reconciled", *map(str, versions)])
+        if label not in self._metadata.manifest().labels:
+            implied = self._implied_metadata(self.devices(), self.stations_ever())
+            self._metadata.replace(implied, label)
+
+    def save_locations(self, locations: DataFrame, label: str = "") -> None:
         """Store the whole station registry, and carry new names over to any stored metadata."""
         table = self.workspace.table(layouts.LOCATIONS)
-        table.replace(locations)
+        table.replace(locations, label)
         if self._metadata.exists():
             renamed = metadata.renamed_stations(self._metadata.read(), table.read(), self.now)
-            self._metadata.upsert(renamed)
+            self._metadata.upsert(renamed, label)
 
-    def save_devices(self, devices: DataFrame, touched: DataFrame) -> None:
+    def save_devices(self, devices: DataFrame, touched: DataFrame, label: str = "") -> None:
         """Store the whole device registry, and renew or remove the touched devices' metadata."""
         fresh = metadata.sensor_metadata(devices, self.locations(), self.now)
         touched_ids = touched.select("device_id").distinct()
-        refreshed = metadata.refreshed_metadata(self.metadata(), fresh, touched_ids)
+        refreshed = metadata.refreshed_metadata(self.metadata(label), fresh, touched_ids)
         concurrently(
             self.workspace.spark,
-            lambda: self.workspace.table(layouts.DEVICES).replace(devices),
-            lambda: self._metadata.replace(refreshed),
+            lambda: self.workspace.table(layouts.DEVICES).replace(devices, label),
+            lambda: self._metadata.replace(refreshed, label),
         )
 
-    def _current(self, layout: Layout) -> DataFrame:
-        table = self.workspace.table(layout)
-        return table.read() if table.exists() else self.workspace.read(layout.name)
+    def _implied_metadata(self, devices: DataFrame, stations: DataFrame) -> DataFrame:
+        heard = self.workspace.table(layouts.HEARTBEAT).read()
+        heartbeats = metadata.since_retirement(heard, self.retired_devices.read(), "updated_at")
+        registered = metadata.sensor_metadata(devices, stations, self.now)
+        return metadata.with_heartbeats(registered, heartbeats)
+
+    def _apply_location_verdicts(self, verdicts: DataFrame, only: str | None, label: str) -> None:
+        before = self.locations(label)
+        change = (before, verdicts, "location_id", LOCATION_FIELDS)
+        history = self.workspace.table(layouts.LOCATION_VERSIONS)
+
+        def keep_versions() -> None:
+            recent = location_versions(before, verdicts)
+            history.upsert(continued_versions(recent, history.read(before=label)), label)
+
+        writes = [
+            lambda: self.save_locations(changes.apply_verdicts(*change), label),
+            lambda: self._keep_rejected("rejected_location_changes", verdicts, label),
+        ]
+        if only in (None, DELETE):
+            retired = changes.retired_entries(*change)
+            writes.append(lambda: self.retired_locations.append(retired, label))
+        if only is None or history.exists():
+            writes.append(keep_versions)
+        concurrently(self.workspace.spark, *writes)
+
+    def _apply_device_verdicts(self, verdicts: DataFrame, only: str | None, label: str) -> None:
+        change = (self.devices(label), verdicts, "device_id", DEVICE_FIELDS)
+        touched = changes.applied(verdicts, CREATE, UPDATE, DELETE)
+        writes = [
+            lambda: self.save_devices(materialize(changes.apply_verdicts(*change)), touched, label),
+            lambda: self._keep_rejected("rejected_device_changes", verdicts, label),
+        ]
+        if only in (None, DELETE):
+            described = self.metadata(label).selectExpr("device_id", "true AS metadata_removed")
+            retired = changes.retired_entries(*change).join(described, "device_id", "left")
+            writes.append(lambda: self.retired_devices.append(retired, label))
+        concurrently(self.workspace.spark, *writes)
+
+    def _keep_rejected(self, name: str, verdicts: DataFrame, label: str) -> None:
+        table = self.workspace.table(Layout(name, dict(verdicts.dtypes)))
+        table.append(changes.rejected(verdicts), label)

@@ -56,13 +56,20 @@ ALERT_DETAILS = {
 ALERT = READING_HEADER | ALERT_DETAILS
 
 SIGNAL_MEANS = {f"avg_{signal}": "double" for signal in SIGNALS}
+WINDOW_FIGURES = {"sample_count": "bigint", **SIGNAL_MEANS, "max_aqi": "int"}
 AGGREGATE = {
     "device_id": "string",
     "location_id": "string",
     "window_start": "timestamp",
     "window_end": "timestamp",
     "utc_day": "date",
-    "sample_count": "bigint",
+    **WINDOW_FIGURES,
+}
+
+DAILY_SUMMARY = {
+    **pick(READING, "device_id", "utc_day"),
+    "reading_count": "bigint",
+    "valid_count": "bigint",
     **SIGNAL_MEANS,
     "max_aqi": "int",
 }
@@ -96,6 +103,14 @@ COOLDOWN = {"paged_at_ms": "bigint", "paged_critical": "boolean", "suppressed":
 DELIVERY = {"client_id": "string"} | pick(
     READING, "device_id", "ts", "location_id", *SIGNALS, "alert_level", "processed_at"
 )
+ROUTED_READING = {
+    "client_id": "string",
+    "origin": "string",
+    "source_id": "bigint",
+    "polled": "boolean",
+    "received_at": "timestamp",
+    **pick(READING, "device_id", "ts", "location_id", *SIGNALS, "alert_level"),
+}
 CONFIRMED_ALERT = MESSAGE_ID | pick(READING, "device_id", "location_id", "ts", "alert_level")
 UNIQUE_READING = pick(READING, "device_id", "location_id", "ts", *SIGNALS)
 SEVERITY_CHANGE = {
@@ -127,6 +142,13 @@ DEVICE_DETAILS = {
 }
 DEVICE_FIELDS = DEVICE_DETAILS | {"last_seen_at": "timestamp"}
 LOCATION = {"location_id": "string"} | LOCATION_FIELDS | AUDIT_TIMES
+LOCATION_VERSION = {
+    "location_id": "string",
+    "version_no": "int",
+    **LOCATION_FIELDS,
+    "valid_from": "timestamp",
+    "valid_to": "timestamp",
+}
 DEVICE = {"device_id": "string"} | DEVICE_FIELDS | AUDIT_TIMES
 
 HEARTBEAT = pick(DEVICE, "device_id", "last_seen_at", "updated_at")
@@ -145,6 +167,7 @@ DIRECT_READING = {"submission_id": "bigint", "received_at": "timestamp"} | UNIQU
 
 INPUT_TABLES = {
     "sensor_messages": MESSAGE,
+    "clock_fault_messages": MESSAGE,
     "archived_readings": RAW_READING,
     "direct_readings": DIRECT_READING,
     "message_labels": MESSAGE_ID | {"scenario": "string"},

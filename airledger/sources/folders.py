@@ -1,12 +1,9 @@
-"""Read-only questions to whichever file system a path names, such as HDFS or an object store."""
+"""Small files and listings on whichever file system a path names, such as HDFS or S3."""
 
-import math
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-
-# Spark does not split files finer than this, although far less compressed input can fill a task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,17 +25,42 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name[:-1] for name in listing.split(parent)[1:])
 
 
-def spread_if_small(rows: DataFrame, path: str, *by: Column | str) -> DataFrame:
-    """Deal rows out to idle cores if the files at the path are too small for Spark to split.
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    try:
+        stream = file_system.open(location)
+        try:
+            return _java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+    except Py4JJavaError as failure:
+        raise OSError(f"cannot read {path}") from failure
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. Until that is done, a reader may find it incomplete."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
 
-    This pays before costly work on every row, such as JSON. A large input is left as it is.
-    """
-    spark = rows.sparkSession
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, and tell whether it did or another had the name already."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
     file_system, location = resolve(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *by) if tasks >= 2 * splits else rows
+    _, written = resolve(spark, draft)
+    return not file_system.exists(location) and file_system.rename(written, location)
 
 
 def resolve(spark: SparkSession, path: str):

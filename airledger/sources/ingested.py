@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.operators.aggregates import rolling_aggregates
 from airledger.operators.alerts import alert_records
 from airledger.operators.history import device_history, location_history
+from airledger.operators.joins import look_up
+from airledger.operators.keyed import conform_schema
 from airledger.operators.latest import latest_per_device
 from airledger.sources import layouts
-from airledger.sources.tables import Layout
+from airledger.sources.tables import Layout, days_of
 from airledger.sources.workspace import Workspace
 
 # What each table holds after the ingest of a backlog, as a function of its valid readings.
@@ -23,17 +25,26 @@ _DERIVATIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def ingested(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, layout: Layout
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    layout: Layout,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """A table from ingest's output folder or, without such a folder, derived from the message log.
 
     Reading the stored table is far cheaper than parsing the log again, and is what a job that
-    runs regularly should do.
+    runs regularly should do. ``wanted`` has pairs of an id and a ``utc_day``. Given it, other days
+    may be left unread and other ids underived.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     if warehouse_dir is None:
-        return _DERIVATIONS[layout.name](workspace.valid_readings()).selectExpr(*layout.schema)
+        readings = workspace.valid_readings()
+        if wanted is not None:
+            ids = wanted.drop("utc_day").distinct()
+            readings = look_up(readings, ids, ids.columns, "left_semi")
+        return conform_schema(_DERIVATIONS[layout.name](readings), layout.schema)
     table = workspace.table(layout)
     if not table.exists():
         raise FileNotFoundError(f"{warehouse_dir} has no table {layout.name}")
-    return table.read()
+    return table.read(days=None if wanted is None else days_of(wanted.dropna()))

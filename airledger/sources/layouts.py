@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from airledger import schemas
-from airledger.schemas import MESSAGE_ID, READING, pick
+from airledger.schemas import MESSAGE_ID, READING, ddl, pick
 from airledger.sources.tables import Layout
 
 _BY_DEVICE = ("device_id",)
@@ -27,38 +27,69 @@ LOCATION_HISTORY = Layout(
 )
 ALERTS = Layout(
     "alerts",
-    schemas.ALERT | MESSAGE_ID,
+    schemas.ALERT | MESSAGE_ID | pick(READING, "processed_at"),
     key=("utc_day", "device_id", "ts"),
     precedence=("message_id",),
     by_day=True,
 )
+# A window names the query that wrote it. If several did, it also lists what each of them counted.
+_WRITER = {"writer": "string"}
+_SHARES = {"shares": f"array<struct<{ddl(_WRITER | schemas.WINDOW_FIGURES)}>>"}
 AGGREGATES = Layout(
     "aggregates",
-    schemas.AGGREGATE,
+    schemas.AGGREGATE | _WRITER | _SHARES,
     key=("utc_day", "device_id", "window_start", "location_id"),
     by_day=True,
 )
 LATEST = Layout("latest", schemas.LATEST_READING | MESSAGE_ID, key=_BY_DEVICE)
 HEARTBEAT = Layout("heartbeat", schemas.HEARTBEAT, key=_BY_DEVICE)
-METRICS = Layout("metrics", schemas.BATCH_METRICS, key=("batch_id",))
+METRICS = Layout("metrics", schemas.BATCH_METRICS | {"label": "string"}, key=("batch_id",))
 MINUTE_METRICS = Layout("minute_metrics", schemas.BATCH_METRICS, key=("batch_id",))
-# A session that has become part of one with an earlier start is marked as absorbed.
+# A session's row is marked as absorbed once the session is filed under another start or day.
 SESSIONS = Layout(
-    "sessions", schemas.SESSION | {"absorbed": "boolean"}, key=("device_id", "started_at")
+    "sessions",
+    schemas.SESSION | _DAY | {"absorbed": "boolean"},
+    key=("utc_day", "device_id", "started_at"),
+    by_day=True,
+)
+
+# Valid readings that are kept out of the windows, or out of days that the history has expired.
+PREMATURE_READINGS = Layout("premature_readings", READING | MESSAGE_ID)
+BELATED_READINGS = replace(DEVICE_HISTORY, name="belated_readings")
+DAILY_SUMMARIES = Layout(
+    "daily_summaries", schemas.DAILY_SUMMARY, key=("utc_day", "device_id"), by_day=True
 )
 
 LOCATIONS = Layout("locations", schemas.LOCATION, key=("location_id",))
+LOCATION_VERSIONS = Layout(
+    "location_versions", schemas.LOCATION_VERSION, key=("location_id", "version_no")
+)
 DEVICES = Layout("devices", schemas.DEVICE, key=_BY_DEVICE)
 SENSOR_METADATA = Layout("sensor_metadata", schemas.SENSOR_METADATA, key=_BY_DEVICE)
 
+# Every request that has been judged, and what is kept of the entries that have been deleted.
+_VERDICT = {"outcome": "string", "run_no": "bigint"}
+_RETIRED_AT = {"retired_at": "timestamp"}
+LOCATION_VERDICTS = Layout("location_verdicts", schemas.INPUT_TABLES["location_changes"] | _VERDICT)
+DEVICE_VERDICTS = Layout("device_verdicts", schemas.INPUT_TABLES["device_changes"] | _VERDICT)
+RETIRED_LOCATIONS = Layout(
+    "retired_locations", pick(schemas.LOCATION, "location_id", "location_name") | _RETIRED_AT
+)
+RETIRED_DEVICES = Layout(
+    "retired_devices",
+    {"device_id": "string", "external_id": "string", "metadata_removed": "boolean"} | _RETIRED_AT,
+)
+
 CHANGE_FEED = Layout("change_feed", schemas.ANNOUNCEMENT)
 LIVE_ALERTS = Layout("live_alerts", schemas.NOTICE)
 SUBSCRIBED_FEED = Layout("subscribed_feed", schemas.DELIVERY)
 PAGES = Layout("pages", schemas.PAGE)
 SEVERITY_CHANGES = Layout("severity_changes", schemas.SEVERITY_CHANGE)
-UNIQUE_READINGS = Layout("unique_readings", schemas.UNIQUE_READING)
+UNIQUE_READINGS = Layout("unique_readings", schemas.UNIQUE_READING | _DAY, by_day=True)
 CONFIRMED_ALERTS = Layout("confirmed_alerts", schemas.CONFIRMED_ALERT | _DAY, by_day=True)
-SUBMISSION_FEED = Layout("submission_feed", schemas.DIRECT_READING)
+SUBMISSION_FEED = Layout("submission_feed", schemas.DIRECT_READING | _DAY, by_day=True)
+SALVAGED_MESSAGES = Layout("salvaged_messages", MESSAGE_ID)
+ROUTED_READINGS = Layout("routed_readings", schemas.ROUTED_READING)
 
 # What the feeds remember between micro-batches. Each feed keeps its own copy with its progress.
 NEWEST_HEARD = Layout(
@@ -66,3 +97,9 @@ NEWEST_HEARD = Layout(
 )
 COOLDOWNS = Layout("cooldowns", pick(READING, "device_id") | schemas.COOLDOWN, key=_BY_DEVICE)
 ALERTS_HEARD = Layout("alerts_heard", schemas.CONFIRMED_ALERT | _DAY, by_day=True)
+
+
+def before_enrichment(layout: Layout) -> Layout:
+    """A table of readings as old installations have it: without scores, levels and latencies."""
+    columns = [name for name in layout.schema if name in schemas.RAW_READING]
+    return replace(layout, schema=pick(layout.schema, *columns), precedence=())

@@ -2,23 +2,27 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.keyed import conform_schema, last_per_key
 from airledger.schemas import Schema, ddl
-from airledger.sources import folders
+from airledger.session import cached
+from airledger.sources import folders, manifests
+from airledger.sources.manifests import Manifest, Parts
 
 DAY_COLUMN = "utc_day"
 
-# Keyed tables without days are read by every micro-batch, so they compact themselves this often.
+# A day, or a table without days, merges its newest writes once it has more than this many.
 WRITES_BETWEEN_COMPACTIONS = 16
 
-_WRITE_FOLDER = re.compile(r"write_id=(\d+)-(whole|part)-(\w*)-\w+")
+# Days are named as Spark writes them, like "2025-11-10". None stands for all days.
+Days = Collection[str] | None
 
 
 @dataclass(frozen=True)
@@ -44,154 +48,201 @@ class Layout:
 class Table(Protocol):
     """What the ingest job needs from a stored table."""
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, if possible without the write labelled ``before``."""
+    def read(self, before: str | None = None, days: Days = None) -> DataFrame:
+        """The current rows of the days, if possible without the write labelled ``before``."""
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows with distinct keys. Columns that they omit keep their stored values."""
 
 
-class _Write(NamedTuple):
-    path: str
-    number: int
-    whole: bool
-    label: str
+def days_of(rows: DataFrame) -> set[str]:
+    """The distinct values of ``utc_day``, which are no more than the calendar has."""
+    days = rows.select(DAY_COLUMN).distinct().selectExpr(f"string({DAY_COLUMN})")
+    return {day for (day,) in days.collect()}
 
 
 @dataclass(frozen=True)
 class FolderTable:
     """A table in which every write is a new subfolder and readers keep the winner per key.
 
-    A write costs only as much as the rows it brings, and nothing is overwritten or removed.
-    A subfolder counts once Spark has marked it as complete, so a crashed write is never seen.
-    A write with a label happens at most once, which makes replayed micro-batches harmless.
-    A table takes one writer at a time, and any number of readers.
+    A write counts once the table's manifest names it, so a crashed write is never seen. Writing
+    costs only as much as the rows that it brings, and reading only as much as the days asked for,
+    however old the table is. No data is overwritten or removed. A write with a label happens at
+    most once, which makes replayed micro-batches harmless. Keyword arguments of a write become
+    the table's ``notes`` at the same moment. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
 
+    def manifest(self, before: str | None = None) -> Manifest:
+        """What the table consists of now, or before the write with that label."""
+        return manifests.load(self.spark, self.path, before)
+
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._live_writes())
-
-    def has_write(self, label: str) -> bool:
-        """Whether the write with that label has happened."""
-        return any(self._is_complete(write) for write in self._all_writes() if write.label == label)
+        return self.manifest().version > 0
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write with that label."""
-        return self._merge(self._live_writes(before))
+    def read(self, before: str | None = None, days: Days = None) -> DataFrame:
+        """The current rows of the days, or those before the write with that label."""
+        parts = self.manifest(before).parts
+        if days is not None:
+            parts = {part: parts[part] for part in _parts_of(days) if part in parts}
+        return self._merge(parts)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Add complete rows."""
-        self._write(rows, "part", label)
+        written = self._write(rows, label, (), notes)
+        crowded = (part for part in written if len(written[part]) > WRITES_BETWEEN_COMPACTIONS)
+        self._compact({part: self._worth_merging(part, written[part]) for part in crowded})
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows with distinct keys. Omitted columns survive, and a supplied null clears."""
         key = list(self.layout.key)
         omitted = [name for name in self.layout.schema if name not in rows.columns]
-        if omitted:
-            rows = rows.join(self.read().select(*key, *omitted), key, "left")
-        self.append(rows, label)
-        if not self.layout.by_day and len(self._live_writes()) > WRITES_BETWEEN_COMPACTIONS:
-            self.compact()
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make the rows the table's whole content. Readers see the old one until they are in."""
-        self._write(rows, "whole", label)
+        if not omitted:
+            self.append(rows, label)
+            return
+        with cached(rows):
+            stored = self.read(days=days_of(rows) if self.layout.by_day else None)
+            self.append(rows.join(stored.select(*key, *omitted), key, "left"), label)
+
+    def replace(self, rows: DataFrame | None, label: str = "", days: Days = None, **notes) -> None:
+        """Make the rows, if any, the whole content of the days. Until then the old one shows."""
+        self._write(rows, label, days, notes)
+
+    def note(self, **notes) -> None:
+        """Remember a few small values with the table."""
+        self._write(None, "", (), notes)
+
+    def widen(self) -> list[str]:
+        """Add the layout's columns that the table lacks, as nulls. No file is rewritten."""
+        stored = self.manifest().columns
+        missing = [name for name in self.layout.schema if name not in stored]
+        if missing:
+            self._write(None, "", (), {})
+        return missing
 
     def compact(self) -> None:
-        """Rewrite the table as it stands, so that readers have nothing left to merge.
+        """Rewrite the days that have several writes, so that readers have nothing left to merge.
 
-        The copy takes the place of the newest write that it includes. It can therefore be made
-        while the table's writer goes on, whose later writes stay on top of it.
+        The copy takes the place of the writes that it includes. It can therefore be made while the
+        table's writer goes on, whose later writes stay on top of it.
         """
-        writes = self._live_writes()
-        if len(writes) > 1:
-            self._write(self.clustered(self._merge(writes)), "whole", number=writes[0].number)
+        self._compact({part: own for part, own in self.manifest().parts.items() if len(own) > 1})
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows arranged for few, evenly sized files, each with its own range of keys."""
         key = self.layout.key
-        return rows.repartitionByRange(*key) if key else rows.hint("rebalance")
+        days = [DAY_COLUMN] if self.layout.by_day else []
+        return rows.repartitionByRange(*key) if key else rows.hint("rebalance", *days)
 
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now."""
-        return [write.path for write in self._live_writes()]
+        return self._folders(self.manifest().parts)
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders that neither a reader nor a replay of the last labelled write would need.
+        """Former subfolders that neither a reader nor a replay of the last labelled write needs.
 
         They are left for a retention policy to expire, once readers that began earlier are done.
         """
-        writes = self._all_writes()
-        needed = self._live_writes()
-        labelled = (write for write in reversed(writes) if write.label)
-        if replayable := next(filter(self._is_complete, labelled), None):
-            needed += [replayable, *self._live_writes(before=replayable.label)]
-        oldest_needed = min((write.path for write in needed), default="")
-        return [write.path for write in writes if write.path < oldest_needed]
-
-    def _merge(self, writes: list[_Write]) -> DataFrame:
+        newest = self.manifest()
+        replayed = self.manifest(before=next(reversed(newest.labels), None))
+        earlier = manifests.history(self.spark, self.path, newest.version)
+        former = {folder for manifest in earlier for folder in self._folders(manifest.parts)}
+        unused = former.difference(self._folders(newest.parts), self._folders(replayed.parts))
+        return sorted(folder for folder in unused if folders.exists(self.spark, folder))
+
+    def _folders(self, parts: Parts) -> list[str]:
+        return [f"{self.path}/{write}{part}" for part, writes in parts.items() for write in writes]
+
+    def _merge(self, parts: Parts) -> DataFrame:
+        """Only the rows of days with several writes are shuffled."""
         layout = self.layout
-        if not writes:
+
+        def scan(chosen: Parts) -> DataFrame:
+            return self.spark.read.load(
+                self._folders(chosen),
+                format=layout.file_format,
+                schema=ddl({**layout.schema, "write_id": "string"}),
+                basePath=self.path,
+            )
+
+        contested = {part: own for part, own in parts.items() if layout.key and len(own) > 1}
+        settled = {part: own for part, own in parts.items() if part not in contested}
+        scans = [scan(settled)] if settled else []
+        if contested:
+            order = [*layout.precedence, "write_id"]
+            scans.append(last_per_key(scan(contested), layout.key, order))
+        if not scans:
             return conform_schema(self.spark.range(0).drop("id"), layout.schema).limit(0)
-        rows = self.spark.read.load(
-            [write.path for write in writes],
-            format=layout.file_format,
-            schema=ddl({**layout.schema, "write_id": "string"}),
-            basePath=self.path,
-        )
-        if layout.key and len(writes) > 1:
-            rows = last_per_key(rows, layout.key, [*layout.precedence, "write_id"])
-        return rows.selectExpr(*layout.schema)
+        return reduce(DataFrame.union, (rows.selectExpr(*layout.schema) for rows in scans))
 
-    def _write(
-        self, rows: DataFrame, extent: str, label: str = "", number: int | None = None
-    ) -> None:
+    def _write(self, rows: DataFrame | None, label: str, replaced: Days, notes: dict) -> Parts:
+        """Put rows in the place of some days, and return the writes of the parts that got any."""
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label takes only letters, digits and underscores: {label!r}")
-        if label and self.has_write(label):
-            return
-        if number is None:
-            number = max((write.number + 1 for write in self._all_writes()), default=0)
-        layout = self.layout
+        current = self.manifest()
+        if label in current.labels:
+            if rows is not None:
+                # A stateful stream saves its state only while its batch is being computed.
+                rows.write.save(format="noop", mode="append")
+            return {}
+        name = f"write_id={current.version:010d}-{label}-{uuid.uuid4().hex[:8]}"
+        filled = [] if rows is None else self._save(rows, name)
+
+        def change(old: Manifest) -> Manifest:
+            emptied = old.parts if replaced is None else set(_parts_of(replaced))
+            parts = {part: writes for part, writes in old.parts.items() if part not in emptied}
+            parts |= {part: [*parts.get(part, []), name] for part in filled}
+            return old.followed_by(parts, self.layout.schema, label, notes)
+
+        parts = manifests.commit(self.spark, self.path, change).parts
+        return {part: parts[part] for part in filled}
+
+    def _save(self, rows: DataFrame, name: str) -> list[str]:
+        """Write a new subfolder, and return the parts that it has."""
+        layout, path = self.layout, f"{self.path}/{name}"
         rows = rows.selectExpr(*layout.schema)
         if layout.key:
             rows = rows.sortWithinPartitions(*layout.key)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/write_id={number:010d}-{extent}-{label}-{uuid.uuid4().hex[:8]}",
+        rows.write.save(
+            path,
             format=layout.file_format,
             partitionBy=DAY_COLUMN if layout.by_day else None,
             ignoreNullFields=False,
         )
+        if not layout.by_day:
+            return [""]
+        return [f"/{child}" for child in folders.children(self.spark, path) if "=" in child]
+
+    def _worth_merging(self, part: str, writes: list[str]) -> list[str]:
+        """The writes from the first that is no larger than all later ones together.
 
-    def _all_writes(self) -> list[_Write]:
-        names = map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.path))
-        return [
-            _Write(f"{self.path}/{name[0]}", int(name[1]), name[2] == "whole", name[3])
-            for name in names
-            if name
-        ]
-
-    def _live_writes(self, before: str | None = None) -> list[_Write]:
-        """The complete writes back to the last one that holds the whole table."""
-        writes = self._all_writes()
-        for place, write in enumerate(writes):
-            if before and write.label == before and self._is_complete(write):
-                writes = writes[:place]
-                break
-        live = []
-        for write in filter(self._is_complete, reversed(writes)):
-            live.append(write)
-            if write.whole:
-                break
-        return live
-
-    def _is_complete(self, write: _Write) -> bool:
-        return folders.exists(self.spark, f"{write.path}/_SUCCESS")
+        A row is thus rewritten a logarithmic number of times, and not with every few batches.
+        """
+        sizes = [folders.size(self.spark, folder) for folder in self._folders({part: writes})]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return writes[min(next(small, len(writes)), len(writes) - 2) :]
+
+    def _compact(self, merged: Parts) -> None:
+        if not merged:
+            return
+        # Numbers decide between writes, so this one takes that of the newest which it includes.
+        newest = max(writes[-1] for writes in merged.values()).partition("-")[0]
+        name = f"{newest}-merged-{uuid.uuid4().hex[:8]}"
+        self._save(self.clustered(self._merge(merged)), name)
+
+        def change(old: Manifest) -> Manifest:
+            parts = {
+                part: sorted({name, *writes}.difference(merged[part]))
+                for part, writes in old.parts.items()
+                if part in merged and set(merged[part]) <= set(writes)
+            }
+            return old.followed_by(old.parts | parts, self.layout.schema)
+
+        manifests.commit(self.spark, self.path, change)
 
 
 @dataclass(frozen=True)
@@ -207,9 +258,11 @@ class ConnectorTable:
     layout: Layout
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, days: Days = None) -> DataFrame:
         """The current rows. The database keeps no earlier state, so ``before`` has no effect."""
         rows = self.spark.read.load(format=self.connector, table=self.layout.name, **self.options)
+        if days is not None:
+            rows = rows.where(F.col(DAY_COLUMN).isin([F.lit(day).cast("date") for day in days]))
         return rows.select(*(F.col(name).cast(kind) for name, kind in self.layout.schema.items()))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -218,3 +271,7 @@ class ConnectorTable:
         rows.select(*supplied).write.save(
             format=self.connector, mode="append", table=self.layout.name, **self.options
         )
+
+
+def _parts_of(days: Iterable[str]) -> list[str]:
+    return [f"/{DAY_COLUMN}={day}" for day in sorted(days)]

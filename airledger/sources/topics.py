@@ -3,17 +3,18 @@
 Both deliver ``message_id``, ``received_at``, ``message_key`` and ``payload``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import MINUTE, period_number
-from airledger.schemas import MESSAGE, ddl
+from airledger.schemas import MESSAGE, Schema, ddl
 from airledger.sources import folders
 
+DEFAULT_TOPIC = "sensor-readings"
+
 # A message id is the Kafka offset followed by the partition number in this many bits.
 _PARTITION_BITS = 16
 
@@ -25,6 +26,24 @@ class Topic(Protocol):
         """The messages as a stream. With ``at_once``, a backlog comes as one delivery."""
 
 
+def parse_options(settings: Iterable[str]) -> dict[str, str]:
+    """A connector's options from texts like ``name=value``."""
+    return dict(setting.split("=", 1) for setting in settings)
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: Schema, delivery_bytes: int | None = None
+) -> DataFrame:
+    """A Parquet file or a growing folder of them as a stream, in deliveries of about that size."""
+    # By default, a file that is moved in with a modification time over a week old is skipped.
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+    if delivery_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", delivery_bytes)
+    # File streams refuse the path of a single file, but not a pattern that matches it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A message log in one Parquet file or a folder of them.
@@ -40,17 +59,11 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages."""
-        return self._spread(self.spark.read.schema(ddl(MESSAGE)).parquet(self.path))
+        return self.spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def read_stream(self, at_once: bool = False) -> DataFrame:
         """The messages as a stream. With ``at_once``, all unread files come as one delivery."""
-        # By default, a file that is moved in with a modification time over a week old is skipped.
-        reader = self.spark.readStream.schema(ddl(MESSAGE)).option("maxFileAge", "36500d")
-        if not at_once:
-            reader = reader.option("maxBytesPerTrigger", self.delivery_bytes)
-        # File streams refuse the path of a single file, but not a pattern that matches it.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return self._spread(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        return file_stream(self.spark, self.path, MESSAGE, None if at_once else self.delivery_bytes)
 
     def deliver(self, messages: DataFrame) -> None:
         """Append messages that already have their ids and arrival times."""
@@ -65,11 +78,6 @@ class FolderTopic:
         stamps = {"message_id": message_id, "received_at": F.current_timestamp()}
         self.deliver(messages.withColumns(stamps))
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        # A device's bursts stay together, so that later steps can still reduce them locally.
-        burst = period_number("received_at", 10 * MINUTE)
-        return folders.spread_if_small(messages, self.path, "message_key", burst)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -2,15 +2,20 @@
 
 import time
 import uuid
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airledger.functions.times import instant
 from airledger.operators.enrichment import enrich_messages, valid_readings, within_ranges
 from airledger.schemas import INPUT_TABLES, ddl
 from airledger.session import configure, shared_folder
-from airledger.sources.folders import children, spread_if_small
+from airledger.sources.folders import children
 from airledger.sources.tables import FolderTable, Layout
-from airledger.sources.topics import FolderTopic
+from airledger.sources.topics import FolderTopic, file_stream
 
 _MESSAGE_LOG = "sensor_messages.parquet"
 
@@ -33,6 +38,11 @@ class Workspace:
         """The folder that holds the stored tables, models and saved progress."""
         return self._chosen_output_dir or f"{shared_folder(self.spark)}/job-{self._job_id}"
 
+    @property
+    def is_resumable(self) -> bool:
+        """Whether the output folder was chosen, so that a later job can be given the same."""
+        return bool(self._chosen_output_dir)
+
     @property
     def topic(self) -> FolderTopic:
         """The log of sensor messages."""
@@ -47,9 +57,9 @@ class Workspace:
         """An input table under its declared schema."""
         return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self._input_path(name))
 
-    def read_spread(self, name: str, *by: str) -> DataFrame:
-        """The same for costly work on every row: a small table is dealt out to all cores."""
-        return spread_if_small(self.read(name), self._input_path(name), *by)
+    def read_stream(self, name: str) -> DataFrame:
+        """An input table as a stream, whose unread files come as one delivery."""
+        return file_stream(self.spark, self._input_path(name), INPUT_TABLES[name])
 
     def readings(self) -> DataFrame:
         """The enriched readings in the message log, valid or not, repeats included."""
@@ -71,6 +81,11 @@ class Workspace:
         """A stored table in the output folder."""
         return FolderTable(self.spark, f"{self.output_dir}/{layout.name}", layout)
 
+    def current(self, layout: Layout, before: str | None = None) -> DataFrame:
+        """A registry as it is stored or, until a job has changed it, the input table."""
+        table = self.table(layout)
+        return table.read(before) if table.manifest(before).version else self.read(layout.name)
+
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> FolderTable:
         """Store rows as the new content of the named output."""
         table = self.table(Layout(name, dict(rows.dtypes), file_format=file_format))
@@ -79,10 +94,10 @@ class Workspace:
 
     def saved(self, name: str) -> DataFrame:
         """The rows that were last saved as the named Parquet output."""
-        live = self.table(Layout(name, schema={})).live_folders()
-        if not live:
+        columns = self.table(Layout(name, schema={})).manifest().columns
+        if not columns:
             raise FileNotFoundError(f"nothing has been saved as {name} in {self.output_dir}")
-        return self.spark.read.parquet(*live)
+        return self.table(Layout(name, columns)).read()
 
     def new_folder(self, name: str) -> str:
         """An unused path under the named output. Such paths sort by when they were given out."""
@@ -95,6 +110,14 @@ class Workspace:
             raise FileNotFoundError(f"nothing has been saved as {name} in {self.output_dir}")
         return f"{self.output_dir}/{name}/{names[-1]}"
 
+    def replay(self, messages: DataFrame, cuts: Sequence[datetime]) -> Iterator[FolderTopic]:
+        """Copy messages to a new topic in parts, cut by arrival, and yield it after each part."""
+        topic = FolderTopic(self.spark, self.new_folder("deliveries"))
+        reached = [F.col("received_at") >= instant(cut) for cut in sorted(cuts)]
+        for started, ended in pairwise([F.lit(True), *reached, F.lit(False)]):
+            topic.deliver(messages.where(started & ~ended))
+            yield topic
+
     def progress_dir(self, stream_name: str) -> str:
         """Where the named stream saves how far it has read and what it remembers."""
         return f"{self.output_dir}/progress/{stream_name}"

@@ -7,7 +7,6 @@ label, so a replay neither repeats nor loses anything.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,149 +17,119 @@ from airledger.functions.times import MINUTE, duration, period_number
 from airledger.operators.alerts import confirmed_alerts, live_alerts
 from airledger.operators.cooldown import apply_cooldown
 from airledger.operators.enrichment import valid_readings
-from airledger.operators.feed import POLL_SECONDS, change_feed, poll_candidates, subscribe_devices
+from airledger.operators.feed import POLL_SECONDS, change_feed, subscribe_devices, with_origin
 from airledger.operators.fleet import severity_changes
+from airledger.operators.history import side_by_side, with_day
 from airledger.operators.joins import look_up
-from airledger.operators.keyed import last_per_key
-from airledger.operators.latest import latest_per_device, not_behind
-from airledger.schemas import CONFIRMED_ALERT, MESSAGE_ID, NOTICE_HEADER, READING, SIGNALS, pick
+from airledger.operators.keyed import conform_schema, last_per_key
+from airledger.operators.latest import NEWEST_OF_BOTH
+from airledger.schemas import CONFIRMED_ALERT, NOTICE_HEADER, READING, SIGNALS, UNIQUE_READING
 from airledger.session import cached, concurrently
 from airledger.sources import layouts
-from airledger.sources.tables import FolderTable, Layout
-from airledger.streaming.runner import MicroBatch, Run
+from airledger.sources.tables import FolderTable, days_of
+from airledger.streaming.polls import PolledStream, Polls
+from airledger.streaming.runner import MicroBatch, Run, await_all
+from airledger.streaming.sinks import unseen
 
+# A standing table, which is looked up afresh for every batch.
+Lookup = Callable[[], DataFrame]
 
-@dataclass(frozen=True)
-class Polls:
-    """What a micro-batch adds: each device's candidate per poll, and what was heard before."""
 
-    candidates: DataFrame
-    heard: DataFrame
-    label: str
-
-    def announcements(self) -> DataFrame:
-        """The candidates that move their device forward in time."""
-        return change_feed(self.candidates, self.heard)
-
-
-@dataclass(frozen=True)
-class PolledStream:
-    """A stream of enriched readings, looked at once per fixed period of arrival time.
-
-    Attributes:
-        whole_deliveries: Whether no poll is ever split between micro-batches, as with a backlog
-            that is read at once. Otherwise the newest poll waits until a later one has begun,
-            which makes the feeds independent of where batches end.
-    """
-
-    readings: DataFrame
-    run: Run
-    whole_deliveries: bool = False
-
-    def start(
-        self, poll_seconds: int, columns: list[str], handle: Callable[[Polls], None]
-    ) -> StreamingQuery:
-        """Pass finished polls to ``handle``. Candidates have at least the given columns."""
-        spark = self.readings.sparkSession
-        kept = pick(READING | MESSAGE_ID, *layouts.NEWEST_HEARD.schema, "processed_at", *columns)
-        newest_heard = self.run.memory(spark, layouts.NEWEST_HEARD)
-        open_poll = self.run.memory(spark, Layout("open_poll", kept))
-
-        def poll(batch: MicroBatch) -> None:
-            label = batch.label
-            arrived = batch.rows.union(open_poll.read(before=label))
-            heard = newest_heard.read(before=label)
-            with cached(poll_candidates(arrived, poll_seconds)) as candidates:
-                finished = self._set_open_poll_aside(candidates, open_poll, label)
-                advanced = not_behind(latest_per_device(finished), heard)
-                concurrently(
-                    spark,
-                    lambda: handle(Polls(finished, heard, label)),
-                    lambda: newest_heard.upsert(advanced, label),
-                )
-
-        return self.run.start(valid_readings(self.readings).select(*kept), poll)
-
-    def _set_open_poll_aside(
-        self, candidates: DataFrame, open_poll: FolderTable, label: str
-    ) -> DataFrame:
-        """Store the candidates that wait for the next batch, and return the others.
-
-        This is a batch's first write, and a replay goes by it. The batch is therefore split the
-        same way even if ``whole_deliveries`` was changed after a crash.
-        """
-        if not open_poll.has_write(label):
-            if self.whole_deliveries:
-                open_poll.replace(candidates.limit(0), label)
-                return candidates
-            newest = candidates.agg(F.max("poll_at")).scalar()
-            open_poll.replace(candidates.where(F.col("poll_at") == newest), label)
-        return candidates.join(open_poll.read(), "message_id", "left_anti")
-
-
-def start_change_feed(stream: PolledStream, feed: FolderTable) -> StreamingQuery:
+def run_change_feed(stream: PolledStream, feed: FolderTable) -> None:
     """Announce a device's reading whenever its newest valid reading moves forward in time."""
 
     def announce(polls: Polls) -> None:
         feed.append(polls.announcements(), polls.label)
 
-    return stream.start(POLL_SECONDS, list(READING), announce)
+    stream.follow(POLL_SECONDS, list(READING), announce)
 
 
-def start_live_alerts(stream: PolledStream, feed: FolderTable) -> StreamingQuery:
+def run_live_alerts(stream: PolledStream, feed: FolderTable) -> None:
     """Send a notice for each announcement at warning or critical level."""
 
     def notify(polls: Polls) -> None:
         feed.append(live_alerts(polls.announcements()), polls.label)
 
-    return stream.start(POLL_SECONDS, [*NOTICE_HEADER, "aqi"], notify)
+    stream.follow(POLL_SECONDS, [*NOTICE_HEADER, "aqi"], notify)
 
 
-def start_subscribed_feed(
-    stream: PolledStream, subscriptions: Callable[[], DataFrame], feed: FolderTable
-) -> StreamingQuery:
-    """Deliver announcements to their device's followers, who are looked up for every batch."""
+def run_subscribed_feed(stream: PolledStream, subscriptions: Lookup, feed: FolderTable) -> None:
+    """Deliver announcements to their device's followers."""
+    _deliver_polls(stream, subscriptions, feed.append)
 
-    def deliver(polls: Polls) -> None:
-        followers = subscriptions()
-        devices = followers.select("device_id").distinct()
-        followed = look_up(polls.candidates, devices, ["device_id"], "left_semi")
-        with cached(change_feed(followed, polls.heard)) as announcements:
-            feed.append(subscribe_devices(announcements, followers), polls.label)
 
-    return stream.start(POLL_SECONDS, ["location_id", *SIGNALS], deliver)
+def run_routing(
+    readings: DataFrame,
+    submissions: DataFrame,
+    subscriptions: Lookup,
+    feed: FolderTable,
+    run: Run,
+    flush: bool,
+) -> None:
+    """Deliver each timed submission at once, and then what polls of both streams announce."""
+    writes = side_by_side(valid_readings(readings), submissions)
+    on_arrival = {"processed_at": F.col("received_at")}
+    announced = run.memory(readings.sparkSession, layouts.SUBMISSION_FEED)
+
+    def deliver_at_once(batch: MicroBatch) -> None:
+        with cached(unseen(batch.rows, announced, batch.label, ["submission_id"])) as fresh:
+            deliveries = subscribe_devices(fresh.withColumns(on_arrival), subscriptions())
+            feed.append(with_origin(deliveries, polled=False), batch.label)
+            announced.append(fresh, batch.label)
+
+    def append_polled(deliveries: DataFrame, label: str) -> None:
+        feed.append(with_origin(deliveries, polled=True), label)
+
+    direct = conform_schema(submissions, dict(writes.dtypes))
+    await_all(run.branch("direct").start(direct, deliver_at_once))
+    both = PolledStream(writes.withColumns(on_arrival), run.branch("polls"), flush, NEWEST_OF_BOTH)
+    _deliver_polls(both, subscriptions, append_polled)
 
 
-def start_pages(stream: PolledStream, feed: FolderTable, wait_seconds: int) -> StreamingQuery:
+def run_pages(stream: PolledStream, feed: FolderTable, wait_seconds: int) -> None:
     """Send a device's notices no closer together than the wait, unless its level gets worse."""
     spark = stream.readings.sparkSession
     cooldowns = stream.run.memory(spark, layouts.COOLDOWNS)
 
     def page(polls: Polls) -> None:
-        notices = polls.announcements().where(is_alerting()).select(*NOTICE_HEADER)
         waiting = cooldowns.read(before=polls.label)
-        with cached(apply_cooldown(notices, waiting, wait_seconds)) as judged:
+        with (
+            cached(polls.announcements().where(is_alerting()).select(*NOTICE_HEADER)) as notices,
+            cached(apply_cooldown(notices, waiting, wait_seconds)) as pages,
+        ):
+            last_pages = last_per_key(pages, ["device_id"], ["paged_at_ms"])
             concurrently(
                 spark,
-                lambda: feed.append(judged.where("suppressed_before IS NOT NULL"), polls.label),
-                lambda: cooldowns.upsert(last_per_key(judged, ["device_id"], ["ts"]), polls.label),
+                lambda: feed.append(pages.where("ts IS NOT NULL"), polls.label),
+                lambda: cooldowns.upsert(last_pages, polls.label),
             )
 
-    return stream.start(POLL_SECONDS, list(NOTICE_HEADER), page)
+    stream.follow(POLL_SECONDS, list(NOTICE_HEADER), page)
 
 
-def start_severity_changes(
-    stream: PolledStream, placements: Callable[[], DataFrame], feed: FolderTable
-) -> StreamingQuery:
+def run_severity_changes(stream: PolledStream, placements: Lookup, feed: FolderTable) -> None:
     """Log each minute after which a station's severity has changed.
 
-    ``placements`` gives the ``location_id`` of each ``device_id``, and is called for every batch.
+    ``placements`` gives the ``location_id`` of each ``device_id``.
     """
 
     def log(polls: Polls) -> None:
         feed.append(severity_changes(polls.candidates, polls.heard, placements()), polls.label)
 
-    return stream.start(MINUTE, [], log)
+    stream.follow(MINUTE, [], log)
+
+
+def start_unique_readings(readings: DataFrame, feed: FolderTable, run: Run) -> StreamingQuery:
+    """Append each distinct valid reading once, however long ago it was first sent.
+
+    The feed itself is the memory, and a batch is compared only with the days that it touches.
+    """
+
+    def append_new(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            feed.append(unseen(rows, feed, batch.label, list(UNIQUE_READING)), batch.label)
+
+    return run.start(valid_readings(readings).select(*feed.layout.schema), append_new)
 
 
 def start_confirmed_alerts(
@@ -173,22 +142,21 @@ def start_confirmed_alerts(
     """
     spark = readings.sparkSession
     alerts_heard = run.memory(spark, layouts.ALERTS_HEARD)
+    reach = duration(within_seconds)
+    moments = F.explode(F.array(F.col("ts") - reach, "ts", F.col("ts") + reach))
+    period = period_number("ts", within_seconds).alias("period")
 
-    def near(stored: DataFrame, alerts: DataFrame) -> DataFrame:
-        reach = duration(within_seconds)
-        moments = F.explode(F.array(F.col("ts") - reach, "ts", F.col("ts") + reach))
-        around = alerts.select("location_id", moments.alias("ts"))
-        # There are no more days than the calendar has. Broadcasting them prunes the stored files.
-        days = F.broadcast(around.select(F.to_date("ts").alias("utc_day")).distinct())
-        period = period_number("ts", within_seconds).alias("period")
+    def near(stored: DataFrame, around: DataFrame) -> DataFrame:
         periods = around.select("location_id", period).distinct()
-        on_days = stored.join(days, "utc_day", "left_semi").select("*", period)
-        return look_up(on_days, periods, periods.columns, "left_semi").select(*alerts.columns)
+        nearby = look_up(stored.select("*", period), periods, periods.columns, "left_semi")
+        return nearby.select(*stored.columns)
 
     def confirm(batch: MicroBatch) -> None:
         with cached(batch.rows) as alerts:
-            earlier = near(alerts_heard.read(before=batch.label), alerts)
-            passed_on = near(feed.read(before=batch.label), alerts)
+            around = with_day(alerts.select("location_id", moments.alias("ts")))
+            days = days_of(around)
+            earlier = near(alerts_heard.read(batch.label, days), around)
+            passed_on = near(feed.read(batch.label, days), around)
             confirmed = confirmed_alerts(alerts.union(earlier), within_seconds)
             fresh = confirmed.join(passed_on, "message_id", "left_anti")
             concurrently(
@@ -198,3 +166,16 @@ def start_confirmed_alerts(
             )
 
     return run.start(readings.where(is_alerting()).select(*CONFIRMED_ALERT, "utc_day"), confirm)
+
+
+def _deliver_polls(
+    stream: PolledStream, subscriptions: Lookup, append: Callable[[DataFrame, str], None]
+) -> None:
+    def deliver(polls: Polls) -> None:
+        followers = subscriptions()
+        devices = followers.select("device_id").distinct()
+        followed = look_up(polls.candidates, devices, ["device_id"], "left_semi")
+        with cached(change_feed(followed, polls.heard)) as announcements:
+            append(subscribe_devices(announcements, followers), polls.label)
+
+    stream.follow(POLL_SECONDS, ["location_id", *SIGNALS], deliver)

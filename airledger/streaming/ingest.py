@@ -11,8 +11,10 @@ from airledger.operators.enrichment import enrich_messages
 from airledger.rules import DEFAULT_RULES, DEFAULT_WINDOWING, Rules, Windowing
 from airledger.session import cached, concurrently
 from airledger.sources import layouts
+from airledger.sources.retention import RetainedHistory
 from airledger.sources.tables import Layout, Table
 from airledger.sources.topics import Topic
+from airledger.sources.workspace import Workspace
 from airledger.streaming import sinks
 from airledger.streaming.runner import MicroBatch, Run
 from airledger.streaming.stateful import start_aggregates
@@ -20,7 +22,12 @@ from airledger.streaming.stateful import start_aggregates
 
 @dataclass(frozen=True)
 class IngestTables:
-    """The outputs of the ingest job."""
+    """The outputs of the ingest job.
+
+    Attributes:
+        sensor_metadata: If given, it gets the heartbeats too.
+        premature: If given, it gets the readings that are dated too far ahead for the windows.
+    """
 
     device_history: Table
     location_history: Table
@@ -29,6 +36,8 @@ class IngestTables:
     alerts: Table
     aggregates: Table
     metrics: Table
+    sensor_metadata: Table | None = None
+    premature: Table | None = None
 
     @classmethod
     def open(cls, open_table: Callable[[Layout], Table]) -> "IngestTables":
@@ -43,6 +52,16 @@ class IngestTables:
             metrics=open_table(layouts.METRICS),
         )
 
+    @classmethod
+    def of(cls, workspace: Workspace) -> "IngestTables":
+        """The tables of an output folder, with its sensor metadata and its limit on retention."""
+        metadata = workspace.table(layouts.SENSOR_METADATA)
+        return replace(
+            cls.open(workspace.table),
+            device_history=RetainedHistory(workspace),
+            sensor_metadata=metadata if metadata.exists() else None,
+        )
+
     def control_totals(self) -> DataFrame:
         """A row per table with its size, devices, newest time and a sum to reconcile runs by.
 
@@ -79,6 +98,7 @@ def start_ingest(
     rules: Rules = DEFAULT_RULES,
     windowing: Windowing = DEFAULT_WINDOWING,
     clock: Column | None = None,
+    metrics_by_minute: bool = False,
 ) -> list[StreamingQuery]:
     """Start the job's two queries. Pass them to ``await_all`` so that they fail together.
 
@@ -88,7 +108,9 @@ def start_ingest(
     """
     readings = enrich_messages(topic.read_stream(), rules, clock)
     backlog = enrich_messages(topic.read_stream(at_once=True), rules, clock)
-    fanout = start_fanout(readings, tables, run.branch("readings"), rules)
+    fanout = start_fanout(
+        readings, tables, run.branch("readings"), rules, windowing, metrics_by_minute
+    )
     try:
         windows = start_aggregates(backlog, tables.aggregates, run.branch("aggregates"), windowing)
     except BaseException:
@@ -98,21 +120,29 @@ def start_ingest(
 
 
 def start_fanout(
-    readings: DataFrame, tables: IngestTables, run: Run, rules: Rules = DEFAULT_RULES
+    readings: DataFrame,
+    tables: IngestTables,
+    run: Run,
+    rules: Rules = DEFAULT_RULES,
+    windowing: Windowing = DEFAULT_WINDOWING,
+    metrics_by_minute: bool = False,
 ) -> StreamingQuery:
     """Write every micro-batch, parsed once, to all tables but the aggregates.
 
     The writes are not one transaction. After a crash the batch is replayed, and the tables that
-    it had not reached catch up.
+    it had not reached catch up. Metrics have a row per micro-batch, or else per minute of arrival.
     """
+    heartbeats = [table for table in (tables.heartbeat, tables.sensor_metadata) if table]
+    by_minute = partial(sinks.store_minute_metrics, tables.metrics)
     writers = [
         partial(sinks.store_device_history, tables.device_history),
         partial(sinks.store_location_history, tables.location_history),
-        partial(sinks.store_latest, tables.latest),
-        partial(sinks.store_heartbeats, tables.heartbeat),
+        partial(sinks.store_newest, tables.latest, heartbeats),
         partial(sinks.store_alerts, tables.alerts, rules=rules),
-        partial(sinks.store_metrics, tables.metrics),
+        by_minute if metrics_by_minute else sinks.numbered_metrics_sink(tables.metrics),
     ]
+    if tables.premature and (lead := windowing.max_clock_lead_seconds) is not None:
+        writers.append(partial(sinks.store_premature, tables.premature, max_lead_seconds=lead))
 
     def write_everywhere(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:

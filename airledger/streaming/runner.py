@@ -29,8 +29,16 @@ class MicroBatch:
     """The rows of one micro-batch. Its label stays the same when the batch is replayed."""
 
     rows: DataFrame
+    query_id: str
     number: int
-    label: str
+
+    @property
+    def label(self) -> str:
+        """A name for the batch's writes. Numbers start over with new progress, under a new id."""
+        return f"{self.query_id}_{self.number}"
+
+
+Sink = Callable[[MicroBatch], None]
 
 
 @dataclass(frozen=True)
@@ -54,16 +62,13 @@ class Run:
         """A table in which the query remembers something from batch to batch."""
         return FolderTable(spark, f"{self.progress_dir}/{layout.name}", layout)
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Sink, output_mode: str = "append") -> StreamingQuery:
         """Start a query that passes every micro-batch to ``handle``."""
         spark = stream.sparkSession
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # Batch numbers start over with new progress, and so does the query's id.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(rows, number, f"{query_id.replace('-', '')}_{number}"))
+            handle(MicroBatch(rows, query_id.replace("-", ""), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)

@@ -1,30 +1,45 @@
 """What a micro-batch of enriched readings does to each stored table.
 
-Every sink can be repeated with the same batch without changing its table again.
+Every sink can be repeated with the same batch without changing its table again. Of a table that is
+filed by day, it reads only the days that the batch touches.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.aggregates import batch_metrics
+from airledger.operators import history, sessions
+from airledger.operators.aggregates import (
+    batch_metrics,
+    combined_metrics,
+    is_premature,
+    with_minute_batches,
+)
 from airledger.operators.alerts import alert_records
 from airledger.operators.enrichment import valid_readings
-from airledger.operators.history import device_history, location_history
-from airledger.operators.latest import device_heartbeat, latest_per_device, not_behind
-from airledger.operators.sessions import current_sessions, session_pieces, session_updates
+from airledger.operators.latest import (
+    device_heartbeat,
+    latest_per_device,
+    net_latest_writes,
+    not_behind,
+)
+from airledger.registry.metadata import since_retirement
 from airledger.rules import DEFAULT_RULES, Rules
-from airledger.session import cached
-from airledger.sources.tables import FolderTable, Table
-from airledger.streaming.runner import MicroBatch
+from airledger.session import cached, concurrently
+from airledger.sources.tables import FolderTable, Table, days_of
+from airledger.streaming.runner import MicroBatch, Sink
 
 
 def store_device_history(table: Table, batch: MicroBatch) -> None:
     """Upsert the valid readings by device and instant."""
-    table.upsert(device_history(valid_readings(batch.rows)), batch.label)
+    table.upsert(history.device_history(valid_readings(batch.rows)), batch.label)
 
 
 def store_location_history(table: Table, batch: MicroBatch) -> None:
     """Upsert the valid readings by station, instant and device."""
-    table.upsert(location_history(valid_readings(batch.rows)), batch.label)
+    table.upsert(history.location_history(valid_readings(batch.rows)), batch.label)
 
 
 def store_alerts(table: Table, batch: MicroBatch, rules: Rules = DEFAULT_RULES) -> None:
@@ -32,26 +47,103 @@ def store_alerts(table: Table, batch: MicroBatch, rules: Rules = DEFAULT_RULES)
     table.upsert(alert_records(batch.rows, rules), batch.label)
 
 
+def store_premature(table: Table, batch: MicroBatch, max_lead_seconds: int) -> None:
+    """Append the valid readings that are dated too far ahead to count in any window."""
+    table.upsert(valid_readings(batch.rows).where(is_premature(max_lead_seconds)), batch.label)
+
+
 def store_latest(table: Table, batch: MicroBatch) -> None:
     """Move each device's latest reading forward. A late reading leaves it alone."""
-    newest = latest_per_device(valid_readings(batch.rows))
-    table.upsert(not_behind(newest, table.read(before=batch.label)), batch.label)
+    _move_latest(table, latest_per_device(valid_readings(batch.rows)), batch.label)
 
 
 def store_heartbeats(table: Table, batch: MicroBatch) -> None:
     """Record when each device was last heard, leaving any other columns of the table alone."""
-    newest = latest_per_device(valid_readings(batch.rows))
-    table.upsert(device_heartbeat(newest, table.read(before=batch.label)), batch.label)
+    _move_heartbeats(table, latest_per_device(valid_readings(batch.rows)), batch.label)
+
+
+def store_newest(latest: Table, heartbeats: Sequence[Table], batch: MicroBatch) -> None:
+    """Do both, with one search for each device's newest reading."""
+    with cached(latest_per_device(valid_readings(batch.rows))) as newest:
+        concurrently(
+            newest.sparkSession,
+            partial(_move_latest, latest, newest, batch.label),
+            *(partial(_move_heartbeats, table, newest, batch.label) for table in heartbeats),
+        )
+
+
+def store_heartbeats_since(retired: DataFrame, table: Table, batch: MicroBatch) -> None:
+    """Record heartbeats, forgetting what the retired devices sent until their retirement."""
+    counted = since_retirement(valid_readings(batch.rows), retired, "processed_at")
+    stored = since_retirement(table.read(before=batch.label), retired, "updated_at")
+    table.upsert(device_heartbeat(latest_per_device(counted), stored), batch.label)
+
+
+def numbered_metrics_sink(table: Table) -> Sink:
+    """A sink for the figures of each non-empty batch, numbered on from those that are stored.
+
+    The numbers of a query's own batches start over with new progress, so they would not do.
+    """
+    offset = None
+
+    def store(batch: MicroBatch) -> None:
+        nonlocal offset
+        if offset is None:
+            replayed = f"max(batch_id) FILTER (WHERE label = '{batch.label}')"
+            next_id = table.read().selectExpr(f"coalesce({replayed}, max(batch_id) + 1, 0)")
+            offset = next_id.first()[0] - batch.number
+        numbered = batch.rows.withColumn("batch_id", F.lit(offset + batch.number).cast("bigint"))
+        table.upsert(batch_metrics(numbered).withColumn("label", F.lit(batch.label)), batch.label)
 
+    return store
 
-def store_metrics(table: Table, batch: MicroBatch) -> None:
-    """Store the batch's figures under its number. An empty batch gives no row."""
-    numbered = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("bigint"))
-    table.upsert(batch_metrics(numbered), batch.label)
+
+def store_minute_metrics(table: FolderTable, batch: MicroBatch) -> None:
+    """Add the batch to the figures of each minute of arrival that it has readings from."""
+    with cached(batch_metrics(with_minute_batches(batch.rows))) as metrics:
+        totals = combined_metrics(metrics, table.read(before=batch.label))
+        table.upsert(totals.withColumn("label", F.lit(batch.label)), batch.label)
 
 
 def store_sessions(table: FolderTable, batch: MicroBatch, gap_seconds: int) -> None:
     """Start, extend and join sessions. The table is the only state, so no reading is too late."""
-    stored = current_sessions(table.read(before=batch.label))
-    with cached(session_pieces(valid_readings(batch.rows), gap_seconds)) as pieces:
-        table.upsert(session_updates(pieces, stored, gap_seconds), batch.label)
+    with cached(sessions.session_pieces(valid_readings(batch.rows), gap_seconds)) as pieces:
+        days = days_of(sessions.filing_days_near(pieces, gap_seconds))
+        stored = sessions.current_sessions(table.read(batch.label, days))
+        table.upsert(sessions.session_updates(pieces, stored, gap_seconds), batch.label)
+
+
+def store_in_arrival_order(
+    histories: Sequence[FolderTable], latest: FolderTable, feed: FolderTable, batch: MicroBatch
+) -> None:
+    """Write messages and submissions as if one by one. The feed gets each submission once."""
+    with cached(batch.rows) as rows:
+        label, days = batch.label, days_of(rows)
+        submitted = rows.where("submission_id IS NOT NULL")
+        submissions = unseen(submitted, feed, label, ["submission_id"])
+        writes = rows.where("submission_id IS NULL").unionByName(submissions)
+
+        def store_history(table: FolderTable) -> None:
+            stored = table.read(label, days)
+            table.upsert(history.net_history_writes(writes, stored, table.layout.key), label)
+
+        concurrently(
+            rows.sparkSession,
+            *(partial(store_history, table) for table in histories),
+            lambda: latest.upsert(net_latest_writes(writes, latest.read(before=label)), label),
+            lambda: feed.append(submissions, label),
+        )
+
+
+def unseen(rows: DataFrame, feed: FolderTable, label: str, key: Sequence[str]) -> DataFrame:
+    """One row of each key that a feed by day lacked before the label. The rows are read twice."""
+    known = feed.read(label, days_of(rows))
+    return rows.distinct().join(known, list(key), "left_anti")
+
+
+def _move_latest(table: Table, newest: DataFrame, label: str) -> None:
+    table.upsert(not_behind(newest, table.read(before=label)), label)
+
+
+def _move_heartbeats(table: Table, newest: DataFrame, label: str) -> None:
+    table.upsert(device_heartbeat(newest, table.read(before=label)), label)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import DAY, duration
-from airledger.operators.aggregates import batch_metrics, rolling_aggregates, with_minute_batches
+from airledger.operators import aggregates
 from airledger.operators.enrichment import valid_readings
+from airledger.operators.keyed import conform_schema
 from airledger.rules import DEFAULT_WINDOWING, Windowing
 from airledger.schemas import MEASURES, UNIQUE_READING
-from airledger.sources.tables import FolderTable, Table
-from airledger.streaming.runner import Run
+from airledger.session import cached
+from airledger.sources import layouts
+from airledger.sources.tables import FolderTable, Table, days_of
+from airledger.streaming.runner import MicroBatch, Run, Sink
 
 _SECONDS_FROM_YEAR_ZERO_TO_EPOCH = 1970 * 366 * DAY
 
@@ -25,8 +28,7 @@ def start_aggregates(
     """
     counted = valid_readings(readings)
     if windowing.max_clock_lead_seconds is not None:
-        lead = F.expr("ts - processed_at")
-        counted = counted.where(lead <= duration(windowing.max_clock_lead_seconds))
+        counted = counted.where(~aggregates.is_premature(windowing.max_clock_lead_seconds))
     # A watermark starts at the Unix epoch, which would make a clock that was reset to just before
     # it late from the outset. Windows are therefore formed a whole number of steps later.
     steps = _SECONDS_FROM_YEAR_ZERO_TO_EPOCH // windowing.step_seconds
@@ -34,11 +36,11 @@ def start_aggregates(
     shifted = counted.withColumn("ts", F.col("ts") + shift)
     watermarked = shifted.withWatermark("ts", f"{windowing.lateness_seconds} seconds")
     windows = (
-        rolling_aggregates(watermarked, windowing)
+        aggregates.summarise_windows(aggregates.with_windows(watermarked, windowing))
         .withColumns({bound: F.col(bound) - shift for bound in ("window_start", "window_end")})
         .withColumn("utc_day", F.to_date("window_start"))
     )
-    return _upsert_updates(windows, table, run)
+    return run.start(windows, _window_sink(table), "update")
 
 
 def start_minute_metrics(readings: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -46,28 +48,43 @@ def start_minute_metrics(readings: DataFrame, table: Table, run: Run) -> Streami
 
     The state is a single small row per minute, so it is kept rather than expired.
     """
-    return _upsert_updates(batch_metrics(with_minute_batches(readings)), table, run)
+    metrics = aggregates.batch_metrics(aggregates.with_minute_batches(readings))
+    return run.start(metrics, lambda batch: table.upsert(batch.rows, batch.label), "update")
 
 
-def start_unique_readings(
-    readings: DataFrame, feed: FolderTable, run: Run, resend_horizon: str | None = None
+def start_recently_unique_readings(
+    readings: DataFrame, feed: FolderTable, run: Run, resend_horizon: str
 ) -> StreamingQuery:
-    """Append each distinct valid reading once.
+    """Append each valid reading unless an equal one came within the horizon, like ``"1 day"``.
 
-    Without a horizon every reading is remembered for good. A query without end should name the
-    longest time, like ``"1 day"``, after which a producer may still resend. It is measured by
-    arrival, so a device's wrong clock cannot make the query forget early.
+    That is measured by arrival, so a device's wrong clock cannot make the query forget early.
     """
     # Adding zero turns -0.0 into 0.0. The state store would tell them apart.
     comparable = {name: F.expr(f"{name} + 0D") for name in MEASURES}
     valid = valid_readings(readings).withColumns(comparable)
-    if resend_horizon is None:
-        unique = valid.select(*UNIQUE_READING).dropDuplicates()
-    else:
-        recent = valid.withWatermark("processed_at", resend_horizon)
-        unique = recent.dropDuplicatesWithinWatermark(list(UNIQUE_READING))
+    recent = valid.withWatermark("processed_at", resend_horizon)
+    unique = recent.dropDuplicatesWithinWatermark(list(UNIQUE_READING))
     return run.start(unique, lambda batch: feed.append(batch.rows, batch.label))
 
 
-def _upsert_updates(aggregation: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    return run.start(aggregation, lambda batch: table.upsert(batch.rows, batch.label), "update")
+def _window_sink(table: Table) -> Sink:
+    """A query's state knows only its own readings, so what other queries stored is added to them.
+
+    The days that hold such windows are found once, and only those are ever read back.
+    """
+    shared_days = None
+
+    def store(batch: MicroBatch) -> None:
+        nonlocal shared_days
+        writer = F.lit(batch.query_id)
+        if shared_days is None:
+            shared_days = days_of(table.read().where(~writer.eqNullSafe(F.col("writer"))))
+        windows = conform_schema(batch.rows.withColumn("writer", writer), layouts.AGGREGATES.schema)
+        if not shared_days:
+            table.upsert(windows, batch.label)
+            return
+        with cached(windows):
+            stored = table.read(batch.label, shared_days & days_of(windows))
+            table.upsert(aggregates.with_shares_of_others(windows, stored), batch.label)
+
+    return store

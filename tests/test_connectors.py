@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from airledger.operators.messages import encode_readings
+from airledger.plans import ingest
 from airledger.plans.ingest import live_broker_ingest
+from airledger.plans.readings import publish_readings
 from airledger.schemas import RAW_READING
 from airledger.sources import layouts
 from airledger.sources.tables import ConnectorTable, FolderTable
@@ -19,7 +21,7 @@ from airledger.sources.topics import KafkaTopic
 from airledger.sources.workspace import Workspace
 from airledger.streaming.ingest import IngestTables, start_ingest
 from airledger.streaming.runner import Run, await_all
-from tests.builders import CRIT, archived, at, frame
+from tests.builders import CRIT, archived, at, frame, write_tables
 from tests.compare import assert_same_rows, run_sql, values
 
 RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -96,6 +98,24 @@ def test_ingest_from_a_broker_into_a_keyed_database(spark, tmp_path, monkeypatch
     } in stand_ins.calls
 
 
+def test_the_archive_is_published_to_a_broker_and_followed_at_a_limited_rate(
+    spark, tmp_path, monkeypatch
+):
+    stand_ins = StandIns(spark, tmp_path, monkeypatch)
+    monkeypatch.setattr(
+        ingest, "await_all", lambda *queries, **_: await_all(*queries, until_caught_up=True)
+    )
+    data_dir = write_tables(tmp_path / "in", archived_readings=[archived(0), archived(1, **CRIT)])
+    broker = {"brokers": "broker:9092", "topic": "replay"}
+    publish_readings(spark, data_dir, kafka_options=["kafka.acks=all"], **broker)
+    totals = live_broker_ingest(spark, data_dir, kafka_options=["maxOffsetsPerTrigger=5"], **broker)
+
+    assert dict(values(totals, "table_name", "row_count"))["device_history"] == 2
+    sent, followed, *_ = stand_ins.calls
+    assert (sent["topic"], sent["kafka.acks"]) == ("replay", "all")
+    assert (followed["subscribe"], followed["maxOffsetsPerTrigger"]) == ("replay", "5")
+
+
 def test_the_live_job_stores_the_same_readings_with_wall_clock_times(spark, awkward_dir, tmp_path):
     totals = live_broker_ingest(spark, awkward_dir, str(tmp_path))
     assert_same_rows(totals, run_sql(awkward_dir, "stream_ingest"))

@@ -2,16 +2,17 @@
 
 import json
 from datetime import date
+from functools import partial
 from inspect import signature
 
 import pytest
 
 from airledger.operators import serving
-from airledger.plans import audits, history
+from airledger.plans import audits, history, lifecycle
 from airledger.plans.catalogue import JOBS
 from airledger.plans.ingest import stream_batch_metrics, stream_ingest
 from airledger.registry.lookups import devices_by_location
-from airledger.schemas import DEVICE
+from airledger.schemas import AGGREGATE, DEVICE, ENRICHMENT, RAW_READING
 from airledger.sources import layouts
 from airledger.sources.workspace import Workspace
 from tests.builders import (
@@ -36,10 +37,18 @@ from tests.compare import assert_same_rows, records, run_sql, values
     [
         "direct_ingest",
         "migrate_history_schema",
+        "upgrade_store",
+        "expire_history",
         "upsert_history",
         "compact_history",
         "quarantine_messages",
         "sync_sensor_metadata",
+        "create_locations",
+        "update_locations",
+        "delete_locations",
+        "replay_location_changes",
+        "create_devices",
+        "delete_devices",
     ],
 )
 def test_a_second_run_on_the_same_output_changes_nothing(spark, awkward_dir, tmp_path, name):
@@ -86,7 +95,75 @@ def test_repair_leaves_the_true_aggregates_and_then_finds_nothing(spark, awkward
     assert audits.repair_aggregates(spark, awkward_dir, str(tmp_path)).count() > 0
     assert audits.repair_aggregates(spark, awkward_dir, str(tmp_path)).count() == 0
     stored = Workspace(spark, awkward_dir, str(tmp_path)).table(layouts.AGGREGATES).read()
-    assert_same_rows(stored, run_sql(awkward_dir, "stream_rolling_aggregates"))
+    assert_same_rows(stored.select(*AGGREGATE), run_sql(awkward_dir, "stream_rolling_aggregates"))
+
+
+def test_migrating_keeps_backfilled_scores_and_writes_no_row_twice(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        archived_readings=[archived(0, **CRIT), archived(1, **BROKEN), archived(2)],
+        sensor_messages=numbered([message(2, **WARN)]),
+    )
+    table = Workspace(spark, data_dir, str(tmp_path)).table(layouts.DEVICE_HISTORY)
+    history.backfill_archive(spark, data_dir, str(tmp_path))
+    lifecycle.migrate_history_schema(spark, data_dir, str(tmp_path))
+    written = table.live_folders()
+    migrated = lifecycle.migrate_history_schema(spark, data_dir, str(tmp_path))
+    levels = [(at(0), "CRITICAL"), (at(1), None), (at(2), "WARNING")]
+    assert values(migrated, "ts", "alert_level") == levels
+    assert table.live_folders() == written
+
+
+@pytest.mark.parametrize("layout", [layouts.LOCATION_HISTORY, layouts.LATEST])
+def test_widening_adds_only_the_missing_columns_and_rewrites_no_file(spark, tmp_path, layout):
+    table = Workspace(spark, "", str(tmp_path)).table
+    old, wide = table(layouts.before_enrichment(layout)), table(layout)
+    old.append(frame(spark, RAW_READING, [archived(0)]))
+    files = old.read().inputFiles()
+    assert wide.widen() == [*ENRICHMENT, "message_id"]
+    assert wide.widen() == []
+    assert wide.read().inputFiles() == files
+    assert values(wide.read(), "aqi", "alert_level") == [(34, None)]
+
+
+def test_messages_and_submissions_write_to_an_upgraded_store_in_turn(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        archived_readings=[archived(50, station=None, aqi=1), archived(50, "d2", aqi=None)],
+        sensor_messages=numbered([message(10, **WARN), message(10, "d2", aqi=2)]),
+    )
+    job = partial(lifecycle.upgrade_store, spark, data_dir, str(tmp_path))
+    assert values(job(), "ts", "alert_level") == [(at(50), None)] * 2
+
+    correction = submission(10, arrives=20, aqi=5)
+    add_rows(data_dir, "direct_readings", numbered([correction], "submission_id"))
+    add_rows(data_dir, "sensor_messages", numbered([message(9, arrives=21, aqi=7)], start=3))
+    by_device = ("history_rows", "history_scored", "history_aqi_sum")
+    by_station = ("location_rows", "location_scored", "location_aqi_sum")
+    assert values(job(), "device_id", "ts", "alert_level", *by_device, *by_station) == [
+        ("d1", at(10), None, 3, 2, 13, 2, 2, 12),
+        ("d2", at(50), None, 2, 1, 2, 2, 1, 2),
+    ]
+
+
+def test_expired_days_leave_the_history_and_ingest_cannot_revive_them(spark, tmp_path):
+    week = 7 * 86400
+    data_dir = write_tables(
+        tmp_path / "in",
+        archived_readings=[archived(-week, aqi=10), archived(1 - week, **BROKEN), archived(0)],
+        sensor_messages=numbered([message(-week, arrives=0), message(0, aqi=20), message(86400)]),
+    )
+    figures = lifecycle.expire_history(spark, data_dir, str(tmp_path))
+    counts = ("reading_count", "valid_count", "late_count", "avg_aqi")
+    assert values(figures, "utc_day", "expired", *counts) == [
+        (date(2025, 11, 3), True, 2, 1, 1, 10),
+        (date(2025, 11, 10), True, 1, 1, 0, 20),
+        (date(2025, 11, 11), False, 1, 1, 0, 34),
+    ]
+    stream_ingest(spark, data_dir, str(tmp_path))
+    table = Workspace(spark, data_dir, str(tmp_path)).table(layouts.DEVICE_HISTORY)
+    assert values(table.read(), "ts") == [at(86400)]
+    assert {folder[-10:] for folder in table.obsolete_folders()} == {"2025-11-03", "2025-11-10"}
 
 
 def test_exports_are_json_documents_under_camel_case_names(spark, tmp_path):
@@ -149,7 +226,8 @@ def test_single_requests_are_answered_from_the_stored_tables(spark, tmp_path):
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    stream_ingest(spark, awkward_dir, folder)
+    stream_ingest(spark, awkward_dir, folder, metrics_by_minute=True)
+    JOBS["stream_change_feed"](spark, awkward_dir, folder, flush=True)
     return folder
 
 
@@ -162,6 +240,25 @@ def test_stored_tables_give_the_same_answers_as_the_log(spark, awkward_dir, ware
     assert_same_rows(result, run_sql(awkward_dir, name))
 
 
+def test_a_request_materializes_only_the_rows_that_it_needs(spark, tmp_path, monkeypatch):
+    request = {"endpoint": "device_readings", "target_id": "d1", "day_text": "2025-11-10"}
+    data_dir = write_tables(
+        tmp_path,
+        sensor_messages=numbered(message(ts) for ts in range(3000)),
+        api_requests=numbered([request], "request_id"),
+    )
+    kept = []
+
+    def materialize(rows):
+        kept.append(rows.checkpoint())
+        return kept[-1]
+
+    monkeypatch.setattr(serving, "materialize", materialize)
+    answers = JOBS["serve_device_readings"](spark, data_dir)
+    assert values(answers, "ts") == [at(ts) for ts in range(2900, 3000)]
+    assert [rows.count() for rows in kept] == [2, 100]
+
+
 def test_a_warehouse_without_the_table_is_an_error(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="latest"):
         JOBS["station_map"](spark, awkward_dir, warehouse_dir=str(tmp_path))

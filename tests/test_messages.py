@@ -42,14 +42,14 @@ def test_times_must_be_iso_8601_and_are_cut_to_milliseconds(spark):
         "2025-11-10": datetime(2025, 11, 10, tzinfo=UTC),
         "2025-11-10T12:00:00": NOON,
         "2025-11-10T12:00Z": NOON,
-        "2025-11-10T12Z": NOON,
-        "20251110T120000Z": NOON,
-        "20251110T1400+02": NOON,
         "2025-11-10T14:00+02:00": NOON,
         "2025-11-10T06:30:00-0530": NOON,
         "2025-11-10T12:00:00,5Z": NOON.replace(microsecond=500000),
         "2025-11-10T23:30:00.123999-02:00": datetime(2025, 11, 11, 1, 30, 0, 123000, UTC),
         "1969-12-31T23:59:59.9995Z": datetime(1969, 12, 31, 23, 59, 59, 999000, UTC),
+        "2025-11-10T12Z": NOON,
+        "20251110T120000Z": NOON,
+        "20251110T1400+02": NOON,
     }
     unreadable = ["", "now", "2025", "12:00:00", "1762776000000", "2025-11-31", "2025-1-5"]
     unreadable += ["10/11/2025 14:05", " 2025-11-10", "2025-11-10\n", "2025-11-10T25:00:00Z"]
@@ -147,6 +147,7 @@ def test_salvage_forgives_spelling_but_never_guesses_a_measurement(spark, tmp_pa
     hopeless = [good[:-1], message(0, co2="n/a")["payload"], message(0, aqi=501)["payload"], None]
     rows = ({"received_at": NOON, "payload": payload} for payload in [*fixable, *hopeless, good])
     data_dir = write_tables(tmp_path / "in", sensor_messages=numbered(rows))
+    salvage_messages(spark, data_dir, str(tmp_path))
     salvaged = salvage_messages(spark, data_dir, str(tmp_path))
     assert values(salvaged, "message_id", "aqi_derived") == [(no, no == 6) for no in range(1, 7)]
     reading = {"device_id": "d1", "location_id": "s1", "ts": NOON} | CALM

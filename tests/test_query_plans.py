@@ -23,13 +23,20 @@ def plan_of(capsys):
     return explain
 
 
-def test_enrichment_parses_once_without_shuffle_or_python(spark, awkward_dir, plan_of):
-    plan = plan_of(Workspace(spark, awkward_dir).valid_readings())
+def test_enrichment_parses_once_without_shuffle_or_python(spark, large_sample_dir, plan_of):
+    plan = plan_of(Workspace(spark, large_sample_dir).valid_readings())
     assert plan.count("from_json(") == 1
     assert plan.count("RLIKE(") == 1
     assert not re.search("Exchange|Python", plan)
 
 
+def test_windows_repeat_panes_and_not_readings(spark, large_sample_dir, plan_of):
+    plan = plan_of(JOBS["rolling_aggregates"](spark, large_sample_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|Expand)", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Exchange", "Expand", "Exchange"]
+    assert "REPARTITION" not in plan
+
+
 def test_the_latest_reading_is_chosen_before_the_shuffle_too(spark, awkward_dir, plan_of):
     plan = plan_of(latest_per_device(Workspace(spark, awkward_dir).valid_readings()))
     assert "row_number(), 1, Partial" in plan

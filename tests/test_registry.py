@@ -9,12 +9,13 @@ import pytest
 from airledger.operators import graph
 from airledger.plans import registry
 from airledger.plans.defaults import RUN_TIME
-from airledger.plans.ingest import stream_device_heartbeat
+from airledger.plans.ingest import stream_device_heartbeat, stream_ingest
 from airledger.registry.devices import METRICS, STATUSES
-from airledger.schemas import DEVICE, DEVICE_FIELDS, LOCATION_FIELDS
+from airledger.schemas import DEVICE, DEVICE_DETAILS, DEVICE_FIELDS, LOCATION_FIELDS
 from airledger.sources import layouts
 from airledger.sources.workspace import Workspace
 from tests.builders import (
+    add_rows,
     at,
     change_log,
     device,
@@ -24,14 +25,15 @@ from tests.builders import (
     read_table,
     write_tables,
 )
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, records, run_sql, values
+from tests.faults import outage
 
 
 def stripped(row, *names):
     return row | {name: row[name].strip() for name in names or row if isinstance(row[name], str)}
 
 
-def replay_one_by_one(data_dir, operations):
+def replay_one_by_one(data_dir, operations, stations_at=None):
     """The devices after the requests of the given operations, and the ids of those rejected."""
     stations = set(values(read_table(data_dir, "locations"), "location_id"))
     registered = read_table(data_dir, "devices")
@@ -54,6 +56,7 @@ def replay_one_by_one(data_dir, operations):
         device_id, operation, now = itemgetter("device_id", "operation", "changed_at")(request)
         if operations and operation not in operations:
             continue
+        stations = stations_at(now) if stations_at else stations
         if operation == "CREATE" and device_id not in used_ids:
             used_ids.add(device_id)
             new = {name: request[name] for name in DEVICE_FIELDS} | {"last_seen_at": None}
@@ -238,3 +241,93 @@ def test_jobs_on_one_output_folder_keep_the_metadata_in_step(spark, tmp_path):
     assert values(metadata.read(), *shown) == expected
     assert values(registry.sync_sensor_metadata(spark, data_dir, output_dir), *shown) == expected
     assert values(spark.read.parquet(f"{output_dir}/orphans"), "device_id") == ["lost"]
+
+
+@pytest.mark.parametrize("ingest_first", [False, True])
+def test_the_heartbeats_of_ingest_reach_the_metadata(spark, tmp_path, ingest_first):
+    data_dir = write_tables(
+        tmp_path / "in",
+        locations=[location("s1")],
+        devices=[device("d1")],
+        sensor_messages=numbered([message(5), message(6, "stranger")]),
+    )
+    jobs = [registry.sync_sensor_metadata, stream_ingest]
+    for job in reversed(jobs) if ingest_first else jobs:
+        job(spark, data_dir, str(tmp_path))
+    metadata = Workspace(spark, data_dir, str(tmp_path)).table(layouts.SENSOR_METADATA).read()
+    heard = values(metadata, "location_name", "last_seen_at")
+    assert heard == [(None, at(6)), ("Station s1", at(5))]
+
+
+def test_a_deleted_device_stays_gone_in_a_retry_and_in_a_later_log(spark, tmp_path):
+    rebirth = claim("d1", "x-new", "CREATE")
+    log = change_log([{"operation": "DELETE", "device_id": "d1"}, rebirth, rebirth])
+    data_dir = write_tables(tmp_path / "in", locations=[location("s1")], devices=[device("d1")])
+    add_rows(data_dir, "device_changes", log[:2])
+    with outage("rejected_device_changes"):
+        registry.replay_device_changes(spark, data_dir, str(tmp_path))
+    for later in ([], log[2:]):
+        add_rows(data_dir, "device_changes", later)
+        assert registry.replay_device_changes(spark, data_dir, str(tmp_path)).isEmpty()
+    rejected = Workspace(spark, data_dir, str(tmp_path)).saved("rejected_device_changes")
+    assert values(rejected, "change_id", "outcome") == [(2, "DUPLICATE_ID"), (3, "DUPLICATE_ID")]
+
+
+def test_a_stations_history_goes_on_from_log_to_log(spark, tmp_path):
+    def request(operation, **fields):
+        return {"operation": operation, "location_id": "s1"} | fields
+
+    rebirth = request("CREATE", location_name="Again", latitude=1, longitude=1)
+    renames = [request("UPDATE", location_name=name) for name in (" Yard ", "Roof")]
+    log = change_log([*renames, request("DELETE"), rebirth])
+    data_dir = write_tables(tmp_path / "in", locations=[location("s1")])
+    for part in (log[:1], log[1:3], log[3:]):
+        add_rows(data_dir, "location_changes", part)
+        versions = registry.replay_location_changes(spark, data_dir, str(tmp_path))
+    assert values(versions, "version_no", "location_name", "valid_from", "valid_to") == [
+        (1, "Station s1", at(-86400), at(1)),
+        (2, "Yard", at(1), at(2)),
+        (3, "Roof", at(2), at(3)),
+    ]
+    workspace = Workspace(spark, data_dir, str(tmp_path))
+    assert workspace.table(layouts.LOCATIONS).read().isEmpty()
+    assert values(workspace.saved("rejected_location_changes"), "outcome") == ["DUPLICATE_ID"]
+
+
+@pytest.mark.parametrize("fleet", ["sample_dir", "awkward_dir"])
+def test_maintained_metadata_equals_a_one_by_one_run(spark, request, tmp_path, fleet):
+    data_dir = request.getfixturevalue(fleet)
+    versions = records(run_sql(data_dir, "replay_location_changes"))
+    last = {row["location_id"]: row for row in sorted(versions, key=itemgetter("version_no"))}
+    opened = {row["location_id"]: row["valid_from"] for row in versions if row["version_no"] == 1}
+    opened |= dict.fromkeys(values(read_table(data_dir, "locations"), "location_id"), at(-(10**9)))
+
+    def stations_at(now):
+        closed = {name for name, row in last.items() if row["valid_to"] and row["valid_to"] <= now}
+        return {name for name, since in opened.items() if since <= now} - closed
+
+    devices, rejected = replay_one_by_one(data_dir, None, stations_at)
+    deleted = {
+        row["device_id"]: row["changed_at"]
+        for row in read_table(data_dir, "device_changes")
+        if row["operation"] == "DELETE" and row["change_id"] not in rejected
+    }
+    expected = {
+        row["device_id"]: {name: row[name] for name in DEVICE_FIELDS}
+        | {"location_name": last[row["location_id"]]["location_name"]}
+        | {"metrics": row["metrics"] and sorted(set(row["metrics"]) - {None})}
+        for row in devices
+        if row["location_id"] in last
+    }
+    bare = dict.fromkeys([*DEVICE_DETAILS, "location_name", "last_seen_at"])
+    readings = run_sql(data_dir, "valid_readings")
+    for sender, ts, arrival in values(readings, "device_id", "ts", "processed_at"):
+        if sender not in deleted or arrival > deleted[sender]:
+            row = expected.setdefault(sender, bare.copy())
+            row["last_seen_at"] = max(ts, row["last_seen_at"] or ts)
+
+    result = registry.maintain_sensor_metadata(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, [{"device_id": sender} | row for sender, row in expected.items()])
+    files = set(tmp_path.rglob("*.parquet"))
+    registry.maintain_sensor_metadata(spark, data_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*.parquet")) == files

@@ -96,9 +96,10 @@ def test_the_command_line_compacts_an_output_folder(spark, awkward_dir, tmp_path
     for _ in range(2):
         JOBS["migrate_history_schema"](spark, awkward_dir, str(tmp_path))
     table = Workspace(spark, awkward_dir, str(tmp_path)).table(layouts.DEVICE_HISTORY)
-    written = table.live_folders()
+    written = set(table.live_folders())
     cli.main(["compact_tables", str(tmp_path)])
-    assert capsys.readouterr().out.split() == sorted(written)
-    assert len(table.live_folders()) == 1
+    obsolete, live = set(capsys.readouterr().out.split()), set(table.live_folders())
+    assert obsolete & (written | live) == written - live != set()
+    assert len(live) == len({Path(folder).name for folder in written})
     expected = run_sql(awkward_dir, "migrate_history_schema")
     assert_same_rows(table.read().drop("message_id"), expected)

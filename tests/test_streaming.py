@@ -2,23 +2,42 @@
 
 from dataclasses import replace
 from functools import partial
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airledger.operators.cooldown import apply_cooldown
 from airledger.plans.catalogue import JOBS
+from airledger.plans.defaults import DELIVERY_CUTS
 from airledger.plans.feeds import stream_change_feed, stream_unique_readings
 from airledger.plans.ingest import stream_device_sessions, stream_ingest, stream_rolling_aggregates
+from airledger.schemas import NOTICE_HEADER, SIGNALS
+from airledger.session import configure
 from airledger.sources import layouts
 from airledger.sources.tables import FolderTable
 from airledger.sources.workspace import Workspace
+from airledger.streaming import polls
 from airledger.streaming.ingest import IngestTables, start_ingest
 from airledger.streaming.runner import Run, await_all
 from airledger.streaming.sinks import store_device_history
 from tests.awkward_fleet import awkward_tables
-from tests.builders import BROKEN, CRIT, WARN, add_rows, at, message, numbered, write_tables
+from tests.builders import (
+    BROKEN,
+    CRIT,
+    WARN,
+    add_rows,
+    at,
+    frame,
+    message,
+    numbered,
+    read_table,
+    submission,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql, values
+from tests.faults import outage
 
 POLLED_JOBS = [
     "stream_change_feed",
@@ -48,9 +67,9 @@ def run_per_delivery(spark, folder, job, deliveries, **tables):
     return result
 
 
-def expecting_more(name):
-    """The named job, told that the log's last poll may still get further messages."""
-    return partial(JOBS[name], log_is_growing=True) if name in POLLED_JOBS else JOBS[name]
+def to_the_end(name):
+    """The named job, told that the log's last poll will get no further messages."""
+    return partial(JOBS[name], flush=True) if name in POLLED_JOBS else JOBS[name]
 
 
 def in_turn(*deliveries):
@@ -77,8 +96,8 @@ def test_deliveries_may_even_come_in_reverse(spark, tmp_path, awkward_dir, name)
 def test_a_stop_in_the_middle_of_a_poll_changes_nothing(spark, tmp_path, awkward_dir, name):
     tables = awkward_tables()
     *earlier, last = thirds(tables.pop("sensor_messages"))
-    run_per_delivery(spark, tmp_path, expecting_more(name), earlier, **tables)
-    result = run_per_delivery(spark, tmp_path, JOBS[name], [last])
+    run_per_delivery(spark, tmp_path, JOBS[name], earlier, **tables)
+    result = run_per_delivery(spark, tmp_path, to_the_end(name), [last])
     assert_same_rows(result, run_sql(awkward_dir, name))
 
 
@@ -96,19 +115,76 @@ def test_a_crash_between_feed_and_state_repeats_and_loses_nothing(
     spark, tmp_path, awkward_dir, monkeypatch, name, unreachable
 ):
     first, second, third = thirds(awkward_tables()["sensor_messages"])
-    append = FolderTable.append
+    run_per_delivery(spark, tmp_path, JOBS[name], [first])
+    with outage(unreachable):
+        run_per_delivery(spark, tmp_path, JOBS[name], [second])
+    result = run_per_delivery(spark, tmp_path, to_the_end(name), [third])
+    assert_same_rows(result, run_sql(awkward_dir, name))
 
-    def failing_append(table, rows, label=""):
-        if table.layout.name == unreachable:
-            raise ConnectionError("made-up outage")
-        append(table, rows, label)
 
-    run_per_delivery(spark, tmp_path, expecting_more(name), [first])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(FolderTable, "append", failing_append)
-        run_per_delivery(spark, tmp_path, expecting_more(name), [second])
-    result = run_per_delivery(spark, tmp_path, JOBS[name], [third])
-    assert_same_rows(result, run_sql(awkward_dir, name))
+def test_the_last_poll_waits_for_more_messages_or_a_flush_without_any(spark, tmp_path):
+    deliveries = in_turn([message(0.1, **CRIT)], [message(0.2)])
+    assert run_per_delivery(spark, tmp_path, stream_change_feed, deliveries).isEmpty()
+    for _ in range(2):
+        feed = stream_change_feed(spark, str(tmp_path / "in"), str(tmp_path / "out"), flush=True)
+        assert values(feed, "poll_at", "ts", "alert_level") == [(at(0), at(0.2), "NORMAL")]
+
+
+def test_a_backlog_is_announced_in_ranges_that_outlast_a_crash(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(polls, "READINGS_PER_RANGE", 400)
+    expected = run_sql(awkward_dir, "stream_change_feed")
+    job = partial(stream_change_feed, spark, awkward_dir, str(tmp_path), flush=True)
+    with outage("change_feed", from_write=1):
+        job()
+    feed = Workspace(spark, awkward_dir, str(tmp_path)).table(layouts.CHANGE_FEED)
+    assert 0 < feed.read().count() < len(expected) / 2
+    assert_same_rows(job(), expected)
+    assert len(feed.live_folders()) == 3
+
+
+def test_routing_of_both_sources_resumes_wherever_it_stops(spark, tmp_path):
+    follower = {"client_id": "c1", "device_id": "d1", "subscribed_at": at(0)}
+    data_dir = write_tables(tmp_path / "in", feed_subscriptions=[follower] * 2)
+    job = partial(JOBS["route_live_readings"], spark, data_dir, str(tmp_path / "out"))
+    sent = [submission(10, arrives=10.5), submission(1, arrives=12)]
+    tied, stale = numbered(sent, "submission_id")
+    add_rows(data_dir, "sensor_messages", numbered([message(5), message(10)]))
+    assert values(job(), "origin", "source_id") == [("MESSAGE", 1)]
+
+    add_rows(data_dir, "direct_readings", [tied, tied])
+    with outage("submission_feed"):
+        job()
+    add_rows(data_dir, "direct_readings", [tied, stale])
+    assert values(job(flush=True), "origin", "source_id", "polled", "alert_level") == [
+        ("DIRECT", 1, False, None),
+        ("DIRECT", 1, True, None),
+        ("DIRECT", 2, False, None),
+        ("MESSAGE", 1, True, "NORMAL"),
+    ]
+
+
+@pytest.mark.parametrize("wait_seconds", [0, 7, 60])
+def test_pages_equal_a_one_by_one_run_across_arrow_batches(spark, wait_seconds):
+    draw, notices, expected = Random(6), [], []
+    for sender in ("d1", "d2"):
+        now, paged_at, paged_level, held = 0, None, None, 0
+        for _ in range(200):
+            now += draw.choice([0.5, 1, 1, 7, 7, 30, 60, 500])
+            level = draw.choice(["WARNING"] * 4 + ["CRITICAL"])
+            notices.append({"device_id": sender, "ts": at(now), "alert_level": level})
+            escalates = (paged_level, level) == ("WARNING", "CRITICAL")
+            if paged_at is None or now - paged_at >= wait_seconds or escalates:
+                expected.append((sender, at(now), held))
+                paged_at, paged_level, held = now, level, 0
+            else:
+                held += 1
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    no_state = frame(session, layouts.COOLDOWNS.schema, [])
+    pages = apply_cooldown(frame(session, NOTICE_HEADER, notices), no_state, wait_seconds)
+    assert values(pages, "device_id", "ts", "suppressed_before") == expected
 
 
 def test_ingest_of_a_backlog_in_parts_fills_each_table_like_its_own_job(
@@ -130,7 +206,8 @@ def test_ingest_of_a_backlog_in_parts_fills_each_table_like_its_own_job(
         (tables.alerts, "stream_alerts"),
         (tables.aggregates, "stream_rolling_aggregates"),
     ]:
-        assert_same_rows(table.read().drop("message_id"), run_sql(awkward_dir, name))
+        expected = run_sql(awkward_dir, name)
+        assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
 def test_a_broken_reading_is_counted_but_does_not_replace_the_latest(spark, tmp_path):
@@ -170,8 +247,53 @@ def test_a_clock_far_ahead_closes_all_windows_unless_guarded(spark, tmp_path, le
     ahead = message("2999-01-01", device="ahead", arrives=0)
     job = partial(JOBS["live_broker_ingest"], max_clock_lead_seconds=lead)
     run_per_delivery(spark, tmp_path, job, in_turn([message(0), ahead], [message(5, "d2")]))
-    windows = Workspace(spark, "", str(tmp_path / "out")).table(layouts.AGGREGATES).read()
-    assert set(values(windows, "device_id")) == senders
+    table = Workspace(spark, "", str(tmp_path / "out")).table
+    assert set(values(table(layouts.AGGREGATES).read(), "device_id")) == senders
+    assert values(table(layouts.PREMATURE_READINGS).read(), "device_id") == ["ahead"] * bool(lead)
+
+
+def test_guarded_windows_ignore_clocks_that_are_ahead(spark, sample_dir, tmp_path):
+    logs = ("sensor_messages", "clock_fault_messages")
+    both = [row for name in logs for row in read_table(sample_dir, name)]
+    renumbered = [row | {"message_id": number} for number, row in enumerate(both)]
+    merged_dir = write_tables(tmp_path / "in", sensor_messages=renumbered)
+    delivery = " + ".join(f"(processed_at >= '{cut}')::INTEGER" for cut in DELIVERY_CUTS)
+    on_time = "ts <= processed_at + INTERVAL 60 SECOND"
+    counted = f""", kept AS (SELECT *, {delivery} AS part FROM result WHERE {on_time}),
+        cutoffs AS (
+            SELECT part, max(max(ts)) OVER (ORDER BY part ROWS UNBOUNDED PRECEDING EXCLUDE GROUP)
+                - INTERVAL 2 MINUTE AS cutoff
+            FROM kept GROUP BY part)
+        SELECT device_id, location_id, window_start, window_end, utc_day, count(*) AS sample_count,
+            {", ".join(f"avg({name}) AS avg_{name}" for name in SIGNALS)}, max(aqi) AS max_aqi
+        FROM kept JOIN cutoffs USING (part)
+        WHERE cutoff IS NULL OR window_end > cutoff
+        GROUP BY ALL"""
+    windows = JOBS["stream_guarded_aggregates"](spark, sample_dir, str(tmp_path))
+    assert_same_rows(windows, run_sql(merged_dir, "windowed_readings", counted))
+
+    ahead = run_sql(merged_dir, "valid_readings", f"SELECT * FROM result WHERE NOT {on_time}")
+    set_aside = Workspace(spark, "", str(tmp_path)).table(layouts.PREMATURE_READINGS).read()
+    assert values(set_aside, "device_id", "ts") == values(ahead, "device_id", "ts") != []
+
+
+def test_several_progress_folders_lose_no_metrics_and_no_samples(spark, tmp_path):
+    for source, aqi in [("backfill", 10), ("live", 40), ("backfill", 70)]:
+        data_dir = write_tables(tmp_path / source, sensor_messages=numbered([message(0, aqi=aqi)]))
+        stream_ingest(spark, data_dir, str(tmp_path / "out"), progress_dir=f"{data_dir}/progress")
+    tables = IngestTables.of(Workspace(spark, "", str(tmp_path / "out")))
+    metrics = values(tables.metrics.read(), "batch_id", "records_processed")
+    assert metrics == [(0, 1), (1, 1), (2, 1)]
+    windows = values(tables.aggregates.read(), "sample_count", "avg_aqi", "max_aqi")
+    assert windows == [(3, 40.0, 70)] * 6
+
+
+def test_windows_survive_a_crash_between_their_write_and_the_saving_of_progress(spark, tmp_path):
+    first, second = in_turn([message(0)], [message(1)])
+    with outage("aggregates", after_writing=True):
+        run_per_delivery(spark, tmp_path, stream_rolling_aggregates, [first])
+    windows = run_per_delivery(spark, tmp_path, stream_rolling_aggregates, [second])
+    assert values(windows, "sample_count") == [2] * 6
 
 
 def test_a_window_that_gains_readings_replaces_its_row(spark, tmp_path):
@@ -182,9 +304,11 @@ def test_a_window_that_gains_readings_replaces_its_row(spark, tmp_path):
 
 def test_a_failing_branch_fails_the_job_and_stops_the_other(spark, tmp_path):
     class Unreachable:
-        def upsert(self, rows, label=""):
+        def upsert(self, rows=None, label=""):
             raise ConnectionError("made-up outage")
 
+        read = upsert
+
     data_dir = write_tables(tmp_path / "in", sensor_messages=numbered([message(0)]))
     workspace = Workspace(spark, data_dir, str(tmp_path / "out"))
     tables = replace(IngestTables.open(workspace.table), aggregates=Unreachable())
@@ -207,7 +331,7 @@ def test_fresh_progress_does_not_mistake_its_batches_for_replays(spark, tmp_path
 
 def test_the_same_time_is_announced_once_and_a_later_one_again(spark, tmp_path):
     deliveries = in_turn([message(0)], [message(0, arrives=1, **CRIT)], [message(2, **WARN)])
-    feed = run_per_delivery(spark, tmp_path, stream_change_feed, deliveries)
+    feed = run_per_delivery(spark, tmp_path, to_the_end("stream_change_feed"), deliveries)
     assert values(feed, "ts", "alert_level") == [(at(0), "NORMAL"), (at(2), "WARNING")]
 
 
@@ -221,6 +345,25 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_session_of_many_days_stays_one_row_wherever_it_is_touched(spark, tmp_path):
+    steady = [message(hour * 3600) for hour in range(240)]
+    deliveries = in_turn(steady[100:150], steady[:100], steady[150:], [message(20 * 3600 + 1)])
+    job = partial(stream_device_sessions, gap_seconds=3600)
+    sessions = run_per_delivery(spark, tmp_path, job, deliveries)
+    whole = (at(0), at(239 * 3600), 241)
+    assert values(sessions, "started_at", "ended_at", "reading_count") == [whole]
+
+
+@pytest.mark.parametrize("job", [stream_device_sessions, stream_unique_readings])
+def test_a_batch_does_not_read_distant_days(spark, tmp_path, job):
+    first, second = in_turn([message(-99 * 86400), message(0)], [message(0), message(1)])
+    run_per_delivery(spark, tmp_path, job, [first])
+    (old_file,) = tmp_path.glob("out/*/*/utc_day=2025-08-03/*.parquet")
+    old_file.write_text("made-up damage, which any reader of this day would fail on")
+    files = run_per_delivery(spark, tmp_path, job, [second]).inputFiles()
+    assert sum("utc_day=2025-11-10" in file for file in files) == 2
+
+
 def test_resends_are_recognised_within_the_horizon_and_forgotten_after_it(spark, tmp_path):
     deliveries = in_turn(
         [message(0)],

@@ -1,18 +1,21 @@
 """Upserts, replays, crashes and compaction of folder tables."""
 
+import json
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airledger.sources import tables
+from airledger.sources import folders, tables
 from airledger.sources.tables import FolderTable, Layout
 from tests.builders import at, frame
 from tests.compare import values
 
 SCHEMA = {"id": "string", "size": "int", "colour": "string"}
 PLAIN = Layout("things", SCHEMA, key=("id",))
+DAILY = Layout("things", {"utc_day": "date"} | SCHEMA, key=("utc_day", "id"), by_day=True)
 
 
 @pytest.fixture
@@ -94,6 +97,14 @@ def test_what_a_replay_needs_is_not_obsolete(spark, table):
     assert "-first-" in obsolete
 
 
+def test_a_damaged_hint_hides_no_write(spark, table):
+    for size in (1, 2):
+        table.upsert(things(spark, ("a", size)))
+    for hint in ("1", ""):
+        folders.write_text(spark, f"{table.path}/_manifests/newest", hint)
+        assert content(table) == [("a", 2, None)]
+
+
 def test_a_write_made_during_compaction_stays_on_top(spark, table, monkeypatch):
     table.upsert(things(spark, ("a", 1), ("b", 1)))
     table.upsert(things(spark, ("a", 2)))
@@ -116,6 +127,54 @@ def test_rows_are_filed_by_day(spark, tmp_path):
     assert days == ["utc_day=2025-11-10", "utc_day=2025-11-11"]
 
 
+def on_day(spark, day, **fields):
+    return frame(spark, DAILY.schema, [{"utc_day": at(86400 * day).date(), "id": "a"} | fields])
+
+
+def test_write_1000_asks_the_file_system_no_more_than_write_20(spark, tmp_path, monkeypatch):
+    table, rows = FolderTable(spark, str(tmp_path), DAILY), on_day(spark, 0, size=1).drop("colour")
+    table.upsert(rows)
+    (first,) = tmp_path.glob("write_id=*")
+    resolve, asked = folders.resolve, []
+    monkeypatch.setattr(folders, "resolve", lambda *path: asked.append(path) or resolve(*path))
+
+    def calls_at(number):
+        """Copies stand in for the earlier writes, each of which brought a day of its own."""
+        manifest = table.manifest()
+        while manifest.version < number:
+            name = f"write_id={manifest.version:010d}--copy"
+            part = f"/utc_day={at(-86400 * manifest.version).date()}"
+            shutil.copytree(next(first.glob("utc_day=*")), f"{tmp_path}/{name}{part}")
+            manifest = manifest.followed_by(manifest.parts | {part: [name]}, {}, name[9:19])
+            file = tmp_path / "_manifests" / f"{manifest.version:010d}.json"
+            file.write_text(json.dumps(vars(manifest)))
+        table.note()
+        asked.clear()
+        table.upsert(rows, f"batch_{number}")
+        return len(asked)
+
+    assert calls_at(20) == calls_at(1000)
+    assert len(table.read(days=["2025-11-10"]).inputFiles()) == 3
+
+
+def test_upserts_merges_and_compaction_leave_other_days_alone(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "WRITES_BETWEEN_COMPACTIONS", 2)
+    table = FolderTable(spark, str(tmp_path), DAILY)
+    table.upsert(on_day(spark, 0).union(on_day(spark, 1, colour="red")))
+    (old_file,) = tmp_path.glob("*/utc_day=2025-11-10/*.parquet")
+    old_file.write_text("made-up damage, which any reader of this day would fail on")
+    for size in range(3):
+        table.upsert(on_day(spark, 1, size=size).drop("colour"))
+    assert len(table.live_folders()) == 3
+    table.read(days=["2025-11-10"]).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    table.compact()
+    assert len(table.live_folders()) == 2
+    assert str(old_file.parent) in table.live_folders()
+    assert content(table, days=["2025-11-11"]) == [("a", 2, "red")]
+
+
 def test_a_label_cannot_name_another_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.append(things(spark, ("a", 1)), "../elsewhere")

@@ -1,11 +1,31 @@
 """Choosing the labelled documents that a classifier learns from."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.texts import whole_text
 
 
+def shortlist(rows: DataFrame, count: int, group: Column) -> DataFrame:
+    """Rows that include each group's ``count`` lowest hashes of ``doc_id``, and few others.
+
+    A limit alone would bring that many rows from every partition into one task. Here the hashes
+    are first counted by their number of bits, which gives one bound for each of a few groups.
+    """
+    n_bits = F.length(F.bin(F.xxhash64("doc_id").bitwiseXOR(-(2**63))))
+    bounds, taken = {}, Counter()
+    for name, bits, n_rows in sorted(rows.groupBy(group, n_bits).count().collect()):
+        if taken[name] < count:
+            bounds[name] = bits
+            taken[name] += n_rows
+    if not bounds:
+        return rows.limit(0)
+    return rows.where(n_bits <= F.create_map(*map(F.lit, chain(*bounds.items())))[group])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of at most so many documents, chosen by the hash of their id.
 

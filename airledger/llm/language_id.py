@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import from_binary, offsets_of, owners_of, span_mask
+from airledger.llm.examples import shortlist
 from airledger.llm.texts import Columns, whole_text, with_text_columns
 
 UNDETERMINED = "und"
@@ -51,9 +52,11 @@ def fit_language_identifier(
     repeated rows add no passage. Without any example, no language is known.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text()).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
+    )
     examples = (
-        docs.select("doc_id", F.col("lang").cast("string"), whole_text())
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        shortlist(labelled, max_examples, F.col("lang"))
         .withColumn("turn", F.row_number().over(order))
         .where(F.col("turn") <= max_examples)
     )

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import from_binary
+from airledger.llm.examples import shortlist
 from airledger.llm.language_id import (
     STRETCH_BYTES,
     build_automaton,
@@ -46,6 +47,15 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in tested]) > 0.98
 
 
+def test_the_shortlist_is_short_and_holds_each_languages_lowest_hashes(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "IF(id < 7, 'rare', 'common') AS lang")
+    hashed = docs.withColumn("lot", F.xxhash64("doc_id"))
+    listed = values(shortlist(hashed, 50, F.col("lang")), "lang", "lot")
+    everything = values(hashed, "lang", "lot")
+    assert listed[:50] == everything[:50] and listed[-7:] == everything[-7:]
+    assert len(listed) < 150
+
+
 def test_odd_rows_in_training_and_prediction(spark):
     examples = [(1, prose(0, 400, own), lang) for lang, own in SYLLABLES.items()] * 2
     examples += [(None, prose(0, 50), None), (2, None, "dd"), (3, "123", "ee")]

@@ -6,7 +6,6 @@ language modeling", 2024).
 
 import os
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airledger.llm.arrays import as_binary, blocks, offsets_of, owners_of, ranges
+from airledger.llm.arrays import as_binary, owners_of, ranges
 from airledger.llm.shards import Shards, shard_number
-from airledger.llm.texts import Columns, split_words, text_blocks
+from airledger.llm.texts import Columns
+from airledger.llm.tokenizing import ID_TYPE, tokenize
 
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
 """
-_ID_TYPE = np.dtype("<u4")
-_IDS_AT_ONCE = 2**19
-_SPACING_PROBE = " One  word,\tand\r\nit's 12 \v\fmore.\n"
 
 
 class OpenWindows:
@@ -99,7 +96,7 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int =
 
     The ids are padded from ``n_tokens`` to the capacity, unless that number is a power of two.
     """
-    padding = F.lit(pad_id.to_bytes(_ID_TYPE.itemsize, "little"))
+    padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
     ids = F.expr("aggregate(pieces.ids, X'', (before, more) -> concat(before, more))")
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     return (
@@ -113,7 +110,7 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int =
             "n_tokens",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.rpad(ids, (width * _ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
+            F.rpad(ids, (width * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
         )
     )
 
@@ -132,39 +129,6 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
-def tokenize(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each has.
-
-    If the tokenizer splits at white space and drops it, each distinct word is encoded only once.
-    """
-    whole, by_word = (
-        _encode(pa.array(parts), tokenizer)[0]
-        for parts in ([_SPACING_PROBE], _SPACING_PROBE.split())
-    )
-    if not np.array_equal(whole, by_word):
-        return _encode(texts, tokenizer)
-
-    words = split_words(texts)
-    known, widths = _encode(words.vocabulary, tokenizer)
-    starts, sizes = offsets_of(widths), widths.astype(np.int32)[words.ids]
-    parts = [
-        known[ranges(starts[words.ids[block]], sizes[block])]
-        for block in blocks(sizes, _IDS_AT_ONCE)
-    ]
-    lengths = np.diff(offsets_of(sizes)[offsets_of(words.lengths)])
-    return np.concatenate([known[:0], *parts]), lengths
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [np.zeros(0, _ID_TYPE)], []
-    for block in text_blocks(texts, 2**18):
-        encoded = tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
-        lists = [each.ids for each in encoded]
-        ids.append(np.fromiter(chain.from_iterable(lists), _ID_TYPE))
-        lengths.extend(map(len, lists))
-    return np.concatenate(ids), np.array(lengths, dtype=np.int64)
-
-
 def _pack_shard(shard: pa.Table, tokenizer: Tokenizer, end_id: int, capacity: int) -> Columns:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airledger.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents, tokenize
+from airledger.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from airledger.llm.queries import default_tokenizer, packed_pieces
+from airledger.llm.tokenizing import tokenize
 from tests.compare import assert_same_rows, records, values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows
 
@@ -50,6 +51,19 @@ def test_ids_equal_those_of_whole_texts(name):
     assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.text("aesxTÉßİǅªΣ́'1.,!? \n\xa0") | st.text(), min_size=1, max_size=20))
+def test_plain_words_take_a_shortcut_that_changes_no_id(word_tokenizer, texts):
+    ids, lengths = tokenize(pa.array(texts), word_tokenizer)
+    expected = [word_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_a_realistic_corpus_is_packed_whole_and_tightly(spark, sample_dir):
     docs = read_rows(sample_dir, "documents")
     ids = dict(zip((row["doc_id"] for row in docs), encoded(row["text"] for row in docs)))

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from airledger.llm.arrays import as_binary, from_binary, runs
 from airledger.llm.texts import ROW_BYTES, Columns, table_builder, whole_text
 
-_TASK_BYTES = 2**27
+# Each shard is a task. Beyond this many, a task takes several, one after the other.
+_MOST_TASKS = 2**18
 _LARGEST_COUNT = 2**32 - 1
 
 
@@ -37,9 +38,7 @@ class Shards:
 
     def __init__(self, docs: DataFrame, shard_bytes: int, carry: list | None = None):
         size = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 1
-        cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = math.ceil(size / shard_bytes)
-        self._tasks = min(self.count, max(3 * cores, math.ceil(size / _TASK_BYTES)))
         doc_id = F.col("doc_id").cast("long")
         self.rows = docs.select(
             F.pmod(F.xxhash64(doc_id), F.lit(self.count)).cast("int").alias("shard"),
@@ -108,7 +107,7 @@ class Shards:
         return self.apply_with(answers, receive, schema)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self._tasks, number).groupBy(number)
+        return rows.repartitionById(min(self.count, _MOST_TASKS), number).groupBy(number)
 
 
 def shard_number(shard: pa.Table) -> int:

@@ -33,14 +33,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Where an id is repeated, its greatest label and its greatest text count, once. The choice is
     made on ids alone, and only those, at most ``max_rows``, are broadcast.
     """
-    chosen = (
+    labelled = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("boolean").cast("int")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    listed = shortlist(labelled, max_rows, group=F.lit(label))
+    chosen = listed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

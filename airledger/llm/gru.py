@@ -10,19 +10,18 @@ import math
 import numpy as np
 
 from airledger.llm.arrays import offsets_of, runs
-from airledger.llm.boosting import sigmoid
 
 # This symbol closes each document, and as an input it clears the state for the next one.
 END = 0
 
 _WINDOW_STEPS = 16
 _TRAINING_LANES = 256
-_SCORED_AT_ONCE = 2**13
+_SCORED_AT_ONCE = 2**12
 _MAX_GRADIENT_NORM = 1.0
 
 
 class Network:
-    """The weights as one flat vector, which is easy to update and average, and named views of it."""
+    """The weights as one flat vector, easy to update and average, and named views of it."""
 
     def __init__(self, n_classes: int, hidden: int, weights: np.ndarray | None = None):
         shapes = {
@@ -70,15 +69,15 @@ def log_likelihoods(network: Network, symbols: np.ndarray, lengths: np.ndarray)
     """
     order = np.argsort(-lengths, kind="stable")
     starts, remaining = offsets_of(lengths)[order], lengths[order]
-    inputs = np.roll(symbols, 1)
+    inputs, cell, output = np.roll(symbols, 1), _Cell(network), _Output(network)
     state = np.zeros((network.hidden, len(lengths)), network.weights.dtype)
     totals = np.zeros(len(lengths))
     while n_lanes := np.count_nonzero(remaining > 0):
         steps = np.arange(min(max(_SCORED_AT_ONCE // n_lanes, 1), remaining[0]))[:, None]
         places, real = starts[:n_lanes] + steps, steps < remaining[:n_lanes]
-        states, _ = _advance(network, inputs.take(places, mode="clip"), state[:, :n_lanes])
-        found, _ = _predict(network, states.swapaxes(1, 2)[real], symbols[places[real]])
-        totals[order[:n_lanes]] += np.bincount(np.nonzero(real)[1], found)
+        states = cell.advance(inputs.take(places, mode="clip"), state[:, :n_lanes])
+        found, _ = output.predict(states, symbols.take(places, mode="clip"))
+        totals[order[:n_lanes]] += (found * real).sum(axis=0, dtype=float)
         state, starts, remaining = states[-1], starts + len(steps), remaining - len(steps)
     return totals
 
@@ -101,108 +100,168 @@ class Trainer:
         for start in range(0, len(inputs), _WINDOW_STEPS):
             window = slice(start, start + _WINDOW_STEPS)
             _, slopes, state = backpropagate(self.network, inputs[window], targets[window], state)
-            self._update(slopes / inputs[window].size, math.sqrt(n_lanes / _TRAINING_LANES))
+            self._update(slopes, inputs[window].size, math.sqrt(n_lanes / _TRAINING_LANES))
 
-    def _update(self, slopes: np.ndarray, confidence: float) -> None:
-        slopes /= max(1, np.linalg.norm(slopes) / _MAX_GRADIENT_NORM)
+    def _update(self, slopes: np.ndarray, n_symbols: int, confidence: float) -> None:
+        """One step of Adam. It works in place, since it runs once for every window."""
         self._n_updates += 1
-        # The tiny terms keep the averages of unused weights from decaying into slow subnormals.
-        self._mean += 0.1 * (slopes + 1e-20 - self._mean)
-        self._square += 0.01 * (slopes * slopes + 1e-10 - self._square)
         unbiased = math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
-        rate = self._learning_rate * confidence * unbiased
-        self.network.weights -= rate * self._mean / np.sqrt(self._square)
+        # Scaled by a tenth, the slopes are the new share of the mean, and squared that of the
+        # squares. The tiny terms keep unused weights' averages from decaying into slow subnormals.
+        slopes *= 0.1 / max(n_symbols, np.linalg.norm(slopes) / _MAX_GRADIENT_NORM)
+        slopes += 1e-18
+        self._mean *= 0.9
+        self._mean += slopes
+        slopes *= slopes
+        slopes += 1e-12
+        self._square *= 0.99
+        self._square += slopes
+        step = np.divide(self._mean, np.sqrt(self._square, out=slopes), out=slopes)
+        step *= self._learning_rate * confidence * unbiased
+        self.network.weights -= step
 
 
 def backpropagate(
     network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of one window, its gradient, and the state after the window."""
-    hidden = network.hidden
-    slopes = network.with_weights(np.zeros_like(network.weights))
-    states, trace = _advance(network, inputs, state)
-    outputs = states.swapaxes(1, 2).reshape(-1, hidden)
-    found, by_output = _predict(network, outputs, targets.ravel(), slopes)
-    by_output = by_output.reshape(*inputs.shape, hidden).swapaxes(1, 2)
-
-    by_drive = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), states.dtype)
-    by_state = np.zeros_like(state)
-    for step, (before, reset, keep, recalled, proposal) in reversed(list(enumerate(trace))):
-        by_state = by_state + by_output[step]
-        replaced = by_state * (1 - keep)
-        by_proposal = replaced * (1 - proposal * proposal)
-        by_gates = by_drive[step]
-        by_gates[2 * hidden :] = by_proposal * reset
-        by_gates[:hidden] = by_gates[2 * hidden :] * recalled * (1 - reset)
-        by_gates[hidden : 2 * hidden] = replaced * keep * (before - proposal)
-        slopes.from_state += by_gates @ before.T
-        by_state = (by_state * keep + network.from_state.T @ by_gates) * (inputs[step] != END)
-        by_gates[2 * hidden :] = by_proposal
-
-    slopes.gate_bias[:, 0] = by_drive.sum(axis=0).sum(axis=1)
-    slopes.from_input[:] = (by_drive @ network.embedding[inputs]).sum(axis=0)
-    cells = inputs[:, None, :].astype(np.int64) * hidden + np.arange(hidden)[:, None]
-    by_input = network.from_input.T @ by_drive
-    by_cell = np.bincount(cells.ravel(), by_input.ravel(), network.embedding.size)
-    slopes.embedding[:] = by_cell.reshape(-1, hidden)
+    slopes = Network(network.n_classes, network.hidden, np.zeros_like(network.weights))
+    cell, trace = _Cell(network), []
+    states = cell.advance(inputs, state, trace)
+    found, by_output = _Output(network).predict(states, targets, slopes)
+    cell.go_back(inputs, trace, by_output, slopes)
     return -float(found.sum()), slopes.weights, states[-1]
 
 
-def _advance(network: Network, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-    """The state after each step of a window, and what backpropagation needs to know of the step."""
-    hidden = network.hidden
-    drives = network.from_input @ network.embedding[inputs].swapaxes(1, 2)
-    drives += network.gate_bias
-    goes_on = (inputs != END).astype(state.dtype)
-    states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
-    for drive, same_document, after in zip(drives, goes_on, states):
-        before = state * same_document
-        echo = network.from_state @ before
-        gates = sigmoid(drive[: 2 * hidden] + echo[: 2 * hidden])
-        reset, keep, recalled = gates[:hidden], gates[hidden:], echo[2 * hidden :]
-        proposal = np.tanh(drive[2 * hidden :] + reset * recalled)
-        state = np.add(proposal, keep * (before - proposal), out=after)
-        trace.append((before, reset, keep, recalled, proposal))
-    return states, trace
-
-
-def _predict(
-    network: Network, outputs: np.ndarray, targets: np.ndarray, slopes: Network | None = None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each target. With ``slopes``, also the gradient by each output."""
-    order = np.argsort(targets, kind="stable")
-    restore = np.empty_like(order)
-    restore[order] = np.arange(len(order))
-    outputs = outputs.take(order, axis=0)
-    classes, members = np.divmod(targets[order], network.n_classes)
-    groups = [(classes[start], slice(start, start + size)) for start, size in zip(*runs(classes))]
-
-    by_class = network.to_class @ outputs.T
-    by_class += network.class_bias
-    by_member = np.empty_like(by_class)
-    for own, rows in groups:
-        by_member[:, rows] = network.to_member[own] @ outputs[rows].T + network.member_bias[own]
-    found = _softmax_errors(by_class, classes) + _softmax_errors(by_member, members)
-    if slopes is None:
-        return found[restore], None
-
-    slopes.to_class[:] = by_class @ outputs
-    slopes.class_bias[:, 0] = by_class.sum(axis=1)
-    by_output = by_class.T @ network.to_class
-    for own, rows in groups:
-        errors = by_member[:, rows]
-        slopes.to_member[own] = errors @ outputs[rows]
-        slopes.member_bias[own, :, 0] = errors.sum(axis=1)
-        by_output[rows] += errors.T @ network.to_member[own]
-    return found[restore], by_output.take(restore, axis=0)
-
-
-def _softmax_errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Turn each column into the gradient of its loss, and return its target's log probability."""
-    chosen = targets, np.arange(len(targets))
+class _Cell:
+    """The recurrent step. It works in place and one step at a time, which keeps it in the cache."""
+
+    def __init__(self, network: Network):
+        self._network, self._hidden = network, network.hidden
+        self._embedding = _with_column(network.embedding, 1)
+        self._incoming = _with_column(network.from_input, network.gate_bias)
+        self._recurrent = network.from_state.copy()
+        # A gate is the hyperbolic tangent of half its drive, moved to lie between 0 and 1.
+        for weights in (self._incoming, self._recurrent):
+            weights[: 2 * self._hidden] /= 2
+
+    def advance(
+        self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> np.ndarray:
+        """The state after each step of a window. The trace gets what ``go_back`` needs."""
+        hidden, half = self._hidden, np.array(0.5, state.dtype)
+        states, clears = np.empty((len(inputs), *state.shape), state.dtype), inputs == END
+        steps = zip(self._embedding.take(inputs, axis=0), clears.any(axis=1).tolist(), states)
+        for step, (embedded, any_cleared, after) in enumerate(steps):
+            if any_cleared:
+                state = state.copy()
+                state[:, clears[step]] = 0
+            drive, echo = self._incoming.dot(embedded.T), self._recurrent.dot(state)
+            gates, recalled, proposal = echo[:-hidden], echo[-hidden:], drive[-hidden:]
+            gates += drive[:-hidden]
+            np.tanh(gates, gates)
+            gates *= half
+            gates += half
+            recalled *= gates[:hidden]
+            proposal += recalled
+            proposal = np.tanh(proposal)
+            if trace is not None:
+                trace.append((embedded, echo, proposal, state, after))
+            state = np.subtract(state, proposal, after)
+            state *= gates[hidden:]
+            state += proposal
+        return states
+
+    def go_back(
+        self, inputs: np.ndarray, trace: list, by_output: np.ndarray, slopes: Network
+    ) -> None:
+        """Carry the gradient by each state back through a window, and fill in the cell's slopes."""
+        network, hidden = self._network, self._hidden
+        by_state = np.zeros(by_output.shape[1:], by_output.dtype)
+        by_gates, by_incoming = np.tile(by_state, (3, 1)), np.zeros_like(self._incoming)
+        by_reset, by_keep, by_third = by_gates.reshape(3, hidden, -1)
+        by_input = np.empty((hidden, *inputs.shape), by_state.dtype)
+        for step, (embedded, echo, proposal, before, after) in reversed(list(enumerate(trace))):
+            reset, keep, recalled = echo.reshape(3, hidden, -1)
+            by_state += by_output[step]
+            kept = by_state * keep
+            by_state -= kept
+            np.subtract(after, proposal, by_keep)
+            by_keep *= by_state
+            proposal *= proposal
+            proposal *= by_state
+            by_proposal = np.subtract(by_state, proposal, proposal)
+            np.multiply(by_proposal, reset, by_third)
+            np.subtract(by_proposal, by_third, by_reset)
+            by_reset *= recalled
+            slopes.from_state += by_gates.dot(before.T)
+            by_state = network.from_state.T.dot(by_gates)
+            by_state += kept
+            by_state[:, inputs[step] == END] = 0
+            by_third[:] = by_proposal
+            by_incoming += by_gates.dot(embedded)
+            np.matmul(network.from_input.T, by_gates, by_input[:, step])
+
+        slopes.from_input[:], slopes.gate_bias[:] = by_incoming[:, :-1], by_incoming[:, -1:]
+        read = inputs.ravel().astype(np.intp)
+        for own, by_unit in zip(slopes.embedding.T, by_input):
+            own[:] = np.bincount(read, by_unit.ravel(), len(own))
+
+
+class _Output:
+    """The two softmaxes. Biases are one more column of weights, which meets a constant 1."""
+
+    def __init__(self, network: Network):
+        self._to_class = _with_column(network.to_class, network.class_bias)
+        self._to_member = _with_column(network.to_member, network.member_bias)
+
+    def predict(
+        self, states: np.ndarray, targets: np.ndarray, slopes: Network | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of each target. With ``slopes``, also the gradient by each state."""
+        to_class, to_member, learns = self._to_class, self._to_member, slopes is not None
+        order = np.argsort(targets, axis=None, kind="stable")
+        restore = np.empty(targets.shape, order.dtype)
+        restore.put(order, np.arange(len(order)))
+        outputs = _with_column(states.swapaxes(1, 2), 1).reshape(len(order), -1).take(order, axis=0)
+        classes, members = np.divmod(targets.take(order), len(to_class))
+        starts, sizes = runs(classes)
+        members_of = map(slice, starts.tolist(), (starts + sizes).tolist())
+        groups = list(zip(classes[starts].tolist(), members_of))
+
+        errors = to_class @ outputs.T
+        found = _softmax(errors, classes, learns)
+        if learns:
+            by_class, by_output = errors @ outputs, errors.T @ to_class
+        for own, rows in groups:
+            np.matmul(to_member[own], outputs[rows].T, errors[:, rows])
+        found += _softmax(errors, members, learns)
+        if not learns:
+            return found[restore], None
+
+        by_member = np.zeros_like(to_member)
+        for own, rows in groups:
+            np.matmul(errors[:, rows], outputs[rows], by_member[own])
+            np.matmul(errors[:, rows].T, to_member[own], outputs[rows])
+        by_output += outputs
+        slopes.to_class[:], slopes.class_bias[:] = by_class[:, :-1], by_class[:, -1:]
+        slopes.to_member[:], slopes.member_bias[:] = by_member[..., :-1], by_member[..., -1:]
+        return found[restore], by_output.take(restore, axis=0)[..., :-1].swapaxes(1, 2).copy()
+
+
+def _with_column(matrix: np.ndarray, last: np.ndarray | float) -> np.ndarray:
+    wider = np.empty((*matrix.shape[:-1], matrix.shape[-1] + 1), matrix.dtype)
+    wider[..., :-1], wider[..., -1:] = matrix, last
+    return wider
+
+
+def _softmax(logits: np.ndarray, targets: np.ndarray, leave_errors: bool) -> np.ndarray:
+    """Each column's log probability of its target. The column can become its loss's gradient."""
+    flat, chosen = logits.ravel(), targets.astype(np.intp) * len(targets) + np.arange(len(targets))
     logits -= logits.max(axis=0)
-    found = logits[chosen]
+    found = flat[chosen]
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[chosen] -= 1
+    if leave_errors:
+        logits *= 1 / totals
+        flat[chosen] -= 1
     return found - np.log(totals)

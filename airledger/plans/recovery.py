@@ -63,12 +63,10 @@ def stream_guarded_aggregates(
 
     A reading that is dated too far ahead of its arrival is stored under ``premature_readings``. It
     enters no window and moves no cutoff. The streams are stopped and restarted at each of the
-    ``cuts``. Returns the stored windows, of which the output folder must not have any before.
+    ``cuts``. Returns the stored windows. A replay that was interrupted can be run again.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     table, premature = map(workspace.table, (layouts.AGGREGATES, layouts.PREMATURE_READINGS))
-    if table.exists():
-        raise FileExistsError(f"{output_dir} has windows already, which a replay would add to")
     set_aside = partial(store_premature, premature, max_lead_seconds=max_clock_lead_seconds)
     windowing = Windowing(max_clock_lead_seconds=max_clock_lead_seconds)
     run = Run(workspace.progress_dir("guarded_aggregates"))

@@ -35,6 +35,7 @@ class Layout:
             nulls lose. Among equals, the later write wins.
         by_day: Whether files are partitioned by ``utc_day``. A key then starts with that column,
             so that a filter on the day prunes files.
+        short_lived: Whether rows are soon replaced, so that merging their writes would not pay.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Layout:
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
     by_day: bool = False
+    short_lived: bool = False
     file_format: str = "parquet"
 
 
@@ -94,6 +96,8 @@ class FolderTable:
     def append(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Add complete rows."""
         written = self._write(rows, label, (), notes)
+        if self.layout.short_lived:
+            return
         crowded = (part for part in written if len(written[part]) > WRITES_BETWEEN_COMPACTIONS)
         self._compact({part: self._worth_merging(part, written[part]) for part in crowded})
 

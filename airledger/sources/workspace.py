@@ -13,7 +13,7 @@ from airledger.functions.times import instant
 from airledger.operators.enrichment import enrich_messages, valid_readings, within_ranges
 from airledger.schemas import INPUT_TABLES, ddl
 from airledger.session import configure, shared_folder
-from airledger.sources.folders import children
+from airledger.sources.folders import children, exists
 from airledger.sources.tables import FolderTable, Layout
 from airledger.sources.topics import FolderTopic, file_stream
 
@@ -111,11 +111,16 @@ class Workspace:
         return f"{self.output_dir}/{name}/{names[-1]}"
 
     def replay(self, messages: DataFrame, cuts: Sequence[datetime]) -> Iterator[FolderTopic]:
-        """Copy messages to a new topic in parts, cut by arrival, and yield it after each part."""
-        topic = FolderTopic(self.spark, self.new_folder("deliveries"))
+        """Copy messages to a topic in parts, cut by arrival, and yield it after each part.
+
+        The topic lies in the output folder. Parts that an earlier run put there are not repeated.
+        """
+        topic = FolderTopic(self.spark, f"{self.output_dir}/deliveries")
+        resumed = exists(self.spark, topic.path)
         reached = [F.col("received_at") >= instant(cut) for cut in sorted(cuts)]
         for started, ended in pairwise([F.lit(True), *reached, F.lit(False)]):
-            topic.deliver(messages.where(started & ~ended))
+            if not resumed or topic.read().where(started & ~ended).isEmpty():
+                topic.deliver(messages.where(started & ~ended))
             yield topic
 
     def progress_dir(self, stream_name: str) -> str:

@@ -58,7 +58,8 @@ class PolledStream:
         """Pass finished polls to ``handle`` until the run ends. Candidates have the columns."""
         needed = [*layouts.NEWEST_HEARD.schema, *self.newest, "processed_at", *columns]
         readings = self.readings.select(*dict.fromkeys(needed))
-        backlog = _Backlog(self, Layout("waiting", dict(readings.dtypes)), poll_seconds, handle)
+        waiting = Layout("waiting", dict(readings.dtypes), short_lived=True)
+        backlog = _Backlog(self, waiting, poll_seconds, handle)
 
         def gather(batch: MicroBatch) -> None:
             backlog.add(batch)

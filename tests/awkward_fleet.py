@@ -24,6 +24,7 @@ ODD_TIMES = [
     "2025-11-31T08:00:00Z",
     "unset",
 ]
+FIRST_FOLLOWER = {"client_id": "c0", "device_id": "hot", "subscribed_at": at(1)}
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -42,7 +43,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "device_changes": numbered((_device_change(draw) for _ in range(400)), "change_id"),
         "provision_rows": numbered((_sheet_line(draw) for _ in range(80)), "line_no"),
         "api_requests": numbered((_request(draw) for _ in range(400)), "request_id"),
-        "feed_subscriptions": [_subscription(draw) for _ in range(40)] * 2,
+        "feed_subscriptions": [_subscription(draw) for _ in range(40)] * 2 + [FIRST_FOLLOWER],
     }
 
 

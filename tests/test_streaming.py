@@ -269,8 +269,10 @@ def test_guarded_windows_ignore_clocks_that_are_ahead(spark, sample_dir, tmp_pat
         FROM kept JOIN cutoffs USING (part)
         WHERE cutoff IS NULL OR window_end > cutoff
         GROUP BY ALL"""
-    windows = JOBS["stream_guarded_aggregates"](spark, sample_dir, str(tmp_path))
-    assert_same_rows(windows, run_sql(merged_dir, "windowed_readings", counted))
+    job = partial(JOBS["stream_guarded_aggregates"], spark, sample_dir, str(tmp_path))
+    with outage("aggregates", from_write=2):
+        job()
+    assert_same_rows(job(), run_sql(merged_dir, "windowed_readings", counted))
 
     ahead = run_sql(merged_dir, "valid_readings", f"SELECT * FROM result WHERE NOT {on_time}")
     set_aside = Workspace(spark, "", str(tmp_path)).table(layouts.PREMATURE_READINGS).read()

@@ -146,7 +146,7 @@ def test_write_1000_asks_the_file_system_no_more_than_write_20(spark, tmp_path,
             part = f"/utc_day={at(-86400 * manifest.version).date()}"
             shutil.copytree(next(first.glob("utc_day=*")), f"{tmp_path}/{name}{part}")
             manifest = manifest.followed_by(manifest.parts | {part: [name]}, {}, name[9:19])
-            file = tmp_path / "_manifests" / f"{manifest.version:010d}.json"
+            file = tmp_path / "_manifests" / f"{manifest.version:010d}"
             file.write_text(json.dumps(vars(manifest)))
         table.note()
         asked.clear()

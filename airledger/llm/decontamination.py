@@ -110,9 +110,15 @@ def mark_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The unchanged rows whose ``doc_id``, null or not, has none of the overlaps."""
-    found = overlaps.select("doc_id").distinct().alias("found")
+def drop_contaminated(
+    docs: DataFrame, overlaps: DataFrame, *, max_broadcast_ids: int = 2_000_000
+) -> DataFrame:
+    """The unchanged rows whose ``doc_id``, null or not, has none of the overlaps.
+
+    The documents are shuffled only if more than ``max_broadcast_ids`` of them are contaminated.
+    """
+    found = materialize(overlaps.select("doc_id").distinct()).alias("found")
+    found = found.hint("broadcast" if found.count() <= max_broadcast_ids else "merge")
     return docs.alias("own").join(found, F.expr("own.doc_id <=> found.doc_id"), "anti")
 
 

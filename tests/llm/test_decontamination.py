@@ -89,7 +89,9 @@ def test_marking_and_dropping_odd_rows(spark):
     ]
     spans = [{"start": 100_000, "end": 100_600}, {"start": 100_605, "end": 101_205}]
     assert by_id(marked)[1]["overlap_spans"] == spans
-    assert values(drop_contaminated(docs, overlaps), "doc_id", "seed") == [(2, "mine"), (5, "mine")]
+    for limit in (3, 2):
+        kept = drop_contaminated(docs, overlaps, max_broadcast_ids=limit)
+        assert values(kept, "doc_id", "seed") == [(2, "mine"), (5, "mine")]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):

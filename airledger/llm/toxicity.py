@@ -36,11 +36,12 @@ from airledger.llm.texts import (
 )
 from airledger.session import scratch
 
-# Words that report speech or speak of a word, and words that address the reader, in English,
-# German, French and Spanish.
-REPORTING_WORDS = (
-    "said says wrote writes called calling quoted quote word words term slur "
-    "sagte schrieb nannte wort écrit mot terme dijo escribió llamó palabra"
+# Words that speak of a word, that report speech, and that address the reader, in English, German,
+# French and Spanish.
+NAMING_WORDS = "word words term slur wort mot terme palabra".split()
+REPORTING_WORDS = NAMING_WORDS + (
+    "said says wrote writes called calling quoted quote "
+    "sagte schrieb nannte écrit dijo escribió llamó"
 ).split()
 ADDRESSING_WORDS = "you your you're yourself dich dein bist tu toi vous tú eres usted".split()
 
@@ -198,6 +199,8 @@ def _context_scores(
     before = np.maximum(places - _CONTEXT_WORDS, starts)
     after = np.minimum(places + 1 + _CONTEXT_WORDS, ends)
     quoted = (count([_QUOTE], starts, places) % 2 == 1) & (count([_QUOTE], places, ends) > 0)
+    # "The word x" mentions x just as quotation marks do.
+    quoted |= count(NAMING_WORDS, np.maximum(places - 1, starts), places) > 0
     reported = count(REPORTING_WORDS, before, places) > 0
     addressed = (count(ADDRESSING_WORDS, before, after) > 0) & ~quoted
     return _QUOTED**quoted * _REPORTED**reported * _ADDRESSED**addressed

@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     # Split the hot key of a join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so such a stage is faster one operator at a time.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches for Python are bounded by size too, since rows may hold long texts.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Unlike the legacy encoding, this one has statistics that time filters can skip by.

@@ -40,6 +40,10 @@ def test_preferred_settings_yield_to_the_sessions_own(spark):
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_no_stage_runs_as_a_method_too_long_for_the_jvm_to_compile(spark):
+    assert int(configure(spark.newSession()).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,5 +1,6 @@
 """The main text of web pages, found by comparing the pages of each host with one another."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import dropwhile
@@ -9,25 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from airledger.llm.markup import Node, parse_page
+from airledger.llm.markup import HEADINGS, INSERT_NAMES, Node, parse_page
 from airledger.llm.texts import whole_text
 from airledger.llm.wrappers import align, place_of
 from airledger.session import materialize
 
 # Tags, and words in class names, ids and roles, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset(
-    "aside button dialog footer form header label menu nav select svg".split()
+    "aside audio button canvas dialog footer form header label menu nav object select svg "
+    "video".split()
 )
-_SURROUNDING_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+_SURROUNDING_NAMES = INSERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup related replies reply search sidebar signup social "
+    "subscribe toolbar widget".split()
+)
+# Headings of readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?|\d+ responses?|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_MENU_HOLDERS = frozenset("center div ol section td ul".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _LANDMARKS = frozenset(["article", "main"])
 
 _MAIN_SHARE = 0.6
+_OPENING_SHARE = 0.15
+_MENU_LINK_SHARE = 0.6
 _MIN_TEMPLATE_PAGES = 3
 _MAX_BROADCAST_HOSTS = 1_000_000
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -101,8 +113,40 @@ def _is_marked(node: Node) -> bool:
     return node.label[0] in _SURROUNDING_TAGS or not _SURROUNDING_NAMES.isdisjoint(node.label[1:])
 
 
+def _menus(blocks: list[Node], chains: list[list[Node]]) -> set[Node]:
+    """The boxes and lists with several links, and with no paragraph, title or other text."""
+    n_links: Counter[Node] = Counter()
+    with_prose = set()
+    for block, chain in zip(blocks, chains):
+        linked = block.link_chars >= _MENU_LINK_SHARE * len(block.text)
+        if linked and block.parent.label[0] not in ("p", "h1"):
+            n_links.update(dict.fromkeys(chain, block.n_links))
+        else:
+            with_prose.update(chain)
+    several = (node for node in n_links.keys() - with_prose if n_links[node] > 1)
+    return {node for node in several if node.label[0] in _MENU_HOLDERS}
+
+
+def _comments(blocks: list[Node]) -> set[Node]:
+    """Subheadings that announce readers' comments, and what follows until one of equal rank."""
+    headings = {
+        block.parent
+        for block in blocks
+        if block.parent.label[0] in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+    }
+    found = set()
+    for parent in {heading.parent for heading in headings}:
+        rank = None
+        for node in parent.children:
+            if node.label[0] in HEADINGS and (rank is None or node.label[0] <= rank):
+                rank = node.label[0] if node in headings else None
+            if rank:
+                found.add(node)
+    return found
+
+
 def _without_surroundings(blocks: list[Node]) -> list[Node]:
-    """The blocks outside all elements whose tag or name says that they are not the article.
+    """The blocks outside all elements whose tag, name or content says they are not the article.
 
     A name such as ``has-sidebar``, or a form, may also wrap the whole article. It says nothing of an
     element around the page's ``main`` one, nor of one that holds a title and, apart from marked
@@ -123,12 +167,13 @@ def _without_surroundings(blocks: list[Node]) -> list[Node]:
     if fullest := max(rivals, key=own_text.get, default=None):
         wrapping.update([fullest, *_ancestors(fullest)])
     marked -= {node for node in wrapping if node.label[0] in _CONTAINERS}
+    marked |= _menus(blocks, chains) | _comments(blocks)
     # An article's title may stand in a header of its own.
     not_headers = {node for node in marked if "header" not in node.label}
     return [
         block
         for block, chain in zip(blocks, chains)
-        if (not_headers if _titles_article(block) else marked).isdisjoint(chain)
+        if (not_headers if _heads_article(block) else marked).isdisjoint(chain)
     ]
 
 
@@ -158,6 +203,11 @@ def _titles_article(block: Node) -> bool:
     return _is_title(block) and any(node.label[0] in _LANDMARKS for node in _ancestors(block))
 
 
+def _heads_article(block: Node) -> bool:
+    in_article = any(node.label[0] == "article" for node in _ancestors(block))
+    return block.parent.label[0] in HEADINGS and (in_article or _titles_article(block))
+
+
 def _article(root: Node, blocks: list[Node], prose: dict[Node, float]) -> list[Node]:
     """The blocks of the innermost container that holds most of the prose, after their title.
 
@@ -177,7 +227,10 @@ def _article(root: Node, blocks: list[Node], prose: dict[Node, float]) -> list[N
         parts = [node for node in weights if node.parent is region]
         articles = [node for node in parts if node.label[0] == "article"]
         heaviest = max(articles or parts, key=weights.get, default=None)
-        if heaviest is None or not articles and not _holds_article(heaviest, parts, weights):
+        if heaviest is None:
+            break
+        split = any(_opens_article(part, inside[part], weights) for part in set(parts) - {heaviest})
+        if not articles and (split or not _holds_article(heaviest, parts, weights)):
             break
         region = heaviest
     if not weights[region]:
@@ -189,6 +242,14 @@ def _article(root: Node, blocks: list[Node], prose: dict[Node, float]) -> list[N
     return body if any(map(_is_title, body)) else titles[-1:] + body
 
 
+def _opens_article(node: Node, blocks: list[Node], weights: Counter[Node]) -> bool:
+    """Whether an element has a title and too many paragraphs to be a site's name and motto."""
+    if not any(map(_is_title, blocks)):
+        return False
+    paragraphs = {block.parent for block in blocks if block.parent.label[0] == "p"}
+    return sum(weights[each] for each in paragraphs) > _OPENING_SHARE * weights[node.parent]
+
+
 def _holds_article(node: Node, siblings: list[Node], weights: Counter[Node]) -> bool:
     """Whether an element is the article's container, rather than one of its sections."""
     among_prose = any(other.label[0] == "h1" for other in siblings) and any(

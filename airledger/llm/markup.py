@@ -2,8 +2,14 @@
 
 import html
 import re
+from itertools import filterfalse
 
 TEXT = "#text"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in class names and ids that set even an inline element apart from the text around it.
+INSERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts hidden promo share sponsor sponsored".split()
+)
 
 _RAW_TEXT = "script|style|title|textarea|noscript|template|iframe"
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -18,6 +24,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names like "tag-social" or "comments-open" tell what an element has, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?:tag|category|has|with|without|no)[-_].*|.*[-_](?:open|closed)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by their part in HTML's content model.
@@ -28,7 +36,6 @@ _INLINE = frozenset(
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _DOCUMENT = frozenset(["html", "head", "body"])
 _CONTROLS = frozenset("button input label math select svg".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -52,7 +59,7 @@ class Node:
 
     optional = repeated = is_slot = False
     merged_into: "Node | None" = None
-    text, link_chars = "", 0
+    text, link_chars, n_links = "", 0, 0
 
     def __init__(self, label: tuple[str, ...], parent: "Node | None" = None):
         self.label, self.parent = label, parent
@@ -80,11 +87,13 @@ class _Page:
         self._open = [self.root]
         self._n_open: dict[str, int] = {}
         self._parts: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars = self._n_links = 0
+        # How many elements were open when the current link began, or 0 outside links.
+        self._link_depth = 0
 
     def add_text(self, text: str) -> None:
         self._parts.append(text := html.unescape(text))
-        if self._in_link:
+        if self._link_depth:
             self._link_chars += len(text.strip())
 
     def end_block(self) -> None:
@@ -93,33 +102,51 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             block = self._attach((TEXT,))
             block.text, block.link_chars = text, min(self._link_chars, len(text))
+            block.n_links = self._n_links
             self.blocks.append(block)
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._n_links = [], 0, 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._parts.append(" ")
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag not in _INLINE and tag not in _DOCUMENT:
+        elif tag in _INLINE:
+            if self._is_insert(tag, attributes):
+                self.end_block()
+                self._push(tag, attributes)
+            if tag == "a" and "href" in attributes.lower():
+                self._link_depth, self._n_links = len(self._open), self._n_links + 1
+        elif tag not in _DOCUMENT:
             self.end_block()
+            while self._n_open.get("p") and self._open[-1].label[0] in _INLINE and _ends("p", tag):
+                self._pop()
             while _ends(self._open[-1].label[0], tag):
                 self._pop()
-            if tag not in _VOID and not attributes.endswith("/"):
-                self._open.append(self._attach((tag, *_names(attributes))))
-                self._n_open[tag] = self._n_open.get(tag, 0) + 1
+            if _has_content(tag, attributes):
+                self._push(tag, attributes)
 
     def close(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
-        elif tag not in _INLINE:
+            self._link_depth = 0
+        if tag not in _INLINE or self._n_open.get(tag):
             self.end_block()
             while self._n_open.get(tag) and self._pop() != tag:
                 pass
 
+    def _is_insert(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element gets a node. So do those within one, to pair the end tags."""
+        return _has_content(tag, attributes) and bool(
+            self._n_open.get(tag) or INSERT_NAMES.intersection(_names(attributes))
+        )
+
+    def _push(self, tag: str, attributes: str) -> None:
+        self._open.append(self._attach((tag, *_names(attributes))))
+        self._n_open[tag] = self._n_open.get(tag, 0) + 1
+
     def _pop(self) -> str:
         tag = self._open.pop().label[0]
         self._n_open[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _attach(self, label: tuple[str, ...]) -> Node:
@@ -128,12 +155,21 @@ class _Page:
         return node
 
 
+def _has_content(tag: str, attributes: str) -> bool:
+    """Whether an end tag is to come. A slash at the end of an unquoted value closes nothing."""
+    if attributes.endswith("/"):
+        last = attributes.split()[-1]
+        if "=" not in last or last.endswith(('"/', "'/")):
+            return False
+    return tag not in _VOID
+
+
 def _ends(current: str, opened: str) -> bool:
     """Whether an opening tag stands in for the missing end tag of the current element."""
     if current == "p":
         return opened not in _CONTROLS
-    if current in _HEADINGS:
-        return opened == "p" or opened in _HEADINGS
+    if current in HEADINGS:
+        return opened == "p" or opened in HEADINGS
     return opened in _ENDED_BY.get(current, ())
 
 
@@ -143,7 +179,8 @@ def _names(attributes: str) -> list[str]:
     for name, *spellings in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role"):
-            words += [word.lower() for word in _NAME_PART.findall(value)]
+            own = " ".join(filterfalse(_DESCRIBING_CLASS.fullmatch, value.split()))
+            words += [word.lower() for word in _NAME_PART.findall(own)]
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             words.append("hidden")
     return words

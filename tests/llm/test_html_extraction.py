@@ -30,6 +30,16 @@ LAYOUTS = {
         <div><h2>{title}</h2>{body}</div><div><b>{noise}</b></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
         <tr><td>All rights reserved</table>""",
+    "inserts": """<article><h1>{title} <span style="display:none">{noise}</span></h1>{body}
+        <span class=ad><span>{noise}</span> {noise}</span><video>{noise}</video>
+        <div role=alert>{noise}</div><form action=/join/><p>{noise}</p></form></article>""",
+    "described": """<div class="layout with-sidebar"><article class="tag-social comments-open">
+        <header><h2>{title}</h2></header>{body}</article><div class=sidebar>{noise}</div></div>""",
+    "unnamed comments": """<div><h1>{title}</h1>{body}</div>
+        <div><h3>2 Comments</h3><div><p>{chatter}</div><div><p>{noise}</div></div>""",
+    "flat": """{menu}<h1>{title}</h1>{body}<div><a href=1>{noise}</a> | <a href=2>Up</a></div>
+        <h2>Kommentare (1)</h2><p>{chatter}""",
+    "unclosed link": """<nav><a href="/">{noise}</nav><div><h1>{title}</h1>{body}</div>""",
 }
 
 
@@ -97,6 +107,24 @@ def test_fixed_text_within_the_article_goes_once_three_pages_show_it():
     assert main_texts(sources[:2]) == [f"{article} Tell all!" for article in articles[:2]]
 
 
+def test_an_article_that_an_advert_cuts_in_two_keeps_both_parts():
+    first, second = prose(1, 30), prose(2, 90)
+    page = f"<div><h1>Title</h1><p>{first}</div><div class=ad>Buy</div><div id=more><p>{second}"
+    assert main_texts([page]) == [f"Title {first} {second}"]
+
+
+def test_comments_end_at_the_next_heading_of_their_rank():
+    page = "<article><p>one<h2>Comments</h2><h3>A reader</h3><p>Hi<h2>Appendix</h2><p>two"
+    assert main_texts([page]) == ["one Appendix two"]
+
+
+def test_links_and_inline_names_within_prose_stay():
+    page = """<article><h1>Comments</h1><p>one <span class=ad>Buy</span> two <b class=ad>Buy
+        <p><a href=1>three</a> <a href=2>four</a><ul><li>five and <a href=3>six</a>
+        <li><a href=4>seven</a></ul><pre><span class=comment># eight</span></pre>"""
+    assert main_texts([page]) == ["Comments one two three four five and six seven # eight"]
+
+
 def test_references_white_space_and_broken_markup():
     page = """<script>a = "<p>x</p>"</script><!-- <p>y --><article title="a > b"><p>one&amp;two
         &lt;b&gt; <i>it</i>alic&#33;<br>1 < 2 <p><b>open<style>p {}</style><li>last &eacute;"""

@@ -25,6 +25,7 @@ from airledger.llm.arrays import (
 )
 from airledger.llm.boosting import sigmoid
 from airledger.llm.examples import labelled_sample
+from airledger.llm.jaccard_join import group_near_duplicates
 from airledger.llm.levenshtein import LexiconAutomaton, compile_lexicon
 from airledger.llm.texts import (
     Columns,
@@ -48,8 +49,9 @@ ADDRESSING_WORDS = "you your you're yourself dich dein bist tu toi vous tú eres
 _CONTEXT_WORDS = 4
 _QUOTED, _REPORTED, _ADDRESSED, _PER_EDIT = 0.2, 0.4, 1.5, 0.8
 _MIN_TERM_WEIGHT = 0.5
-_MAX_CROWD = 30
-_CANDIDATES_PER_TERM = 20
+_COPY_SHINGLE_WORDS, _COPY_SIMILARITY = 3, 0.5
+# Votes are whole multiples of one such part, so their sums are exact in any order.
+_VOTE_PARTS = 2**30
 _LONGEST_TERM = 40
 _BLOCK_BYTES = 2**22
 
@@ -95,16 +97,18 @@ def fit_toxicity_model(
     """Learn a lexicon and its scores from the 0/1 ``label`` of the ``text`` with each ``doc_id``.
 
     At most ``max_examples`` labelled documents are used, which ``labelled_sample`` chooses; it also
-    says how nulls and repeated rows count. Equal texts count once. The lexicon holds the
-    ``known_terms`` and up to ``max_terms`` words that mostly occur in toxic examples, ties broken by
-    spelling. Without examples, only known terms make a text toxic.
+    says how nulls and repeated rows count. Equal texts count once, and near copies with the same
+    label share one vote. The lexicon holds the ``known_terms`` and up to ``max_terms`` words that
+    mostly occur in toxic examples, ties broken by spelling. Without examples, only known terms make
+    a text toxic.
     """
     with scratch(docs.sparkSession) as store:
-        examples = store(
+        distinct = store(
             labelled_sample(docs, labels, label, max_examples)
             .groupBy("text")
             .agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
         )
+        examples = distinct.join(F.broadcast(store(_share_votes(distinct))), "doc_id")
         counts = store(_count_words(examples))
         weights = _learn_terms(examples, counts, max_terms)
         lexicon = build_lexicon(weights | {term.lower(): 1.0 for term in known_terms})
@@ -117,7 +121,8 @@ def fit_toxicity_model(
         described = with_text_columns(examples, describe, "evidence array<double>", _BLOCK_BYTES)
         table = described.drop("text").toArrow().sort_by("doc_id")
     evidence = pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, len(_PRIOR))
-    return ToxicityModel(lexicon, _fit_logistic(evidence, table["label"].to_numpy()))
+    coefficients = _fit_logistic(evidence, table["label"].to_numpy(), table["vote"].to_numpy())
+    return ToxicityModel(lexicon, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -206,18 +211,36 @@ def _context_scores(
     return _QUOTED**quoted * _REPORTED**reported * _ADDRESSED**addressed
 
 
+def _share_votes(examples: DataFrame) -> DataFrame:
+    """The ``vote`` of each ``doc_id``: a group of near copies has one for each of its labels.
+
+    A much-copied text would otherwise make all its rare words look toxic, or its insults harmless.
+    """
+    groups = group_near_duplicates(
+        examples, shingle_words=_COPY_SHINGLE_WORDS, threshold=_COPY_SIMILARITY
+    )
+    members = examples.select("doc_id", "label").join(groups, "doc_id")
+    sizes = members.groupBy("component_id", "label").agg(F.expr("count(*) AS n_copies"))
+    return members.join(F.broadcast(sizes), ["component_id", "label"]).selectExpr(
+        "doc_id", f"ceil({_VOTE_PARTS} / n_copies) / {_VOTE_PARTS} AS vote"
+    )
+
+
 def _count_words(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``word`` occurs."""
-    schema = "word string, toxic long, clean long"
+    """The votes of the ``toxic`` and of the ``clean`` examples in which each ``word`` occurs."""
+    schema = "word string, toxic double, clean double"
     build = table_builder(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
-                own = batch["text"].filter(pc.equal(batch["label"], label))
-                for words in map(_tokenize, text_blocks(own, _BLOCK_BYTES)):
-                    n_texts = np.bincount(distinct_pairs(owners_of(words.lengths), words.ids)[1])
-                    counts = {"toxic": n_texts * label, "clean": n_texts * (1 - label)}
+                own = batch.filter(pc.equal(batch["label"], label))
+                waiting = own["vote"].to_numpy()
+                for words in map(_tokenize, text_blocks(own["text"], _BLOCK_BYTES)):
+                    votes, waiting = np.split(waiting, [len(words.lengths)])
+                    owners, ids, _ = distinct_pairs(owners_of(words.lengths), words.ids)
+                    totals = np.bincount(ids, votes[owners])
+                    counts = {"toxic": totals * label, "clean": totals * (1 - label)}
                     yield from build({"word": words.vocabulary} | counts).to_batches()
 
     return (
@@ -231,33 +254,17 @@ def _count_words(examples: DataFrame) -> DataFrame:
 def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> dict[str, float]:
     """The words that are most surely toxic, each weighted by how sure that is.
 
-    The weight is the lead of the word's toxic share over that of all examples. All rare words of a
-    much-copied toxic text have such a lead, so a word is left out if most of its toxic examples
-    hold a whole crowd of other candidates too.
+    The weight is the lead of the toxic share of the word's votes over that of all votes.
     """
-    usual = examples.agg(F.expr("coalesce(sum(label), 0) / (count(*) + 1)")).first()[0]
+    usual = examples.agg(F.expr("coalesce(sum(label * vote) / (sum(vote) + 1), 0)")).first()[0]
     lead = (F.expr("toxic / (toxic + clean + 2)") - usual) / (1 - usual)
-    candidates = (
+    return dict(
         counts.select("word", lead.alias("weight"))
         .where(F.col("weight") >= _MIN_TERM_WEIGHT)
         .orderBy(F.desc("weight"), "word")
-        .limit(_CANDIDATES_PER_TERM * max_terms)
+        .limit(max_terms)
         .collect()
     )
-    names = pa.array([row.word for row in candidates], pa.string())
-    found = with_text_columns(
-        examples.where("label = 1"), partial(_find_words, wanted=names), "found array<string>"
-    )
-    crowds = found.selectExpr("explode(found) AS word", "size(found) AS n_candidates")
-    crowd = dict(crowds.groupBy("word").agg(F.median("n_candidates")).collect())
-    return dict([row for row in candidates if crowd[row.word] <= _MAX_CROWD][:max_terms])
-
-
-def _find_words(texts: pa.Array, wanted: pa.Array) -> Columns:
-    words = _tokenize(texts)
-    found = np.asarray(pc.is_in(words.vocabulary, wanted))[words.ids]
-    owners, ids, _ = distinct_pairs(owners_of(words.lengths)[found], words.ids[found])
-    return {"found": as_lists(words.vocabulary.take(ids), np.bincount(owners, None, len(texts)))}
 
 
 def _learn_look_alikes(lexicon: Lexicon, counts: DataFrame) -> Lexicon:
@@ -282,11 +289,12 @@ def _learn_look_alikes(lexicon: Lexicon, counts: DataFrame) -> Lexicon:
     )
 
 
-def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _fit_logistic(evidence: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> np.ndarray:
     """Logistic regression that leans towards the prior, by Newton steps that cannot overshoot."""
-    steepest = np.linalg.inv(evidence.T @ evidence / 4 + _PRIOR_STRENGTH * np.eye(len(_PRIOR)))
+    curvature = (evidence.T * votes) @ evidence / 4
+    steepest = np.linalg.inv(curvature + _PRIOR_STRENGTH * np.eye(len(_PRIOR)))
     coefficients = np.array(_PRIOR)
     for _ in range(_FITTING_STEPS):
-        errors = sigmoid(evidence @ coefficients) - labels
+        errors = (sigmoid(evidence @ coefficients) - labels) * votes
         coefficients -= steepest @ (errors @ evidence + _PRIOR_STRENGTH * (coefficients - _PRIOR))
     return coefficients

@@ -1,5 +1,7 @@
 """The insults in these texts are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -24,6 +26,11 @@ def distance(one, other):
     return row[-1]
 
 
+def fitted(spark, clean, toxic):
+    labels = [(number, None, int(number >= len(clean))) for number in range(len(clean + toxic))]
+    return fit_toxicity_model(documents(spark, clean + toxic), table(spark, "labels", labels))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     clean = [prose(seed, 30) for seed in range(200)] + ["a bolthead holds it"]
@@ -54,6 +61,23 @@ def test_the_lexicon_holds_the_insults_and_not_the_words_of_a_copied_text(model)
     assert sorted(model.lexicon.terms.to_pylist()) == sorted(INSULTS)
 
 
+def test_near_copies_in_a_third_of_the_examples_cost_no_insult(spark):
+    clean = [prose(seed, 30) for seed in range(200)]
+    toxic = [f"{clean[number]} {INSULTS[number % 3]}" for number in range(40)]
+    copies = [f"{prose('copied', 400)} nitwit dolthead {number}" for number in range(120)]
+    model = fitted(spark, clean, toxic + copies)
+    assert sorted(model.lexicon.terms.to_pylist()) == sorted(INSULTS)
+    scored = score_toxicity(documents(spark, ["you nitwit", prose("copied", 400)]), model)
+    assert values(scored.where("toxicity_score >= 0.7"), "doc_id") == [0]
+
+
+def test_insults_are_learned_from_texts_that_hold_dozens_of_them(spark):
+    insults = [f"nitwit{number}" for number in range(40)]
+    clean = [prose(seed, 30) for seed in range(60)]
+    rants = [" ".join(random.Random(seed).sample(insults, 35)) for seed in range(10)]
+    assert sorted(fitted(spark, clean, rants).lexicon.terms.to_pylist()) == sorted(insults)
+
+
 def test_misspellings_count_and_quotations_do_not(spark, model):
     abusive = ["What a nitwit, a real dolthead.", "You N1TWIT!! you dolthed", "you cl*dpole"]
     harmless = [

@@ -10,6 +10,7 @@ Everything here is a built-in Spark expression.
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
 from itertools import combinations
 
@@ -22,6 +23,9 @@ from airledger.session import materialize
 # Six words each. Together they find every window of 13 words with up to two substitutions.
 DEFAULT_MASKS = ("1111101", "1011000111")
 
+# Masks, each with a shift within a window.
+Placements = list[tuple[str, int]]
+
 # Long texts are cut into overlapping chunks, so that no row which is multiplied holds a whole text.
 _CHUNK_WORDS = 512
 
@@ -45,22 +49,27 @@ def find_overlaps(
     """The places where the ``text`` of a document matches a window of the ``text`` of an item.
 
     Words are lower-cased runs of letters, marks and digits. A match is a run of ``window`` words
-    that differs from such a run of an item in at most ``max_substitutions`` places. A shorter item
-    must occur whole and exactly, and one that is shorter than every mask is no evidence and matches
-    nothing. Each row has the ``doc_id``, the half-open range of words from ``start`` to ``end``,
-    the fewest ``substitutions`` of a match there and the smallest ``item_id`` with that many.
+    that differs from such a run of an item in at most ``max_substitutions`` places. A shorter item,
+    down to a single word, must occur whole, and may differ in the same share of its words, rounded
+    down. Each row has the ``doc_id``, the half-open range of words from ``start`` to ``end``, the
+    fewest ``substitutions`` of a match there and the smallest ``item_id`` with that many.
 
     Null and empty texts match nothing, repeated rows count once, and null ids are ids like any
     other. Other columns are ignored. The corpus is not shuffled: it is scanned once for each block
     of about ``max_broadcast_seeds`` seed hashes, and only the words around a hit move on.
     """
-    placements = seed_placements(masks, window, max_substitutions)
-    margin = max(shift for _, shift in placements)
-    windows = materialize(_benchmark_windows(benchmark, placements, window))
+    placements = {window: seed_placements(masks, window, max_substitutions)}
+    passages = materialize(_benchmark_windows(benchmark, window))
+    lengths = passages.select(F.size("expected")).distinct().collect()
+    for length in sorted({length for (length,) in lengths} - {window}):
+        allowed = length * max_substitutions // window
+        placements[length] = _short_placements(_masks_of(placements), length, allowed)
+    margin = max(shift for own in placements.values() for _, shift in own)
+    windows = materialize(_seeded_windows(passages, placements))
     seeds = materialize(windows.select("seed").distinct())
     n_blocks = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
 
-    seeded = _seeded_positions(docs, masks, window, margin)
+    seeded = _seeded_positions(docs, _masks_of(placements), window, margin)
     in_blocks = (seeds.where(f"pmod(seed, {n_blocks}) = {block}") for block in range(n_blocks))
     hits = reduce(
         DataFrame.unionAll, (seeded.join(F.broadcast(own), "seed", "semi") for own in in_blocks)
@@ -77,7 +86,7 @@ def find_overlaps(
         .where("shift <= before AND before - shift + size(expected) <= size(context)")
         .withColumn("found", F.expr("slice(context, abs(before - shift) + 1, size(expected))"))
         .withColumn("substitutions", F.expr(f"size(array_remove({unequal}, false))"))
-        .where(f"substitutions <= if(size(expected) = {window}, {max_substitutions}, 0)")
+        .where(f"substitutions <= size(expected) * {max_substitutions} div {window}")
         .groupBy(
             "doc_id",
             F.expr("position - shift AS start"),
@@ -122,9 +131,7 @@ def drop_contaminated(
     return docs.alias("own").join(found, F.expr("own.doc_id <=> found.doc_id"), "anti")
 
 
-def seed_placements(
-    masks: Sequence[str], window: int, max_substitutions: int
-) -> list[tuple[str, int]]:
+def seed_placements(masks: Sequence[str], window: int, max_substitutions: int) -> Placements:
     """Every mask at every shift within a window, after checking that they miss no match."""
     placements = [(mask, shift) for mask in masks for shift in range(window - len(mask) + 1)]
     hashed = [set(_ones(mask, shift)) for mask, shift in placements]
@@ -134,6 +141,25 @@ def seed_placements(
     return placements
 
 
+def _short_placements(in_use: Sequence[str], length: int, max_substitutions: int) -> Placements:
+    """The placements of the heaviest of several masks that miss no match of a short item.
+
+    Some run of words is always free of substitutions, but a mask with evenly spaced gaps may hash
+    more words. Among equals, one that is in use wins, as the corpus is hashed for it anyway.
+    """
+    run = "1" * (length // (max_substitutions + 1))
+    spaced = [(("1" * gap + "0") * length)[: length - gap].rstrip("0") for gap in range(1, length)]
+    for mask in sorted([*in_use, *spaced], key=lambda mask: -mask.count("1")):
+        if mask.count("1") >= len(run):
+            with suppress(ValueError):
+                return seed_placements([mask], length, max_substitutions)
+    return seed_placements([run], length, max_substitutions)
+
+
+def _masks_of(placements: dict[int, Placements]) -> list[str]:
+    return sorted({mask for own in placements.values() for mask, _ in own})
+
+
 def _ones(mask: str, shift: int = 0) -> list[int]:
     return [shift + place for place, bit in enumerate(mask) if bit == "1"]
 
@@ -172,20 +198,25 @@ def _seeded_positions(docs: DataFrame, masks: Sequence[str], window: int, margin
     )
 
 
-def _benchmark_windows(
-    benchmark: DataFrame, placements: list[tuple[str, int]], window: int
-) -> DataFrame:
-    """The distinct windows of all items, once for each ``seed`` at a ``shift`` within them."""
-    seeds = ", ".join(
-        f"named_struct('shift', {shift}, 'seed', {_seed(mask, str(shift))})"
-        for mask, shift in placements
-    )
+def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The distinct windows of all items. An item that is shorter than a window is one itself."""
     return (
         _chunks(benchmark, "item_id", window, margin=0)
         .where(f"origin + place <= greatest(n_words - {window}, 0)")
         .groupBy(F.expr(f"slice(words, place + 1, {window}) AS expected"))
         .agg(F.min("item_id").alias("item_id"))
-        .withColumn("hashes", F.expr("transform(expected, word -> xxhash64(word))"))
-        .selectExpr("item_id", "expected", f"inline(array({seeds}))")
-        .where("seed IS NOT NULL")
     )
+
+
+def _seeded_windows(windows: DataFrame, placements: dict[int, Placements]) -> DataFrame:
+    """Each window once for each ``seed`` at a ``shift`` that the placements for its length give."""
+
+    def seeds(own: Placements) -> str:
+        return ", ".join(
+            f"named_struct('shift', {shift}, 'seed', {_seed(mask, str(shift))})"
+            for mask, shift in own
+        )
+
+    cases = " ".join(f"WHEN {length} THEN array({seeds(own)})" for length, own in placements.items())
+    hashed = windows.withColumn("hashes", F.expr("transform(expected, word -> xxhash64(word))"))
+    return hashed.selectExpr("item_id", "expected", f"inline(CASE size(expected) {cases} END)")

@@ -26,7 +26,7 @@ def brute_force(texts, items):
     windows = [
         (item_id, own[start : start + 13])
         for item_id, own in enumerate(map(tokens, items))
-        for start in range(max(len(own) - 12, len(own) >= 7))
+        for start in range(max(len(own) - 12, len(own) >= 1))
     ]
     closest = {}
     for doc_id, own in enumerate(map(tokens, texts)):
@@ -34,7 +34,7 @@ def brute_force(texts, items):
             for start in range(len(own) - len(window) + 1):
                 place = (doc_id, start, start + len(window))
                 match = (sum(map(str.__ne__, own[start : place[2]], window)), item_id)
-                if match[0] <= (2 if len(window) == 13 else 0):
+                if match[0] <= len(window) * 2 // 13:
                     closest[place] = min(match, closest.get(place, match))
     return sorted(place + match for place, match in closest.items())
 
@@ -66,6 +66,20 @@ def test_every_two_substitutions_are_tolerated_and_no_three(spark):
     assert values(found, "doc_id") == list(range(78))
 
 
+def test_short_items_tolerate_their_share_of_substitutions(spark):
+    items = [[f"item{size}word{place}" for place in range(size)] for size in range(1, 13)]
+    texts, expected = [], []
+    for item_id, item in enumerate(items):
+        for count in range(3):
+            for pattern in combinations(range(len(item)), count):
+                if count <= (len(item) >= 7):
+                    expected.append((len(texts), 0, len(item), count, item_id))
+                copy = ("other" if place in pattern else word for place, word in enumerate(item))
+                texts.append(" ".join(copy))
+    benchmark = table(spark, "benchmark", enumerate(map(" ".join, items)))
+    assert values(find_overlaps(documents(spark, texts), benchmark), *COLUMNS) == expected
+
+
 def test_masks_that_could_miss_a_match_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         seed_placements(["111111"], window=13, max_substitutions=2)

@@ -2,16 +2,17 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import dropwhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airledger.llm.markup import HEADINGS, INSERT_NAMES, Node, parse_page
-from airledger.llm.texts import whole_text
+from airledger.llm.texts import Columns, table_builder, whole_text
 from airledger.llm.wrappers import align, place_of
 from airledger.session import materialize
 
@@ -42,6 +43,10 @@ _OPENING_SHARE = 0.15
 _MENU_LINK_SHARE = 0.6
 _MIN_TEMPLATE_PAGES = 3
 _MAX_BROADCAST_HOSTS = 1_000_000
+_SIGHTINGS = (
+    "host long, part long, path long, text long, articles array<long>, doubted boolean, "
+    "raises_doubt boolean"
+)
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -56,7 +61,8 @@ def extract_main_text(
 
     A large host is dealt by hash into groups of about ``group_pages`` pages and at most about
     ``group_bytes``, each with a wrapper of its own. Every page takes part in one, in the order of
-    ids and markup, so the result does not depend on how the input is partitioned.
+    ids and markup, so the result does not depend on how the input is partitioned. A fixed text is
+    template once three different articles of the host show it, in whichever groups they are.
 
     A page that is null or has no article gets an empty text. Pages without a host count as one
     host. Rows with null or repeated ids are pages like any other, and copies of a page do not make
@@ -70,34 +76,92 @@ def extract_main_text(
     )
     strategy = "broadcast" if large_hosts.count() <= _MAX_BROADCAST_HOSTS else "merge"
 
-    def extract(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("page_id", "ascending"), ("html", "ascending")])
-        texts = pa.array(main_texts(group["html"].to_pylist()), pa.string())
-        return group.select(["page_id", "url"]).append_column("text", texts)
+    build = table_builder(_SIGHTINGS)
 
-    return (
+    def sight(group: pa.Table) -> pa.Table:
+        fixed = _fixed_texts(_align_pages(_in_order(group)["html"].to_pylist())[1])
+        keys = {name: [group[name][0].as_py()] * len(fixed) for name in ("host", "part")}
+        return build(keys | _sightings(fixed))
+
+    def extract(group: pa.Table, template: pa.Table) -> pa.Table:
+        group = _in_order(group)
+        texts = main_texts(group["html"].to_pylist(), set(template["text"].to_pylist()))
+        return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    # Both passes group the same rows in one plan, so that they share one shuffle of the markup.
+    groups = (
         rows.join(large_hosts.hint(strategy), "host", "left")
         .withColumn("part", F.expr("pmod(xxhash64(page_id, url), coalesce(n_groups, 1))"))
         .groupBy("host", "part")
-        .applyInArrow(extract, rows.select("page_id", "url").schema.add("text", StringType()))
+    )
+    templates = _host_templates(groups.applyInArrow(sight, _SIGHTINGS))
+    return groups.cogroup(templates.groupBy("site", "site_part")).applyInArrow(
+        extract, rows.select("page_id", "url").schema.add("text", StringType())
     )
 
 
-def main_texts(sources: Sequence[str]) -> list[str]:
-    """Infer one wrapper from pages of the same site, and read each one's article through it."""
-    roots, pages = zip(*map(parse_page, sources))
-    for root in roots[1:]:
-        align(roots[0], root)
-    pages = [_without_surroundings(blocks) for blocks in pages]
-    prose, template = _judge_places(pages)
+def main_texts(sources: Sequence[str], template: Collection[int] | None = None) -> list[str]:
+    """Infer one wrapper from pages of the same site, and read each one's article through it.
+
+    ``template`` has the hashes of the site's fixed texts. Without it, these pages are the site.
+    """
+    roots, pages = _align_pages(sources)
+    prose = _weigh_places(pages)
+    if template is None:
+        fixed = _fixed_texts(pages).items()
+        template = {text for (_, text), articles in fixed if len(articles) >= _MIN_TEMPLATE_PAGES}
 
     texts = []
     for root, blocks in zip(roots, pages):
-        varying = [block for block in blocks if place_of(block) not in template]
+        varying = [each for each in blocks if not (_is_fixed(each) and _keys(each)[1] in template)]
         texts.append(" ".join(block.text for block in _article(root, varying, prose)))
     return texts
 
 
+def _in_order(group: pa.Table) -> pa.Table:
+    return group.sort_by([("page_id", "ascending"), ("html", "ascending")])
+
+
+def _align_pages(sources: Sequence[str]) -> tuple[Sequence[Node], list[list[Node]]]:
+    """Each page's root, aligned with the first, and its blocks that may belong to the article."""
+    roots, pages = zip(*map(parse_page, sources))
+    for root in roots[1:]:
+        align(roots[0], root)
+    return roots, [_without_surroundings(blocks) for blocks in pages]
+
+
+def _sightings(fixed: dict[tuple[int, int], set[int]]) -> Columns:
+    """A group's fixed texts. One that only one article shows raises the doubt about its path."""
+    lone = {path: text for (path, text), articles in fixed.items() if len(articles) == 1}
+    return {
+        "path": [path for path, _ in fixed],
+        "text": [text for _, text in fixed],
+        # More articles of one group than the threshold asks for cannot change the verdict.
+        "articles": [sorted(articles)[:_MIN_TEMPLATE_PAGES] for articles in fixed.values()],
+        "doubted": [path in lone for path, _ in fixed],
+        "raises_doubt": [lone.get(path) == text for path, text in fixed],
+    }
+
+
+def _host_templates(sightings: DataFrame) -> DataFrame:
+    """Each ``text`` that is fixed in enough articles of a host, once for each group that has it.
+
+    A group with a single article at a place cannot tell a slot from a fixed text. A text is thus
+    fixed only if all groups with such a doubt about its path saw it, rather than another instead.
+    """
+    texts = sightings.groupBy("host", "path", "text").agg(
+        F.expr("size(array_distinct(flatten(collect_list(articles)))) AS n_articles"),
+        F.expr("count_if(doubted) AS n_answered"),
+        F.expr("count_if(raises_doubt) AS n_raised"),
+        F.expr("collect_list(part) AS parts"),
+    )
+    return (
+        texts.withColumn("n_doubts", F.sum("n_raised").over(Window.partitionBy("host", "path")))
+        .where(f"n_articles >= {_MIN_TEMPLATE_PAGES} AND n_answered = n_doubts")
+        .selectExpr("host AS site", "explode(parts) AS site_part", "text")
+    )
+
+
 def _ancestors(node: Node) -> list[Node]:
     found = []
     while (node := node.parent) is not None:
@@ -177,26 +241,47 @@ def _without_surroundings(blocks: list[Node]) -> list[Node]:
     ]
 
 
-def _judge_places(pages: list[list[Node]]) -> tuple[dict[Node, float], set[Node]]:
-    """The mean length of new, unlinked text at each place of the wrapper, and its fixed texts.
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63
 
-    Pages count once for each longest block, so that copies of an article do not make it look fixed.
-    """
-    distinct = {max((block.text for block in blocks), key=len): blocks for blocks in pages if blocks}
-    fillings, users = defaultdict(list), defaultdict(set)
-    for number, blocks in enumerate(distinct.values()):
+
+def _keys(block: Node) -> tuple[int, int]:
+    """The hash of the labels on the path to a block, and that of its text under this path."""
+    path = repr([node.label for node in _ancestors(block)])
+    return _hash(path), _hash(path + block.text)
+
+
+def _by_article(pages: list[list[Node]]) -> dict[int, list[Node]]:
+    """One page for each longest block, so that copies of an article do not make it look fixed."""
+    return {_hash(max((block.text for block in own), key=len)): own for own in pages if own}
+
+
+def _is_fixed(block: Node) -> bool:
+    place = place_of(block)
+    return not place.is_slot and not _titles_article(place)
+
+
+def _fixed_texts(pages: list[list[Node]]) -> dict[tuple[int, int], set[int]]:
+    """The articles that show each text which fills no slot, by its keys."""
+    users = defaultdict(set)
+    for article, blocks in _by_article(pages).items():
+        for block in filter(_is_fixed, blocks):
+            users[_keys(block)].add(article)
+    return users
+
+
+def _weigh_places(pages: list[list[Node]]) -> dict[Node, float]:
+    """The mean length of new, unlinked text at each place of the wrapper."""
+    fillings = defaultdict(list)
+    for blocks in _by_article(pages).values():
         for block in blocks:
-            fillings[place := place_of(block)].append(block)
-            users[place].add(number)
+            fillings[place_of(block)].append(block)
 
-    prose, template = {}, set()
+    prose = {}
     for place, blocks in fillings.items():
         unlinked = {block.text: len(block.text) - block.link_chars for block in blocks}
         prose[place] = sum(unlinked.values()) / len(blocks)
-        widespread = len(users[place]) >= max(_MIN_TEMPLATE_PAGES, len(distinct) / 4)
-        if widespread and not place.is_slot and not _titles_article(place):
-            template.add(place)
-    return prose, template
+    return prose
 
 
 def _titles_article(block: Node) -> bool:

@@ -107,6 +107,25 @@ def test_fixed_text_within_the_article_goes_once_three_pages_show_it():
     assert main_texts(sources[:2]) == [f"{article} Tell all!" for article in articles[:2]]
 
 
+@pytest.mark.parametrize("group_pages", [2, 15, 256])
+def test_fixed_text_is_counted_over_all_groups_of_a_host(spark, group_pages):
+    rows = []
+    for number in range(60):
+        text = prose(number, 40)
+        page = f"<article><p>{text}</p>"
+        if number % 20 == 0:
+            page += "<div class=plea>Tell all!</div>"
+        if number % 30 == 1:
+            page, text = f"{page}<div class=rare>Twice</div>", f"{text} Twice"
+        if number % 15 == 2:
+            heading = "Outlook" if number == 2 else "Summary"
+            page, text = f"{page}<h2>{heading}</h2>", f"{text} {heading}"
+        rows.append((number, f"https://big.example/{number}", page, text))
+    rows += [(60 + copy, f"https://big.example/copy{copy}", *rows[1][2:]) for copy in range(5)]
+    found = extract_main_text(table(spark, "pages", rows), group_pages=group_pages)
+    assert values(found, "page_id", "text") == [(row[0], row[3]) for row in rows]
+
+
 def test_an_article_that_an_advert_cuts_in_two_keeps_both_parts():
     first, second = prose(1, 30), prose(2, 90)
     page = f"<div><h1>Title</h1><p>{first}</div><div class=ad>Buy</div><div id=more><p>{second}"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import is_alerting
-from airledger.functions.times import MINUTE, duration, period_number, period_start
+from airledger.functions.times import HOUR, MINUTE, duration, period_number, period_start
 from airledger.rules import DEFAULT_WINDOWING, INVALID, Windowing
 from airledger.schemas import SIGNAL_MEANS, SIGNALS, WINDOW_FIGURES
 
@@ -39,9 +39,12 @@ def rolling_aggregates(readings: DataFrame, windowing: Windowing = DEFAULT_WINDO
     """Count, means and peak index of every non-empty sliding window of a table.
 
     Readings are first summed in panes that no window's edge cuts, and only those are repeated.
+    One task sums a device's hour, so its panes add up to windows before those are shuffled.
     """
     pane = period_start("ts", math.gcd(windowing.length_seconds, windowing.step_seconds))
-    panes = readings.groupBy("device_id", "location_id", pane.alias("ts")).agg(
+    device_hour = ["device_id", "location_id", "hour"]
+    by_hour = readings.withColumn("hour", period_number("ts", HOUR)).hint("rebalance", *device_hour)
+    panes = by_hour.groupBy(*device_hour, pane.alias("ts")).agg(
         F.expr("count(*) AS samples"),
         F.expr("max(aqi) AS peak"),
         *(F.sum(signal).alias(signal) for signal in SIGNALS),

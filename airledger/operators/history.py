@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import cut_to_millis
 from airledger.operators.enrichment import assess, valid_readings, with_latency
-from airledger.operators.keyed import conform_schema, last_per_key, top_per_key
+from airledger.operators.keyed import conform_schema, in_key_ranges, last_per_key, top_per_key
 from airledger.schemas import ENRICHMENT, MESSAGE_ID, RAW_READING, READING
 
 # The day follows from the time. It is part of the keys so that filters on it are pushed down.
@@ -54,12 +54,17 @@ def submitted_readings(submissions: DataFrame, enrich: bool = False) -> DataFram
     return conform_schema(ranked, {"submission_id": "bigint"} | READING | MESSAGE_ID)
 
 
-def combined_history(archive: DataFrame, readings: DataFrame) -> DataFrame:
-    """Old and streamed readings under the current schema. A streamed one wins a shared key."""
-    schema = READING | MESSAGE_ID
+def combined_history(archive: DataFrame, readings: DataFrame, stored: bool = False) -> DataFrame:
+    """Old and streamed readings under the current schema. A streamed one wins a shared key.
+
+    Readings that are ``stored`` are cheap to read twice, which allows for a smaller shuffle.
+    """
+    schema, key = READING | MESSAGE_ID, ["device_id", "ts"]
     old, new = (conform_schema(rows, schema) for rows in (archive, readings))
     both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    return last_per_key(both, ["device_id", "ts"], ["is_new", "message_id"]).drop("is_new")
+    if stored:
+        both = in_key_ranges(both, key)
+    return last_per_key(both, key, ["is_new", "message_id"]).drop("is_new")
 
 
 def newer_than_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:

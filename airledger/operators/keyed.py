@@ -29,6 +29,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Data
     return top_per_key(rows, key, [F.desc(name) for name in by], 1, "_place").drop("_place")
 
 
+def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows into even ranges of a key that few of them share, ahead of a step per key.
+
+    That step then sorts once, and not each input split as well. A device's rows stay together, so
+    they compress far better than when hashed. The rows are read twice, first for a sample.
+    """
+    return rows.repartitionByRange(*key)
+
+
 def conform_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, with nulls in those that the rows lack."""
     present = set(rows.columns)

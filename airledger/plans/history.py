@@ -20,11 +20,14 @@ from airledger.operators.keyed import conform_schema, last_per_key
 from airledger.operators.latest import latest_of_last_batch, merge_latest
 from airledger.rules import INVALID
 from airledger.schemas import AGGREGATE, ALERT, BATCH_METRICS, RAW_READING, READING, SIGNALS
-from airledger.session import concurrently, materialize
+from airledger.session import concurrently, materialize, scratch
 from airledger.sources import layouts
 from airledger.sources.ingested import ingested
 from airledger.sources.workspace import Workspace
 
+# Every document repeats its field names, so even the fastest level saves most of the bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def direct_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, enrich: bool = False
@@ -138,25 +141,29 @@ def export_api_readings(
 ) -> DataFrame:
     """Export readings, alerts, aggregates and current metrics as the API's JSON documents.
 
-    Returns the exported readings, which cover both the archive and the stream.
+    The files are gzipped, with one document a line. Returns the exported readings, which cover
+    both the archive and the stream.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    if warehouse_dir:
-        stored = (layouts.DEVICE_HISTORY, layouts.ALERTS, layouts.AGGREGATES, layouts.METRICS)
-        read = partial(ingested, spark, data_dir, warehouse_dir)
-        valid, alerts, windows, metrics = map(read, stored)
-    else:
-        readings = materialize(workspace.readings())
-        valid, metrics = valid_readings(readings), batch_metrics(with_minute_batches(readings))
-        alerts, windows = alert_records(valid), rolling_aggregates(valid)
-    whole_history = history.combined_history(workspace.read("archived_readings"), valid)
-    exports = {
-        "api_readings": materialize(api_projection(whole_history, READING)),
-        "api_alerts": api_projection(alerts, ALERT),
-        "api_aggregates": api_projection(windows, AGGREGATE),
-        "api_metrics": api_projection(current_metrics(metrics), BATCH_METRICS),
-    }
-    concurrently(spark, *(partial(workspace.save, *export, "json") for export in exports.items()))
+    with scratch(spark) as store:
+        if warehouse_dir:
+            stored = (layouts.DEVICE_HISTORY, layouts.ALERTS, layouts.AGGREGATES, layouts.METRICS)
+            read = partial(ingested, spark, data_dir, warehouse_dir)
+            valid, alerts, windows, metrics = map(read, stored)
+        else:
+            readings = store(workspace.readings())
+            valid, metrics = valid_readings(readings), batch_metrics(with_minute_batches(readings))
+            alerts, windows = alert_records(valid), rolling_aggregates(valid)
+        archive = workspace.read("archived_readings")
+        whole_history = history.combined_history(archive, valid, stored=True)
+        exports = {
+            "api_readings": materialize(api_projection(whole_history, READING)),
+            "api_alerts": api_projection(alerts, ALERT),
+            "api_aggregates": api_projection(windows, AGGREGATE),
+            "api_metrics": api_projection(current_metrics(metrics), BATCH_METRICS),
+        }
+        save = partial(workspace.save, file_format="json", **_GZIP)
+        concurrently(spark, *(partial(save, *export) for export in exports.items()))
     return exports["api_readings"]
 
 

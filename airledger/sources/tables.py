@@ -36,6 +36,7 @@ class Layout:
         by_day: Whether files are partitioned by ``utc_day``. A key then starts with that column,
             so that a filter on the day prunes files.
         short_lived: Whether rows are soon replaced, so that merging their writes would not pay.
+        write_options: Options for Spark's file writer, such as ``compression``.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Layout:
     by_day: bool = False
     short_lived: bool = False
     file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Table(Protocol):
@@ -211,7 +213,7 @@ class FolderTable:
         rows = rows.selectExpr(*layout.schema)
         if layout.key:
             rows = rows.sortWithinPartitions(*layout.key)
-        rows.write.save(
+        rows.write.options(**layout.write_options).save(
             path,
             format=layout.file_format,
             partitionBy=DAY_COLUMN if layout.by_day else None,

@@ -86,9 +86,12 @@ class Workspace:
         table = self.table(layout)
         return table.read(before) if table.manifest(before).version else self.read(layout.name)
 
-    def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> FolderTable:
-        """Store rows as the new content of the named output."""
-        table = self.table(Layout(name, dict(rows.dtypes), file_format=file_format))
+    def save(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", **options: str
+    ) -> FolderTable:
+        """Store rows as the new content of the named output. Options go to Spark's file writer."""
+        layout = Layout(name, dict(rows.dtypes), file_format=file_format, write_options=options)
+        table = self.table(layout)
         table.replace(rows)
         return table
 

@@ -1,5 +1,6 @@
 """What the history jobs store, and that running them again changes nothing."""
 
+import gzip
 import json
 from datetime import date
 from functools import partial
@@ -175,8 +176,9 @@ def test_exports_are_json_documents_under_camel_case_names(spark, tmp_path):
     returned = history.export_api_readings(spark, data_dir, str(tmp_path))
 
     def documents(name):
-        files = (tmp_path / name).glob("*/*.json")
-        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+        files = (tmp_path / name).glob("*/*.json.gz")
+        texts = (gzip.decompress(file.read_bytes()).decode() for file in files)
+        return [json.loads(line) for text in texts for line in text.splitlines()]
 
     assert_same_rows(documents("api_readings"), returned)
     assert values(documents("api_alerts"), "deviceId", "timestamp", "metricValue") == [
@@ -187,6 +189,17 @@ def test_exports_are_json_documents_under_camel_case_names(spark, tmp_path):
     assert values(documents("api_metrics"), "alertsGenerated", "maxLatencyMs") == [(1, 960)]
 
 
+def test_exports_take_a_fraction_of_the_size_of_their_documents(spark, tmp_path):
+    messages = numbered(message(10 * step, **WARN) for step in range(500))
+    data_dir = write_tables(tmp_path / "in", sensor_messages=messages)
+    history.export_api_readings(spark, data_dir, str(tmp_path))
+    for name, count in [("api_readings", 500), ("api_alerts", 500), ("api_aggregates", 505)]:
+        files = list((tmp_path / name).glob("*/part-*"))
+        lines = values(spark.read.text([str(file) for file in files]), "value")
+        assert len(lines) == count
+        assert 5 * sum(file.stat().st_size for file in files) < sum(map(len, lines))
+
+
 def test_the_newest_minute_is_offered_as_the_current_metrics(spark, tmp_path):
     messages = numbered([message(0), message(60), message(61, **BROKEN)])
     data_dir = write_tables(tmp_path / "in", sensor_messages=messages)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from airledger.operators import serving
+from airledger.operators.aggregates import rolling_aggregates
 from airledger.operators.history import device_history
 from airledger.operators.latest import latest_per_device
 from airledger.plans.catalogue import JOBS
@@ -23,6 +24,12 @@ def plan_of(capsys):
     return explain
 
 
+def shuffles(plan: str) -> list[tuple[str, ...]]:
+    """The kind and the columns of each shuffle, in the order of the plan."""
+    found = re.findall(r"^Arguments: (hash|range)partitioning\((.*)", plan, re.MULTILINE)
+    return [(kind, *re.findall(r"(\w+)#\d+", columns)) for kind, columns in found]
+
+
 def test_enrichment_parses_once_without_shuffle_or_python(spark, large_sample_dir, plan_of):
     plan = plan_of(Workspace(spark, large_sample_dir).valid_readings())
     assert plan.count("from_json(") == 1
@@ -37,6 +44,14 @@ def test_windows_repeat_panes_and_not_readings(spark, large_sample_dir, plan_of)
     assert "REPARTITION" not in plan
 
 
+def test_neighbouring_panes_meet_before_their_windows_are_shuffled(spark, awkward_dir, plan_of):
+    plan = plan_of(rolling_aggregates(Workspace(spark, awkward_dir).valid_readings()))
+    assert shuffles(plan) == [
+        ("hash", "device_id", "location_id", "hour"),
+        ("hash", "device_id", "location_id", "window"),
+    ]
+
+
 def test_the_latest_reading_is_chosen_before_the_shuffle_too(spark, awkward_dir, plan_of):
     plan = plan_of(latest_per_device(Workspace(spark, awkward_dir).valid_readings()))
     assert "row_number(), 1, Partial" in plan

@@ -82,18 +82,24 @@ def side_by_side(readings: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def net_history_writes(writes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that writing one by one would leave. Submissions leave stored scores alone."""
-    arrival, scores = F.struct(*ARRIVAL), F.struct(*ENRICHMENT)
+    turn, scores = F.struct("is_new", *ARRIVAL), F.struct(*ENRICHMENT)
     measured = F.struct(*(name for name in RAW_READING if name not in key))
-    last = writes.groupBy(*key).agg(
-        F.max_by(measured, arrival).alias("measured"),
-        F.max_by(scores, F.when(F.isnull("submission_id"), arrival)).alias("scores"),
-        F.max("message_id").alias("message_id"),
-    )
-    kept = stored.select(*key, scores.alias("kept"), F.col("message_id").alias("kept_from"))
+    # A stored row takes part as the earliest version of its key, if it has anything to hand on.
+    handed_on = [*ENRICHMENT, "message_id"]
+    has_any = " OR ".join(f"{name} IS NOT NULL" for name in handed_on)
+    kept = stored.select(*key, *handed_on).where(has_any)
+    versions = writes.withColumn("is_new", F.lit(True)).unionByName(kept, allowMissingColumns=True)
     return (
-        last.join(kept, list(key), "left")
-        .withColumn("scores", F.coalesce("scores", "kept"))
-        .selectExpr(*key, "measured.*", "scores.*", "greatest(message_id, kept_from) AS message_id")
+        in_key_ranges(versions, key)
+        .groupBy(*key)
+        .agg(
+            F.max_by(measured, turn).alias("measured"),
+            F.max_by(scores, F.when(F.isnull("submission_id"), turn)).alias("scores"),
+            F.max("message_id").alias("message_id"),
+            F.max("is_new").alias("is_new"),
+        )
+        .where("is_new")
+        .select(*key, "measured.*", "scores.*", "message_id")
     )
 
 

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.keyed import conform_schema, last_per_key
+from airledger.operators.keyed import conform_schema, in_key_ranges, last_per_key
 from airledger.schemas import Schema, ddl
 from airledger.session import cached
 from airledger.sources import folders, manifests
@@ -180,7 +180,10 @@ class FolderTable:
         scans = [scan(settled)] if settled else []
         if contested:
             order = [*layout.precedence, "write_id"]
-            scans.append(last_per_key(scan(contested), layout.key, order))
+            versions = scan(contested)
+            if layout.by_day:
+                versions = in_key_ranges(versions, layout.key)
+            scans.append(last_per_key(versions, layout.key, order))
         if not scans:
             return conform_schema(self.spark.range(0).drop("id"), layout.schema).limit(0)
         return reduce(DataFrame.union, (rows.selectExpr(*layout.schema) for rows in scans))

@@ -120,19 +120,19 @@ def store_in_arrival_order(
     with cached(batch.rows) as rows:
         label, days = batch.label, days_of(rows)
         submitted = rows.where("submission_id IS NOT NULL")
-        submissions = unseen(submitted, feed, label, ["submission_id"])
-        writes = rows.where("submission_id IS NULL").unionByName(submissions)
-
-        def store_history(table: FolderTable) -> None:
-            stored = table.read(label, days)
-            table.upsert(history.net_history_writes(writes, stored, table.layout.key), label)
-
-        concurrently(
-            rows.sparkSession,
-            *(partial(store_history, table) for table in histories),
-            lambda: latest.upsert(net_latest_writes(writes, latest.read(before=label)), label),
-            lambda: feed.append(submissions, label),
-        )
+        with cached(unseen(submitted, feed, label, ["submission_id"])) as submissions:
+            writes = rows.where("submission_id IS NULL").unionByName(submissions)
+
+            def store_history(table: FolderTable) -> None:
+                stored = table.read(label, days)
+                table.upsert(history.net_history_writes(writes, stored, table.layout.key), label)
+
+            concurrently(
+                rows.sparkSession,
+                *(partial(store_history, table) for table in histories),
+                lambda: latest.upsert(net_latest_writes(writes, latest.read(before=label)), label),
+                lambda: feed.append(submissions, label),
+            )
 
 
 def unseen(rows: DataFrame, feed: FolderTable, label: str, key: Sequence[str]) -> DataFrame:

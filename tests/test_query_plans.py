@@ -7,7 +7,12 @@ import pytest
 
 from airledger.operators import serving
 from airledger.operators.aggregates import rolling_aggregates
-from airledger.operators.history import device_history
+from airledger.operators.history import (
+    device_history,
+    net_history_writes,
+    side_by_side,
+    timed_submissions,
+)
 from airledger.operators.latest import latest_per_device
 from airledger.plans.catalogue import JOBS
 from airledger.sources import layouts
@@ -78,6 +83,24 @@ def test_one_request_prunes_days_and_devices_below_the_merge(spark, awkward_dir,
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_the_writes_of_a_day_are_merged_with_one_sort(spark, awkward_dir, tmp_path, plan_of):
+    workspace = Workspace(spark, awkward_dir, str(tmp_path))
+    table = workspace.table(layouts.DEVICE_HISTORY)
+    for _ in range(2):
+        table.upsert(device_history(workspace.valid_readings()))
+    plan = plan_of(table.read())
+    assert shuffles(plan) == [("range", *table.layout.key)]
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+
+
+def test_writes_meet_their_stored_rows_in_one_shuffle(spark, awkward_dir, plan_of):
+    workspace = Workspace(spark, awkward_dir)
+    readings = workspace.valid_readings()
+    writes = side_by_side(readings, timed_submissions(workspace.read("direct_readings")))
+    key = layouts.DEVICE_HISTORY.key
+    assert shuffles(plan_of(net_history_writes(writes, readings, key))) == [("range", *key)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

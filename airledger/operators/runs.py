@@ -25,20 +25,35 @@ def device_runs(
 
     Runs are first found within slices of time, so a busy device is shared among many tasks.
     Only the first and last run of a slice can go on in another, so only those meet per device.
+    The number of partitions is fixed, because Spark would merge them by their compressed size,
+    which is a fraction of the memory that sorting and grouping take.
     """
+    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = {"started_at": (F.min, F.col("ts")), "ended_at": (F.max, F.col("ts")), **totals}
 
-    def join_neighbours(pieces: DataFrame, may_continue: Column) -> DataFrame:
+    def join_neighbours(pieces: DataFrame, may_continue: Column, open_ended: bool) -> DataFrame:
         in_order = Window.partitionBy("device_id", "_slice").orderBy("started_at", "state")
         continues = may_continue & (F.lag("state").over(in_order) == F.col("state"))
         if max_gap_seconds is not None:
             deadline = F.lag("ended_at").over(in_order) + duration(max_gap_seconds)
             continues &= F.col("started_at") <= deadline
+        run = F.col("_run")
+        run_before, run_after = F.lag(run).over(in_order), F.lead(run).over(in_order)
+        marks = {
+            "_shared": run.eqNullSafe(run_before) | run.eqNullSafe(run_after),
+            "_at_edge": F.lit(open_ended) & ((run == 1) | run_after.isNull()),
+        }
+        combined = [combine(name).alias(name) for name, (combine, _) in totals.items()]
         return (
-            pieces.withColumn("_continues", continues)
+            pieces.repartition(partitions, "device_id", "_slice")
+            .withColumn("_continues", continues)
             .withColumn("_run", F.expr("count_if(_continues IS NOT TRUE)").over(in_order))
+            .withColumns(marks)
+            # A piece that is a whole run is judged at once, and takes no room in the aggregation.
+            .where(F.col("_shared") | F.col("_at_edge") | keep)
             .groupBy("device_id", "_slice", "_run", "state")
-            .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+            .agg(*combined, F.max("_at_edge").alias("_at_edge"))
+            .where(F.col("_at_edge") | keep)
         )
 
     single_readings = readings.select(
@@ -47,16 +62,11 @@ def device_runs(
         state.alias("state"),
         *(value.alias(name) for name, (_, value) in totals.items()),
     )
+    within_slices = join_neighbours(single_readings, F.lit(True), open_ended=True)
     # Runs at the edge of a slice move to a common slice, null. Inner runs are final and stay put.
-    at_edge = F.expr("_run IN (1, max(_run) OVER (PARTITION BY device_id, _slice))")
-    within_slices = (
-        join_neighbours(single_readings, may_continue=F.lit(True))
-        .withColumn("_at_edge", at_edge)
-        .where(F.col("_at_edge") | keep)
-        .withColumn("_slice", F.expr("IF(_at_edge, NULL, _slice)"))
-    )
-    runs = join_neighbours(within_slices, may_continue=F.expr("_run = 1"))
-    return runs.where(keep).drop("_slice", "_run")
+    moved = within_slices.withColumn("_slice", F.expr("IF(_at_edge, NULL, _slice)"))
+    runs = join_neighbours(moved, F.expr("_run = 1"), open_ended=False)
+    return runs.drop("_slice", "_run", "_at_edge")
 
 
 def merge_intervals(

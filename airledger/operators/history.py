@@ -106,7 +106,7 @@ def net_history_writes(writes: DataFrame, stored: DataFrame, key: Sequence[str])
 def restored_and_submitted(archive: DataFrame, submissions: DataFrame) -> DataFrame:
     """The net effect of writing a restored archive and then timed submissions, in their order."""
     writes = with_day(archive).unionByName(submissions, allowMissingColumns=True)
-    return device_history(writes, "submission_id").select(*RAW_READING)
+    return device_history(in_key_ranges(writes, DEVICE_KEY), "submission_id").select(*RAW_READING)
 
 
 def held_and_candidates(held: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*key)
 
 
+def filled_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the columns that the rows lack, from the one stored row of their key or else as null."""
+    same_key = Window.partitionBy(*key)
+    lacking = [name for name in stored.columns if name not in rows.columns]
+    filled = {name: F.first(name, ignorenulls=True).over(same_key) for name in lacking}
+    known = stored.select(*key, *lacking).dropna(subset=list(key))
+    both = rows.withColumn("_own", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    return in_key_ranges(both, key).withColumns(filled).where("_own").drop("_own")
+
+
 def conform_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, with nulls in those that the rows lack."""
     present = set(rows.columns)

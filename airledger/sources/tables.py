@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.keyed import conform_schema, in_key_ranges, last_per_key
+from airledger.operators.keyed import conform_schema, filled_from, in_key_ranges, last_per_key
 from airledger.schemas import Schema, ddl
 from airledger.session import cached
 from airledger.sources import folders, manifests
@@ -105,14 +105,12 @@ class FolderTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows with distinct keys. Omitted columns survive, and a supplied null clears."""
-        key = list(self.layout.key)
-        omitted = [name for name in self.layout.schema if name not in rows.columns]
-        if not omitted:
+        if set(self.layout.schema) <= set(rows.columns):
             self.append(rows, label)
             return
         with cached(rows):
             stored = self.read(days=days_of(rows) if self.layout.by_day else None)
-            self.append(rows.join(stored.select(*key, *omitted), key, "left"), label)
+            self.append(filled_from(rows, stored, self.layout.key), label)
 
     def replace(self, rows: DataFrame | None, label: str = "", days: Days = None, **notes) -> None:
         """Make the rows, if any, the whole content of the days. Until then the old one shows."""

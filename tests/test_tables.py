@@ -44,6 +44,18 @@ def test_the_last_write_wins_per_supplied_column(spark, table):
     assert content(table) == expected
 
 
+def test_a_partial_write_meets_the_stored_rows_in_one_shuffle(spark, table, monkeypatch, capsys):
+    table.upsert(things(spark, ("a", 1, "red"), ("b", 2, "blue"), (None, 3, "green")))
+    written = []
+    monkeypatch.setattr(FolderTable, "append", lambda _, rows, label: written.append(rows))
+    table.upsert(things(spark, ("a", 7), ("c", 8), (None, 9)).drop("colour"))
+    (rows,) = written
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert values(rows, "size", "colour") == [(7, "red"), (8, None), (9, None)]
+
+
 def test_precedence_outranks_the_order_of_writes(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), Layout("things", SCHEMA, ("id",), ("size",)))
     table.upsert(things(spark, ("a", 5, "first"), ("b", 5, "first"), ("c", 5, "first")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.quality import failed_signals, in_range
-from airledger.functions.times import iso_text, parse_instant
+from airledger.functions.times import duration, iso_text, parse_instant
 from airledger.rules import DEFAULT_RULES, Rules
 from airledger.schemas import MEASURES, PAYLOAD, SIGNALS, ddl
 
@@ -69,6 +69,19 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def maybe_ahead(messages: DataFrame, max_lead_seconds: int) -> DataFrame:
+    """The messages that may be dated further ahead of their arrival than the limit, unparsed.
+
+    A payload without escapes that names ``timestamp`` once can have no other time than the text
+    after that name. It is left out if that is on time. Only decoding can judge all the others.
+    """
+    payload, name = F.col("payload"), '"timestamp"'
+    is_plain = ~payload.contains("\\") & (F.regexp_count(payload, F.lit(name)) == 1)
+    stated = F.regexp_extract(payload, rf'{name}\s*:\s*"([^"]*)"', 1).try_cast("timestamp")
+    on_time = is_plain & (stated <= F.col("received_at") + duration(max_lead_seconds))
+    return messages.where(~on_time.eqNullSafe(True))
+
+
 def rejected_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The messages that give no valid reading, untouched, with the first reason that applies."""
     reason = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.enrichment import enrich_messages
+from airledger.operators.messages import maybe_ahead
 from airledger.plans.defaults import DELIVERY_CUTS, SPLIT_TIME
 from airledger.rules import Windowing
 from airledger.schemas import AGGREGATE
@@ -71,10 +72,11 @@ def stream_guarded_aggregates(
     windowing = Windowing(max_clock_lead_seconds=max_clock_lead_seconds)
     run = Run(workspace.progress_dir("guarded_aggregates"))
     messages = workspace.topic.read().union(workspace.read("clock_fault_messages"))
-    for readings in map(_readings, workspace.replay(messages, cuts)):
+    for topic in workspace.replay(messages, cuts):
+        suspects = maybe_ahead(topic.read_stream(at_once=True), max_clock_lead_seconds)
         await_all(
-            start_aggregates(readings, table, run.branch("aggregates"), windowing),
-            run.branch("premature").start(readings, set_aside),
+            start_aggregates(_readings(topic), table, run.branch("aggregates"), windowing),
+            run.branch("premature").start(enrich_messages(suspects), set_aside),
         )
     return table.read().select(*AGGREGATE)
 

@@ -18,6 +18,9 @@ DEFAULT_TOPIC = "sensor-readings"
 # A message id is the Kafka offset followed by the partition number in this many bits.
 _PARTITION_BITS = 16
 
+# One task decodes a whole row group. At Parquet's 128 MB, a delivery would leave most cores idle.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Topic(Protocol):
     """What a streaming job needs from a topic."""
@@ -67,7 +70,8 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Append messages that already have their ids and arrival times."""
-        messages.select(*MESSAGE).write.mode("append").parquet(self.path)
+        writer = messages.select(*MESSAGE).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.mode("append").parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append keyed payloads, numbered after all earlier messages and received now."""

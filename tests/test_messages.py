@@ -4,11 +4,18 @@ import json
 import math
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from airledger.operators.messages import decode_readings, encode_readings, rejected_messages
+from airledger.operators.messages import (
+    decode_readings,
+    encode_readings,
+    maybe_ahead,
+    rejected_messages,
+)
 from airledger.plans.readings import decode_messages, publish_readings, salvage_messages
 from airledger.schemas import MEASURES, MESSAGE, RAW_READING
+from airledger.sources.topics import FolderTopic
 from tests.builders import CALM, NOON, archived, frame, message, numbered, read_table, write_tables
 from tests.compare import assert_same_rows, records, values
 
@@ -101,6 +108,31 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
     ]
 
 
+def test_only_messages_that_are_plainly_on_time_are_spared_decoding(spark):
+    def dated(time):
+        return message(time, arrives=0)["payload"]
+
+    on_time = [f"{{{KEYS}}}", dated(60), dated(-86400), dated("2025-11-10T14:00:00+02:00")]
+    ahead = [dated(60.001), dated("2025-11-10T11:00:00-02:00"), dated("20301110T1200Z")]
+    ahead += [f'{{{KEYS},"{name}":"2030-01-01"}}' for name in ("timestamp", r"time\u0073tamp")]
+    ahead += [f'{{"extra":{{{KEYS}}},{dated(61)[1:]}']
+    suspects = maybe_ahead(messages_of(spark, ahead + on_time), 60)
+    assert values(decode_readings(suspects), "message_id") == list(range(len(ahead)))
+
+
+def test_a_delivery_from_one_task_can_be_decoded_by_several(spark, tmp_path):
+    messages = spark.range(0, 100_000, numPartitions=1).selectExpr(
+        "id AS message_id",
+        "timestamp_seconds(id) AS received_at",
+        "'d1' AS message_key",
+        "sha2(string(id), 512) AS payload",
+    )
+    FolderTopic(spark, str(tmp_path)).deliver(messages)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("*.parquet"))
+    assert stored.num_rows == 100_000
+    assert stored.num_row_groups >= 3
+
+
 def test_encoding_leaves_out_what_json_cannot_express(spark):
     row = archived(0.040999, 'say "hi"\n', None, pm25=math.nan, pm10=-math.inf, co2=None)
     (encoded,) = records(encode_readings(frame(spark, RAW_READING, [row])))

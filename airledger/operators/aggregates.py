@@ -35,16 +35,21 @@ def summarise_windows(windowed: DataFrame) -> DataFrame:
     return _per_window(windowed, [F.expr("count(*) AS sample_count"), *signal_summary()])
 
 
-def rolling_aggregates(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+def rolling_aggregates(
+    readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, by_hour: bool = False
+) -> DataFrame:
     """Count, means and peak index of every non-empty sliding window of a table.
 
     Readings are first summed in panes that no window's edge cuts, and only those are repeated.
-    One task sums a device's hour, so its panes add up to windows before those are shuffled.
+    With ``by_hour``, one task sums a device's hour, so its panes add up to windows before those
+    are shuffled. That takes far less disk. The other order of adding can change a mean's last bits.
     """
     pane = period_start("ts", math.gcd(windowing.length_seconds, windowing.step_seconds))
-    device_hour = ["device_id", "location_id", "hour"]
-    by_hour = readings.withColumn("hour", period_number("ts", HOUR)).hint("rebalance", *device_hour)
-    panes = by_hour.groupBy(*device_hour, pane.alias("ts")).agg(
+    group = ["device_id", "location_id"]
+    if by_hour:
+        group.append("hour")
+        readings = readings.withColumn("hour", period_number("ts", HOUR)).hint("rebalance", *group)
+    panes = readings.groupBy(*group, pane.alias("ts")).agg(
         F.expr("count(*) AS samples"),
         F.expr("max(aqi) AS peak"),
         *(F.sum(signal).alias(signal) for signal in SIGNALS),

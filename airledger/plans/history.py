@@ -153,7 +153,7 @@ def export_api_readings(
         else:
             readings = store(workspace.readings())
             valid, metrics = valid_readings(readings), batch_metrics(with_minute_batches(readings))
-            alerts, windows = alert_records(valid), rolling_aggregates(valid)
+            alerts, windows = alert_records(valid), rolling_aggregates(valid, by_hour=True)
         archive = workspace.read("archived_readings")
         whole_history = history.combined_history(archive, valid, stored=True)
         exports = {

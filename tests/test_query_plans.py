@@ -17,6 +17,7 @@ from airledger.operators.latest import latest_per_device
 from airledger.plans.catalogue import JOBS
 from airledger.sources import layouts
 from airledger.sources.workspace import Workspace
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -50,11 +51,13 @@ def test_windows_repeat_panes_and_not_readings(spark, large_sample_dir, plan_of)
 
 
 def test_neighbouring_panes_meet_before_their_windows_are_shuffled(spark, awkward_dir, plan_of):
-    plan = plan_of(rolling_aggregates(Workspace(spark, awkward_dir).valid_readings()))
-    assert shuffles(plan) == [
+    readings = Workspace(spark, awkward_dir).valid_readings()
+    windows = rolling_aggregates(readings, by_hour=True)
+    assert shuffles(plan_of(windows)) == [
         ("hash", "device_id", "location_id", "hour"),
         ("hash", "device_id", "location_id", "window"),
     ]
+    assert_same_rows(windows, rolling_aggregates(readings))
 
 
 def test_the_latest_reading_is_chosen_before_the_shuffle_too(spark, awkward_dir, plan_of):
